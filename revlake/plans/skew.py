@@ -1,0 +1,100 @@
+"""Group totals and joins that spread a hot key over many tasks. Results never depend on which keys are hot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from revlake.session import hot_group_rows
+
+# The most rows that a list of hot groups can have. A group that misses the list holds less than one part
+# in this many of the rows, and is handled exactly by the ordinary plan.
+MAX_HOT_GROUPS = 20_000
+
+# A group of the size in question leaves this many rows in a sample, enough to tell its size within a fifth.
+_SAMPLED_ROWS_PER_GROUP = 32
+
+# The size of the bitmap behind `narrow_to_keys`, in 64-bit words.
+_FILTER_WORDS = 1 << 18
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add to every row the aggregates ``totals`` of its group, as a window over ``keys`` would.
+
+    A window puts each group into one task. Here the hot groups are aggregated with map-side combining
+    instead, their totals are broadcast, and their rows are scattered. ``rows`` is read twice.
+    """
+    hot_totals = _hot_groups(rows, keys, **totals).select(*keys, F.struct(*totals).alias("_hot"))
+    marked = rows.join(F.broadcast(hot_totals), list(keys), "left")
+    is_hot = F.col("_hot").isNotNull()
+    group = Window.partitionBy(*keys, F.when(is_hot, F.xxhash64(*rows.columns)))
+    filled = {name: F.when(is_hot, F.col("_hot")[name]).otherwise(total.over(group)) for name, total in totals.items()}
+    return marked.withColumns(filled).drop("_hot")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key. ``rows`` is read twice."""
+    rows_per_block = hot_group_rows(rows.sparkSession)
+    sizes = F.broadcast(_hot_groups(rows, keys))
+    n_blocks = F.coalesce(F.ceil(F.col("_size") / rows_per_block), F.lit(1))
+    left = _assign_blocks(rows.join(sizes, list(keys), "left"), n_blocks).drop("_size")
+    right = _copy_to_blocks(table.join(sizes, list(keys), "left"), n_blocks).drop("_size")
+    return left.join(right, [*keys, "_block"], how).drop("_block")
+
+
+def join_in_blocks(split: DataFrame, copied: DataFrame, keys: Sequence[str], n_blocks: Column) -> DataFrame:
+    """An inner join in which each key's rows of ``split`` are dealt over blocks that all get its ``copied`` rows.
+
+    This is for joins that put out more rows than they take in. ``n_blocks`` must depend on ``keys`` alone.
+    The number of partitions is stated because adaptive execution, which sees only the input, would merge them.
+    """
+    blocked_keys = [*keys, "_block"]
+    partitions = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = _assign_blocks(split, n_blocks).repartition(partitions, *blocked_keys)
+    right = _copy_to_blocks(copied, n_blocks).repartition(partitions, *blocked_keys)
+    return left.join(right.hint("merge"), blocked_keys).drop("_block")
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all ``rows`` whose key is in ``wanted`` and drop most others, without shuffling ``rows``.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. Rows with equal keys are kept or
+    dropped together. This lets a small batch be merged into a large table at the cost of a scan.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def sample_for_sizing(rows: DataFrame, group_rows: float) -> tuple[DataFrame, float]:
+    """A sample just large enough to recognise groups of ``group_rows`` rows, and the share of rows in it.
+
+    Samples only steer how work is divided; every row of the input is still processed.
+    """
+    share = min(1.0, _SAMPLED_ROWS_PER_GROUP / group_rows)
+    return rows.sample(share, seed=0), share
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    named_totals = (total.alias(name) for name, total in totals.items())
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), *named_totals)
+        .where(F.col("_size") > hot_group_rows(rows.sparkSession))
+        .orderBy(F.desc("_size"), *keys)
+        .limit(MAX_HOT_GROUPS)
+    )
+
+
+def _assign_blocks(rows: DataFrame, n_blocks: Column) -> DataFrame:
+    """The block follows from the row's values, so a task that is run again sends each row to the same place."""
+    return rows.withColumn("_block", F.pmod(F.xxhash64(*rows.columns), n_blocks))
+
+
+def _copy_to_blocks(rows: DataFrame, n_blocks: Column) -> DataFrame:
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
