@@ -48,11 +48,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def unicode_lower(text: Column) -> Column:
-    """Lower by Unicode's default rules. Without the collation, Spark would follow the JVM's locale."""
-    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
-
-
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
 

@@ -10,7 +10,7 @@ from revlake.functions.times import day_of
 from revlake.jobs.batches import pending_changes
 from revlake.jobs.validation import change_fault, change_quarantine
 from revlake.model import FILE
-from revlake.plans.timeline import Timeline, running_max
+from revlake.plans.timeline import Timeline, along_timelines, running_max
 from revlake.sources.inputs import CHANGES
 from revlake.sources.stored import StoredTable
 
@@ -49,7 +49,10 @@ def delivery_accounts(feed: DataFrame) -> DataFrame:
     Changes that were pushed together are taken in order of commit, so they never mark each other.
     """
     deliveries = _with_status(feed).select(*FILE, "pushed_at", "committed_at", "change_id", "push_day", "status")
-    timeline = Timeline.measure(deliveries, FILE, ["pushed_at", "committed_at", "change_id"])
+    return along_timelines(deliveries, FILE, ["pushed_at", "committed_at", "change_id"], _accounts)
+
+
+def _accounts(deliveries: DataFrame, timeline: Timeline) -> DataFrame:
     changes = (
         timeline.gather(deliveries)
         .groupBy(*deliveries.columns)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from revlake.jobs.merge import RevisionMerge
 from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA, revision_change_id
+from revlake.plans.joins import narrow_to_keys
 from revlake.plans.latest import latest_by
-from revlake.plans.skew import narrow_to_keys
 from revlake.sources.stored import KeyedTable
 
 

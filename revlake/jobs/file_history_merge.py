@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from revlake.jobs.merge import RevisionMerge
 from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA, revision_change_id
-from revlake.plans.skew import narrow_to_keys
-from revlake.plans.timeline import Timeline, next_row, row_number
+from revlake.plans.joins import narrow_to_keys
+from revlake.plans.timeline import Timeline, along_timelines, next_row, row_number
 from revlake.sources.stored import KeyedTable
 
 _KEY = (*FILE, *REVISION_ORDER)
@@ -39,18 +39,21 @@ class FileHistory(RevisionMerge):
         )
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
-        """Line up the touched files' stored and new revisions, and keep those whose number or end is not as stored."""
-        stored = self._table.versions().drop("content")
-        timeline = Timeline.measure(stored.select(*_KEY).union(arrivals.select(*_KEY)), FILE, REVISION_ORDER)
-        both = narrow_to_keys(stored, arrivals, FILE).unionByName(arrivals, allowMissingColumns=True)
-        period = F.struct("revision_no", "valid_to")
-        history = (
-            timeline.gather(both)
-            .groupBy(*_KEY, "is_delete")
-            .agg(F.max("content").alias("content"), F.max_by(period, "commit_no").alias("stored_period"))
-        )
-        return (
-            timeline.scan(history, revision_no=row_number(), later=next_row("revised_at"))
-            .withColumn("valid_to", F.col("later.revised_at"))
-            .where(~period.eqNullSafe(F.col("stored_period")))
-        )
+        stored = narrow_to_keys(self._table.versions().drop("content"), arrivals, FILE)
+        both = stored.unionByName(arrivals, allowMissingColumns=True)
+        return along_timelines(both, FILE, REVISION_ORDER, _altered_periods)
+
+
+def _altered_periods(both: DataFrame, timeline: Timeline) -> DataFrame:
+    """Line up stored and new revisions, and keep those whose number or end is not as stored."""
+    period = F.struct("revision_no", "valid_to")
+    history = (
+        timeline.gather(both)
+        .groupBy(*_KEY, "is_delete")
+        .agg(F.max("content").alias("content"), F.max_by(period, "commit_no").alias("stored_period"))
+    )
+    return (
+        timeline.scan(history, revision_no=row_number(), later=next_row("revised_at"))
+        .withColumn("valid_to", F.col("later.revised_at"))
+        .where(~period.eqNullSafe(F.col("stored_period")))
+    )

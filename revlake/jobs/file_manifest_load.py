@@ -9,7 +9,7 @@ from revlake.functions.text import byte_count, line_count, sha256_hex
 from revlake.jobs.batches import pending_captures
 from revlake.jobs.validation import capture_fault
 from revlake.model import CAPTURE_ORDER, FILE
-from revlake.plans.timeline import Timeline, next_row
+from revlake.plans.timeline import Timeline, along_timelines, next_row
 from revlake.sources.stored import StoredTable
 
 _SCHEMA = """
@@ -30,7 +30,8 @@ class FileLoad:
     def load(self, captures: DataFrame) -> None:
         """Replace the stored load by one of ``captures``, unless it already is of just these."""
         for batch in pending_captures(captures, self._table.progress()):
-            self._table.replace(_into_sections(_assess(batch.rows)), batch.progress)
+            assessed = along_timelines(batch.rows, FILE, CAPTURE_ORDER, _assess)
+            self._table.replace(_into_sections(assessed), batch.progress)
 
     def files(self) -> DataFrame:
         """The latest capture of every file that has a valid path and a text."""
@@ -48,9 +49,8 @@ class FileLoad:
         return self._table.read().where(F.col("section") == name)
 
 
-def _assess(captures: DataFrame) -> DataFrame:
+def _assess(captures: DataFrame, timeline: Timeline) -> DataFrame:
     content = F.col("content")
-    timeline = Timeline.measure(captures, FILE, CAPTURE_ORDER)
     status = (
         capture_fault()
         .when(F.col("later").isNotNull(), "superseded")

@@ -1,7 +1,7 @@
 """The few steps that Spark has no built-in function for. They run in Python tasks, on Arrow batches.
 
-These modules import nothing else from the library, and their code is sent along with each task, so
-executors need PyArrow but no copy of this package.
+What runs in the tasks uses nothing else from the library and is sent along with them, so executors need
+PyArrow but no copy of this package.
 """
 
 from pyspark import cloudpickle

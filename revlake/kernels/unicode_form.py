@@ -1,4 +1,4 @@
-"""Unicode normalisation."""
+"""Unicode normalisation, and lowering that does not depend on any locale."""
 
 import unicodedata
 
@@ -6,12 +6,23 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from revlake.functions.text import ascii_lower
 
-def composed(text: Column) -> Column:
-    """``text`` in form NFC. ASCII texts already are, and are not sent to Python."""
-    unless_ascii = F.when(F.octet_length(text) != F.length(text), text)
-    return F.coalesce(F.arrow_udf(_compose, "string")(unless_ascii), text)
+_SPELLINGS = pa.struct([("nfc", pa.string()), ("lowered", pa.string()), ("folded", pa.string())])
 
 
-def _compose(texts: pa.Array) -> pa.Array:
-    return pa.array([text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()], pa.string())
+def spellings(text: Column) -> Column:
+    """``text`` in form ``nfc``, ``lowered``, and ``folded`` by both in turn. ASCII texts are not sent to Python."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    spell = F.arrow_udf(_spell_all, "nfc string, lowered string, folded string")
+    in_ascii = F.struct(text.alias("nfc"), ascii_lower(text).alias("lowered"), ascii_lower(text).alias("folded"))
+    return F.coalesce(spell(F.when(~is_ascii, text)), in_ascii)
+
+
+def _spell_all(texts: pa.Array) -> pa.Array:
+    return pa.array([None if text is None else _spell(text) for text in texts.to_pylist()], _SPELLINGS)
+
+
+def _spell(text: str) -> tuple[str, str, str]:
+    nfc = unicodedata.normalize("NFC", text)
+    return nfc, text.lower(), nfc.lower()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from revlake.model import COMMIT, FILE
 from revlake.plans.components import connected_components
-from revlake.plans.skew import join_in_blocks, lookup, with_group_totals
+from revlake.plans.hot_groups import HotGroups
+from revlake.plans.joins import join_in_blocks
 from revlake.session import materialize
 
 # How many of a commit's files, or of a file's commits, one task pairs with the others.
@@ -31,14 +32,15 @@ def co_changed_files(changes: DataFrame) -> DataFrame:
     file = F.struct("largest_commit", "n_commits", "file_key", "repo_id", "path")
     remaining = touches.where(F.col("commit_key") != F.col("largest_commit.commit_key"))
     a, b = F.col("a"), F.col("b")
-    candidates = (
+    candidates = materialize(
         _pair_up(remaining, remaining, file, via="commit_key", size="n_files")
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_seen"))
         .withColumns({"commit_key": a["largest_commit"]["commit_key"], "file_key": b["file_key"]})
     )
     touched = touches.select("commit_key", "file_key", F.lit(1).alias("n_missed"))
-    pairs = lookup(candidates, touched, ["commit_key", "file_key"], "left").select(
+    checked = HotGroups.find(candidates, ["commit_key", "file_key"]).look_up(candidates, touched, "left")
+    pairs = checked.select(
         F.when(a["path"] < b["path"], a).otherwise(b).alias("a"),
         F.when(a["path"] < b["path"], b).otherwise(a).alias("b"),
         (F.col("n_seen") + F.coalesce("n_missed", F.lit(0))).alias("n_together"),
@@ -75,11 +77,12 @@ def _repeated_touches(changes: DataFrame) -> DataFrame:
 
     A change belongs to one commit and one file, so the least change id of each serves as its short key.
     """
-    touches = _committed(changes).groupBy(*COMMIT, "path").agg(F.min("change_id").alias("change_id"))
-    in_commits = with_group_totals(touches, COMMIT, commit_key=F.min("change_id"), n_files=F.count("*"))
-    in_files = with_group_totals(
+    committed = _committed(changes)
+    commits, files = HotGroups.find(committed, COMMIT), HotGroups.find(committed, FILE)
+    touches = committed.groupBy(*COMMIT, "path").agg(F.min("change_id").alias("change_id"))
+    in_commits = commits.with_totals(touches, commit_key=F.min("change_id"), n_files=F.count("*"))
+    in_files = files.with_totals(
         in_commits.drop("committed_at", "pushed_at"),
-        FILE,
         file_key=F.min("change_id"),
         n_commits=F.count("*"),
         largest_commit=F.max(F.struct("n_files", "commit_key")),
@@ -112,8 +115,10 @@ def _spanning_links(touches: DataFrame) -> DataFrame:
     shared_files = _pair_up(touches, touches.where(~file_is_heavier), commit, via="file_key", size="n_commits").select(
         "a.repo_id", "a.path", a["commit_key"].alias("smaller_commit"), b["commit_key"].alias("larger_commit")
     )
+    shared_files = materialize(shared_files)
     from_commits = (
-        with_group_totals(shared_files, ["smaller_commit", "larger_commit"], least_path=F.min("path"))
+        HotGroups.find(shared_files, ["smaller_commit", "larger_commit"])
+        .with_totals(shared_files, least_path=F.min("path"))
         .select("repo_id", F.col("path").alias("a"), F.col("least_path").alias("b"))
         .where(a != b)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.times import whole_seconds_between
 from revlake.model import COMMIT
-from revlake.plans.timeline import Timeline, previous_row, row_number
+from revlake.plans.timeline import Timeline, along_timelines, previous_row, row_number
 
 
 def commit_log(changes: DataFrame) -> DataFrame:
@@ -17,7 +17,10 @@ def commit_log(changes: DataFrame) -> DataFrame:
     ``n_changes``.
     """
     dated = changes.where(F.col("committed_at").isNotNull()).select(*COMMIT, "change_id", "path", "change_type")
-    timeline = Timeline.measure(dated, ["repo_id"], ["committed_at", "pushed_at"])
+    return along_timelines(dated, ["repo_id"], ["committed_at", "pushed_at"], _log)
+
+
+def _log(dated: DataFrame, timeline: Timeline) -> DataFrame:
     change_type = F.col("change_type")
     counts = {
         "n_changes": F.count("*"),
@@ -26,7 +29,8 @@ def commit_log(changes: DataFrame) -> DataFrame:
         "n_edits": F.count_if(change_type == "edit"),
         "n_deletes": F.count_if(change_type == "delete"),
     }
-    commits = timeline.distinct(dated).groupBy(*COMMIT).agg(*(count.alias(name) for name, count in counts.items()))
+    unique = timeline.gather(dated).distinct()
+    commits = unique.groupBy(*COMMIT).agg(*(count.alias(name) for name, count in counts.items()))
     return timeline.scan(commits, commit_no=row_number(), previous=previous_row("committed_at")).select(
         "repo_id",
         "commit_no",

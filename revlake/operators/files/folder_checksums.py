@@ -11,7 +11,7 @@ from revlake.functions.paths import depth, folder_at, is_valid_path
 from revlake.functions.text import sha256_hex
 from revlake.kernels.tree_hash import hash_sorted_subtrees
 from revlake.model import latest_captures
-from revlake.plans.skew import sample_for_sizing
+from revlake.plans.hot_groups import sample_for_sizing
 from revlake.session import hot_group_rows, materialize
 
 _NO_TEXT = "-"

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.text import unicode_lower
-from revlake.kernels.unicode_form import composed
+from revlake.kernels.unicode_form import spellings
 from revlake.model import FILE
-from revlake.plans.skew import with_group_totals
+from revlake.plans.hot_groups import HotGroups
 
 
 def path_collisions(captures: DataFrame) -> DataFrame:
@@ -16,17 +15,14 @@ def path_collisions(captures: DataFrame) -> DataFrame:
 
     ``kind`` tells what the colliding paths differ in: ``unicode_form``, ``case`` or ``both``.
     """
-    path = F.col("path")
-    files = captures.where(path.isNotNull()).select(*FILE).distinct()
-    folded = files.withColumn("nfc", composed(path)).withColumn("folded_path", unicode_lower(F.col("nfc")))
-    grouped = with_group_totals(
-        folded,
-        ["repo_id", "folded_path"],
+    paths = captures.where(F.col("path").isNotNull()).select(*FILE)
+    grouped = HotGroups.find(_spelled(paths), ["repo_id", "folded_path"]).with_totals(
+        _spelled(paths.distinct()),
         n_paths=F.count("*"),
         least_nfc=F.min("nfc"),
         greatest_nfc=F.max("nfc"),
-        least_lowered=F.min(unicode_lower(path)),
-        greatest_lowered=F.max(unicode_lower(path)),
+        least_lowered=F.min("lowered"),
+        greatest_lowered=F.max("lowered"),
     )
     kind = (
         F.when(F.col("least_nfc") == F.col("greatest_nfc"), "unicode_form")
@@ -34,3 +30,8 @@ def path_collisions(captures: DataFrame) -> DataFrame:
         .otherwise("both")
     )
     return grouped.where(F.col("n_paths") > 1).select(*FILE, "folded_path", "n_paths", kind.alias("kind"))
+
+
+def _spelled(paths: DataFrame) -> DataFrame:
+    spelled = paths.withColumn("spellings", spellings(F.col("path"))).select(*FILE, "spellings.*")
+    return spelled.withColumnRenamed("folded", "folded_path")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.text import split_lines
+from revlake.functions.text import line_count
 from revlake.kernels.line_matching import common_line_count
 from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.timeline import Timeline, previous_row
+from revlake.plans.timeline import Timeline, along_timelines, previous_row
 
 
 def change_line_diff(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,37 +17,18 @@ def change_line_diff(captures: DataFrame, changes: DataFrame) -> DataFrame:
     A deleted or not yet created file has no lines. Both counts are null where either side is a file
     without readable text.
     """
-    history = revisions(captures, changes)
-    timeline = Timeline.measure(history, FILE, REVISION_ORDER)
-    pairs = timeline.scan(timeline.distinct(history), old=previous_row("content", "is_delete")).where("is_change")
-
-    old_text, new_text = F.col("old.content"), F.col("content")
-    old_lines, new_lines, n_evident = F.col("old_lines"), F.col("new_lines"), F.col("n_evident")
-    is_unreadable = (new_text.isNull() & ~F.col("is_delete")) | (old_text.isNull() & ~F.col("old.is_delete"))
-    counted = pairs.withColumns({"old_lines": split_lines(old_text), "new_lines": split_lines(new_text)}).withColumns(
-        {
-            "n_old": F.array_size(old_lines),
-            "n_new": F.array_size(new_lines),
-            "n_evident": _evident_common_lines(old_lines, new_lines),
-        }
-    )
-    n_searched = common_line_count(F.when(n_evident.isNull(), old_text), F.when(n_evident.isNull(), new_text))
-    matched = counted.withColumn("n_kept", F.when(is_unreadable, None).otherwise(F.coalesce(n_evident, n_searched)))
+    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _diffs)
+
+
+def _diffs(history: DataFrame, timeline: Timeline) -> DataFrame:
+    pairs = timeline.scan(timeline.distinct(history), replaced=previous_row("content", "is_delete"))
+    old, new = F.col("replaced.content"), F.col("content")
+    is_unreadable = (new.isNull() & ~F.col("is_delete")) | (old.isNull() & ~F.col("replaced.is_delete"))
+    n_kept = F.when(is_unreadable, None).otherwise(F.coalesce(common_line_count(old, new), F.lit(0)))
+    matched = pairs.where("is_change").withColumn("n_kept", n_kept)
     return matched.select(
         F.col("revision_id").alias("change_id"),
         *FILE,
-        (F.col("n_new") - F.col("n_kept")).alias("n_added"),
-        (F.col("n_old") - F.col("n_kept")).alias("n_removed"),
+        (line_count(new) - F.col("n_kept")).alias("n_added"),
+        (line_count(old) - F.col("n_kept")).alias("n_removed"),
     )
-
-
-def _evident_common_lines(old: Column, new: Column) -> Column:
-    """The length of a longest common subsequence where it takes no search, and null elsewhere.
-
-    If one side repeats no line, each shared line can be matched once at most, and if the shared lines come
-    in the same order on both sides, all of them can be. Only the other pairs' texts are sent to Python.
-    """
-    shared = F.array_intersect(old, new)
-    has_no_repeats = (F.array_distinct(old) == old) | (F.array_distinct(new) == new)
-    is_evident = (F.array_size(shared) == 0) | (has_no_repeats & (shared == F.array_intersect(new, old)))
-    return F.when(is_evident, F.array_size(shared))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.text import split_lines
 from revlake.model import FILE, REVISION_ORDER, revision_change_id, revisions
-from revlake.plans.timeline import Timeline, next_row, previous_row
+from revlake.plans.timeline import Timeline, along_timelines, first_row, next_row, previous_row, running_max
 
 
 def line_blame(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,29 +17,37 @@ def line_blame(captures: DataFrame, changes: DataFrame) -> DataFrame:
     dates from its return. The origin is therefore the last revision that has the line while the one before
     it does not. That is an aggregate over neighbouring revisions, and no file's history is replayed.
     """
-    history = revisions(captures, changes)
-    timeline = Timeline.measure(history, FILE, REVISION_ORDER)
-    neighbours = timeline.scan(timeline.distinct(history), old=previous_row("content"), later=next_row("revision_id"))
+    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _origins)
 
-    # A revision lists the lines that it brought in. The last one lists all of its lines after those.
-    lines, arrived = F.col("lines"), F.col("arrived")
+
+def _origins(history: DataFrame, timeline: Timeline) -> DataFrame:
+    neighbours = timeline.scan(
+        timeline.distinct(history),
+        first=first_row(*REVISION_ORDER),
+        replaced=previous_row("content"),
+        later=next_row("revision_id"),
+    )
+    traced = timeline.scan(_sightings(neighbours), within=["line"], origin=running_max("since"))
+    current = traced.where(F.col("line_no") > 0).select(*FILE, "line_no", "origin.*")
+    return current.select(
+        *FILE, "line_no", revision_change_id().alias("origin_change_id"), F.col("revised_at").alias("origin_at")
+    )
+
+
+def _sightings(neighbours: DataFrame) -> DataFrame:
+    """Rows that each say that a ``line`` is no older than the revision ``since``.
+
+    Every revision after a file's first says so of the lines that it brought in. The last revision also lists
+    all its lines, the only rows with a positive ``line_no``, as no older than the first revision.
+    """
+    lines, arrived, line_no = F.col("lines"), F.col("arrived"), F.col("line_no")
+    new_lines = F.array_except(lines, split_lines(F.col("replaced.content")))
     listed = F.when(F.col("later").isNull(), F.concat(arrived, lines)).otherwise(arrived)
-    sightings = (
+    return (
         neighbours.withColumn("lines", split_lines(F.col("content")))
-        .withColumn("arrived", F.array_except(lines, split_lines(F.col("old.content"))))
-        .select(*FILE, *REVISION_ORDER, F.array_size(arrived).alias("n_arrived"), listed.alias("listed"))
-        .select("*", F.posexplode_outer("listed").alias("index", "line"))
+        .withColumn("arrived", F.when(F.col("replaced").isNull(), F.array()).otherwise(new_lines))
+        .withColumn("n_arrived", F.array_size(arrived))
+        .select(*FILE, *REVISION_ORDER, "first", "n_arrived", F.posexplode(listed).alias("index", "line"))
         .withColumn("line_no", (F.col("index") - F.col("n_arrived") + 1).cast("long"))
-    )
-
-    line_no = F.col("line_no")
-    traced = sightings.groupBy(*FILE, "line").agg(
-        F.max(F.when(line_no <= 0, F.struct(*REVISION_ORDER))).alias("origin"),
-        F.collect_list(F.when(line_no > 0, line_no)).alias("line_nos"),
-    )
-    return traced.select(*FILE, "line_nos", "origin.*").select(
-        *FILE,
-        F.explode("line_nos").alias("line_no"),
-        revision_change_id().alias("origin_change_id"),
-        F.col("revised_at").alias("origin_at"),
+        .withColumn("since", F.when(line_no > 0, F.col("first")).otherwise(F.struct(*REVISION_ORDER)))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.text import digest
 from revlake.model import FILE, REVISION_ORDER, revision_change_id, revisions
-from revlake.plans.timeline import Timeline, previous_row, row_number
+from revlake.plans.timeline import Timeline, along_timelines, previous_row, row_number
 
 
 def restored_revisions(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,8 +17,10 @@ def restored_revisions(captures: DataFrame, changes: DataFrame) -> DataFrame:
     is ``undelete`` after a delete and otherwise ``revert``. Revisions are compared by digest, each with the
     previous one of the same text, so neither texts nor pairs of revisions are shuffled.
     """
-    history = revisions(captures, changes)
-    timeline = Timeline.measure(history, FILE, REVISION_ORDER)
+    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _restorations)
+
+
+def _restorations(history: DataFrame, timeline: Timeline) -> DataFrame:
     digests = timeline.distinct(history.withColumn("digest", digest(F.col("content"))).drop("content"))
     numbered = timeline.scan(digests, revision_no=row_number(), replaced=previous_row("is_delete"))
     texts = numbered.dropna(subset="digest").withColumn("change_id", revision_change_id())

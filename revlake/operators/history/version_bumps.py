@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.labels import format_version, label_versions, major
 from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.timeline import Timeline, previous_row
+from revlake.plans.timeline import Timeline, along_timelines, previous_row
 
 
 def version_bumps(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -16,8 +16,10 @@ def version_bumps(captures: DataFrame, changes: DataFrame) -> DataFrame:
     ``kind`` is ``introduced``, ``removed``, ``lowered``, ``major`` or ``minor``. Each text is reduced to
     one integer before the shuffle.
     """
-    history = revisions(captures, changes)
-    timeline = Timeline.measure(history, FILE, REVISION_ORDER)
+    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _bumps)
+
+
+def _bumps(history: DataFrame, timeline: Timeline) -> DataFrame:
     versions = history.select(*FILE, *REVISION_ORDER, F.array_max(label_versions(F.col("content"))).alias("version"))
     pairs = timeline.scan(timeline.distinct(versions), replaced=previous_row("version"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.kernels.union_find import components_of
-from revlake.plans.skew import lookup, with_group_totals
+from revlake.plans.hot_groups import HotGroups
 from revlake.session import hot_group_rows, materialize
 
 
@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame, graph: str) -> DataFrame:
     solved in one pass, each in memory. Only the edges of hot graphs go through repeated shuffles.
     """
     links = edges.select(graph, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    sized = materialize(with_group_totals(links, [graph], n_links=F.count("*")))
+    links = materialize(links)
+    sized = HotGroups.find(links, [graph]).with_totals(links, n_links=F.count("*"))
     is_small = F.col("n_links") <= hot_group_rows(edges.sparkSession)
 
     small = sized.where(is_small).groupBy(graph).agg(F.collect_list(F.array("node", "root")).alias("links"))
@@ -26,9 +27,9 @@ def connected_components(edges: DataFrame, graph: str) -> DataFrame:
     if large.isEmpty():
         return solved
 
-    stars = _contract_to_stars(large, graph)
+    stars = _contract_to_stars(materialize(large), graph)
     members = stars.unionByName(stars.withColumn("node", F.col("root")).distinct())
-    return solved.unionByName(with_group_totals(members, [graph, "root"], size=F.count("*")))
+    return solved.unionByName(HotGroups.find(stars, [graph, "root"]).with_totals(members, size=F.count("*")))
 
 
 def _contract_to_stars(links: DataFrame, graph: str) -> DataFrame:
@@ -39,12 +40,12 @@ def _contract_to_stars(links: DataFrame, graph: str) -> DataFrame:
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     while not _are_stars(links, graph):
-        chosen = with_group_totals(links, [graph, "node"], least=F.min(root))
+        chosen = HotGroups.find(links, [graph, "node"]).with_totals(links, least=F.min(root))
         links = chosen.select(graph, F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
         links = materialize(links.distinct())
 
         onward = links.groupBy(graph, "node").agg(F.min(root).alias("least")).withColumnRenamed("node", "root")
-        links = lookup(links, onward, [graph, "root"], "left")
+        links = HotGroups.find(links, [graph, "root"]).look_up(links, onward, "left")
         links = materialize(links.select(graph, "node", F.coalesce(least, root).alias("root")).distinct())
     return links
 

@@ -1,0 +1,86 @@
+"""Finding the groups that are too large for one task, so that they can be given a plan of their own.
+
+Both plans are exact. Which groups count as hot decides how the work is divided and never what comes out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from revlake.session import hot_group_rows
+
+# At most this many groups count as hot, which bounds all that is collected or broadcast about them. A group
+# that misses the list holds less than one part in this many of the rows.
+MAX_HOT_GROUPS = 20_000
+
+# A group of the size in question leaves this many rows in a sample, enough to tell its size within a fifth.
+_SAMPLED_ROWS_PER_GROUP = 32
+
+Plan = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The values of ``keys`` that have more rows than one task should get."""
+
+    keys: Sequence[str]
+    sizes: Mapping[int, float]
+    """The estimated number of rows, by the hash of the key."""
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+        """Run a job that reads ``keys`` and shuffles only a small sample of them.
+
+        ``rows`` may be a cheap relative of the rows to be processed, such as the table those are derived from.
+        """
+        limit = hot_group_rows(rows.sparkSession)
+        sample, share = sample_for_sizing(rows.select(*keys), limit)
+        sizes = sample.groupBy(F.xxhash64(*keys)).agg((F.count("*") / share).alias("size"))
+        return cls(keys, dict(sizes.where(F.col("size") > limit).sort(F.desc("size")).take(MAX_HOT_GROUPS)))
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_hot())
+
+    def split(self, rows: DataFrame, ordinary: Plan, hot: Plan) -> DataFrame:
+        """The union of ``ordinary`` over the rows of ordinary groups and, if there are any, ``hot`` over the rest."""
+        if not self.sizes:
+            return ordinary(rows)
+        return ordinary(rows.where(~self._is_hot())).unionByName(hot(self.hot_rows(rows)))
+
+    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
+        """Add to every row the aggregates ``totals`` of its group. Keys must not be null.
+
+        Ordinary groups go through a window. The rows of hot groups stay where they are, and their totals,
+        which are combined map-side, are broadcast to them.
+        """
+
+        def by_window(part: DataFrame) -> DataFrame:
+            group = Window.partitionBy(*self.keys)
+            return part.withColumns({name: total.over(group) for name, total in totals.items()})
+
+        def by_broadcast(part: DataFrame) -> DataFrame:
+            groups = part.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
+            return part.join(F.broadcast(groups), list(self.keys))
+
+        return self.split(rows, by_window, by_broadcast)
+
+    def look_up(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to a ``table`` with one row per key, whose rows for the hot keys are broadcast."""
+        return self.split(
+            rows,
+            ordinary=lambda part: part.join(table, list(self.keys), how),
+            hot=lambda part: part.join(F.broadcast(self.hot_rows(table)), list(self.keys), how),
+        )
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.sizes)
+
+
+def sample_for_sizing(rows: DataFrame, group_rows: float) -> tuple[DataFrame, float]:
+    """A sample just large enough to recognise groups of ``group_rows`` rows, and the share of rows in it."""
+    share = min(1.0, _SAMPLED_ROWS_PER_GROUP / group_rows)
+    return rows.sample(share, seed=0), share

@@ -1,9 +1,8 @@
 """Ordered windows, such as ``row_number`` and ``lag``, over groups of any size.
 
-Spark evaluates a window's partition in one task, which one busy file or repository would overwhelm. A
-:class:`Timeline` cuts each hot group into consecutive slices of its order, evaluates the window within
-each slice, and then carries one summary row per slice across the cuts. Without a hot group it plans an
-ordinary window.
+Spark evaluates a window's partition in one task, which one busy file or repository would overwhelm.
+:func:`along_timelines` gives ordinary groups an ordinary window. It cuts each hot group into consecutive
+slices of its order, evaluates the window within each slice, and carries one summary per slice across the cuts.
 """
 
 from __future__ import annotations
@@ -14,25 +13,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revlake.plans.skew import sample_for_sizing
+from revlake.plans.hot_groups import HotGroups, sample_for_sizing
 from revlake.session import hot_group_rows, materialize
 
 # Slices grow with the input so that there are about this many at most, which bounds the broadcast of cuts.
 MAX_SLICES = 1 << 16
 
 
+def along_timelines(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], work: Callable[[DataFrame, Timeline], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which treats each group of ``keys`` on its own, to all ``rows``.
+
+    ``work`` is given whole groups, and the :class:`Timeline` with which to go through them in ``order``.
+    """
+    groups = HotGroups.find(rows, keys)
+    return groups.split(
+        rows,
+        ordinary=lambda part: work(part, Timeline(keys, order)),
+        hot=lambda part: work(part, _SlicedTimeline(part, groups, order)),
+    )
+
+
 @dataclass(frozen=True)
 class WindowFunction:
     """A window function, split into the parts that let it be evaluated slice by slice."""
 
     within_slice: Callable[[WindowSpec], Column]
-    """The function over a window that spans one slice."""
+    """The function over a window that spans one slice, or a whole group."""
     summarize: Callable[[Column], Column]
     """An aggregate of one slice, given the position of each row."""
     carry: Callable[[Column, WindowSpec], Column]
     """What a slice needs from the others, given a window over the group's summaries."""
     combine: Callable[[Column, Column], Column]
-    """The result, from the value within the slice and the carried one, which may be null."""
+    """The result, from the value within the slice and the carried one."""
 
 
 def row_number() -> WindowFunction:
@@ -40,27 +54,37 @@ def row_number() -> WindowFunction:
     return WindowFunction(
         within_slice=lambda rows: F.row_number().over(rows).cast("long"),
         summarize=lambda position: F.count("*"),
-        carry=lambda size, slices: F.sum(size).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        combine=lambda number, rows_before: F.coalesce(number + rows_before, number),
+        carry=lambda size, slices: F.sum(size).over(slices) - size,
+        combine=lambda number, rows_before: number + rows_before,
     )
 
 
 def running_max(name: str) -> WindowFunction:
-    """The greatest value of a column up to and including the row."""
+    """The greatest value of a column up to the row's position. Rows may share a position."""
     return WindowFunction(
-        within_slice=lambda rows: F.max(name).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        within_slice=lambda rows: F.max(name).over(rows),
         summarize=lambda position: F.max(name),
         carry=lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
         combine=F.greatest,
     )
 
 
+def first_row(*names: str) -> WindowFunction:
+    """The named columns of the group's first row, as a struct."""
+    return WindowFunction(
+        within_slice=lambda rows: F.first(F.struct(*names)).over(rows),
+        summarize=lambda position: F.min_by(F.struct(*names), position),
+        carry=lambda first, slices: F.first(first).over(slices),
+        combine=lambda first_of_slice, first_of_group: first_of_group,
+    )
+
+
 def previous_row(*names: str) -> WindowFunction:
     """The named columns of the row before, as a struct; null for a group's first row."""
     return WindowFunction(
         within_slice=lambda rows: F.lag(F.struct(*names)).over(rows),
         summarize=lambda position: F.max_by(F.struct(*names), position),
-        carry=lambda last_row, slices: F.lag(last_row).over(slices),
+        carry=lambda last, slices: F.lag(last).over(slices),
         combine=F.coalesce,
     )
 
@@ -70,40 +94,73 @@ def next_row(*names: str) -> WindowFunction:
     return WindowFunction(
         within_slice=lambda rows: F.lead(F.struct(*names)).over(rows),
         summarize=lambda position: F.min_by(F.struct(*names), position),
-        carry=lambda first_row, slices: F.lead(first_row).over(slices),
+        carry=lambda first, slices: F.lead(first).over(slices),
         combine=F.coalesce,
     )
 
 
-@dataclass(frozen=True)
 class Timeline:
-    """Groups of rows by ``keys``, each in the order of ``order``."""
+    """Goes through groups that each fit one task. All its steps on the same rows share one shuffle."""
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    cuts: DataFrame | None = None
-    """For the hash of each hot key, the sorted positions at which its slices begin."""
-    most_cuts: int = 0
+    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
+        self._keys = keys
+        self._order = order
 
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Find where to cut the groups of ``rows``. This runs a job, which reads only ``keys`` and ``order``.
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Place ``rows`` for aggregations within their groups that come before a :meth:`scan`."""
+        return rows.repartition(*self._keys)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Keep one row per position. Rows that share a position must be copies."""
+        marked = self.scan(rows, _before=previous_row(*self._order))
+        return marked.where(~F.col("_before").eqNullSafe(F.struct(*self._order))).drop("_before")
+
+    def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
+        """Add one column per window function. ``within`` names further columns that divide the groups.
 
-        Any cuts give right results, so they can be measured on a cheap relative of the rows to be scanned,
-        such as the table that those are derived from.
+        Rows with a null key are kept, but the values that they get mean nothing.
         """
-        positions = rows.select(F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("position"))
-        slice_rows = hot_group_rows(rows.sparkSession)
-        sample, share = sample_for_sizing(positions, slice_rows)
-        sizes = sample.groupBy("_group").agg((F.count("*") / share).alias("size"))
-        largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
-        slice_rows = max(slice_rows, total / MAX_SLICES)
-        if largest <= slice_rows:
-            return cls(keys, order)
+        window = Window.partitionBy(*self._keys, *within).orderBy(*self._order)
+        return rows.withColumns({name: function.within_slice(window) for name, function in functions.items()})
+
+
+class _SlicedTimeline(Timeline):
+    """Goes through hot groups. The cuts are fixed once, so a task that is run again finds the same slices."""
+
+    def __init__(self, rows: DataFrame, groups: HotGroups, order: Sequence[str]) -> None:
+        super().__init__(groups.keys, order)
+        slice_rows = max(hot_group_rows(rows.sparkSession), sum(groups.sizes.values()) / MAX_SLICES)
+        self._search_steps = int(2 * max(groups.sizes.values()) / slice_rows).bit_length()
+        self._cuts = materialize(self._choose_cuts(rows, slice_rows))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+    def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
+        keys = [*self._keys, *within]
+        sliced = self._with_slice(rows)
+        summaries = sliced.groupBy(*keys, "_slice").agg(
+            *(function.summarize(F.struct(*self._order)).alias(name) for name, function in functions.items())
+        )
+        slices = Window.partitionBy(*keys).orderBy("_slice")
+        carried = F.struct(*(function.carry(F.col(name), slices).alias(name) for name, function in functions.items()))
+        carries = summaries.select(*keys, "_slice", carried.alias("_carried"))
+
+        results = {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()}
+        local = super().scan(sliced, within=[*within, "_slice"], **functions)
+        # A carried row may hold a whole text, so it goes to the task of its slice and is not broadcast.
+        joined = local.join(carries.hint("merge"), [*keys, "_slice"], "left")
+        return joined.withColumns(results).drop("_slice", "_carried")
+
+    def _choose_cuts(self, rows: DataFrame, slice_rows: float) -> DataFrame:
+        """For the hash of each key, the sorted positions at which its slices begin. Any cuts give right results."""
+        positions = rows.select(F.xxhash64(*self._keys).alias("_group"), F.struct(*self._order).alias("position"))
         sample, share = sample_for_sizing(positions, slice_rows)
         rows_before = (F.row_number().over(Window.partitionBy("_group").orderBy("position")) - 1) / share
-        cuts = (
+        return (
             sample.withColumn("slice", F.floor(rows_before / slice_rows))
             .where(F.col("slice") > 0)
             .groupBy("_group", "slice")
@@ -111,57 +168,13 @@ class Timeline:
             .groupBy("_group")
             .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
         )
-        return cls(keys, order, materialize(cuts), most_cuts=int(2 * largest / slice_rows))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Without a hot group, partition by ``keys``, so that aggregations and scans that follow share one shuffle."""
-        return rows.repartition(*self.keys) if self.cuts is None else rows
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies ahead of a :meth:`scan`."""
-        return self.gather(rows).distinct()
-
-    def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
-        """Add one column per window function. No two rows of a group may be equal in ``order``.
-
-        ``within`` names further columns that divide the groups.
-        """
-        keys = [*self.keys, *within]
-        if self.cuts is None:
-            window = Window.partitionBy(*keys).orderBy(*self.order)
-            return rows.withColumns({name: function.within_slice(window) for name, function in functions.items()})
-
-        slice_keys = [*keys, "_slice"]
-        window = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        local = self._sliced(rows, "left").withColumns(
-            {name: function.within_slice(window) for name, function in functions.items()}
-        )
-        combined = {
-            name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()
-        }
-        carried = self._carried(self._sliced(rows, "inner"), keys, functions)
-        same_slice = [F.col(f"local.{key}").eqNullSafe(F.col(f"carried.{key}")) for key in slice_keys]
-        joined = local.alias("local").join(carried.alias("carried").hint("merge"), same_slice, "left")
-        return joined.select("local.*", "_carried").withColumns(combined).drop("_slice", "_carried")
-
-    def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
-        """Number each row's slice, 0 outside the hot groups, by a binary search among its group's cuts.
-
-        The search is unrolled into one projection per step, which keeps it in generated code.
-        """
-        rows = rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col("_group"), how)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by a binary search among its group's cuts, unrolled to stay in generated code."""
+        rows = rows.join(F.broadcast(self._cuts), F.xxhash64(*self._keys) == F.col("_group"), "left")
         rows = rows.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            is_reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
+        for step in reversed(range(self._search_steps)):
+            further = F.col("_slice") + (1 << step)
+            is_reached = F.get("_cuts", further - 1) <= F.struct(*self._order)
             rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
         return rows.drop("_group", "_cuts")
-
-    def _carried(self, hot_rows: DataFrame, keys: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
-        position = F.struct(*self.order)
-        summaries = hot_rows.groupBy(*keys, "_slice").agg(
-            *(function.summarize(position).alias(name) for name, function in functions.items())
-        )
-        slices = Window.partitionBy(*keys).orderBy("_slice")
-        carried = (function.carry(F.col(name), slices).alias(name) for name, function in functions.items())
-        return summaries.select(*keys, "_slice", F.struct(*carried).alias("_carried"))

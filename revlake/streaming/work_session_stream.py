@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.times import moment, whole_seconds_between
-from revlake.plans.skew import lookup, narrow_to_keys
+from revlake.plans.hot_groups import HotGroups
+from revlake.plans.joins import narrow_to_keys
 from revlake.session import materialize
 from revlake.sources.stored import KeyedTable, StoredTable
 from revlake.streaming.follower import FeedFollower, append_once, first_deliveries, has_batch
@@ -65,7 +66,8 @@ class WorkSessions(FeedFollower):
         periods = slots.agg(F.collect_set(_period_of(F.col("slot")))).first()[0]
         activity = self._activity.read().where(F.col("period").isin(periods))
         return (
-            lookup(activity, slots, ["repo_id", "slot"])
+            HotGroups.find(activity, ["repo_id", "slot"])
+            .look_up(activity, slots)
             .groupBy("repo_id", F.col("session_start").alias("started_at"))
             .agg(
                 F.max("committed_at").alias("ended_at"),

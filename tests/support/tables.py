@@ -81,5 +81,6 @@ def add_file(folder: Path | str, table: InputTable, rows: Sequence[NamedTuple])
     location = Path(folder, table.file_name)
     location.mkdir(parents=True, exist_ok=True)
     file = location / f"part-{len(list(location.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist([row._asdict() for row in rows], to_arrow_schema(table.schema.toNullable())), file)
+    schema = to_arrow_schema(table.schema.toNullable())
+    pq.write_table(pa.Table.from_pylist([row._asdict() for row in rows], schema), file)
     return file
