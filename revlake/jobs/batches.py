@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.times import day_of
+from revlake.model import push_day
 
 
 @dataclass(frozen=True)
@@ -30,22 +31,28 @@ def pending_captures(captures: DataFrame, done: Mapping[str, str]) -> list[Batch
     return [] if done.get("captures") == fingerprint else [Batch(captures, {"captures": fingerprint})]
 
 
-def pending_changes(changes: DataFrame, done: Mapping[str, str], n_batches: int) -> list[Batch]:
-    """The pending push days in order, dealt evenly into at most ``n_batches`` batches."""
-    if n_batches < 1:
-        raise ValueError(f"n_batches must be positive, not {n_batches}")
-    push_day = day_of(F.col("pushed_at"))
-    by_day = changes.select(push_day.alias("day"), "change_id").distinct().groupBy("day").agg(_fingerprint("change_id"))
-    fingerprints: dict[date, str] = dict(by_day.collect())
-    pending = sorted(day for day, fingerprint in fingerprints.items() if done.get(day.isoformat()) != fingerprint)
-
-    batches = []
-    for index in range(n_batches):
-        if days := pending[index * len(pending) // n_batches : (index + 1) * len(pending) // n_batches]:
-            # The range adds nothing to the list, but it is the form that a scan can use to skip data.
-            rows = changes.where(push_day.between(days[0], days[-1]) & push_day.isin(days))
-            batches.append(Batch(rows, {day.isoformat(): fingerprints[day] for day in days}))
-    return batches
+class PendingChanges:
+    """The push days of a feed that have changes which were not taken in."""
+
+    def __init__(self, changes: DataFrame, done: Mapping[str, str]) -> None:
+        self._changes = changes
+        ids = changes.select(push_day().alias("day"), "change_id").distinct()
+        self._fingerprints: dict[date, str] = dict(ids.groupBy("day").agg(_fingerprint("change_id")).collect())
+        self.days = sorted(day for day, current in self._fingerprints.items() if done.get(str(day)) != current)
+
+    def batches(self, at_most: int) -> list[Batch]:
+        """The days in order, dealt evenly into batches."""
+        if at_most < 1:
+            raise ValueError(f"the number of batches must be positive, not {at_most}")
+        bounds = [index * len(self.days) // at_most for index in range(at_most + 1)]
+        return [self._batch(self.days[start:end]) for start, end in pairwise(bounds) if start < end]
+
+    def _batch(self, days: list[date]) -> Batch:
+        """The days are selected as a range, less exceptions, which is the form that lets a scan skip data."""
+        first, last = days[0], days[-1]
+        done_between = sorted(day for day in self._fingerprints.keys() - days if first < day < last)
+        rows = self._changes.where(push_day().between(first, last) & ~push_day().isin(done_between))
+        return Batch(rows, {str(day): self._fingerprints[day] for day in days})
 
 
 def _fingerprint(id_column: str) -> Column:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from revlake.functions.times import day_of
-from revlake.jobs.batches import pending_changes
-from revlake.jobs.validation import change_fault, change_quarantine
-from revlake.model import FILE
+from revlake.jobs.batches import PendingChanges
+from revlake.jobs.validation import Quarantine, change_fault
+from revlake.model import FILE, push_day
 from revlake.plans.timeline import Timeline, along_timelines, running_max
 from revlake.sources.inputs import CHANGES
 from revlake.sources.stored import StoredTable
@@ -20,26 +19,21 @@ class FeedLoad:
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         schema = CHANGES.schema.toNullable().add("push_day", DateType())
-        self._table = StoredTable(spark, f"{store}/changes", schema, partition_by=["push_day"])
-        self._quarantine = change_quarantine(spark, store)
+        self.table = StoredTable(spark, f"{store}/changes", schema, partition_by=["push_day"])
+        self.rejected = Quarantine.of_changes(spark, store)
 
     def load(self, feed: DataFrame) -> None:
-        """Store the changes that are not stored yet. Only push days that have any are read in full."""
-        for batch in pending_changes(feed, self._table.progress(), n_batches=1):
-            checked = _with_status(batch.rows)
-            is_loaded = F.col("status") == "loaded"
-            self._quarantine.append(checked.where(~is_loaded).distinct())
-
-            stored = self.changes().where(F.col("push_day").between(min(batch.progress), max(batch.progress)))
-            new = checked.where(is_loaded).dropDuplicates(["change_id"]).join(stored, "change_id", "left_anti")
+        """Store the changes that are not stored yet. Only the texts of push days that have any are shuffled."""
+        pending = PendingChanges(feed, self.table.progress())
+        for batch in pending.batches(at_most=1):
+            self.rejected.take_faulty(batch.rows)
+            stored = self.read().where(F.col("push_day").between(pending.days[0], pending.days[-1]))
+            new = self.rejected.sound(batch.rows).dropDuplicates(["change_id"]).join(stored, "change_id", "left_anti")
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            self._table.append(new.hint("rebalance", "push_day"), batch.progress)
-
-    def changes(self) -> DataFrame:
-        return self._table.read()
+            self.table.append(new.withColumn("push_day", push_day()).hint("rebalance", "push_day"), batch.progress)
 
-    def quarantine(self) -> DataFrame:
-        return self._quarantine.read()
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 def delivery_accounts(feed: DataFrame) -> DataFrame:
@@ -48,8 +42,9 @@ def delivery_accounts(feed: DataFrame) -> DataFrame:
     ``out_of_order`` marks a loaded change that was pushed after a later commit to the same file had been.
     Changes that were pushed together are taken in order of commit, so they never mark each other.
     """
-    deliveries = _with_status(feed).select(*FILE, "pushed_at", "committed_at", "change_id", "push_day", "status")
-    return along_timelines(deliveries, FILE, ["pushed_at", "committed_at", "change_id"], _accounts)
+    order = ["pushed_at", "committed_at", "change_id"]
+    deliveries = feed.select(*FILE, *order, change_fault().otherwise("loaded").alias("status"))
+    return along_timelines(deliveries, FILE, order, _accounts)
 
 
 def _accounts(deliveries: DataFrame, timeline: Timeline) -> DataFrame:
@@ -61,9 +56,10 @@ def _accounts(deliveries: DataFrame, timeline: Timeline) -> DataFrame:
     )
     out_of_order = F.coalesce(F.col("loaded_commit") < F.col("latest_commit"), F.lit(False))
     return timeline.scan(changes, latest_commit=running_max("loaded_commit")).select(
-        "change_id", "repo_id", "push_day", "status", "n_deliveries", out_of_order.alias("out_of_order")
+        "change_id",
+        "repo_id",
+        push_day().alias("push_day"),
+        "status",
+        "n_deliveries",
+        out_of_order.alias("out_of_order"),
     )
-
-
-def _with_status(feed: DataFrame) -> DataFrame:
-    return feed.withColumns({"push_day": day_of(F.col("pushed_at")), "status": change_fault().otherwise("loaded")})

@@ -24,14 +24,14 @@ class CurrentFiles(RevisionMerge):
 
     def read(self) -> DataFrame:
         """Each existing file with its text, when that was written, and by which change; null for a capture."""
-        existing = self._table.read().where(~F.col("is_delete"))
+        existing = self.table.read().where(~F.col("is_delete"))
         return existing.select(
             *FILE, "content", F.col("revised_at").alias("updated_at"), revision_change_id().alias("last_change_id")
         )
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
         """Each file's last arrival, unless a stored revision is as late. Stored texts are not read."""
-        stored = narrow_to_keys(self._table.versions(), arrivals, FILE).alias("stored")
+        stored = narrow_to_keys(self.table.versions(), arrivals, FILE).alias("stored")
         latest = latest_by(arrivals, FILE, REVISION_ORDER).alias("latest")
 
         def position(side: str) -> Column:

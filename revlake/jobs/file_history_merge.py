@@ -28,7 +28,7 @@ class FileHistory(RevisionMerge):
 
     def read(self) -> DataFrame:
         """Every revision but the deletes, which take a number and end a period. Current files have no ``valid_to``."""
-        texts = self._table.read().where(~F.col("is_delete"))
+        texts = self.table.read().where(~F.col("is_delete"))
         return texts.select(
             *FILE,
             "revision_no",
@@ -39,9 +39,10 @@ class FileHistory(RevisionMerge):
         )
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
-        stored = narrow_to_keys(self._table.versions().drop("content"), arrivals, FILE)
-        both = stored.unionByName(arrivals, allowMissingColumns=True)
-        return along_timelines(both, FILE, REVISION_ORDER, _altered_periods)
+        stored = self.table.versions().drop("content")
+        both = narrow_to_keys(stored, arrivals, FILE).unionByName(arrivals, allowMissingColumns=True)
+        all_files = stored.select(*FILE).union(arrivals.select(*FILE))
+        return along_timelines(both, FILE, REVISION_ORDER, _altered_periods, sized_like=all_files)
 
 
 def _altered_periods(both: DataFrame, timeline: Timeline) -> DataFrame:

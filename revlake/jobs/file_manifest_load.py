@@ -25,13 +25,13 @@ class FileLoad:
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        self._table = StoredTable(spark, f"{store}/file_load", _SCHEMA, partition_by=["section"])
+        self.table = StoredTable(spark, f"{store}/file_load", _SCHEMA, partition_by=["section"])
 
     def load(self, captures: DataFrame) -> None:
         """Replace the stored load by one of ``captures``, unless it already is of just these."""
-        for batch in pending_captures(captures, self._table.progress()):
+        for batch in pending_captures(captures, self.table.progress()):
             assessed = along_timelines(batch.rows, FILE, CAPTURE_ORDER, _assess)
-            self._table.replace(_into_sections(assessed), batch.progress)
+            self.table.replace(_into_sections(assessed), batch.progress)
 
     def files(self) -> DataFrame:
         """The latest capture of every file that has a valid path and a text."""
@@ -46,7 +46,7 @@ class FileLoad:
         return self._section("manifest").select("file_id", *FILE, "status", "n_lines", "n_bytes", "sha256")
 
     def _section(self, name: str) -> DataFrame:
-        return self._table.read().where(F.col("section") == name)
+        return self.table.read().where(F.col("section") == name)
 
 
 def _assess(captures: DataFrame, timeline: Timeline) -> DataFrame:

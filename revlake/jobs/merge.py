@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from revlake.jobs.batches import pending_captures, pending_changes
-from revlake.jobs.validation import capture_fault, capture_quarantine, change_fault, change_quarantine
+from revlake.jobs.batches import PendingChanges, pending_captures
+from revlake.jobs.validation import Quarantine
 from revlake.model import capture_revisions, change_revisions
 from revlake.sources.stored import KeyedTable
 
@@ -16,36 +15,30 @@ from revlake.sources.stored import KeyedTable
 class RevisionMerge(ABC):
     """A table that depends only on which revisions were merged, not on their order, batches or repeats.
 
-    A batch's rejected rows are quarantined first, and its updates are then committed together with the note
-    that it is done. A stop at any point therefore leaves the batch either done or to be done again.
+    Rejected rows are quarantined first. Each batch's updates are then committed together with the note that
+    it is done, so a stop at any point leaves a batch either done or to be done again.
     """
 
     def __init__(self, spark: SparkSession, store: str, table: KeyedTable) -> None:
-        self._table = table
-        self._capture_quarantine = capture_quarantine(spark, store)
-        self._change_quarantine = change_quarantine(spark, store)
-
-    def catch_up(self, captures: DataFrame, changes: DataFrame, n_batches: int = 3) -> None:
-        """Merge what has not been merged yet: the captures, then the changes in batches in order of push."""
-        done = self._table.progress()
-        for batch in pending_captures(captures, done):
-            self.merge_captures(batch.rows, batch.progress)
-        for batch in pending_changes(changes, done, n_batches):
-            self.merge_changes(batch.rows, batch.progress)
-
-    def merge_captures(self, captures: DataFrame, progress: Mapping[str, str] | None = None) -> None:
-        sound = _quarantine_faults(captures, capture_fault(), self._capture_quarantine)
-        self._table.append(self._updates(capture_revisions(sound)), progress)
-
-    def merge_changes(self, changes: DataFrame, progress: Mapping[str, str] | None = None) -> None:
-        sound = _quarantine_faults(changes, change_fault(), self._change_quarantine)
-        self._table.append(self._updates(change_revisions(sound)), progress)
-
-    def quarantined_captures(self) -> DataFrame:
-        return self._capture_quarantine.read()
-
-    def quarantined_changes(self) -> DataFrame:
-        return self._change_quarantine.read()
+        self.table = table
+        self.rejected_captures = Quarantine.of_captures(spark, store)
+        self.rejected_changes = Quarantine.of_changes(spark, store)
+
+    def merge_captures(self, captures: DataFrame) -> None:
+        """Merge ``captures``, unless just these have been merged. On a new store this writes the starting table."""
+        for batch in pending_captures(captures, self.table.progress()):
+            self.rejected_captures.take_faulty(batch.rows)
+            arrivals = capture_revisions(self.rejected_captures.sound(batch.rows))
+            self.table.append(self._updates(arrivals), batch.progress)
+
+    def merge_changes(self, changes: DataFrame, n_batches: int = 1) -> None:
+        """Merge the push days that have anything new, in order. ``changes`` may be the whole feed or any part."""
+        pending = PendingChanges(changes, self.table.progress())
+        for everything in pending.batches(at_most=1):
+            self.rejected_changes.take_faulty(everything.rows)
+        for batch in pending.batches(at_most=n_batches):
+            arrivals = change_revisions(self.rejected_changes.sound(batch.rows))
+            self.table.append(self._updates(arrivals), batch.progress)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -54,9 +47,3 @@ class RevisionMerge(ABC):
     @abstractmethod
     def _updates(self, arrivals: DataFrame) -> DataFrame:
         """The rows of the table that the revisions ``arrivals`` add or alter; none if all were merged before."""
-
-
-def _quarantine_faults(rows: DataFrame, fault: Column, quarantine: KeyedTable) -> DataFrame:
-    """Store the rows that have a fault and return the others."""
-    quarantine.append(rows.where(fault.isNotNull()).distinct().withColumn("status", fault))
-    return rows.where(fault.isNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,13 +27,29 @@ def change_fault() -> Column:
     )
 
 
-def capture_quarantine(spark: SparkSession, store: str) -> KeyedTable:
-    """Rejected captures as they were delivered, each once, with the fault as ``status``."""
-    schema = CAPTURES.schema.toNullable().add("status", StringType())
-    return KeyedTable(spark, f"{store}/quarantined_captures", schema, key=["file_id"])
+class Quarantine:
+    """A table of rejected rows as they were delivered, each once, with the fault as ``status``."""
 
+    def __init__(self, table: KeyedTable, fault: Column) -> None:
+        self.table = table
+        self._fault = fault
 
-def change_quarantine(spark: SparkSession, store: str) -> KeyedTable:
-    """Rejected changes as they were delivered, each once, with the fault as ``status``."""
-    schema = CHANGES.schema.toNullable().add("status", StringType())
-    return KeyedTable(spark, f"{store}/quarantined_changes", schema, key=["change_id"])
+    @classmethod
+    def of_captures(cls, spark: SparkSession, store: str) -> Quarantine:
+        schema = CAPTURES.schema.toNullable().add("status", StringType())
+        return cls(KeyedTable(spark, f"{store}/quarantined_captures", schema, key=["file_id"]), capture_fault())
+
+    @classmethod
+    def of_changes(cls, spark: SparkSession, store: str) -> Quarantine:
+        schema = CHANGES.schema.toNullable().add("status", StringType())
+        return cls(KeyedTable(spark, f"{store}/quarantined_changes", schema, key=["change_id"]), change_fault())
+
+    def take_faulty(self, rows: DataFrame) -> None:
+        self.table.append(rows.where(self._fault.isNotNull()).distinct().withColumn("status", self._fault))
+
+    def sound(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`take_faulty` leaves."""
+        return rows.where(self._fault.isNull())
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -1,28 +1,40 @@
-"""Hashing folders from a sorted stream of their entries."""
+"""Hashing folders from a sorted stream of their entries.
+
+A folder's *listing* has one line ``<checksum> <name>`` per entry. The rows here are *pieces* of listings, with
+the columns of :data:`_PIECES`: ``n_entries`` consecutive lines of ``folder``, the first of which is for ``path``.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+LISTING_LINE = "%s %s\n"
+
+_PIECES = ["repo_id", "subtree", "folder", "path", "n_entries", "listing"]
+_FOLDERS = ["repo_id", "folder", "n_entries", "checksum"]
 _FOLDERS_PER_BATCH = 10_000
 
 
-def hash_sorted_subtrees(entries: DataFrame) -> DataFrame:
+def hash_sorted_subtrees(pieces: DataFrame) -> DataFrame:
     """The ``repo_id``, ``folder``, ``n_entries`` and ``checksum`` of every folder in each subtree.
 
-    ``entries`` has the columns ``repo_id``, ``subtree``, ``path`` and ``checksum``. A subtree's entries must
-    be next to each other in one partition, sorted by path. An entry whose path ends in a slash stands for a
-    folder that is already hashed. Memory use follows the depth of the tree and not its size.
+    A subtree's pieces must be next to each other in one partition, sorted by path. Memory use follows the
+    depth of the tree and not its size.
     """
-    return entries.select("repo_id", "subtree", "path", "checksum").mapInArrow(
-        _hash_partition, "repo_id long, folder string, n_entries long, checksum string"
-    )
+    schema = "repo_id long, folder string, n_entries long, checksum string"
+    return pieces.select(*_PIECES).mapInArrow(_hash_partition, schema)
+
+
+def join_sorted_pieces(pieces: DataFrame) -> DataFrame:
+    """Make one piece of neighbours from the same folder and Arrow batch. The sort must span all partitions."""
+    pieces = pieces.select(*_PIECES)
+    return pieces.mapInArrow(_join_neighbours, pieces.schema)
 
 
 class _OpenFolder:
@@ -33,38 +45,52 @@ class _OpenFolder:
         self.n_entries = 0
         self.hash = hashlib.sha256()
 
-    def add(self, path: str, checksum: str) -> None:
-        self.n_entries += 1
-        self.hash.update(f"{checksum} {path[len(self.path):]}\n".encode())
+    def add(self, n_entries: int, listing: str) -> None:
+        self.n_entries += n_entries
+        self.hash.update(listing.encode())
 
 
-def _hash_subtree(root: str, entries: Iterable[tuple[str, str]]) -> Iterator[tuple[str, int, str]]:
+def _hash_subtree(root: str, pieces: Iterable[tuple]) -> Iterator[tuple[str, int, str]]:
     """Sorting by path also sorts each folder's entries by name, as long as a subfolder's name keeps its slash."""
     stack = [_OpenFolder(root)]
 
     def close() -> tuple[str, int, str]:
-        folder = stack.pop()
-        checksum = folder.hash.hexdigest()
+        closed = stack.pop()
+        checksum = closed.hash.hexdigest()
         if stack:
-            stack[-1].add(folder.path, checksum)
-        return folder.path, folder.n_entries, checksum
+            stack[-1].add(1, LISTING_LINE % (checksum, closed.path.removeprefix(stack[-1].path)))
+        return closed.path, closed.n_entries, checksum
 
-    for path, checksum in entries:
-        while not path.startswith(stack[-1].path):
+    for _, _, folder, _, n_entries, listing in pieces:
+        while not folder.startswith(stack[-1].path):
             yield close()
-        while (slash := path.find("/", len(stack[-1].path), -1)) != -1:
-            stack.append(_OpenFolder(path[: slash + 1]))
-        stack[-1].add(path, checksum)
+        while folder != stack[-1].path:
+            stack.append(_OpenFolder(folder[: folder.index("/", len(stack[-1].path)) + 1]))
+        stack[-1].add(n_entries, listing)
     while stack:
         yield close()
 
 
 def _hash_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    folders = (
-        (repo_id, *folder)
-        for (repo_id, root), entries in groupby(rows, key=itemgetter(0, 1))
-        for folder in _hash_subtree(root, map(itemgetter(2, 3), entries))
-    )
+    subtrees = groupby(chain.from_iterable(map(_rows, batches)), key=itemgetter(0, 1))
+    folders = ((repo_id, *folder) for (repo_id, root), pieces in subtrees for folder in _hash_subtree(root, pieces))
     while finished := list(islice(folders, _FOLDERS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*finished))), names=["repo_id", "folder", "n_entries", "checksum"])
+        yield _batch(finished, _FOLDERS)
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        joined = []
+        for place, pieces in groupby(_rows(batch), key=itemgetter(0, 1, 2)):
+            *_, paths, counts, listings = zip(*pieces)
+            joined.append((*place, paths[0], sum(counts), "".join(listings)))
+        yield _batch(joined, _PIECES)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    # By way of NumPy, values become Python objects several times faster than with `to_pylist`.
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)

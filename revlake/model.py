@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlake.functions.times import day_of
 from revlake.plans.latest import latest_by
 
 FILE = ("repo_id", "path")
@@ -66,6 +67,11 @@ def change_revisions(changes: DataFrame) -> DataFrame:
     )
 
 
+def push_day() -> Column:
+    """The day on which a change reached the host. Unlike its commit time, this is never missing."""
+    return day_of(F.col("pushed_at"))
+
+
 def revision_change_id() -> Column:
     """The id of the change behind a revision; null for a capture."""
     return F.when(F.col("is_change"), F.col("revision_id"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlake.functions.times import day_of
-from revlake.model import FILE
+from revlake.model import FILE, push_day
 
 
 def file_hotspots(changes: DataFrame, places: int = 10) -> DataFrame:
@@ -15,20 +14,15 @@ def file_hotspots(changes: DataFrame, places: int = 10) -> DataFrame:
     Ties go to the lesser path. The ranking is kept apart from the repository's total, because only then
     does Spark cut each task's files down to ``places`` per repository before it shuffles them.
     """
-    files = (
-        changes.where(F.col("path").isNotNull())
-        .select(*FILE, "change_id", "pushed_at")
-        .distinct()
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("n_changes"),
-            F.count_distinct(day_of(F.col("pushed_at"))).alias("n_days"),
-            F.max("pushed_at").alias("last_pushed_at"),
-        )
+    counted = changes.where(F.col("path").isNotNull()).select(*FILE, "change_id", "pushed_at").distinct()
+    files = counted.groupBy(*FILE).agg(
+        F.count("*").alias("n_changes"),
+        F.count_distinct(push_day()).alias("n_days"),
+        F.max("pushed_at").alias("last_pushed_at"),
     )
     busiest_first = Window.partitionBy("repo_id").orderBy(F.desc("n_changes"), "path")
     leaders = files.withColumn("place", F.row_number().over(busiest_first)).where(F.col("place") <= places)
-    totals = files.groupBy("repo_id").agg(F.sum("n_changes").alias("repo_changes"))
+    totals = counted.groupBy("repo_id").agg(F.count("*").alias("repo_changes"))
     return leaders.join(totals, "repo_id").select(
         "repo_id",
         "place",

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.times import day_of
+from revlake.model import push_day
 from revlake.session import materialize
 
 _REGULARIZATION = 0.01
@@ -48,7 +48,7 @@ def repo_activity_forecast(repos: DataFrame, changes: DataFrame, cutoff: date, h
 
 def _histories(changes: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each repository's record ``now``, at the cut-off, and one horizon ``before``."""
-    age = F.datediff(F.lit(cutoff), day_of(F.col("pushed_at")))
+    age = F.datediff(F.lit(cutoff), push_day())
     pushes = changes.select("repo_id", "change_id", age.alias("age")).where(F.col("age") > -horizon_days)
     days = pushes.distinct().groupBy("repo_id", "age").count()
 

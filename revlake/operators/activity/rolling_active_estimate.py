@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.times import day_of
-from revlake.model import FILE
+from revlake.model import FILE, push_day
 
 # Sketches of 2**15 registers have a standard error of 0.6%, so an error of 5% is out of reach in practice.
 _SKETCH_BITS = 15
@@ -22,7 +21,7 @@ def rolling_active_estimate(changes: DataFrame, window_days: int = 28) -> DataFr
         raise ValueError(f"window_days must be positive, not {window_days}")
     file_hash = F.when(F.col("path").isNotNull(), F.xxhash64(*FILE))
     days = (
-        changes.select(day_of(F.col("pushed_at")).alias("day"), "repo_id", file_hash.alias("file_hash"))
+        changes.select(push_day().alias("day"), "repo_id", file_hash.alias("file_hash"))
         .groupBy("day")
         .agg(
             F.hll_sketch_agg("repo_id", _SKETCH_BITS).alias("repos"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from revlake.functions.paths import depth, folder_at, is_valid_path
 from revlake.functions.text import sha256_hex
-from revlake.kernels.tree_hash import hash_sorted_subtrees
-from revlake.model import latest_captures
-from revlake.plans.hot_groups import sample_for_sizing
+from revlake.kernels.tree_hash import LISTING_LINE, hash_sorted_subtrees, join_sorted_pieces
+from revlake.model import FILE, latest_captures
+from revlake.plans.hot_groups import HotGroups, sample_for_sizing
 from revlake.session import hot_group_rows, materialize
 
 _NO_TEXT = "-"
@@ -31,22 +31,23 @@ def folder_checksums(captures: DataFrame) -> DataFrame:
     files = latest_captures(valid, checksum=F.coalesce(sha256_hex(F.col("content")), F.lit(_NO_TEXT)))
     entries = files.withColumn("level", depth(path))
 
-    cut = _level_below_hot_folders(valid.withColumn("level", depth(path)))
-    if cut > 0:
-        entries = materialize(entries)
-    finished = []
+    cut = _depth_below_hot_folders(valid.withColumn("level", depth(path)))
+    if cut == 0:
+        return _hash_subtrees(_pieces(entries, cut))
+
+    entries, finished = materialize(entries), []
     while cut > 0:
-        folders = materialize(_hash_subtrees(entries.where(level >= cut), cut))
+        folders = materialize(_hash_subtrees(_join_hot_pieces(_pieces(entries.where(level >= cut), cut))))
         finished.append(folders)
         subtrees = folders.where(depth(F.col("folder")) == cut).select(
             "repo_id", F.col("folder").alias("path"), "checksum", F.lit(cut - 1).alias("level")
         )
         entries = entries.where(level < cut).unionByName(subtrees)
-        cut = min(cut - 1, _level_below_hot_folders(entries)) if cut > 1 else 0
-    return reduce(DataFrame.unionByName, finished, _hash_subtrees(entries, 0))
+        cut = min(cut - 1, _depth_below_hot_folders(entries))
+    return reduce(DataFrame.unionByName, finished, _hash_subtrees(_join_hot_pieces(_pieces(entries, cut))))
 
 
-def _level_below_hot_folders(entries: DataFrame) -> int:
+def _depth_below_hot_folders(entries: DataFrame) -> int:
     """The least depth at which no folder has too many ``entries`` below it."""
     limit = hot_group_rows(entries.sparkSession)
     sample, share = sample_for_sizing(entries.select("repo_id", "path", "level"), limit)
@@ -59,7 +60,31 @@ def _level_below_hot_folders(entries: DataFrame) -> int:
     return hot_folders.agg(F.coalesce(F.max("depth") + 1, F.lit(0))).first()[0]
 
 
-def _hash_subtrees(entries: DataFrame, root_depth: int) -> DataFrame:
-    """SHA-256 cannot be computed in pieces, so each subtree streams through one task from a sort that can spill."""
-    placed = entries.withColumn("subtree", folder_at(F.col("path"), F.lit(root_depth)))
-    return hash_sorted_subtrees(placed.repartition("repo_id", "subtree").sortWithinPartitions("repo_id", "path"))
+def _pieces(entries: DataFrame, subtree_depth: int) -> DataFrame:
+    """Each entry as its line in the listing of the folder that holds it, whose depth is the entry's ``level``."""
+    path = F.col("path")
+    name = F.substr(path, F.length("folder") + 1)
+    return entries.withColumn("folder", folder_at(path, F.col("level"))).withColumns(
+        {
+            "subtree": folder_at(path, F.lit(subtree_depth)),
+            "n_entries": F.lit(1).cast("long"),
+            "listing": F.format_string(LISTING_LINE, "checksum", name),
+        }
+    )
+
+
+def _join_hot_pieces(pieces: DataFrame) -> DataFrame:
+    """Sort and join the lines of very wide folders on many tasks.
+
+    SHA-256 cannot be computed in parts, so a folder's listing has to stream through one task in the end.
+    This leaves that task little else to do.
+    """
+    return HotGroups.find(pieces, ["repo_id", "subtree"]).split(
+        pieces,
+        ordinary=lambda part: part.drop("checksum", "level"),
+        hot=lambda part: join_sorted_pieces(part.repartitionByRange(*FILE).sortWithinPartitions(*FILE)),
+    )
+
+
+def _hash_subtrees(pieces: DataFrame) -> DataFrame:
+    return hash_sorted_subtrees(pieces.repartition("repo_id", "subtree").sortWithinPartitions(*FILE))

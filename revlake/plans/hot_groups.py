@@ -77,7 +77,8 @@ class HotGroups:
         )
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.sizes)
+        # As SQL the list reaches the JVM in one call, where `isin` would make several for each hash.
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.sizes))})")
 
 
 def sample_for_sizing(rows: DataFrame, group_rows: float) -> tuple[DataFrame, float]:

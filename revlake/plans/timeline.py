@@ -21,13 +21,18 @@ MAX_SLICES = 1 << 16
 
 
 def along_timelines(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], work: Callable[[DataFrame, Timeline], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[DataFrame, Timeline], DataFrame],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``work``, which treats each group of ``keys`` on its own, to all ``rows``.
 
     ``work`` is given whole groups, and the :class:`Timeline` with which to go through them in ``order``.
+    Hot groups are looked for at once, in ``sized_like`` if that is cheaper to read than ``rows``.
     """
-    groups = HotGroups.find(rows, keys)
+    groups = HotGroups.find(rows if sized_like is None else sized_like, keys)
     return groups.split(
         rows,
         ordinary=lambda part: work(part, Timeline(keys, order)),

@@ -166,14 +166,16 @@ def change_feed_load(spark: SparkSession, data_dir: str, *, store: str = "") ->
 def current_files_merge(spark: SparkSession, data_dir: str, *, store: str = "", n_batches: int = 3) -> DataFrame:
     """Merge the feed into the captures, and return the stored table of current files."""
     job = CurrentFiles(spark, store or fresh_folder(spark, "current-files"))
-    job.catch_up(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), n_batches)
+    job.merge_captures(CAPTURES.read(spark, data_dir))
+    job.merge_changes(CHANGES.read(spark, data_dir), n_batches)
     return job.read()
 
 
 def file_history_merge(spark: SparkSession, data_dir: str, *, store: str = "", n_batches: int = 3) -> DataFrame:
     """Merge the feed into the captures, and return the stored table of revisions and their periods."""
     job = FileHistory(spark, store or fresh_folder(spark, "file-history"))
-    job.catch_up(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), n_batches)
+    job.merge_captures(CAPTURES.read(spark, data_dir))
+    job.merge_changes(CHANGES.read(spark, data_dir), n_batches)
     return job.read()
 
 

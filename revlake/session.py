@@ -20,6 +20,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     conf.set("spark.ui.enabled", "false")
     conf.set("spark.ui.showConsoleProgress", "false")
     conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    # Recording the Python call site of every column expression takes longer than planning most queries.
+    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
     conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 

@@ -61,13 +61,19 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` and note ``progress``: both or neither."""
-        self._commit(self._compact(self._head()), rows, progress=progress)
+        self._commit(self._fold_full_generations(self._head()), rows, progress=progress)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table and note ``progress``: both or neither."""
         head = self._head()
         self._commit(head, rows, progress=progress, replacing=list(head.generations))
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after which reading it is a plain scan."""
+        head = self._head()
+        if len(head.generations) > 1:
+            self._fold(head, list(head.generations))
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never finished. They can be removed while no job uses the table."""
         commits = [name for name in self._location.child_names() if name.startswith("commit_no=")]
@@ -91,15 +97,18 @@ class StoredTable:
         names = [name for name in commits.child_names() if name.endswith(".json")]
         return _Commit(**json.loads((commits / names[-1]).read_text())) if names else _Commit()
 
-    def _compact(self, head: _Commit) -> _Commit:
+    def _fold_full_generations(self, head: _Commit) -> _Commit:
         while len(head.generations) >= FOLDERS_PER_GENERATION:
             newest = list(head.generations)[-FOLDERS_PER_GENERATION:]
-            generation = head.generations[newest[0]]
-            if generation != head.generations[newest[-1]]:
+            if head.generations[newest[0]] != head.generations[newest[-1]]:
                 break
-            head = self._commit(head, self._resolve(newest), replacing=newest, generation=generation + 1)
+            head = self._fold(head, newest)
         return head
 
+    def _fold(self, head: _Commit, folders: Sequence[str]) -> _Commit:
+        generation = head.generations[folders[0]] + 1
+        return self._commit(head, self._resolve(folders), replacing=folders, generation=generation)
+
     def _commit(
         self,
         head: _Commit,

@@ -23,10 +23,10 @@ class DailyTotals(FeedFollower):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(store)
-        self._totals = KeyedTable(spark, f"{store}/daily_totals", _SCHEMA, key=_KEY)
+        self.table = KeyedTable(spark, f"{store}/daily_totals", _SCHEMA, key=_KEY)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self.table.read()
 
     def _updates(self, feed: DataFrame) -> DataFrame:
         measured = feed.select(
@@ -46,4 +46,4 @@ class DailyTotals(FeedFollower):
         )
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self._totals, batch, batch_id)
+        append_once(self.table, batch, batch_id)

@@ -37,12 +37,12 @@ class WorkSessions(FeedFollower):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(store)
-        self._activity = StoredTable(spark, f"{store}/activity", _ACTIVITY_SCHEMA, partition_by=["period"])
-        self._sessions = KeyedTable(spark, f"{store}/sessions", _SESSIONS_SCHEMA, key=["repo_id", "started_at"])
+        self.activity = StoredTable(spark, f"{store}/activity", _ACTIVITY_SCHEMA, partition_by=["period"])
+        self.table = KeyedTable(spark, f"{store}/sessions", _SESSIONS_SCHEMA, key=["repo_id", "started_at"])
 
     def read(self) -> DataFrame:
         # A session that became part of an earlier one is stored as a row without changes.
-        return self._sessions.read().where(F.col("n_changes").isNotNull())
+        return self.table.read().where(F.col("n_changes").isNotNull())
 
     def _updates(self, feed: DataFrame) -> DataFrame:
         dated = feed.where(F.col("committed_at").isNotNull()).select("change_id", "repo_id", "committed_at", "path")
@@ -50,21 +50,21 @@ class WorkSessions(FeedFollower):
         return first_deliveries(dated).withColumns({"slot": slot, "period": _period_of(slot)})
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self._activity, batch, batch_id)
-        if has_batch(self._sessions, batch_id):
+        append_once(self.activity, batch, batch_id)
+        if has_batch(self.table, batch_id):
             return
-        arrivals = self._activity.read_last_commit()
+        arrivals = self.activity.read_last_commit()
         spans = materialize(_reached_spans(narrow_to_keys(self.read(), arrivals, ["repo_id"]), arrivals))
         absorbed = spans.where(F.col("is_stored") & (F.col("started_at") != F.col("session_start")))
         updates = self._recount(spans).unionByName(absorbed.select("repo_id", "started_at"), allowMissingColumns=True)
-        self._sessions.append(updates, {"batch_id": batch_id})
+        self.table.append(updates, {"batch_id": batch_id})
 
     def _recount(self, spans: DataFrame) -> DataFrame:
         """The sessions that ``spans`` make up. Each slot of a span holds a change, so listing them adds no work."""
         slots_of_span = F.sequence(_slot_of(F.col("started_at")), _slot_of(F.col("ended_at")))
         slots = spans.select("repo_id", F.explode(slots_of_span).alias("slot"), "session_start").distinct()
         periods = slots.agg(F.collect_set(_period_of(F.col("slot")))).first()[0]
-        activity = self._activity.read().where(F.col("period").isin(periods))
+        activity = self.activity.read().where(F.col("period").isin(periods))
         return (
             HotGroups.find(activity, ["repo_id", "slot"])
             .look_up(activity, slots)
