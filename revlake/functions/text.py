@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -43,6 +44,13 @@ def strip_padding(line: Column) -> Column:
     return F.trim(line, F.lit(PADDING))
 
 
+def whole_word(word: str) -> str:
+    """A pattern for ``word`` in any ASCII case, with no ASCII letter, digit or underscore next to it."""
+    if not word or "\n" in word:
+        raise ValueError("the word must be non-empty and lie on one line")
+    return rf"(?i)(?<!\w){re.escape(word)}(?!\w)"
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower A to Z and leave every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

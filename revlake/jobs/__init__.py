@@ -1,8 +1,8 @@
 """Batch jobs that keep stored tables. Each can be stopped at any point and run again."""
 
-from revlake.jobs.change_feed_load import FeedLoad, delivery_accounts
+from revlake.jobs.change_feed_load import FeedLoad
 from revlake.jobs.current_files_merge import CurrentFiles
 from revlake.jobs.file_history_merge import FileHistory
 from revlake.jobs.file_manifest_load import FileLoad
 
-__all__ = ["CurrentFiles", "FeedLoad", "FileHistory", "FileLoad", "delivery_accounts"]
+__all__ = ["CurrentFiles", "FeedLoad", "FileHistory", "FileLoad"]

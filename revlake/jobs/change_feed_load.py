@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from revlake.jobs.batches import PendingChanges
-from revlake.jobs.validation import Quarantine, change_fault
+from revlake.jobs.validation import Quarantine
 from revlake.model import FILE, push_day
 from revlake.plans.timeline import Timeline, along_timelines, running_max
 from revlake.sources.inputs import CHANGES
 from revlake.sources.stored import StoredTable
 
+# Changes that were pushed together are taken in order of commit, so that none seems to follow a later one.
+_ARRIVAL_ORDER = ("pushed_at", "committed_at", "change_id")
+
 
 class FeedLoad:
     """The sound changes, each once and in folders by ``push_day``, and the quarantined rest, under ``store``."""
@@ -24,6 +27,7 @@ class FeedLoad:
 
     def load(self, feed: DataFrame) -> None:
         """Store the changes that are not stored yet. Only the texts of push days that have any are shuffled."""
+        CHANGES.check_required(feed)
         pending = PendingChanges(feed, self.table.progress())
         for batch in pending.batches(at_most=1):
             self.rejected.take_faulty(batch.rows)
@@ -35,31 +39,20 @@ class FeedLoad:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def accounts(self, feed: DataFrame) -> DataFrame:
+        """For each change of a loaded ``feed``, the ``status`` that it is stored with and how often it was delivered.
 
-def delivery_accounts(feed: DataFrame) -> DataFrame:
-    """One row per change with the ``status`` that a load gives it, and how often it was delivered.
-
-    ``out_of_order`` marks a loaded change that was pushed after a later commit to the same file had been.
-    Changes that were pushed together are taken in order of commit, so they never mark each other.
-    """
-    order = ["pushed_at", "committed_at", "change_id"]
-    deliveries = feed.select(*FILE, *order, change_fault().otherwise("loaded").alias("status"))
-    return along_timelines(deliveries, FILE, order, _accounts)
+        ``out_of_order`` marks a loaded change that was pushed after a later commit to the same file had been.
+        """
+        loaded = along_timelines(self.read(), FILE, _ARRIVAL_ORDER, _mark_out_of_order)
+        rejected = self.rejected.read().withColumns({"push_day": push_day(), "out_of_order": F.lit(False)})
+        stored = loaded.withColumn("status", F.lit("loaded")).unionByName(rejected)
+        deliveries = feed.groupBy("change_id").agg(F.count("*").alias("n_deliveries"))
+        return deliveries.join(stored, "change_id", "left").select(
+            "change_id", "repo_id", "push_day", "status", "n_deliveries", "out_of_order"
+        )
 
 
-def _accounts(deliveries: DataFrame, timeline: Timeline) -> DataFrame:
-    changes = (
-        timeline.gather(deliveries)
-        .groupBy(*deliveries.columns)
-        .agg(F.count("*").alias("n_deliveries"))
-        .withColumn("loaded_commit", F.when(F.col("status") == "loaded", F.col("committed_at")))
-    )
-    out_of_order = F.coalesce(F.col("loaded_commit") < F.col("latest_commit"), F.lit(False))
-    return timeline.scan(changes, latest_commit=running_max("loaded_commit")).select(
-        "change_id",
-        "repo_id",
-        push_day().alias("push_day"),
-        "status",
-        "n_deliveries",
-        out_of_order.alias("out_of_order"),
-    )
+def _mark_out_of_order(changes: DataFrame, timeline: Timeline) -> DataFrame:
+    scanned = timeline.scan(changes, latest_commit=running_max("committed_at"))
+    return scanned.withColumn("out_of_order", F.col("committed_at") < F.col("latest_commit")).drop("latest_commit")

@@ -10,6 +10,7 @@ from revlake.jobs.batches import pending_captures
 from revlake.jobs.validation import capture_fault
 from revlake.model import CAPTURE_ORDER, FILE
 from revlake.plans.timeline import Timeline, along_timelines, next_row
+from revlake.sources.inputs import CAPTURES
 from revlake.sources.stored import StoredTable
 
 _SCHEMA = """
@@ -29,6 +30,7 @@ class FileLoad:
 
     def load(self, captures: DataFrame) -> None:
         """Replace the stored load by one of ``captures``, unless it already is of just these."""
+        CAPTURES.check_required(captures)
         for batch in pending_captures(captures, self.table.progress()):
             assessed = along_timelines(batch.rows, FILE, CAPTURE_ORDER, _assess)
             self.table.replace(_into_sections(assessed), batch.progress)

@@ -36,10 +36,14 @@ def latest_captures(captures: DataFrame, **measures: Column) -> DataFrame:
     return latest_by(measured, FILE, CAPTURE_ORDER).drop(*CAPTURE_ORDER)
 
 
-def revisions(captures: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every delivery of every revision. Copies are left in, for callers to drop once rows are narrow."""
+def revisions(captures: DataFrame, changes: DataFrame, *change_columns: str) -> DataFrame:
+    """Every delivery of every revision. Copies are left in, for callers to drop once rows are narrow.
+
+    ``change_columns`` are further columns of the feed to keep, which are null for captures.
+    """
     well_formed = F.col("committed_at").isNotNull() & F.col("change_type").isin(*CHANGE_TYPES)
-    both = capture_revisions(captures).unionByName(change_revisions(changes.where(well_formed)))
+    from_changes = change_revisions(changes.where(well_formed), *change_columns)
+    both = capture_revisions(captures).unionByName(from_changes, allowMissingColumns=True)
     return both.where(F.col("path").isNotNull())
 
 
@@ -54,7 +58,7 @@ def capture_revisions(captures: DataFrame) -> DataFrame:
     )
 
 
-def change_revisions(changes: DataFrame) -> DataFrame:
+def change_revisions(changes: DataFrame, *change_columns: str) -> DataFrame:
     """Changes in the shape of revisions. A delete leaves no text, whatever the feed sent with it."""
     is_delete = F.col("change_type") == "delete"
     return changes.select(
@@ -64,6 +68,7 @@ def change_revisions(changes: DataFrame) -> DataFrame:
         F.col("change_id").alias("revision_id"),
         is_delete.alias("is_delete"),
         F.when(~is_delete, F.col("content")).alias("content"),
+        *change_columns,
     )
 
 

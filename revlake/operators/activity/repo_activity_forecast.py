@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from revlake.model import push_day
 from revlake.session import materialize
 
+_RECENT_DAYS = 28
 _REGULARIZATION = 0.01
 
 # The weight that each outcome is given on top of what was seen, so that no outcome is ever deemed certain.
@@ -21,82 +23,66 @@ _SMOOTHING = 0.01
 def repo_activity_forecast(repos: DataFrame, changes: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """For each listed repository, the probability ``p_active`` of a push in the ``horizon_days`` from ``cutoff``.
 
-    A logistic regression learns from the last horizon before the cut-off: given what was known when that
-    horizon began, which repositories were changed in it? It is then applied to what is known at the cut-off.
-    Later pushes only fill in ``was_active``, against which the forecast can be scored.
+    A logistic regression learns from a rehearsal on the last days before the cut-off: given what was known
+    when those began, which repositories were changed in them? It is then applied to what is known at the
+    cut-off. Later pushes only fill in ``was_active``, against which the forecast can be scored.
     """
     if horizon_days < 1:
         raise ValueError(f"horizon_days must be positive, not {horizon_days}")
-    histories = materialize(repos.select("repo_id").join(_histories(changes, cutoff, horizon_days), "repo_id", "left"))
-    n_repos, observed_days = histories.agg(F.count("*"), F.greatest(F.max("first_age"), F.lit(0))).first()
+    days = materialize(_push_days(repos, changes, cutoff, horizon_days))
+    n_rows, observed_days = days.agg(F.count("*"), F.greatest(F.max("age"), F.lit(2))).first()
 
     p_active = F.lit(0.5)
-    if n_repos > 0:
-        past = _features(F.col("before"), observed_days - horizon_days)
-        intercept, weights = _fit(histories, past, _outcome(F.col("before")))
-        present = _features(F.col("now"), observed_days)
-        log_odds = sum((weight * feature for weight, feature in zip(weights, present)), F.lit(intercept))
+    if n_rows > 0:
+        # A feed younger than two horizons rehearses on its later half, and the odds are stretched to the horizon.
+        rehearsed_days = min(horizon_days, observed_days // 2)
+        rehearsal = _records(days.withColumn("age", F.col("age") - rehearsed_days), rehearsed_days)
+        intercept, weights = _fit(rehearsal, _features(observed_days - rehearsed_days))
+        terms = (weight * feature for weight, feature in zip(weights, _features(observed_days)))
+        log_odds = sum(terms, F.lit(intercept + math.log(horizon_days / rehearsed_days)))
         p_active = 1 / (1 + F.exp(-log_odds))
 
-    return histories.select(
-        "repo_id",
-        F.coalesce("now.n_changes", F.lit(0)).alias("n_past_changes"),
-        _outcome(F.col("now")).alias("was_active"),
-        p_active.alias("p_active"),
-    )
+    return _records(days, horizon_days).select("repo_id", "n_past_changes", "was_active", p_active.alias("p_active"))
 
 
-def _histories(changes: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each repository's record ``now``, at the cut-off, and one horizon ``before``."""
-    age = F.datediff(F.lit(cutoff), push_day())
-    pushes = changes.select("repo_id", "change_id", age.alias("age")).where(F.col("age") > -horizon_days)
-    days = pushes.distinct().groupBy("repo_id", "age").count()
-
-    def record(days_ago: Column) -> Column:
-        is_past = days_ago > 0
-        return F.struct(
-            F.sum(F.when(is_past, F.col("count"))).alias("n_changes"),
-            F.count_if(is_past).alias("n_days"),
-            F.count_if(days_ago.between(1, horizon_days)).alias("n_recent_days"),
-            F.min(F.when(is_past, days_ago)).alias("idle_days"),
-            F.bool_or(days_ago.between(1 - horizon_days, 0)).alias("is_active_next"),
-        )
+def _push_days(repos: DataFrame, changes: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """The listed repositories' changes per day, by the day's ``age`` at the cut-off; one empty row if none."""
+    pushes = changes.select("repo_id", "change_id", F.datediff(F.lit(cutoff), push_day()).alias("age"))
+    days = pushes.where(F.col("age") > -horizon_days).distinct().groupBy("repo_id", "age").count()
+    return repos.select("repo_id").join(days, "repo_id", "left")
 
+
+def _records(days: DataFrame, horizon_days: int) -> DataFrame:
+    """What each repository did on the days of positive ``age``, and whether it ``was_active`` in the horizon after."""
+    age = F.col("age")
     return days.groupBy("repo_id").agg(
-        F.max("age").alias("first_age"),
-        record(F.col("age")).alias("now"),
-        record(F.col("age") - horizon_days).alias("before"),
+        F.sum(F.when(age > 0, F.col("count")).otherwise(0)).alias("n_past_changes"),
+        F.count_if(age > 0).alias("n_days"),
+        F.count_if(age.between(1, _RECENT_DAYS)).alias("n_recent_days"),
+        F.min(F.when(age > 0, age)).alias("idle_days"),
+        (F.count_if(age.between(1 - horizon_days, 0)) > 0).alias("was_active"),
     )
 
 
-def _features(record: Column, observed_days: int) -> list[Column]:
-    """Totals are taken per day observed, since the feed is one horizon older when the model is applied."""
-    observed_days = max(observed_days, 1)
-
-    def count(name: str) -> Column:
-        return F.coalesce(record[name], F.lit(0))
-
+def _features(observed_days: int) -> list[Column]:
+    """Counts are taken as rates, since the feed is older when the model is applied than when it learns."""
     return [
-        F.log((count("n_changes") + 1) / observed_days),
-        F.log((count("n_days") + 1) / observed_days),
-        F.log1p(count("n_recent_days")),
-        F.log1p(F.coalesce(record["idle_days"], F.lit(observed_days))),
+        F.log1p(F.col("n_past_changes") * _RECENT_DAYS / observed_days),
+        F.log1p(F.col("n_days") * _RECENT_DAYS / observed_days),
+        F.log1p(F.col("n_recent_days") * _RECENT_DAYS / min(observed_days, _RECENT_DAYS)),
+        F.log1p(F.coalesce("idle_days", F.lit(observed_days))),
     ]
 
 
-def _outcome(record: Column) -> Column:
-    return F.coalesce(record["is_active_next"], F.lit(False))
-
-
-def _fit(histories: DataFrame, features: list[Column], outcome: Column) -> tuple[float, list[float]]:
+def _fit(records: DataFrame, features: list[Column]) -> tuple[float, list[float]]:
     """The intercept and weights of a model fitted to all repositories.
 
     The features are logarithms, so at one decimal they fall on a grid whose size does not depend on the
     number of repositories. The optimiser goes over the counts in that grid, in a fixed order, which makes it
     fast and gives the same model however the input is partitioned.
     """
-    grid = histories.groupBy(F.array(*(F.round(feature, 1) for feature in features)).alias("cell")).agg(
-        F.array(F.count_if(~outcome), F.count_if(outcome)).alias("counts")
+    grid = records.groupBy(F.array(*(F.round(feature, 1) for feature in features)).alias("cell")).agg(
+        F.array(F.count_if(~F.col("was_active")), F.count_if("was_active")).alias("counts")
     )
     examples = grid.select("cell", F.posexplode("counts").alias("label", "count"))
     examples = materialize(examples.repartition(1).sortWithinPartitions("cell", "label"))

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.text import without_byte_order_mark
+from revlake.functions.text import whole_word, without_byte_order_mark
 from revlake.model import FILE, latest_captures
 
-_WORD_CHARACTER = "[A-Za-z0-9_]"
-
 
 def code_search(captures: DataFrame, word: str) -> DataFrame:
     """Every line that holds ``word`` as a whole word, in any ASCII case, with the lines before and after it.
@@ -19,9 +15,7 @@ def code_search(captures: DataFrame, word: str) -> DataFrame:
     Only texts that hold the word are split into lines, and only the lines shown are shuffled. Captures
     without a match still send their key, because they may supersede a capture that has one.
     """
-    if not word or "\n" in word:
-        raise ValueError("the word must be non-empty and lie on one line")
-    pattern = f"(?i)(?<!{_WORD_CHARACTER}){re.escape(word)}(?!{_WORD_CHARACTER})"
+    pattern = whole_word(word)
     content, lines = F.col("content"), F.col("lines")
 
     def hit(line: Column, index: Column) -> Column:

@@ -1,17 +1,23 @@
 """Reports on how each file's text moved from revision to revision."""
 
 from revlake.operators.history.change_line_diff import change_line_diff
+from revlake.operators.history.files_as_of import files_as_of
+from revlake.operators.history.history_gaps import history_gaps
 from revlake.operators.history.line_blame import line_blame
 from revlake.operators.history.monthly_repo_growth import monthly_repo_growth
 from revlake.operators.history.restored_revisions import restored_revisions
 from revlake.operators.history.snapshot_diff import snapshot_diff
 from revlake.operators.history.version_bumps import version_bumps
+from revlake.operators.history.word_history import word_history
 
 __all__ = [
     "change_line_diff",
+    "files_as_of",
+    "history_gaps",
     "line_blame",
     "monthly_repo_growth",
     "restored_revisions",
     "snapshot_diff",
     "version_bumps",
+    "word_history",
 ]

@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.jobs import CurrentFiles, FeedLoad, FileHistory, FileLoad, delivery_accounts
+from revlake.jobs import CurrentFiles, FeedLoad, FileHistory, FileLoad
 from revlake.operators import activity, files, history
 from revlake.session import fresh_folder
 from revlake.sources.inputs import CAPTURES, CHANGES, DOCUMENTS, REPOS
@@ -111,6 +111,21 @@ def version_bumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_bumps(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
 
 
+def files_as_of(spark: SparkSession, data_dir: str, *, at: datetime = datetime(2025, 5, 1)) -> DataFrame:
+    """Every file with its text as it stood at a moment."""
+    return history.files_as_of(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), at)
+
+
+def word_history(spark: SparkSession, data_dir: str, *, word: str = "static") -> DataFrame:
+    """Changes that alter how often a file holds a word."""
+    return history.word_history(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), word)
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that do not fit their file's state, which shows where revisions are missing."""
+    return history.history_gaps(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
+
+
 def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's commits in order."""
     return activity.commit_log(CHANGES.read(spark, data_dir))
@@ -158,9 +173,10 @@ def file_manifest_load(spark: SparkSession, data_dir: str, *, store: str = "") -
 
 def change_feed_load(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Load the sound changes by push day, quarantine the others, and account for every delivery."""
+    job = FeedLoad(spark, store or fresh_folder(spark, "feed-load"))
     feed = CHANGES.read(spark, data_dir)
-    FeedLoad(spark, store or fresh_folder(spark, "feed-load")).load(feed)
-    return delivery_accounts(feed)
+    job.load(feed)
+    return job.accounts(feed)
 
 
 def current_files_merge(spark: SparkSession, data_dir: str, *, store: str = "", n_batches: int = 3) -> DataFrame:

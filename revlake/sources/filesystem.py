@@ -12,7 +12,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -21,6 +21,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
@@ -45,5 +48,5 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was created by another writer")

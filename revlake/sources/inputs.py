@@ -40,6 +40,15 @@ class InputTable:
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern that matches only it.
         return reader.parquet(f"{data_dir}/{{{self.file_name}}}")
 
+    def check_required(self, rows: DataFrame) -> None:
+        """Fail if a column that is declared as never null has a null, as it has where some file lacks it.
+
+        Parquet keeps counts of nulls, so on sound files this reads little more than their footers.
+        """
+        required = [field.name for field in self.schema if not field.nullable]
+        if not rows.where(" OR ".join(f"{name} IS NULL" for name in required)).isEmpty():
+            raise SchemaError(f"{self.name}: some rows lack one of {', '.join(required)}")
+
     def _checked_location(self, spark: SparkSession, data_dir: str) -> SharedPath:
         """Compare the stored columns with the declared ones, since Spark would read a missing one as null."""
         location = SharedPath(spark, data_dir) / self.file_name

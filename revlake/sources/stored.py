@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from revlake.sources.filesystem import SharedPath
 
@@ -85,17 +86,29 @@ class StoredTable:
         return self._scan(folders).drop("commit_no")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self._schema, StructField("commit_no", LongType())])
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self._spark.range(0).select(*nulls).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", str(self._location))
-        return reader.parquet(*(f"{self._location}/{folder}" for folder in folders)).select(*schema.names)
+        schema = StructType(list(self._schema)).add("commit_no", "long").add("attempt", "string")
+        if folders:
+            reader = self._spark.read.schema(schema).option("basePath", str(self._location))
+            rows = reader.parquet(*(f"{self._location}/{folder}" for folder in folders))
+        else:
+            nulls = {column.name: F.lit(None).cast(column.dataType) for column in schema}
+            rows = self._spark.range(0).limit(0).withColumns(nulls)
+        return rows.select(*self._schema.names, "commit_no")
 
     def _head(self) -> _Commit:
-        commits = self._location / "_commits"
-        names = [name for name in commits.child_names() if name.endswith(".json")]
-        return _Commit(**json.loads((commits / names[-1]).read_text())) if names else _Commit()
+        """Commits are numbered without holes, so the newest is found by a search and not by listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+        return _Commit(**json.loads(self._commit_file(newest).read_text())) if newest else _Commit()
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return self._location / f"_commits/{number:010d}.json"
 
     def _fold_full_generations(self, head: _Commit) -> _Commit:
         while len(head.generations) >= FOLDERS_PER_GENERATION:
@@ -106,8 +119,10 @@ class StoredTable:
         return head
 
     def _fold(self, head: _Commit, folders: Sequence[str]) -> _Commit:
-        generation = head.generations[folders[0]] + 1
-        return self._commit(head, self._resolve(folders), replacing=folders, generation=generation)
+        rows = self._resolve(folders)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        return self._commit(head, rows, replacing=folders, generation=head.generations[folders[0]] + 1)
 
     def _commit(
         self,
@@ -124,7 +139,7 @@ class StoredTable:
 
         kept = {name: age for name, age in head.generations.items() if name not in replacing}
         commit = _Commit(number, {**kept, folder: generation}, {**head.progress, **(progress or {})})
-        (self._location / f"_commits/{number:010d}.json").publish_text(json.dumps(asdict(commit)))
+        self._commit_file(number).publish_text(json.dumps(asdict(commit)))
         return commit
 
 

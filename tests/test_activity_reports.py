@@ -118,8 +118,9 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_forecast_ranks_like_past_activity_and_beats_any_constant_on_unseen_days(spark, sample_root):
-    forecast = queries.repo_activity_forecast(spark, str(sample_root / "sf0.1")).toPandas()
+@pytest.mark.parametrize("cutoff", [date(2025, 6, 1), date(2025, 3, 15), date(2025, 1, 25)], ids=str)
+def test_forecast_ranks_like_past_activity_and_beats_any_constant_on_unseen_days(spark, sample_root, cutoff):
+    forecast = queries.repo_activity_forecast(spark, str(sample_root / "sf0.1"), cutoff=cutoff).toPandas()
     outcomes = forecast.was_active
     assert area_under_roc(forecast.p_active, outcomes) >= area_under_roc(forecast.n_past_changes, outcomes) - 0.02
     assert ((forecast.p_active - outcomes) ** 2).mean() < outcomes.var(ddof=0)

@@ -112,3 +112,30 @@ def test_monthly_growth_reports_every_month_with_a_push_and_no_other(run):
         (3, january, 0, 0, None),
         (3, march, 0, 0, 0),
     ]
+
+
+def test_files_as_of_leave_out_deleted_files_and_changes_at_the_moment_itself(run):
+    captures = [Capture(1, "untouched", None), Capture(2, "gone", "a")]
+    changes = edits("one", "two", first_id=2) + edits(DELETE, path="gone")
+    assert run(queries.files_as_of, captures=captures, changes=changes, at=day(3)) == [
+        (1, "f", "one", day(2), 2),
+        (1, "untouched", None, day(0), None),
+    ]
+
+
+def test_word_history_ignores_changes_that_only_move_the_word(run):
+    changes = edits("x\nTODO", "todo todo_ Todo", DELETE, "todos")
+    assert run(queries.word_history, captures=[Capture(1, "f", "todo\nx")], changes=changes, word="todo") == [
+        (2, 1, "f", day(2), 1, 2),
+        (3, 1, "f", day(3), 2, 0),
+    ]
+
+
+def test_history_gaps_are_the_changes_that_do_not_fit(run):
+    types = ["edit", "add", "delete", "delete", "add", "edit"]
+    changes = [Change(number, committed_at=day(number), change_type=kind) for number, kind in enumerate(types)]
+    assert run(queries.history_gaps, changes=changes) == [
+        (0, 1, "f", "edit", "unknown", None, day(0)),
+        (1, 1, "f", "add", "present", day(0), day(1)),
+        (3, 1, "f", "delete", "deleted", day(2), day(3)),
+    ]

@@ -41,6 +41,17 @@ def test_missing_and_mistyped_columns_fail_before_anything_is_stored(spark, tmp_
     assert not (tmp_path / "store").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [(queries.file_manifest_load, CAPTURES, Capture(1)), (queries.change_feed_load, CHANGES, Change(1))],
+)
+def test_a_load_fails_if_a_later_file_lacks_a_required_column(spark, tmp_path, job, table, row):
+    add_file(tmp_path, table, [row])
+    rewrite(add_file(tmp_path, table, [row]), lambda rows: rows.drop("repo_id"))
+    with pytest.raises(SchemaError, match="some rows lack"):
+        job(spark, str(tmp_path))
+
+
 def test_extra_columns_are_dropped_and_utc_instants_keep_their_clock_time(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     file = add_file(tmp_path, CAPTURES, [Capture(7)])
