@@ -9,6 +9,8 @@ from pyspark.sql.types import DateType
 from revlake.jobs.batches import PendingChanges
 from revlake.jobs.validation import Quarantine
 from revlake.model import FILE, push_day
+from revlake.plans.hot_groups import HotGroups
+from revlake.plans.latest import latest_by
 from revlake.plans.timeline import Timeline, along_timelines, running_max
 from revlake.sources.inputs import CHANGES
 from revlake.sources.stored import StoredTable
@@ -32,9 +34,7 @@ class FeedLoad:
         for batch in pending.batches(at_most=1):
             self.rejected.take_faulty(batch.rows)
             stored = self.read().where(F.col("push_day").between(pending.days[0], pending.days[-1]))
-            new = self.rejected.sound(batch.rows).dropDuplicates(["change_id"]).join(stored, "change_id", "left_anti")
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            self.table.append(new.withColumn("push_day", push_day()).hint("rebalance", "push_day"), batch.progress)
+            self.table.append(_new_changes(self.rejected.sound(batch.rows), stored), batch.progress)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -53,6 +53,22 @@ class FeedLoad:
         )
 
 
+def _new_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivered change that is not stored, once, in partitions that are fit to be written by push day.
+
+    One shuffle by range brings copies and stored ids together, splits a busy day over many tasks and keeps
+    a quiet day in one file. Only the copies of a very often repeated change are thinned out before it.
+    """
+    key = ["push_day", "change_id"]
+    thinned = HotGroups.find(delivered, ["change_id"]).split(
+        delivered, ordinary=lambda part: part, hot=lambda part: part.distinct()
+    )
+    both = thinned.withColumns({"push_day": push_day(), "is_stored": F.lit(False)}).unionByName(
+        stored.select(*key, F.lit(True).alias("is_stored")), allowMissingColumns=True
+    )
+    return latest_by(both.repartitionByRange(*key), key, order=["is_stored"]).where(~F.col("is_stored"))
+
+
 def _mark_out_of_order(changes: DataFrame, timeline: Timeline) -> DataFrame:
     scanned = timeline.scan(changes, latest_commit=running_max("committed_at"))
     return scanned.withColumn("out_of_order", F.col("committed_at") < F.col("latest_commit")).drop("latest_commit")

@@ -13,15 +13,21 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.revlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Lets Spark remove a checkpoint once no DataFrame uses it, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Merges and streams repeat the same plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression takes longer than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for unattended jobs. Master and resources come from ``spark-submit`` or ``settings``."""
-    conf = SparkConf().setAppName(name)
-    conf.set("spark.ui.enabled", "false")
-    conf.set("spark.ui.showConsoleProgress", "false")
-    conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    # Recording the Python call site of every column expression takes longer than planning most queries.
-    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
+    conf = SparkConf().setAppName(name).setAll(list(_SESSION_SETTINGS.items()))
     conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
 

@@ -13,12 +13,14 @@ from revlake.kernels.copies import drop_nearby_copies
 from revlake.sources.stored import StoredTable
 
 # A repeat or a late change may come after any delay, so there is no watermark and state is never dropped.
-# RocksDB keeps it on disk and, with a changelog, uploads only what each batch altered.
+# RocksDB keeps it on disk and, with a changelog, uploads only what each batch altered. Counting its rows
+# would take a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
