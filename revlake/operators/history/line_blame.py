@@ -47,7 +47,8 @@ def _sightings(neighbours: DataFrame) -> DataFrame:
         neighbours.withColumn("lines", split_lines(F.col("content")))
         .withColumn("arrived", F.when(F.col("replaced").isNull(), F.array()).otherwise(new_lines))
         .withColumn("n_arrived", F.array_size(arrived))
-        .select(*FILE, *REVISION_ORDER, "first", "n_arrived", F.posexplode(listed).alias("index", "line"))
+        .select("*", F.posexplode(listed).alias("index", "line"))
         .withColumn("line_no", (F.col("index") - F.col("n_arrived") + 1).cast("long"))
         .withColumn("since", F.when(line_no > 0, F.col("first")).otherwise(F.struct(*REVISION_ORDER)))
+        .drop("content", "replaced", "later", "first", "lines", "arrived", "n_arrived", "index")
     )

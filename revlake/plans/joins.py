@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlake.session import shuffle_partitions
+
 # The size of the bitmap behind `narrow_to_keys`, in 64-bit words.
 _BITMAP_WORDS = 1 << 18
 
@@ -19,7 +21,7 @@ def join_in_blocks(split: DataFrame, copied: DataFrame, keys: Sequence[str], n_b
     sees only the input of the join, would merge them.
     """
     blocked_keys = [*keys, "_block"]
-    partitions = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(split.sparkSession)
     left = split.withColumn("_block", F.pmod(F.xxhash64(*split.columns), n_blocks))
     right = copied.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     left, right = (side.repartition(partitions, *blocked_keys) for side in (left, right))

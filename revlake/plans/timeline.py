@@ -7,17 +7,17 @@ slices of its order, evaluates the window within each slice, and carries one sum
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revlake.plans.hot_groups import HotGroups, sample_for_sizing
-from revlake.session import hot_group_rows, materialize
+from revlake.plans.hot_groups import HotGroups
+from revlake.session import hot_group_rows, materialize, shuffle_partitions
 
-# Slices grow with the input so that there are about this many at most, which bounds the broadcast of cuts.
-MAX_SLICES = 1 << 16
+_SLICE = "_slice"
 
 
 def along_timelines(
@@ -33,10 +33,12 @@ def along_timelines(
     Hot groups are looked for at once, in ``sized_like`` if that is cheaper to read than ``rows``.
     """
     groups = HotGroups.find(rows if sized_like is None else sized_like, keys)
+    spark = rows.sparkSession
+    n_slices = min(math.ceil(sum(groups.sizes.values()) / hot_group_rows(spark)), shuffle_partitions(spark))
     return groups.split(
         rows,
         ordinary=lambda part: work(part, Timeline(keys, order)),
-        hot=lambda part: work(part, _SlicedTimeline(part, groups, order)),
+        hot=lambda part: work(part, _SlicedTimeline(keys, order, n_slices)).drop(_SLICE),
     )
 
 
@@ -121,22 +123,17 @@ class Timeline:
         return marked.where(~F.col("_before").eqNullSafe(F.struct(*self._order))).drop("_before")
 
     def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
-        """Add one column per window function. ``within`` names further columns that divide the groups.
-
-        Rows with a null key are kept, but the values that they get mean nothing.
-        """
+        """Add one column per window function. ``within`` names further columns that divide the groups."""
         window = Window.partitionBy(*self._keys, *within).orderBy(*self._order)
         return rows.withColumns({name: function.within_slice(window) for name, function in functions.items()})
 
 
 class _SlicedTimeline(Timeline):
-    """Goes through hot groups. The cuts are fixed once, so a task that is run again finds the same slices."""
+    """Goes through hot groups, one slice to a task. Rows that keep their ``_slice`` column are not cut again."""
 
-    def __init__(self, rows: DataFrame, groups: HotGroups, order: Sequence[str]) -> None:
-        super().__init__(groups.keys, order)
-        slice_rows = max(hot_group_rows(rows.sparkSession), sum(groups.sizes.values()) / MAX_SLICES)
-        self._search_steps = int(2 * max(groups.sizes.values()) / slice_rows).bit_length()
-        self._cuts = materialize(self._choose_cuts(rows, slice_rows))
+    def __init__(self, keys: Sequence[str], order: Sequence[str], n_slices: int) -> None:
+        super().__init__(keys, order)
+        self._n_slices = n_slices
 
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -146,40 +143,26 @@ class _SlicedTimeline(Timeline):
 
     def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
         keys = [*self._keys, *within]
-        sliced = self._with_slice(rows)
-        summaries = sliced.groupBy(*keys, "_slice").agg(
+        if _SLICE not in rows.columns:
+            rows = rows.repartitionByRange(self._n_slices, *self._keys, *self._order)
+            rows = rows.withColumn(_SLICE, F.spark_partition_id())
+        # Ranges are drawn from a sample, so they are fixed here for both readers and for any task that is rerun.
+        sliced = materialize(rows)
+
+        # What is carried into a slice travels as a row without a position, which sorts before the slice's own.
+        both = sliced.unionByName(self._carries(sliced, keys, functions), allowMissingColumns=True)
+        by_slice = [*within, _SLICE]
+        placed = both.repartitionById(self._n_slices, _SLICE)
+        headed = super().scan(placed, within=by_slice, _head=first_row("_carried"))
+        local = super().scan(headed.where(F.col("_carried").isNull()), within=by_slice, **functions)
+        carried = F.col("_head._carried")
+        results = {name: function.combine(F.col(name), carried[name]) for name, function in functions.items()}
+        return local.withColumns(results).drop("_head", "_carried")
+
+    def _carries(self, sliced: DataFrame, keys: Sequence[str], functions: Mapping[str, WindowFunction]) -> DataFrame:
+        summaries = sliced.groupBy(*keys, _SLICE).agg(
             *(function.summarize(F.struct(*self._order)).alias(name) for name, function in functions.items())
         )
-        slices = Window.partitionBy(*keys).orderBy("_slice")
+        slices = Window.partitionBy(*keys).orderBy(_SLICE)
         carried = F.struct(*(function.carry(F.col(name), slices).alias(name) for name, function in functions.items()))
-        carries = summaries.select(*keys, "_slice", carried.alias("_carried"))
-
-        results = {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()}
-        local = super().scan(sliced, within=[*within, "_slice"], **functions)
-        # A carried row may hold a whole text, so it goes to the task of its slice and is not broadcast.
-        joined = local.join(carries.hint("merge"), [*keys, "_slice"], "left")
-        return joined.withColumns(results).drop("_slice", "_carried")
-
-    def _choose_cuts(self, rows: DataFrame, slice_rows: float) -> DataFrame:
-        """For the hash of each key, the sorted positions at which its slices begin. Any cuts give right results."""
-        positions = rows.select(F.xxhash64(*self._keys).alias("_group"), F.struct(*self._order).alias("position"))
-        sample, share = sample_for_sizing(positions, slice_rows)
-        rows_before = (F.row_number().over(Window.partitionBy("_group").orderBy("position")) - 1) / share
-        return (
-            sample.withColumn("slice", F.floor(rows_before / slice_rows))
-            .where(F.col("slice") > 0)
-            .groupBy("_group", "slice")
-            .agg(F.min("position").alias("cut"))
-            .groupBy("_group")
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-        )
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search among its group's cuts, unrolled to stay in generated code."""
-        rows = rows.join(F.broadcast(self._cuts), F.xxhash64(*self._keys) == F.col("_group"), "left")
-        rows = rows.withColumn("_slice", F.lit(0))
-        for step in reversed(range(self._search_steps)):
-            further = F.col("_slice") + (1 << step)
-            is_reached = F.get("_cuts", further - 1) <= F.struct(*self._order)
-            rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
-        return rows.drop("_group", "_cuts")
+        return summaries.select(*keys, _SLICE, carried.alias("_carried"))

@@ -40,6 +40,10 @@ def hot_group_rows(spark: SparkSession) -> int:
     return rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
     context = rows.sparkSession.sparkContext

@@ -47,10 +47,10 @@ def scan_all(rows, line):
     )
 
 
-@pytest.mark.parametrize(("max_hot_groups", "max_slices"), [(1_000, 1_000), (1, 3)])
-def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, max_hot_groups, max_slices):
+@pytest.mark.parametrize(("max_hot_groups", "partitions"), [(1_000, 8), (1_000, 60), (1, 3)])
+def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, configure, max_hot_groups, partitions):
     monkeypatch.setattr(hot_groups, "MAX_HOT_GROUPS", max_hot_groups)
-    monkeypatch.setattr(timeline, "MAX_SLICES", max_slices)
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
     copies = skewed.where("id IN (3, 4)").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
     window = Window.partitionBy("key").orderBy("time", "id")
     expected = skewed.select(
@@ -64,6 +64,12 @@ def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, max_hot_groups,
     assert_same_rows(timeline.along_timelines(skewed.union(copies), ["key"], ["time", "id"], scan_all), expected)
 
 
+def test_a_hot_null_key_is_numbered_like_any_other(skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    numbers = timeline.along_timelines(rows, ["key"], ["time", "id"], scan_all).where("key IS NULL").select("number")
+    assert_same_rows(numbers, [(number,) for number in range(1, 4_001)])
+
+
 def test_a_hot_timeline_is_spread_even_where_its_times_are_equal(skewed):
     assert largest_task_share(timeline.along_timelines(skewed, ["key"], ["time", "id"], scan_all)) < 0.2
 
