@@ -10,6 +10,20 @@ from datetime import date
 from revlake import queries
 from revlake.session import build_session
 
+_OPTION_HELP = {
+    "at": "the moment, in UTC",
+    "cutoff": "the first day that is forecast",
+    "files_per_batch": "the most files of the feed in one micro-batch",
+    "horizon_days": "how many days are forecast",
+    "n_batches": "how many batches the pending push days are merged in",
+    "new_at": "the later moment, in UTC",
+    "old_at": "the earlier moment, in UTC",
+    "places": "how many files are listed per repository",
+    "store": "the folder in which the job keeps its tables from run to run",
+    "window_days": "how many days a window holds",
+    "word": "the word to look for",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
@@ -33,6 +47,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result as Parquet; by default a preview is shown")
         for option, default in (query.__kwdefaults__ or {}).items():
             parse = type(default).fromisoformat if isinstance(default, date) else type(default)
-            described = f"default: {default}" if default else "default: a new folder under spark.checkpoint.dir"
+            described = f"{_OPTION_HELP[option]} (default: {default or 'a new one under spark.checkpoint.dir'})"
             command.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=described)
     return parser

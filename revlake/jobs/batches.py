@@ -37,6 +37,7 @@ class PendingChanges:
     def __init__(self, changes: DataFrame, done: Mapping[str, str]) -> None:
         self._changes = changes
         ids = changes.select(push_day().alias("day"), "change_id").distinct()
+        # One row per calendar day is collected, whatever the size of the feed.
         self._fingerprints: dict[date, str] = dict(ids.groupBy("day").agg(_fingerprint("change_id")).collect())
         self.days = sorted(day for day, current in self._fingerprints.items() if done.get(str(day)) != current)
 

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from revlake.kernels.values import python_values
+
 # Lines of the old text that are matched at a time. Their bit masks take at most 8 MB, however long the text.
 STRIPE_LINES = 8192
 
@@ -24,6 +26,8 @@ def longest_common_subsequence(old: list[str], new: list[str], stripe_lines: int
     """
     shared = set(old).intersection(new)
     old, new = [line for line in old if line in shared], [line for line in new if line in shared]
+    if old == new:
+        return len(old)
     head = _equal_run(old, new)
     old, new = old[head:], new[head:]
     tail = _equal_run(reversed(old), reversed(new))
@@ -63,6 +67,6 @@ def _equal_run(old: Iterable[str], new: Iterable[str]) -> int:
 def _count_common_lines(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
     counts = [
         None if old is None or new is None else longest_common_subsequence(old.split("\n"), new.split("\n"))
-        for old, new in zip(old_texts.to_pylist(), new_texts.to_pylist())
+        for old, new in zip(python_values(old_texts), python_values(new_texts))
     ]
     return pa.array(counts, pa.int64())

@@ -14,6 +14,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from revlake.kernels.values import python_values
+
 LISTING_LINE = "%s %s\n"
 
 _PIECES = ["repo_id", "subtree", "folder", "path", "n_entries", "listing"]
@@ -88,8 +90,7 @@ def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    # By way of NumPy, values become Python objects several times faster than with `to_pylist`.
-    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+    return zip(*map(python_values, batch.columns))
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revlake.functions.text import ascii_lower
+from revlake.kernels.values import python_values
 
 _SPELLINGS = pa.struct([("nfc", pa.string()), ("lowered", pa.string()), ("folded", pa.string())])
 
@@ -20,7 +21,7 @@ def spellings(text: Column) -> Column:
 
 
 def _spell_all(texts: pa.Array) -> pa.Array:
-    return pa.array([None if text is None else _spell(text) for text in texts.to_pylist()], _SPELLINGS)
+    return pa.array([None if text is None else _spell(text) for text in python_values(texts)], _SPELLINGS)
 
 
 def _spell(text: str) -> tuple[str, str, str]:

@@ -29,6 +29,7 @@ def co_changed_files(changes: DataFrame) -> DataFrame:
     set aside, and a lookup adds it.
     """
     touches = _repeated_touches(changes)
+    # With the largest commit first, `a` is always the file of a pair that set the smaller commit aside.
     file = F.struct("largest_commit", "n_commits", "file_key", "repo_id", "path")
     remaining = touches.where(F.col("commit_key") != F.col("largest_commit.commit_key"))
     a, b = F.col("a"), F.col("b")
@@ -112,10 +113,12 @@ def _spanning_links(touches: DataFrame) -> DataFrame:
 
     # From a commit: the files that it shares with another commit are all linked, so tie each to the least.
     commit = F.struct("n_files", "commit_key", "repo_id", "path")
-    shared_files = _pair_up(touches, touches.where(~file_is_heavier), commit, via="file_key", size="n_commits").select(
-        "a.repo_id", "a.path", a["commit_key"].alias("smaller_commit"), b["commit_key"].alias("larger_commit")
+    commit_pairs = _pair_up(touches, touches.where(~file_is_heavier), commit, via="file_key", size="n_commits")
+    shared_files = materialize(
+        commit_pairs.select(
+            "a.repo_id", "a.path", a["commit_key"].alias("smaller_commit"), b["commit_key"].alias("larger_commit")
+        )
     )
-    shared_files = materialize(shared_files)
     from_commits = (
         HotGroups.find(shared_files, ["smaller_commit", "larger_commit"])
         .with_totals(shared_files, least_path=F.min("path"))

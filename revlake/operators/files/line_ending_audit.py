@@ -36,6 +36,7 @@ def line_ending_audit(captures: DataFrame) -> DataFrame:
     )
     preference = F.array_position(F.lit(_HABITS), F.col("style"))
     strength = F.when(preference > 0, F.struct("n_files", -preference))
+    # This window holds one row per style, so five at most.
     habit = F.max_by("style", strength).over(Window.partitionBy("repo_id"))
     return styles.withColumn("is_usual", F.col("style").eqNullSafe(habit))
 

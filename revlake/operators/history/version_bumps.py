@@ -16,13 +16,13 @@ def version_bumps(captures: DataFrame, changes: DataFrame) -> DataFrame:
     ``kind`` is ``introduced``, ``removed``, ``lowered``, ``major`` or ``minor``. Each text is reduced to
     one integer before the shuffle.
     """
-    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _bumps)
+    highest = F.array_max(label_versions(F.col("content")))
+    versions = revisions(captures, changes).select(*FILE, *REVISION_ORDER, highest.alias("version"))
+    return along_timelines(versions, FILE, REVISION_ORDER, _bumps)
 
 
-def _bumps(history: DataFrame, timeline: Timeline) -> DataFrame:
-    versions = history.select(*FILE, *REVISION_ORDER, F.array_max(label_versions(F.col("content"))).alias("version"))
+def _bumps(versions: DataFrame, timeline: Timeline) -> DataFrame:
     pairs = timeline.scan(timeline.distinct(versions), replaced=previous_row("version"))
-
     old, new = F.col("replaced.version"), F.col("version")
     kind = (
         F.when(old.isNull(), "introduced")

@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame, graph: str) -> DataFrame:
     ``edges`` has the column named by ``graph`` and two different strings ``a`` and ``b``. Small graphs are
     solved in one pass, each in memory. Only the edges of hot graphs go through repeated shuffles.
     """
-    links = edges.select(graph, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    links = materialize(links)
+    links = edges.select(graph, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = materialize(links.distinct())
     sized = HotGroups.find(links, [graph]).with_totals(links, n_links=F.count("*"))
     is_small = F.col("n_links") <= hot_group_rows(edges.sparkSession)
 

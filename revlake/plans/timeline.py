@@ -30,6 +30,7 @@ def along_timelines(
     """Apply ``work``, which treats each group of ``keys`` on its own, to all ``rows``.
 
     ``work`` is given whole groups, and the :class:`Timeline` with which to go through them in ``order``.
+    Where it reads a row's neighbours or number, no two rows of a group may be equal in ``order``.
     Hot groups are looked for at once, in ``sized_like`` if that is cheaper to read than ``rows``.
     """
     groups = HotGroups.find(rows if sized_like is None else sized_like, keys)

@@ -142,7 +142,7 @@ def co_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_change_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of files that chains of such pairs tie together."""
+    """Groups of files that shared commits tie together, directly or through other files."""
     return activity.co_change_groups(CHANGES.read(spark, data_dir))
 
 

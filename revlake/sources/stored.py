@@ -147,8 +147,8 @@ class KeyedTable(StoredTable):
     """A table with one row per key, in which an appended row takes the place of the stored one.
 
     An update costs only the rows that it changes; readers pick each key's newest version. The rows of one
-    append must have different keys. Columns in ``write_once`` keep their first non-null value, so that an
-    update need not repeat a large text.
+    append must have different keys. Columns in ``write_once`` never change, and an update may leave them
+    null so as not to repeat a large text.
     """
 
     def __init__(

@@ -85,6 +85,7 @@ def _reached_spans(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
         .agg(F.min("committed_at").alias("started_at"), F.max("committed_at").alias("ended_at"))
         .select("repo_id", "started_at", "ended_at", F.lit(False).alias("is_stored"))
     )
+    # A repository has at most one stored and one new span per slot, however many changes it has.
     in_order = Window.partitionBy("repo_id").orderBy("started_at", "is_stored")
     last_commit = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = whole_seconds_between(last_commit, F.col("started_at")) < _PAUSE_SECONDS

@@ -70,6 +70,16 @@ def test_rolling_window_holds_exactly_its_days(run):
     ]
 
 
+def test_rolling_estimates_hold_far_beyond_the_sizes_that_sketches_count_exactly(spark):
+    changes = spark.range(1_000_000).selectExpr(
+        "id % 200000 AS repo_id",
+        "string(id % 600000) AS path",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(int(id % 7)) AS pushed_at",
+    )
+    last_day = activity.rolling_active_estimate(changes).sort("push_day").tail(1)[0]
+    assert (last_day.active_repos, last_day.active_files) == pytest.approx((200_000, 600_000), rel=0.05)
+
+
 def test_files_are_linked_by_two_shared_commits_and_grouped_through_chains(run):
     changes = commits("ab", "abz", "a", "bc", "bcc", "cd")
     assert run(queries.co_changed_files, changes=changes) == [(1, "a", "b", 2, 3, 4, 0.4), (1, "b", "c", 2, 4, 3, 0.4)]

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 
 from revlake import queries
+from revlake.operators import files
 from tests.support import brute_force
 from tests.support.tables import Capture, Document, Repo, Tables, day
 
@@ -82,6 +83,19 @@ def test_folder_checksums_of_wide_folders_deep_in_a_tree(run, as_on_a_cluster):
     assert run(queries.folder_checksums, captures=captures) == expected
 
 
+def test_size_percentiles_hold_where_summaries_are_compressed_and_merged(spark, as_on_a_cluster):
+    captures = spark.range(0, 600_000, numPartitions=8).selectExpr(
+        "id AS file_id",
+        "1 AS repo_id",
+        "id || '.TXT' AS path",
+        "space(int(id % 3000)) AS content",
+        "timestamp_ntz'2025-01-01' AS captured_at",
+    )
+    extension, n_files, *estimates, max_bytes = files.file_size_percentiles(captures).first()
+    assert (extension, n_files, max_bytes) == ("txt", 600_000, 2_999)
+    assert estimates == pytest.approx([1_499, 2_699, 2_969], abs=3)
+
+
 def test_version_labels_follow_the_nearest_text_and_ignore_near_misses(run):
     text = "\ufeffv1.0\r\n  first \r\n\r\nV02.010\r\n\tv2.9\r\nv3\r\nv3.1-rc\r\nv3.1"
     assert run(queries.version_labels, captures=[Capture(1, "f", text)]) == [
@@ -151,9 +165,10 @@ def test_code_search_matches_whole_words_in_the_latest_capture_only(run):
     ]
 
 
-def test_code_search_takes_the_word_literally(run):
-    found = run(queries.code_search, captures=[Capture(1, "f", "a.b(\\E)\naxb(\\E)")], word="A.b(\\E)")
-    assert [row[2] for row in found] == [1]
+@pytest.mark.parametrize("word", ["a.b(\\E)", "\U0001f600.\U0001f600"])
+def test_code_search_takes_the_word_literally(run, word):
+    text = "\n".join([word, word.replace(".", "x"), f"x{word}"])
+    assert [row[2] for row in run(queries.code_search, captures=[Capture(1, "f", text)], word=word.upper())] == [1]
 
 
 def test_a_very_long_text_is_read_to_its_end(run):

@@ -37,6 +37,8 @@ def plan_of(spark, sample_dir, capsys, configure):
         ("snapshot_diff", 1),
         ("restored_revisions", 1),
         ("version_bumps", 1),
+        ("word_history", 1),
+        ("history_gaps", 1),
         ("commit_log", 1),
     ],
 )
@@ -52,7 +54,15 @@ def test_texts_that_must_meet_are_shuffled_once(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["commit_log", "file_hotspots", "owner_activity_totals", "rolling_active_estimate", "path_collisions"]
+    "name",
+    [
+        "commit_log",
+        "file_hotspots",
+        "history_gaps",
+        "owner_activity_totals",
+        "path_collisions",
+        "rolling_active_estimate",
+    ],
 )
 def test_reports_that_need_no_text_read_none(plan_of, name):
     scans = plan_of(name, "Scan parquet")

@@ -25,6 +25,15 @@ def test_query_equals_brute_force(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir), getattr(brute_force, name)(Tables.read(data_dir)))
 
 
+@pytest.mark.parametrize("name", ["co_change_groups", "folder_checksums", "line_blame"])
+def test_split_plans_survive_the_loss_of_all_shuffle_output(spark, awkward, awkward_dir, as_on_a_cluster, name):
+    result = getattr(queries, name)(spark, awkward_dir)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, getattr(brute_force, name)(awkward))
+
+
 def test_size_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
     sizes = defaultdict(list)
     for (_, path), content in brute_force.latest_contents(Tables.read(data_dir)).items():
