@@ -23,19 +23,22 @@ def folder_checksums(captures: DataFrame) -> DataFrame:
     A folder hashes one line ``<checksum> <name>`` per entry, in byte order of name, where a subfolder's name
     ends in a slash. A file's checksum is that of its text, or ``-`` without one. Invalid paths are left out.
 
-    Whole subtrees are hashed in one shuffle, however deep they are. Where a folder has too much below it
-    for one task, the subtrees under it are hashed first and stand as single entries in the next pass.
+    An ordinary repository is hashed in one pass over its sorted paths, however deep its tree is.
     """
-    path, level = F.col("path"), F.col("level")
-    valid = captures.where(is_valid_path(path))
+    valid = captures.where(is_valid_path(F.col("path")))
     files = latest_captures(valid, checksum=F.coalesce(sha256_hex(F.col("content")), F.lit(_NO_TEXT)))
-    entries = files.withColumn("level", depth(path))
+    return HotGroups.find(valid, ["repo_id"]).split(
+        files.withColumn("level", depth(F.col("path"))),
+        ordinary=lambda entries: _hash_subtrees(_pieces(entries, subtree_depth=0)),
+        hot=_hash_bottom_up,
+    )
 
-    cut = _depth_below_hot_folders(valid.withColumn("level", depth(path)))
-    if cut == 0:
-        return _hash_subtrees(_pieces(entries, cut))
 
+def _hash_bottom_up(entries: DataFrame) -> DataFrame:
+    """Hash the subtrees below the folders that are too much for one task; each is one entry in the next pass."""
+    level = F.col("level")
     entries, finished = materialize(entries), []
+    cut = _depth_below_hot_folders(entries)
     while cut > 0:
         folders = materialize(_hash_subtrees(_join_hot_pieces(_pieces(entries.where(level >= cut), cut))))
         finished.append(folders)
