@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+_PACKAGES = ("jobs", "operators", "streaming")
+
 
 def statements() -> dict[str, str]:
     """The SQL by name of query. Estimates, models and iterative results have none."""
-    return {file.stem: file.read_text(encoding="utf-8") for file in sorted(Path(__file__).parent.rglob("*.sql"))}
+    files = sorted(file for package in _PACKAGES for file in Path(__file__).with_name(package).rglob("*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}

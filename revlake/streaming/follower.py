@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from revlake.kernels.copies import drop_nearby_copies
+from revlake.session import default_settings
 from revlake.sources.stored import StoredTable
 
 # A repeat or a late change may come after any delay, so there is no watermark and state is never dropped.
@@ -52,7 +51,7 @@ class FeedFollower(ABC):
 
     def _start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self._updates(feed).writeStream.outputMode("update").foreachBatch(self._store_batch)
-        with _default_settings(feed.sparkSession, _STATE_SETTINGS):
+        with default_settings(feed.sparkSession, _STATE_SETTINGS):
             return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
 
 
@@ -76,16 +75,3 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         rows.write.format("noop").mode("append").save()
     else:
         table.append(rows, {"batch_id": batch_id})
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

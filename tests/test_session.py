@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 
 from revlake.cli import main
@@ -33,8 +34,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
         fresh_folder(session_without_shared_folder(master), "job")
 
 
-def test_a_single_machine_need_not_name_one():
-    assert Path(fresh_folder(session_without_shared_folder("local[2]"), "job")).parent.is_dir()
+def test_a_single_machine_that_names_none_uses_the_folder_that_goes_with_its_session(spark):
+    folder = fresh_folder(session_without_shared_folder("local[2]"), "job")
+    assert Path(folder).parent == Path(SparkFiles.getRootDirectory())
 
 
 def test_the_command_line_passes_typed_options_and_never_overwrites(spark, tmp_path):
