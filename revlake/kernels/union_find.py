@@ -1,36 +1,38 @@
-"""Connected components of one small graph."""
+"""Connected components of the links that one task holds."""
 
-from collections import Counter
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_MEMBERS = pa.list_(pa.struct([("node", pa.string()), ("root", pa.string()), ("size", pa.int64())]))
-
-
-def components_of(links: Column) -> Column:
-    """From an array of pairs of nodes: each ``node``, its component's least node ``root``, and its ``size``."""
-    return F.arrow_udf(_solve_graphs, "array<struct<node: string, root: string, size: long>>")(links)
+from __future__ import annotations
 
+from collections.abc import Iterator
 
-def _solve_graphs(graphs: pa.Array) -> pa.Array:
-    return pa.array([_members(links) for links in graphs.to_pylist()], _MEMBERS)
-
-
-def _members(links: list[list[str]]) -> list[tuple[str, str, int]]:
-    parents = {node: node for link in links for node in link}
-
-    def find(node: str) -> str:
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for link in links:
-        # Python orders strings by code point, which is the same as Spark's order by UTF-8 bytes.
-        lesser, greater = sorted(map(find, link))
-        parents[greater] = lesser
-    roots = {node: find(node) for node in parents}
-    sizes = Counter(roots.values())
-    return [(node, root, sizes[root]) for node, root in roots.items()]
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def contract_partitions(links: DataFrame) -> DataFrame:
+    """For each partition of links from ``a`` to ``b``: every ``node``, and the least it reaches there as ``root``."""
+    ends = links.select("a", "b")
+    return ends.mapInArrow(_contract, ends.toDF("node", "root").schema)
+
+
+def least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the least node that the links between ``a`` and ``b`` tie it to."""
+    roots = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, onward := roots[roots]):
+            roots = onward
+        a, b = roots[a], roots[b]
+        a, b = a[a != b], b[a != b]
+    return roots
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = list(batches)
+    if held:
+        ends = pa.chunked_array([batch.column(name) for name in ("a", "b") for batch in held])
+        # Arrow orders strings by their bytes, as Spark does.
+        nodes = ends.unique().sort()
+        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(least_reachable(len(nodes), a, b))})

@@ -2,7 +2,7 @@
 
 Two files are *linked* if at least two commits touch both. Pairing up all files of every commit would find
 the links, but one import of a million files would make half a trillion pairs and no link. Both reports here
-are exact for commits of any size without doing that.
+are exact for commits of any size without doing that. Pairs are made of numbers, and get their paths last.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from revlake.model import COMMIT, FILE
 from revlake.plans.components import connected_components
-from revlake.plans.hot_groups import HotGroups
 from revlake.plans.joins import join_in_blocks
+from revlake.plans.salting import look_up, with_totals
 from revlake.session import materialize
 
 # How many of a commit's files, or of a file's commits, one task pairs with the others.
@@ -21,33 +21,17 @@ _BLOCK_SIZE = 1_000
 
 
 def co_changed_files(changes: DataFrame) -> DataFrame:
-    """One row per link, with the commits that touch both files and each, and their ratio ``coupling``.
-
-    Of two shared commits, the smaller is the largest of neither file. So each file sets its largest commit
-    aside, and files are paired only in the commits that remain: a bulk commit pairs just those of its files
-    that are in a still larger one. This misses one shared commit at most, the smaller of the two that were
-    set aside, and a lookup adds it.
-    """
+    """One row per link, with the commits that touch both files and each, and their ratio ``coupling``."""
     touches = _repeated_touches(changes)
-    # With the largest commit first, `a` is always the file of a pair that set the smaller commit aside.
-    file = F.struct("largest_commit", "n_commits", "file_key", "repo_id", "path")
-    remaining = touches.where(F.col("commit_key") != F.col("largest_commit.commit_key"))
-    a, b = F.col("a"), F.col("b")
-    candidates = materialize(
-        _pair_up(remaining, remaining, file, via="commit_key", size="n_files")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_seen"))
-        .withColumns({"commit_key": a["largest_commit"]["commit_key"], "file_key": b["file_key"]})
-    )
-    touched = touches.select("commit_key", "file_key", F.lit(1).alias("n_missed"))
-    checked = HotGroups.find(candidates, ["commit_key", "file_key"]).look_up(candidates, touched, "left")
-    pairs = checked.select(
-        F.when(a["path"] < b["path"], a).otherwise(b).alias("a"),
-        F.when(a["path"] < b["path"], b).otherwise(a).alias("b"),
-        (F.col("n_seen") + F.coalesce("n_missed", F.lit(0))).alias("n_together"),
+    files = touches.select("file_key", F.struct("path", "n_commits", "repo_id").alias("file")).distinct()
+    ends = materialize(_counted_links(touches)).withColumn("file_key", F.explode(F.array("a", "b")))
+    pairs = (
+        look_up(ends, files, ["file_key"], spread_by=["a", "b"])
+        .groupBy("a", "b", "n_together")
+        .agg(F.min("file").alias("lesser"), F.max("file").alias("greater"))
     )
-    n_together = F.col("n_together")
-    return pairs.where(n_together > 1).select(
+    a, b, n_together = F.col("lesser"), F.col("greater"), F.col("n_together")
+    return pairs.select(
         a["repo_id"].alias("repo_id"),
         a["path"].alias("path_a"),
         b["path"].alias("path_b"),
@@ -60,11 +44,14 @@ def co_changed_files(changes: DataFrame) -> DataFrame:
 
 def co_change_groups(changes: DataFrame) -> DataFrame:
     """For every committed file, the least path and the size of the group that chains of links tie it to."""
-    groups = connected_components(_spanning_links(_repeated_touches(changes)), "repo_id")
+    touches = _repeated_touches(changes)
+    roots = connected_components(_spanning_links(touches)).toDF("file_key", "root")
+    members = materialize(touches.select("file_key", *FILE).distinct().join(roots, "file_key"))
+    groups = with_totals(members, ["root"], ["file_key"], least_path=F.min("path"), size=F.count("*"))
     files = _committed(changes).select(*FILE).distinct()
-    return files.join(groups.withColumnRenamed("node", "path"), list(FILE), "left").select(
+    return files.join(groups, list(FILE), "left").select(
         *FILE,
-        F.coalesce("root", "path").alias("group_path"),
+        F.coalesce("least_path", "path").alias("group_path"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
@@ -77,20 +64,49 @@ def _repeated_touches(changes: DataFrame) -> DataFrame:
     """One row per commit and file in it, leaving out commits of one file and files of one commit.
 
     A change belongs to one commit and one file, so the least change id of each serves as its short key.
+    The feed is read once.
     """
-    committed = _committed(changes)
-    commits, files = HotGroups.find(committed, COMMIT), HotGroups.find(committed, FILE)
-    touches = committed.groupBy(*COMMIT, "path").agg(F.min("change_id").alias("change_id"))
-    in_commits = commits.with_totals(touches, commit_key=F.min("change_id"), n_files=F.count("*"))
-    in_files = files.with_totals(
+    first_change, n_touches = F.min("change_id"), F.count("*")
+    touches = materialize(_committed(changes).groupBy(*COMMIT, "path").agg(first_change.alias("change_id")))
+    in_commits = with_totals(touches, COMMIT, ["change_id"], commit_key=first_change, n_files=n_touches)
+    in_files = with_totals(
         in_commits.drop("committed_at", "pushed_at"),
-        file_key=F.min("change_id"),
-        n_commits=F.count("*"),
+        FILE,
+        ["change_id"],
+        file_key=first_change,
+        n_commits=n_touches,
         largest_commit=F.max(F.struct("n_files", "commit_key")),
     )
     return materialize(in_files.where((F.col("n_files") > 1) & (F.col("n_commits") > 1)).drop("change_id"))
 
 
+def _counted_links(touches: DataFrame) -> DataFrame:
+    """The keys ``a`` and ``b`` of every two linked files, and how many commits they are in together.
+
+    Of two shared commits, the smaller is the largest of neither file. So each file sets its largest commit
+    aside, and files are paired only in the commits that remain: a bulk commit pairs just those of its files
+    that are in a still larger one. This misses one shared commit at most, the smaller of the two that were
+    set aside, and a join adds it. A key of that join has no more pairs than its commit has files, and adaptive
+    execution splits it if those are many.
+    """
+    # With the largest commit first, `a` is always the file of a pair that set the smaller commit aside.
+    file = F.struct("largest_commit", "file_key")
+    remaining = touches.where(F.col("commit_key") != F.col("largest_commit.commit_key"))
+    candidates = (
+        _pair_up(remaining, remaining, file, via="commit_key", size="n_files")
+        .select("a.file_key", "b.file_key", "a.largest_commit.commit_key")
+        .toDF("a", "b", "commit_key")
+        .groupBy("a", "b", "commit_key")
+        .agg(F.count("*").alias("n_seen"))
+    )
+    touched = touches.select("commit_key", F.col("file_key").alias("b"), F.lit(1).alias("n_missed"))
+    return (
+        candidates.join(touched, ["commit_key", "b"], "left")
+        .select("a", "b", (F.col("n_seen") + F.coalesce("n_missed", F.lit(0))).alias("n_together"))
+        .where(F.col("n_together") > 1)
+    )
+
+
 def _spanning_links(touches: DataFrame) -> DataFrame:
     """Enough of the links to connect every group, which can be far fewer than all of them.
 
@@ -99,33 +115,26 @@ def _spanning_links(touches: DataFrame) -> DataFrame:
     Algorithms", 1985). So neither a bulk commit's files nor a busy file's commits are paired with each other.
     """
     file_is_heavier = F.col("n_commits") >= F.col("n_files")
-    a, b = F.col("a"), F.col("b")
 
     # From a file: another file that it meets in two commits.
-    file = F.struct("n_commits", "repo_id", "path")
+    file = F.struct("n_commits", "file_key")
     from_files = (
         _pair_up(touches, touches.where(file_is_heavier), file, via="commit_key", size="n_files")
-        .groupBy(a["repo_id"].alias("repo_id"), a["path"].alias("a"), b["path"].alias("b"))
+        .groupBy(F.col("a.file_key").alias("a"), F.col("b.file_key").alias("b"))
         .count()
         .where(F.col("count") > 1)
         .drop("count")
     )
 
     # From a commit: the files that it shares with another commit are all linked, so tie each to the least.
-    commit = F.struct("n_files", "commit_key", "repo_id", "path")
-    commit_pairs = _pair_up(touches, touches.where(~file_is_heavier), commit, via="file_key", size="n_commits")
-    shared_files = materialize(
-        commit_pairs.select(
-            "a.repo_id", "a.path", a["commit_key"].alias("smaller_commit"), b["commit_key"].alias("larger_commit")
-        )
-    )
-    from_commits = (
-        HotGroups.find(shared_files, ["smaller_commit", "larger_commit"])
-        .with_totals(shared_files, least_path=F.min("path"))
-        .select("repo_id", F.col("path").alias("a"), F.col("least_path").alias("b"))
-        .where(a != b)
+    commit = F.struct("n_files", "commit_key")
+    shared_files = (
+        _pair_up(touches, touches.where(~file_is_heavier), commit, via="file_key", size="n_commits")
+        .select("file_key", "a.commit_key", "b.commit_key")
+        .toDF("a", "smaller_commit", "larger_commit")
     )
-    return from_files.unionByName(from_commits)
+    from_commits = with_totals(shared_files, ["smaller_commit", "larger_commit"], ["a"], b=F.min("a"))
+    return from_files.unionByName(from_commits.select("a", "b").where(F.col("a") != F.col("b")))
 
 
 def _pair_up(lesser: DataFrame, greater: DataFrame, member: Column, via: str, size: str) -> DataFrame:

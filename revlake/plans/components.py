@@ -1,57 +1,52 @@
-"""Connected components of many separate graphs, most of them small and a few very large."""
+"""Connected components of a graph of any size and shape, by repeated contraction."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.kernels.union_find import components_of
-from revlake.plans.hot_groups import HotGroups
+from revlake.kernels.union_find import contract_partitions
+from revlake.plans.salting import look_up
 from revlake.session import hot_group_rows, materialize
 
+# Links are narrow, so a task takes this many of them in place of one row of a table.
+_LINKS_PER_ROW = 16
 
-def connected_components(edges: DataFrame, graph: str) -> DataFrame:
-    """For each ``node`` on an edge, the least node of its component as ``root``, and the component's ``size``.
-
-    ``edges`` has the column named by ``graph`` and two different strings ``a`` and ``b``. Small graphs are
-    solved in one pass, each in memory. Only the edges of hot graphs go through repeated shuffles.
-    """
-    links = edges.select(graph, F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.distinct())
-    sized = HotGroups.find(links, [graph]).with_totals(links, n_links=F.count("*"))
-    is_small = F.col("n_links") <= hot_group_rows(edges.sparkSession)
-
-    small = sized.where(is_small).groupBy(graph).agg(F.collect_list(F.array("node", "root")).alias("links"))
-    solved = small.select(graph, F.inline(components_of(F.col("links"))))
-    large = sized.where(~is_small).drop("n_links")
-    if large.isEmpty():
-        return solved
 
-    stars = _contract_to_stars(materialize(large), graph)
-    members = stars.unionByName(stars.withColumn("node", F.col("root")).distinct())
-    return solved.unionByName(HotGroups.find(stars, [graph, "root"]).with_totals(members, size=F.count("*")))
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` at an end ``a`` or ``b`` of a link, the least node of its component as ``root``.
 
-
-def _contract_to_stars(links: DataFrame, graph: str) -> DataFrame:
-    """Rewire links, which point from a ``node`` to a lesser ``root``, until all point to their component's least node.
-
-    These are the alternating small-star and large-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They never add to the number of links, and they halve a chain on each pass.
+    A pass deals the links into parts of bounded size, and each part ties its nodes to their least. A node that
+    got different roots in different parts links those roots, and only such links go on to the next pass. The
+    graph shrinks by a factor each time. Every pass is checkpointed, so a lost executor costs one at most.
+    """
+    links = materialize(links.select("a", "b"))
+    n_links, passes = links.count(), []
+    while n_links or not passes:
+        tied = materialize(_tie_to_local_roots(links, n_links, seed=len(passes)))
+        passes.append(tied.select("node", "root"))
+        links = tied.select(F.col("root").alias("a"), F.explode("other_roots").alias("b")).distinct()
+        n_links = tied.agg(F.sum(F.array_size("other_roots"))).first()[0]
+
+    roots = passes.pop()
+    for earlier in reversed(passes):
+        onward = look_up(earlier, roots.toDF("root", "final_root"), ["root"], spread_by=["node"], how="left")
+        roots = materialize(onward.select("node", F.coalesce("final_root", "root").alias("root")))
+    return roots
+
+
+def _tie_to_local_roots(links: DataFrame, n_links: int, seed: int) -> DataFrame:
+    """Each node with the least of its roots, and the others. It has one root for each part that it occurs in.
+
+    A link goes with whichever end comes first in a random order, which gathers all links of many nodes. The
+    parts are ranges, so the links of a hub are cut over as many parts as they fill.
     """
-    node, root, least = F.col("node"), F.col("root"), F.col("least")
-    while not _are_stars(links, graph):
-        chosen = HotGroups.find(links, [graph, "node"]).with_totals(links, least=F.min(root))
-        links = chosen.select(graph, F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
-        links = materialize(links.distinct())
-
-        onward = links.groupBy(graph, "node").agg(F.min(root).alias("least")).withColumnRenamed("node", "root")
-        links = HotGroups.find(links, [graph, "root"]).look_up(links, onward, "left")
-        links = materialize(links.select(graph, "node", F.coalesce(least, root).alias("root")).distinct())
-    return links
-
-
-def _are_stars(links: DataFrame, graph: str) -> bool:
-    """Whether every node that points to a root has no other link."""
-    ends = links.select(graph, F.posexplode(F.array("node", "root")).alias("end", "name"))
-    degrees = ends.groupBy(graph, "name").agg(F.count("*").alias("degree"), F.min("end").alias("first_end"))
-    return degrees.where((F.col("first_end") == 0) & (F.col("degree") > 1)).isEmpty()
+    n_parts = max(1, math.ceil(n_links / (_LINKS_PER_ROW * hot_group_rows(links.sparkSession))))
+    places = [F.xxhash64(F.lit(seed), end) for end in ("a", "b")]
+    contracted = contract_partitions(links.repartitionByRange(n_parts, F.least(*places), F.greatest(*places)))
+    least = F.min("root")
+    return contracted.groupBy("node").agg(
+        least.alias("root"), F.array_remove(F.collect_set("root"), least).alias("other_roots")
+    )

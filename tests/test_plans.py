@@ -14,6 +14,7 @@ from revlake.plans import hot_groups, timeline
 from revlake.plans.components import connected_components
 from revlake.plans.hot_groups import HotGroups
 from revlake.plans.joins import join_in_blocks, narrow_to_keys
+from revlake.plans.salting import look_up, with_totals
 from revlake.session import HOT_GROUP_ROWS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -80,8 +81,10 @@ def test_only_the_hot_keys_are_found(skewed):
     assert sorted(found.sizes.values()) == pytest.approx([1_000, 4_000], rel=0.2)
 
 
-def test_group_totals_equal_a_window_and_stay_spread(skewed):
-    totals = HotGroups.find(skewed, ["key"]).with_totals(skewed, n=F.count("*"), least=F.min("value"))
+def test_group_totals_equal_a_window_and_stay_spread_also_for_a_null_key(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    skewed = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    totals = with_totals(skewed, ["key"], ["id"], n=F.count("*"), least=F.min("value"))
     group = Window.partitionBy("key")
     assert_same_rows(totals, skewed.select("*", F.count("*").over(group), F.min("value").over(group)))
     assert largest_task_share(totals) < 0.2
@@ -91,7 +94,7 @@ def test_group_totals_equal_a_window_and_stay_spread(skewed):
 def test_look_up_equals_a_join_and_stays_spread(spark, skewed, configure, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = spark.range(0, 400, 2).selectExpr("id AS key", "id * 7 AS found")
-    joined = HotGroups.find(skewed, ["key"]).look_up(skewed, table, how)
+    joined = look_up(skewed, table, ["key"], ["id"], how)
     assert_same_rows(joined, skewed.join(table, "key", how))
     assert largest_task_share(joined) < 0.2
 
@@ -109,18 +112,15 @@ def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
     assert len(kept) < 5_200
 
 
-def test_components_of_a_shuffled_chain_a_hub_and_scattered_links(spark, either_plan):
+def test_components_of_chains_a_hub_and_scattered_links(spark, either_plan):
     rng = random.Random(5)
-    names = rng.sample([f"n{number}" for number in range(140)], 140)
-    graphs = {
-        1: [*pairwise(names[:60]), *(("zz", name) for name in names[60:80])],
-        2: [tuple(rng.sample(names, 2)) for _ in range(70)],
-        3: [("～", "\U0001f600"), ("\U0001f600", "～")],
-    }
-    edges = [(graph, *edge) for graph, links in graphs.items() for edge in links]
-    expected = [
-        (graph, node, min(group, key=str.encode), len(group))
-        for graph, links in graphs.items()
-        for node, group in brute_force.components({node for link in links for node in link}, links).items()
+    links = [
+        *pairwise(rng.sample([f"shuffled {number}" for number in range(90)], 90)),
+        *pairwise(f"sorted {number:03d}" for number in range(90)),
+        *(("the hub", f"spoke {number}") for number in range(90)),
+        *((f"n{rng.randrange(140)}", f"n{rng.randrange(140)}") for _ in range(70)),
+        *[("～", "\U0001f600"), ("\U0001f600", "～"), ("alone", "alone")],
     ]
-    assert_same_rows(connected_components(spark.createDataFrame(edges, ["graph", "a", "b"]), "graph"), expected)
+    groups = brute_force.components({node for link in links for node in link}, links)
+    expected = [(node, min(group, key=str.encode)) for node, group in groups.items()]
+    assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
