@@ -42,8 +42,8 @@ def build_forests(rows: pa.Table, n_trees: int, leaf_size: int, seed: int) -> pa
     """One forest for each length that the vectors of a shard have."""
     shard, built = rows["shard"][0].as_py(), []
     for n_dimensions, ids, vectors in _by_length(rows):
-        packed = io.BytesIO()
-        np.savez(packed, **_build(ids, vectors, n_trees, leaf_size, np.random.default_rng([seed, shard]))._asdict())
+        packed, rng = io.BytesIO(), np.random.default_rng([seed, shard])
+        np.savez(packed, **build_forest(ids, vectors, n_trees, leaf_size, rng)._asdict())
         built.append({"shard": shard, "n_dimensions": n_dimensions, "n_vectors": len(ids), "forest": packed.getvalue()})
     types = {"shard": pa.int32(), "n_dimensions": pa.int32(), "n_vectors": pa.int64(), "forest": pa.binary()}
     return pa.Table.from_pylist(built, pa.schema(types))
@@ -119,7 +119,7 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield length, alike["vec_id"].to_numpy(), from_lists(alike["embedding"])[0].reshape(-1, length).astype(float)
 
 
-def _build(ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_size: int, rng: np.random.Generator) -> Forest:
+def build_forest(ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_size: int, rng: np.random.Generator) -> Forest:
     vectors, numbers = np.unique(vectors, axis=0, return_inverse=True)
     numbers, ids = np.unique(np.column_stack([numbers.ravel(), ids]), axis=0).T
     # One more coordinate puts all points on a sphere, where the largest inner product is the least distance
