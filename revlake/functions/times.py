@@ -24,5 +24,10 @@ def month_of(time: Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def microseconds_of(time: Column) -> Column:
+    """The microseconds since 1970."""
+    return ((time - moment(datetime(1970, 1, 1))).cast("decimal(19, 6)") * 1_000_000).cast("long")
+
+
 def whole_seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")

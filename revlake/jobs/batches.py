@@ -27,33 +27,65 @@ class Batch:
 
 def pending_captures(captures: DataFrame, done: Mapping[str, str]) -> list[Batch]:
     """All captures as one batch, or no batch if just these have been taken in."""
-    fingerprint = captures.select("file_id").distinct().agg(_fingerprint("file_id")).first()[0]
+    fingerprint = _fingerprint_of(captures, "file_id")
     return [] if done.get("captures") == fingerprint else [Batch(captures, {"captures": fingerprint})]
 
 
+def fingerprints(captures: DataFrame, changes: DataFrame) -> dict[str, str]:
+    """What a job that takes in its whole input at once notes as done."""
+    return {"captures": _fingerprint_of(captures, "file_id"), "changes": _fingerprint_of(changes, "change_id")}
+
+
+def _fingerprint_of(rows: DataFrame, id_column: str) -> str:
+    return rows.select(id_column).distinct().agg(_fingerprint(id_column)).first()[0]
+
+
 class PendingChanges:
     """The push days of a feed that have changes which were not taken in."""
 
     def __init__(self, changes: DataFrame, done: Mapping[str, str]) -> None:
         self._changes = changes
-        ids = changes.select(push_day().alias("day"), "change_id").distinct()
+        ids = changes.groupBy(push_day().alias("day"), "change_id").count()
         # One row per calendar day is collected, whatever the size of the feed.
-        self._fingerprints: dict[date, str] = dict(ids.groupBy("day").agg(_fingerprint("change_id")).collect())
+        days = ids.groupBy("day").agg(_fingerprint("change_id"), F.count("*"), F.max("count")).collect()
+        self._fingerprints: dict[date, str] = {day: fingerprint for day, fingerprint, _, _ in days}
         self.days = sorted(day for day, current in self._fingerprints.items() if done.get(str(day)) != current)
+        self.n_changes: dict[date, int] = {day: n_changes for day, _, n_changes, _ in days}
+        self.most_deliveries: int = max((n_deliveries for *_, n_deliveries in days), default=0)
 
     def batches(self, at_most: int) -> list[Batch]:
-        """The days in order, dealt evenly into batches."""
+        """The days in order, dealt evenly into batches. Each batch scans the whole feed."""
+        return [Batch(self._changes.where(self._is_in(days)), self._progress(days)) for days in self._runs(at_most)]
+
+    def stage(self, folder: str, at_most: int, is_faulty: Column) -> tuple[Batch, list[Batch]]:
+        """The faulty changes of all days, and the :meth:`batches` of the others, each in a folder of its own.
+
+        Parquet skips nothing by a time without a zone, so the feed is copied once and no batch reads another's texts.
+        """
+        runs = self._runs(at_most)
+        n_begun = F.array_size(F.filter(F.lit([days[0] for days in runs]), lambda first_day: first_day <= push_day()))
+        numbered = self._changes.where(self._is_in(self.days)).withColumn("no", F.when(is_faulty, 0).otherwise(n_begun))
+        numbered.write.parquet(f"{folder}/changes", partitionBy="no")
+        staged = numbered.sparkSession.read.schema(numbered.schema).parquet(f"{folder}/changes")
+        faulty, *batches = (
+            Batch(staged.where(F.col("no") == number).drop("no"), self._progress(days))
+            for number, days in enumerate([self.days, *runs])
+        )
+        return faulty, batches
+
+    def _runs(self, at_most: int) -> list[list[date]]:
         if at_most < 1:
             raise ValueError(f"the number of batches must be positive, not {at_most}")
         bounds = [index * len(self.days) // at_most for index in range(at_most + 1)]
-        return [self._batch(self.days[start:end]) for start, end in pairwise(bounds) if start < end]
+        return [self.days[start:end] for start, end in pairwise(bounds) if start < end]
 
-    def _batch(self, days: list[date]) -> Batch:
-        """The days are selected as a range, less exceptions, which is the form that lets a scan skip data."""
+    def _is_in(self, days: list[date]) -> Column:
         first, last = days[0], days[-1]
         done_between = sorted(day for day in self._fingerprints.keys() - days if first < day < last)
-        rows = self._changes.where(push_day().between(first, last) & ~push_day().isin(done_between))
-        return Batch(rows, {str(day): self._fingerprints[day] for day in days})
+        return push_day().between(first, last) & ~push_day().isin(done_between)
+
+    def _progress(self, days: list[date]) -> dict[str, str]:
+        return {str(day): self._fingerprints[day] for day in days}
 
 
 def _fingerprint(id_column: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -9,9 +11,9 @@ from pyspark.sql.types import DateType
 from revlake.jobs.batches import PendingChanges
 from revlake.jobs.validation import Quarantine
 from revlake.model import FILE, push_day
-from revlake.plans.hot_groups import HotGroups
 from revlake.plans.latest import latest_by
-from revlake.plans.timeline import Timeline, along_timelines, running_max
+from revlake.plans.timeline import along_timelines, running_max
+from revlake.session import hot_group_rows
 from revlake.sources.inputs import CHANGES
 from revlake.sources.stored import StoredTable
 
@@ -32,9 +34,9 @@ class FeedLoad:
         CHANGES.check_required(feed)
         pending = PendingChanges(feed, self.table.progress())
         for batch in pending.batches(at_most=1):
-            self.rejected.take_faulty(batch.rows)
+            self.rejected.take_faulty(batch)
             stored = self.read().where(F.col("push_day").between(pending.days[0], pending.days[-1]))
-            self.table.append(_new_changes(self.rejected.sound(batch.rows), stored), batch.progress)
+            self.table.append(_new_changes(self.rejected.sound(batch.rows), stored, pending), batch.progress)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -44,31 +46,32 @@ class FeedLoad:
 
         ``out_of_order`` marks a loaded change that was pushed after a later commit to the same file had been.
         """
-        loaded = along_timelines(self.read(), FILE, _ARRIVAL_ORDER, _mark_out_of_order)
+        changes = self.read().drop("content")
+        in_order = along_timelines(changes, FILE, _ARRIVAL_ORDER, latest=running_max("committed_at"))
+        loaded = in_order.withColumn("out_of_order", F.col("committed_at") < F.col("latest")).drop("latest")
         rejected = self.rejected.read().withColumns({"push_day": push_day(), "out_of_order": F.lit(False)})
-        stored = loaded.withColumn("status", F.lit("loaded")).unionByName(rejected)
+        stored = loaded.withColumn("status", F.lit("loaded")).unionByName(rejected.drop("content"))
         deliveries = feed.groupBy("change_id").agg(F.count("*").alias("n_deliveries"))
         return deliveries.join(stored, "change_id", "left").select(
             "change_id", "repo_id", "push_day", "status", "n_deliveries", "out_of_order"
         )
 
 
-def _new_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_changes(delivered: DataFrame, stored: DataFrame, pending: PendingChanges) -> DataFrame:
     """Each delivered change that is not stored, once, in partitions that are fit to be written by push day.
 
-    One shuffle by range brings copies and stored ids together, splits a busy day over many tasks and keeps
-    a quiet day in one file. Only the copies of a very often repeated change are thinned out before it.
+    A day is dealt by change id into as many parts as its changes fill. So one shuffle brings copies and stored ids
+    together, splits a busy day over many tasks and keeps a quiet day in one file. Copies are thinned out before it
+    only if some change was delivered very often.
     """
-    key = ["push_day", "change_id"]
-    thinned = HotGroups.find(delivered, ["change_id"]).split(
-        delivered, ordinary=lambda part: part, hot=lambda part: part.distinct()
-    )
-    both = thinned.withColumns({"push_day": push_day(), "is_stored": F.lit(False)}).unionByName(
-        stored.select(*key, F.lit(True).alias("is_stored")), allowMissingColumns=True
+    part_rows = hot_group_rows(delivered.sparkSession)
+    if pending.most_deliveries > part_rows:
+        delivered = delivered.distinct()
+    both = delivered.withColumns({"push_day": push_day(), "is_stored": F.lit(False)}).unionByName(
+        stored.select("push_day", "change_id", F.lit(True).alias("is_stored")), allowMissingColumns=True
     )
-    return latest_by(both.repartitionByRange(*key), key, order=["is_stored"]).where(~F.col("is_stored"))
-
-
-def _mark_out_of_order(changes: DataFrame, timeline: Timeline) -> DataFrame:
-    scanned = timeline.scan(changes, latest_commit=running_max("committed_at"))
-    return scanned.withColumn("out_of_order", F.col("committed_at") < F.col("latest_commit")).drop("latest_commit")
+    busy_days = {day: math.ceil(count / part_rows) for day, count in pending.n_changes.items() if count > part_rows}
+    parts_by_day = F.map_from_arrays(F.lit(list(busy_days)).cast("array<date>"), F.lit(list(busy_days.values())))
+    part = F.pmod(F.xxhash64("change_id"), F.coalesce(F.try_element_at(parts_by_day, "push_day"), F.lit(1)))
+    dealt = both.withColumn("part", part).repartition("push_day", "part")
+    return latest_by(dealt, ["push_day", "part", "change_id"], order=["is_stored"]).where(~F.col("is_stored"))

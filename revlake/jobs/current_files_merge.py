@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from revlake.jobs.merge import RevisionMerge
 from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA, revision_change_id
-from revlake.plans.joins import narrow_to_keys
 from revlake.plans.latest import latest_by
 from revlake.sources.stored import KeyedTable
 
@@ -20,7 +19,8 @@ class CurrentFiles(RevisionMerge):
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        super().__init__(spark, store, KeyedTable(spark, f"{store}/current_files", REVISION_SCHEMA, key=FILE))
+        table = KeyedTable(spark, f"{store}/current_files", REVISION_SCHEMA, FILE, bucket_by=FILE, large_rows=True)
+        super().__init__(spark, store, table)
 
     def read(self) -> DataFrame:
         """Each existing file with its text, when that was written, and by which change; null for a capture."""
@@ -30,12 +30,16 @@ class CurrentFiles(RevisionMerge):
         )
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
-        """Each file's last arrival, unless a stored revision is as late. Stored texts are not read."""
-        stored = narrow_to_keys(self.table.versions(), arrivals, FILE).alias("stored")
-        latest = latest_by(arrivals, FILE, REVISION_ORDER).alias("latest")
+        return later_revisions(arrivals, self.table)
 
-        def position(side: str) -> Column:
-            return F.struct(*(f"{side}.{name}" for name in REVISION_ORDER))
 
-        same_file = [F.col(f"stored.{name}") == F.col(f"latest.{name}") for name in FILE]
-        return latest.join(stored, [*same_file, position("stored") >= position("latest")], "left_anti")
+def later_revisions(arrivals: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each file's last arrival, unless a revision in ``table`` is as late. Stored texts are not read."""
+    stored = table.versions(near=arrivals.select(*FILE)).alias("stored")
+    latest = latest_by(arrivals, FILE, REVISION_ORDER).alias("latest")
+
+    def position(side: str) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in REVISION_ORDER))
+
+    same_file = [F.col(f"stored.{name}") == F.col(f"latest.{name}") for name in FILE]
+    return latest.join(stored, [*same_file, position("stored") >= position("latest")], "left_anti")

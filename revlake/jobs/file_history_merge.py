@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from revlake.jobs.merge import RevisionMerge
 from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA, revision_change_id
-from revlake.plans.joins import narrow_to_keys
-from revlake.plans.timeline import Timeline, along_timelines, next_row, row_number
+from revlake.plans.slices import TEXT_WEIGHT
+from revlake.plans.timeline import along_timelines, next_row, row_number
 from revlake.sources.stored import KeyedTable
 
 _KEY = (*FILE, *REVISION_ORDER)
+_PERIOD = ("revision_no", "valid_to")
 _SCHEMA = f"{REVISION_SCHEMA}, revision_no long, valid_to timestamp_ntz"
 
 
@@ -23,7 +24,8 @@ class FileHistory(RevisionMerge):
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        table = KeyedTable(spark, f"{store}/file_history", _SCHEMA, key=_KEY, write_once=["content"])
+        location = f"{store}/file_history"
+        table = KeyedTable(spark, location, _SCHEMA, _KEY, bucket_by=FILE, write_once=["content"], large_rows=True)
         super().__init__(spark, store, table)
 
     def read(self) -> DataFrame:
@@ -39,22 +41,22 @@ class FileHistory(RevisionMerge):
         )
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
-        stored = self.table.versions().drop("content")
-        both = narrow_to_keys(stored, arrivals, FILE).unionByName(arrivals, allowMissingColumns=True)
-        all_files = stored.select(*FILE).union(arrivals.select(*FILE))
-        return along_timelines(both, FILE, REVISION_ORDER, _altered_periods, sized_like=all_files)
-
-
-def _altered_periods(both: DataFrame, timeline: Timeline) -> DataFrame:
-    """Line up stored and new revisions, and keep those whose number or end is not as stored."""
-    period = F.struct("revision_no", "valid_to")
-    history = (
-        timeline.gather(both)
-        .groupBy(*_KEY, "is_delete")
-        .agg(F.max("content").alias("content"), F.max_by(period, "commit_no").alias("stored_period"))
-    )
-    return (
-        timeline.scan(history, revision_no=row_number(), later=next_row("revised_at"))
-        .withColumn("valid_to", F.col("later.revised_at"))
-        .where(~period.eqNullSafe(F.col("stored_period")))
+        """Line up stored and new revisions, and keep those whose number or end is not as stored."""
+        stored = self.table.versions(near=arrivals.select(*FILE)).drop("content")
+        history = along_timelines(
+            stored.unionByName(arrivals, allowMissingColumns=True),
+            FILE,
+            REVISION_ORDER,
+            merge=_with_stored_period,
+            row_weight=TEXT_WEIGHT,
+            revision_no=row_number(),
+            later=next_row("revised_at"),
+        )
+        periods = history.withColumn("valid_to", F.col("later.revised_at"))
+        return periods.where(~F.struct(*_PERIOD).eqNullSafe(F.col("stored_period")))
+
+
+def _with_stored_period(versions: DataFrame, revision: list[str]) -> DataFrame:
+    return versions.groupBy(*revision, "is_delete").agg(
+        F.max("content").alias("content"), F.max_by(F.struct(*_PERIOD), "commit_no").alias("stored_period")
     )

@@ -9,7 +9,8 @@ from revlake.functions.text import byte_count, line_count, sha256_hex
 from revlake.jobs.batches import pending_captures
 from revlake.jobs.validation import capture_fault
 from revlake.model import CAPTURE_ORDER, FILE
-from revlake.plans.timeline import Timeline, along_timelines, next_row
+from revlake.plans.slices import TEXT_WEIGHT
+from revlake.plans.timeline import along_timelines, next_row
 from revlake.sources.inputs import CAPTURES
 from revlake.sources.stored import StoredTable
 
@@ -32,8 +33,7 @@ class FileLoad:
         """Replace the stored load by one of ``captures``, unless it already is of just these."""
         CAPTURES.check_required(captures)
         for batch in pending_captures(captures, self.table.progress()):
-            assessed = along_timelines(batch.rows, FILE, CAPTURE_ORDER, _assess)
-            self.table.replace(_into_sections(assessed), batch.progress)
+            self.table.replace(_into_sections(_assess(batch.rows)), batch.progress)
 
     def files(self) -> DataFrame:
         """The latest capture of every file that has a valid path and a text."""
@@ -51,7 +51,7 @@ class FileLoad:
         return self.table.read().where(F.col("section") == name)
 
 
-def _assess(captures: DataFrame, timeline: Timeline) -> DataFrame:
+def _assess(captures: DataFrame) -> DataFrame:
     content = F.col("content")
     status = (
         capture_fault()
@@ -59,7 +59,8 @@ def _assess(captures: DataFrame, timeline: Timeline) -> DataFrame:
         .when(content.isNull(), "no_text")
         .otherwise("loaded")
     )
-    return timeline.scan(timeline.distinct(captures), later=next_row("file_id")).withColumns(
+    followed = along_timelines(captures, FILE, CAPTURE_ORDER, row_weight=TEXT_WEIGHT, later=next_row("file_id"))
+    return followed.withColumns(
         {
             "status": status,
             "n_lines": line_count(content),

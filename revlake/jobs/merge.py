@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlake.functions.paths import is_valid_path
 from revlake.jobs.batches import PendingChanges, pending_captures
-from revlake.jobs.validation import Quarantine
+from revlake.jobs.validation import PathRule, Quarantine
 from revlake.model import capture_revisions, change_revisions
+from revlake.sources.filesystem import SharedPath
 from revlake.sources.stored import KeyedTable
 
 
@@ -19,31 +22,38 @@ class RevisionMerge(ABC):
     it is done, so a stop at any point leaves a batch either done or to be done again.
     """
 
-    def __init__(self, spark: SparkSession, store: str, table: KeyedTable) -> None:
+    def __init__(
+        self, spark: SparkSession, store: str, table: KeyedTable, accepts_path: PathRule = is_valid_path
+    ) -> None:
         self.table = table
-        self.rejected_captures = Quarantine.of_captures(spark, store)
-        self.rejected_changes = Quarantine.of_changes(spark, store)
+        self.rejected_captures = Quarantine.of_captures(spark, store, accepts_path)
+        self.rejected_changes = Quarantine.of_changes(spark, store, accepts_path)
+        self._store = SharedPath(spark, store)
 
     def merge_captures(self, captures: DataFrame) -> None:
         """Merge ``captures``, unless just these have been merged. On a new store this writes the starting table."""
         for batch in pending_captures(captures, self.table.progress()):
-            self.rejected_captures.take_faulty(batch.rows)
-            arrivals = capture_revisions(self.rejected_captures.sound(batch.rows))
-            self.table.append(self._updates(arrivals), batch.progress)
+            self.rejected_captures.take_faulty(batch)
+            self._merge(capture_revisions(self.rejected_captures.sound(batch.rows)), batch.progress)
 
     def merge_changes(self, changes: DataFrame, n_batches: int = 1) -> None:
         """Merge the push days that have anything new, in order. ``changes`` may be the whole feed or any part."""
         pending = PendingChanges(changes, self.table.progress())
-        for everything in pending.batches(at_most=1):
-            self.rejected_changes.take_faulty(everything.rows)
-        for batch in pending.batches(at_most=n_batches):
-            arrivals = change_revisions(self.rejected_changes.sound(batch.rows))
-            self.table.append(self._updates(arrivals), batch.progress)
+        if not pending.days:
+            return
+        with self._store.scratch_folder() as folder:
+            faulty, batches = pending.stage(folder, n_batches, self.rejected_changes.is_faulty)
+            self.rejected_changes.take_faulty(faulty)
+            for batch in batches:
+                self._merge(change_revisions(batch.rows), batch.progress)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The merged rows, from the stored table."""
 
+    def _merge(self, arrivals: DataFrame, progress: Mapping[str, str]) -> None:
+        self.table.append(self._updates(arrivals), progress)
+
     @abstractmethod
     def _updates(self, arrivals: DataFrame) -> DataFrame:
         """The rows of the table that the revisions ``arrivals`` add or alter; none if all were merged before."""

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from revlake.functions.paths import is_valid_path
+from revlake.jobs.batches import Batch
 from revlake.model import CHANGE_TYPES
 from revlake.sources.inputs import CAPTURES, CHANGES
-from revlake.sources.stored import KeyedTable
+from revlake.sources.stored import StoredTable
+
+PathRule = Callable[[Column], Column]
 
 
-def capture_fault() -> Column:
+def capture_fault(accepts_path: PathRule = is_valid_path) -> Column:
     """``bad_path``, or null for a sound capture."""
-    return F.when(~is_valid_path(F.col("path")), "bad_path")
+    return F.when(~accepts_path(F.col("path")), "bad_path")
 
 
-def change_fault() -> Column:
+def change_fault(accepts_path: PathRule = is_valid_path) -> Column:
     """The first of ``bad_path``, ``bad_type`` and ``no_time`` that applies, or null for a sound change."""
     change_type = F.col("change_type")
     return (
-        capture_fault()
+        capture_fault(accepts_path)
         .when(change_type.isNull() | ~change_type.isin(*CHANGE_TYPES), "bad_type")
         .when(F.col("committed_at").isNull(), "no_time")
     )
@@ -30,26 +35,31 @@ def change_fault() -> Column:
 class Quarantine:
     """A table of rejected rows as they were delivered, each once, with the fault as ``status``."""
 
-    def __init__(self, table: KeyedTable, fault: Column) -> None:
+    def __init__(self, table: StoredTable, id_column: str, fault: Column) -> None:
         self.table = table
+        self.is_faulty = fault.isNotNull()
+        self._id_column = id_column
         self._fault = fault
 
     @classmethod
-    def of_captures(cls, spark: SparkSession, store: str) -> Quarantine:
+    def of_captures(cls, spark: SparkSession, store: str, accepts_path: PathRule = is_valid_path) -> Quarantine:
         schema = CAPTURES.schema.toNullable().add("status", StringType())
-        return cls(KeyedTable(spark, f"{store}/quarantined_captures", schema, key=["file_id"]), capture_fault())
+        return cls(StoredTable(spark, f"{store}/quarantined_captures", schema), "file_id", capture_fault(accepts_path))
 
     @classmethod
-    def of_changes(cls, spark: SparkSession, store: str) -> Quarantine:
+    def of_changes(cls, spark: SparkSession, store: str, accepts_path: PathRule = is_valid_path) -> Quarantine:
         schema = CHANGES.schema.toNullable().add("status", StringType())
-        return cls(KeyedTable(spark, f"{store}/quarantined_changes", schema, key=["change_id"]), change_fault())
+        return cls(StoredTable(spark, f"{store}/quarantined_changes", schema), "change_id", change_fault(accepts_path))
 
-    def take_faulty(self, rows: DataFrame) -> None:
-        self.table.append(rows.where(self._fault.isNotNull()).distinct().withColumn("status", self._fault))
+    def take_faulty(self, batch: Batch) -> None:
+        """Store the faulty rows that are not stored yet, unless this was done for the batch before a stop."""
+        if not self.table.has_noted(batch.progress):
+            faulty = batch.rows.where(self.is_faulty).distinct().withColumn("status", self._fault)
+            self.table.append(faulty.join(self.read(), self._id_column, "left_anti"), batch.progress)
 
     def sound(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`take_faulty` leaves."""
-        return rows.where(self._fault.isNull())
+        return rows.where(~self.is_faulty)
 
     def read(self) -> DataFrame:
         return self.table.read()

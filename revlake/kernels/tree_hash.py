@@ -33,12 +33,6 @@ def hash_sorted_subtrees(pieces: DataFrame) -> DataFrame:
     return pieces.select(*_PIECES).mapInArrow(_hash_partition, schema)
 
 
-def join_sorted_pieces(pieces: DataFrame) -> DataFrame:
-    """Make one piece of neighbours from the same folder and Arrow batch. The sort must span all partitions."""
-    pieces = pieces.select(*_PIECES)
-    return pieces.mapInArrow(_join_neighbours, pieces.schema)
-
-
 class _OpenFolder:
     """A folder whose entries are still arriving."""
 
@@ -80,15 +74,6 @@ def _hash_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _batch(finished, _FOLDERS)
 
 
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        joined = []
-        for place, pieces in groupby(_rows(batch), key=itemgetter(0, 1, 2)):
-            *_, paths, counts, listings = zip(*pieces)
-            joined.append((*place, paths[0], sum(counts), "".join(listings)))
-        yield _batch(joined, _PIECES)
-
-
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*map(python_values, batch.columns))
 

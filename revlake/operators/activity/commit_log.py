@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.times import whole_seconds_between
 from revlake.model import COMMIT
-from revlake.plans.timeline import Timeline, along_timelines, previous_row, row_number
+from revlake.plans.timeline import along_timelines, previous_row, row_number
 
 
 def commit_log(changes: DataFrame) -> DataFrame:
@@ -17,25 +17,28 @@ def commit_log(changes: DataFrame) -> DataFrame:
     ``n_changes``.
     """
     dated = changes.where(F.col("committed_at").isNotNull()).select(*COMMIT, "change_id", "path", "change_type")
-    return along_timelines(dated, ["repo_id"], ["committed_at", "pushed_at"], _log)
+    commits = along_timelines(
+        dated,
+        ["repo_id"],
+        ["committed_at", "pushed_at"],
+        merge=_into_commits,
+        commit_no=row_number(),
+        previous=previous_row("committed_at"),
+    )
+    return commits.select(
+        *("repo_id", "commit_no", "committed_at", "pushed_at"),
+        *("n_changes", "n_files", "n_adds", "n_edits", "n_deletes"),
+        whole_seconds_between(F.col("previous.committed_at"), F.col("committed_at")).alias("gap_seconds"),
+    )
 
 
-def _log(dated: DataFrame, timeline: Timeline) -> DataFrame:
+def _into_commits(dated: DataFrame, commit: list[str]) -> DataFrame:
     change_type = F.col("change_type")
-    counts = {
-        "n_changes": F.count("*"),
-        "n_files": F.count_distinct("path"),
-        "n_adds": F.count_if(change_type == "add"),
-        "n_edits": F.count_if(change_type == "edit"),
-        "n_deletes": F.count_if(change_type == "delete"),
-    }
-    unique = timeline.gather(dated).distinct()
-    commits = unique.groupBy(*COMMIT).agg(*(count.alias(name) for name, count in counts.items()))
-    return timeline.scan(commits, commit_no=row_number(), previous=previous_row("committed_at")).select(
-        "repo_id",
-        "commit_no",
-        "committed_at",
-        "pushed_at",
-        *counts,
-        whole_seconds_between(F.col("previous.committed_at"), F.col("committed_at")).alias("gap_seconds"),
+    commits = dated.distinct().groupBy(*commit)
+    return commits.agg(
+        F.count("*").alias("n_changes"),
+        F.count_distinct("path").alias("n_files"),
+        F.count_if(change_type == "add").alias("n_adds"),
+        F.count_if(change_type == "edit").alias("n_edits"),
+        F.count_if(change_type == "delete").alias("n_deletes"),
     )

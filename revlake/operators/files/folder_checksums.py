@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.paths import depth, folder_at, is_valid_path
 from revlake.functions.text import sha256_hex
-from revlake.kernels.tree_hash import LISTING_LINE, hash_sorted_subtrees, join_sorted_pieces
+from revlake.kernels.tree_hash import LISTING_LINE, hash_sorted_subtrees
 from revlake.model import FILE, latest_captures
-from revlake.plans.hot_groups import HotGroups, sample_for_sizing
+from revlake.plans.slices import Slices
 from revlake.session import hot_group_rows, materialize
 
 _NO_TEXT = "-"
+_LINES_PER_PIECE = 1_000
+# A folder of the size in question leaves this many entries in a sample, enough to tell its size within a fifth.
+_SAMPLED_ENTRIES_PER_FOLDER = 32
 
 
 def folder_checksums(captures: DataFrame) -> DataFrame:
@@ -23,39 +26,40 @@ def folder_checksums(captures: DataFrame) -> DataFrame:
     A folder hashes one line ``<checksum> <name>`` per entry, in byte order of name, where a subfolder's name
     ends in a slash. A file's checksum is that of its text, or ``-`` without one. Invalid paths are left out.
 
-    An ordinary repository is hashed in one pass over its sorted paths, however deep its tree is.
+    The texts are read once. An ordinary repository is then hashed in one pass over its sorted paths, however deep
+    its tree is. Spark joins the lines of neighbouring files, so that Python sees about one row per folder.
     """
     valid = captures.where(is_valid_path(F.col("path")))
     files = latest_captures(valid, checksum=F.coalesce(sha256_hex(F.col("content")), F.lit(_NO_TEXT)))
-    return HotGroups.find(valid, ["repo_id"]).split(
-        files.withColumn("level", depth(F.col("path"))),
-        ordinary=lambda entries: _hash_subtrees(_pieces(entries, subtree_depth=0)),
-        hot=_hash_bottom_up,
-    )
+    entries = materialize(files.withColumn("level", depth(F.col("path"))))
+    repos = Slices(entries, ["repo_id"], ["path"])
+    ordinary = _lines(entries.where(~repos.in_cut_group()), subtree_depth=0).repartition("repo_id")
+    folders = hash_sorted_subtrees(_join_neighbours(ordinary, ["repo_id"]).sortWithinPartitions(*FILE))
+    return folders.unionByName(_hash_bottom_up(entries.where(repos.in_cut_group()))) if repos.n_cuts else folders
 
 
 def _hash_bottom_up(entries: DataFrame) -> DataFrame:
     """Hash the subtrees below the folders that are too much for one task; each is one entry in the next pass."""
     level = F.col("level")
-    entries, finished = materialize(entries), []
-    cut = _depth_below_hot_folders(entries)
+    cut, finished = _depth_below_hot_folders(entries), []
     while cut > 0:
-        folders = materialize(_hash_subtrees(_join_hot_pieces(_pieces(entries.where(level >= cut), cut))))
+        folders = materialize(_hash_subtrees(_lines(entries.where(level >= cut), cut)))
         finished.append(folders)
         subtrees = folders.where(depth(F.col("folder")) == cut).select(
             "repo_id", F.col("folder").alias("path"), "checksum", F.lit(cut - 1).alias("level")
         )
         entries = entries.where(level < cut).unionByName(subtrees)
         cut = min(cut - 1, _depth_below_hot_folders(entries))
-    return reduce(DataFrame.unionByName, finished, _hash_subtrees(_join_hot_pieces(_pieces(entries, cut))))
+    return reduce(DataFrame.unionByName, finished, _hash_subtrees(_lines(entries, cut)))
 
 
 def _depth_below_hot_folders(entries: DataFrame) -> int:
     """The least depth at which no folder has too many ``entries`` below it."""
     limit = hot_group_rows(entries.sparkSession)
-    sample, share = sample_for_sizing(entries.select("repo_id", "path", "level"), limit)
+    share = min(1.0, _SAMPLED_ENTRIES_PER_FOLDER / limit)
     hot_folders = (
-        sample.withColumn("depth", F.explode(F.sequence(F.lit(0), "level")))
+        entries.sample(share, seed=0)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "level")))
         .groupBy("repo_id", "depth", folder_at(F.col("path"), F.col("depth")))
         .count()
         .where(F.col("count") > limit * share)
@@ -63,31 +67,37 @@ def _depth_below_hot_folders(entries: DataFrame) -> int:
     return hot_folders.agg(F.coalesce(F.max("depth") + 1, F.lit(0))).first()[0]
 
 
-def _pieces(entries: DataFrame, subtree_depth: int) -> DataFrame:
+def _lines(entries: DataFrame, subtree_depth: int) -> DataFrame:
     """Each entry as its line in the listing of the folder that holds it, whose depth is the entry's ``level``."""
     path = F.col("path")
     name = F.substr(path, F.length("folder") + 1)
     return entries.withColumn("folder", folder_at(path, F.col("level"))).withColumns(
-        {
-            "subtree": folder_at(path, F.lit(subtree_depth)),
-            "n_entries": F.lit(1).cast("long"),
-            "listing": F.format_string(LISTING_LINE, "checksum", name),
-        }
+        {"subtree": folder_at(path, F.lit(subtree_depth)), "line": F.format_string(LISTING_LINE, "checksum", name)}
     )
 
 
-def _join_hot_pieces(pieces: DataFrame) -> DataFrame:
-    """Sort and join the lines of very wide folders on many tasks.
+def _hash_subtrees(lines: DataFrame) -> DataFrame:
+    """The lines of a very wide folder are sorted and joined on many tasks.
 
-    SHA-256 cannot be computed in parts, so a folder's listing has to stream through one task in the end.
-    This leaves that task little else to do.
+    SHA-256 cannot be computed in parts, so its listing has to stream through one task in the end. This leaves that
+    task little else to do.
     """
-    return HotGroups.find(pieces, ["repo_id", "subtree"]).split(
-        pieces,
-        ordinary=lambda part: part.drop("checksum", "level"),
-        hot=lambda part: join_sorted_pieces(part.repartitionByRange(*FILE).sortWithinPartitions(*FILE)),
-    )
+    slices = Slices(lines, ["repo_id", "subtree"], ["path"])
+    pieces = _join_neighbours(slices.deal(lines), slices.columns)
+    return hash_sorted_subtrees(pieces.repartition("repo_id", "subtree").sortWithinPartitions(*FILE))
 
 
-def _hash_subtrees(pieces: DataFrame) -> DataFrame:
-    return hash_sorted_subtrees(pieces.repartition("repo_id", "subtree").sortWithinPartitions(*FILE))
+def _join_neighbours(lines: DataFrame, partitioned_by: list[str]) -> DataFrame:
+    """Make one piece of the lines of a folder that follow each other in order of path, up to a fixed number."""
+    in_order = Window.partitionBy(*partitioned_by).orderBy("path")
+    continues = (F.lag("folder").over(in_order) == F.col("folder")) & (
+        F.row_number().over(in_order) % _LINES_PER_PIECE != 0
+    )
+    listing = F.array_join(F.sort_array(F.collect_list(F.struct("path", "line")))["line"], "")
+    return (
+        lines.withColumn("opens_at", F.when(continues, None).otherwise(F.col("path")))
+        .withColumn("piece", F.max("opens_at").over(in_order))
+        .groupBy(*dict.fromkeys([*partitioned_by, "subtree", "folder", "piece"]))
+        .agg(F.count("*").alias("n_entries"), listing.alias("listing"))
+        .withColumnRenamed("piece", "path")
+    )

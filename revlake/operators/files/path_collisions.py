@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.kernels.unicode_form import spellings
 from revlake.model import FILE
-from revlake.plans.hot_groups import HotGroups
+from revlake.plans.salting import with_totals
 
 
 def path_collisions(captures: DataFrame) -> DataFrame:
@@ -15,9 +15,11 @@ def path_collisions(captures: DataFrame) -> DataFrame:
 
     ``kind`` tells what the colliding paths differ in: ``unicode_form``, ``case`` or ``both``.
     """
-    paths = captures.where(F.col("path").isNotNull()).select(*FILE)
-    grouped = HotGroups.find(_spelled(paths), ["repo_id", "folded_path"]).with_totals(
-        _spelled(paths.distinct()),
+    paths = captures.where(F.col("path").isNotNull()).select(*FILE).distinct()
+    grouped = with_totals(
+        _spelled(paths),
+        ["repo_id", "folded_path"],
+        spread_by=["path"],
         n_paths=F.count("*"),
         least_nfc=F.min("nfc"),
         greatest_nfc=F.max("nfc"),

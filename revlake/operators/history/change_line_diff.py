@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from revlake.functions.text import line_count
 from revlake.kernels.line_matching import common_line_count
 from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.timeline import Timeline, along_timelines, previous_row
+from revlake.plans.slices import TEXT_WEIGHT
+from revlake.plans.timeline import along_timelines, previous_row
 
 
 def change_line_diff(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,11 +18,8 @@ def change_line_diff(captures: DataFrame, changes: DataFrame) -> DataFrame:
     A deleted or not yet created file has no lines. Both counts are null where either side is a file
     without readable text.
     """
-    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _diffs)
-
-
-def _diffs(history: DataFrame, timeline: Timeline) -> DataFrame:
-    pairs = timeline.scan(timeline.distinct(history), replaced=previous_row("content", "is_delete"))
+    history, replaced = revisions(captures, changes), previous_row("content", "is_delete")
+    pairs = along_timelines(history, FILE, REVISION_ORDER, row_weight=TEXT_WEIGHT, replaced=replaced)
     old, new = F.col("replaced.content"), F.col("content")
     is_unreadable = (new.isNull() & ~F.col("is_delete")) | (old.isNull() & ~F.col("replaced.is_delete"))
     n_kept = F.when(is_unreadable, None).otherwise(F.coalesce(common_line_count(old, new), F.lit(0)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.timeline import Timeline, along_timelines, previous_row
+from revlake.plans.timeline import along_timelines, previous_row
 
 
 def history_gaps(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,13 +17,9 @@ def history_gaps(captures: DataFrame, changes: DataFrame) -> DataFrame:
     diffs and blame around it deserve less trust. No text is read.
     """
     history = revisions(captures, changes, "change_type").drop("content")
-    return along_timelines(history, FILE, REVISION_ORDER, _misfits)
-
-
-def _misfits(history: DataFrame, timeline: Timeline) -> DataFrame:
     found = F.when(F.col("replaced").isNull(), "unknown").when(F.col("replaced.is_delete"), "deleted")
     return (
-        timeline.scan(timeline.distinct(history), replaced=previous_row("is_delete", "revised_at"))
+        along_timelines(history, FILE, REVISION_ORDER, replaced=previous_row("is_delete", "revised_at"))
         .withColumns({"found": found.otherwise("present"), "last_seen_at": F.col("replaced.revised_at")})
         .where(F.col("is_change") & ((F.col("change_type") == "add") == (F.col("found") == "present")))
         .withColumnsRenamed({"revision_id": "change_id", "revised_at": "committed_at"})

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revlake.functions.text import split_lines
 from revlake.model import FILE, REVISION_ORDER, revision_change_id, revisions
-from revlake.plans.timeline import Timeline, along_timelines, first_row, next_row, previous_row, running_max
+from revlake.plans.slices import TEXT_WEIGHT
+from revlake.plans.timeline import along_timelines, first_row, next_row, previous_row
 
 
 def line_blame(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,18 +18,19 @@ def line_blame(captures: DataFrame, changes: DataFrame) -> DataFrame:
     dates from its return. The origin is therefore the last revision that has the line while the one before
     it does not. That is an aggregate over neighbouring revisions, and no file's history is replayed.
     """
-    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _origins)
-
-
-def _origins(history: DataFrame, timeline: Timeline) -> DataFrame:
-    neighbours = timeline.scan(
-        timeline.distinct(history),
+    neighbours = along_timelines(
+        revisions(captures, changes),
+        FILE,
+        REVISION_ORDER,
+        row_weight=TEXT_WEIGHT,
         first=first_row(*REVISION_ORDER),
         replaced=previous_row("content"),
         later=next_row("revision_id"),
     )
-    traced = timeline.scan(_sightings(neighbours), within=["line"], origin=running_max("since"))
-    current = traced.where(F.col("line_no") > 0).select(*FILE, "line_no", "origin.*")
+    # The numbers that are listed for a line are those of one text.
+    line_nos = F.collect_list(F.when(F.col("line_no") > 0, F.col("line_no")))
+    traced = _sightings(neighbours).groupBy(*FILE, "line").agg(F.max("since").alias("origin"), line_nos.alias("nos"))
+    current = traced.select(*FILE, F.explode("nos").alias("line_no"), "origin.*")
     return current.select(
         *FILE, "line_no", revision_change_id().alias("origin_change_id"), F.col("revised_at").alias("origin_at")
     )
@@ -50,5 +52,5 @@ def _sightings(neighbours: DataFrame) -> DataFrame:
         .select("*", F.posexplode(listed).alias("index", "line"))
         .withColumn("line_no", (F.col("index") - F.col("n_arrived") + 1).cast("long"))
         .withColumn("since", F.when(line_no > 0, F.col("first")).otherwise(F.struct(*REVISION_ORDER)))
-        .drop("content", "replaced", "later", "first", "lines", "arrived", "n_arrived", "index")
+        .select(*FILE, "line", "line_no", "since")
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revlake.functions.text import digest
 from revlake.model import FILE, REVISION_ORDER, revision_change_id, revisions
-from revlake.plans.timeline import Timeline, along_timelines, previous_row, row_number
+from revlake.plans.timeline import along_timelines, previous_row, row_number
+from revlake.session import materialize
 
 
 def restored_revisions(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,14 +18,13 @@ def restored_revisions(captures: DataFrame, changes: DataFrame) -> DataFrame:
     is ``undelete`` after a delete and otherwise ``revert``. Revisions are compared by digest, each with the
     previous one of the same text, so neither texts nor pairs of revisions are shuffled.
     """
-    return along_timelines(revisions(captures, changes), FILE, REVISION_ORDER, _restorations)
-
-
-def _restorations(history: DataFrame, timeline: Timeline) -> DataFrame:
-    digests = timeline.distinct(history.withColumn("digest", digest(F.col("content"))).drop("content"))
-    numbered = timeline.scan(digests, revision_no=row_number(), replaced=previous_row("is_delete"))
-    texts = numbered.dropna(subset="digest").withColumn("change_id", revision_change_id())
-    repeats = timeline.scan(texts, within=["digest"], restored=previous_row("revision_no", "change_id"))
+    digests = revisions(captures, changes).withColumn("digest", digest(F.col("content"))).drop("content")
+    numbered = along_timelines(
+        digests, FILE, REVISION_ORDER, revision_no=row_number(), replaced=previous_row("is_delete")
+    )
+    texts = materialize(numbered.dropna(subset="digest").withColumn("change_id", revision_change_id()))
+    restored = previous_row("revision_no", "change_id")
+    repeats = along_timelines(texts, [*FILE, "digest"], ["revision_no"], restored=restored)
 
     n_undone = F.col("revision_no") - F.col("restored.revision_no") - 1
     return repeats.where(F.col("is_change") & (n_undone > 0)).select(

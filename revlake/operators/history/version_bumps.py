@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.labels import format_version, label_versions, major
 from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.timeline import Timeline, along_timelines, previous_row
+from revlake.plans.timeline import along_timelines, previous_row
 
 
 def version_bumps(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -18,11 +18,7 @@ def version_bumps(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     highest = F.array_max(label_versions(F.col("content")))
     versions = revisions(captures, changes).select(*FILE, *REVISION_ORDER, highest.alias("version"))
-    return along_timelines(versions, FILE, REVISION_ORDER, _bumps)
-
-
-def _bumps(versions: DataFrame, timeline: Timeline) -> DataFrame:
-    pairs = timeline.scan(timeline.distinct(versions), replaced=previous_row("version"))
+    pairs = along_timelines(versions, FILE, REVISION_ORDER, replaced=previous_row("version"))
     old, new = F.col("replaced.version"), F.col("version")
     kind = (
         F.when(old.isNull(), "introduced")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.text import whole_word
 from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.timeline import Timeline, along_timelines, previous_row
+from revlake.plans.timeline import along_timelines, previous_row
 
 
 def word_history(captures: DataFrame, changes: DataFrame, word: str) -> DataFrame:
@@ -18,12 +18,8 @@ def word_history(captures: DataFrame, changes: DataFrame, word: str) -> DataFram
     """
     n_matches = F.coalesce(F.regexp_count("content", F.lit(whole_word(word))), F.lit(0)).cast("long")
     counts = revisions(captures, changes).select(*FILE, *REVISION_ORDER, n_matches.alias("new_matches"))
-    return along_timelines(counts, FILE, REVISION_ORDER, _altered_counts)
-
-
-def _altered_counts(counts: DataFrame, timeline: Timeline) -> DataFrame:
     return (
-        timeline.scan(timeline.distinct(counts), replaced=previous_row("new_matches"))
+        along_timelines(counts, FILE, REVISION_ORDER, replaced=previous_row("new_matches"))
         .withColumn("old_matches", F.coalesce("replaced.new_matches", F.lit(0)))
         .where(F.col("is_change") & (F.col("old_matches") != F.col("new_matches")))
         .withColumnsRenamed({"revision_id": "change_id", "revised_at": "committed_at"})

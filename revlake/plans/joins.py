@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.session import shuffle_partitions
 
-# The size of the bitmap behind `narrow_to_keys`, in 64-bit words.
-_BITMAP_WORDS = 1 << 18
+# The bitmap behind `KeyFilter` has this many 64-bit words, of which only those that hold a key are broadcast.
+_BITMAP_WORDS = 1 << 22
+_BITS_PER_KEY = 3
 
 
 def join_in_blocks(split: DataFrame, copied: DataFrame, keys: Sequence[str], n_blocks: Column) -> DataFrame:
@@ -28,15 +30,24 @@ def join_in_blocks(split: DataFrame, copied: DataFrame, keys: Sequence[str], n_b
     return left.join(right.hint("merge"), blocked_keys).drop("_block")
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep all ``rows`` whose key is in ``wanted`` and drop most others, without shuffling ``rows``.
+class KeyFilter:
+    """Tells the rows whose key may be in ``wanted`` from those whose key is not, without shuffling them.
 
-    The wanted keys are hashed into a bitmap of fixed size, which is broadcast; the more keys, the fewer rows
-    it drops. Rows with equal keys are kept or dropped together.
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. With 50 million of them, about a
+    tenth of the other keys pass as well. Rows with equal keys always go the same way.
     """
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]) -> None:
+        key_hash = F.xxhash64(*keys)
+        places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+        masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+        word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(_BITMAP_WORDS))
+        self._bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        self._is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._bitmap, self._is_set, "left_semi")
+
+    def refused(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._bitmap, self._is_set, "left_anti")

@@ -1,169 +1,150 @@
 """Ordered windows, such as ``row_number`` and ``lag``, over groups of any size.
 
-Spark evaluates a window's partition in one task, which one busy file or repository would overwhelm.
-:func:`along_timelines` gives ordinary groups an ordinary window. It cuts each hot group into consecutive
-slices of its order, evaluates the window within each slice, and carries one summary per slice across the cuts.
+Spark evaluates a window's partition in one task, which one busy file or repository would overwhelm. Here the window
+is evaluated within each slice of a group. A slice is also sent the last row of the one before, which is all that
+:func:`previous_row` needs. The other functions are completed from one summary per slice, for which only their own
+columns are read again.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revlake.plans.hot_groups import HotGroups
-from revlake.session import hot_group_rows, materialize, shuffle_partitions
+from revlake.plans.salting import join_null_safe
+from revlake.plans.slices import IS_OVERLAP, SLICE, Slices
 
-_SLICE = "_slice"
+Merge = Callable[[DataFrame, list[str]], DataFrame]
 
 
 def along_timelines(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    work: Callable[[DataFrame, Timeline], DataFrame],
+    *,
+    merge: Merge = lambda rows, position: rows.dropDuplicates(position),
+    row_weight: int = 1,
     sized_like: DataFrame | None = None,
+    **functions: WindowFunction,
 ) -> DataFrame:
-    """Apply ``work``, which treats each group of ``keys`` on its own, to all ``rows``.
+    """One row per value of ``keys`` and ``order``, with a column for each function over its group in that order.
 
-    ``work`` is given whole groups, and the :class:`Timeline` with which to go through them in ``order``.
-    Where it reads a row's neighbours or number, no two rows of a group may be equal in ``order``.
-    Hot groups are looked for at once, in ``sized_like`` if that is cheaper to read than ``rows``.
+    ``merge`` makes one row of those that are equal in the columns given to it; by default they are taken for copies.
+    The greater ``row_weight``, the fewer rows make a slice. Cuts are sampled at once, from ``sized_like`` if that is
+    cheaper to read. It may have more groups than ``rows``, but within a group no more positions.
     """
-    groups = HotGroups.find(rows if sized_like is None else sized_like, keys)
-    spark = rows.sparkSession
-    n_slices = min(math.ceil(sum(groups.sizes.values()) / hot_group_rows(spark)), shuffle_partitions(spark))
-    return groups.split(
-        rows,
-        ordinary=lambda part: work(part, Timeline(keys, order)),
-        hot=lambda part: work(part, _SlicedTimeline(keys, order, n_slices)).drop(_SLICE),
+    slices = Slices(rows if sized_like is None else sized_like, keys, order, row_weight)
+    summarized = {name: function for name, function in functions.items() if isinstance(function, _Summarized)}
+    overlapping = {name: function for name, function in functions.items() if name not in summarized}
+    if slices.has_crowded_position:
+        # That takes a shuffle of its own, before which Spark merges what each task holds.
+        placed = slices.deal(merge(rows, [*keys, *order]), overlap=bool(overlapping))
+    else:
+        placed = merge(slices.deal(rows, overlap=bool(overlapping)), [*slices.columns, *order, IS_OVERLAP])
+
+    window = Window.partitionBy(*slices.columns).orderBy(*order)
+    result = (
+        placed.withColumns({name: function.within_slice(window) for name, function in overlapping.items()})
+        .where(~F.col(IS_OVERLAP))
+        .withColumns({name: function.within_slice(window) for name, function in summarized.items()})
     )
+    if slices.n_cuts and summarized:
+        cut_groups = slices.mark(merge(rows.where(slices.in_cut_group()), [*keys, *order]))
+        carries = F.broadcast(_carries(cut_groups, keys, order, summarized))
+        result = join_null_safe(result, carries, slices.columns, "left").withColumns(
+            {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in summarized.items()}
+        )
+    return result.drop(SLICE, IS_OVERLAP, "_carried")
 
 
 @dataclass(frozen=True)
 class WindowFunction:
-    """A window function, split into the parts that let it be evaluated slice by slice."""
-
     within_slice: Callable[[WindowSpec], Column]
-    """The function over a window that spans one slice, or a whole group."""
+    """The function over a window that spans one slice."""
+
+
+@dataclass(frozen=True)
+class _Summarized(WindowFunction):
+    """A function that depends on other slices in more than the row before."""
+
     summarize: Callable[[Column], Column]
     """An aggregate of one slice, given the position of each row."""
     carry: Callable[[Column, WindowSpec], Column]
     """What a slice needs from the others, given a window over the group's summaries."""
     combine: Callable[[Column, Column], Column]
-    """The result, from the value within the slice and the carried one."""
+    """The result, from the value within the slice and the carried one, which is null in a group without cuts."""
 
 
-def row_number() -> WindowFunction:
-    """The row's position in its group, from 1."""
-    return WindowFunction(
-        within_slice=lambda rows: F.row_number().over(rows).cast("long"),
-        summarize=lambda position: F.count("*"),
-        carry=lambda size, slices: F.sum(size).over(slices) - size,
-        combine=lambda number, rows_before: number + rows_before,
-    )
+def previous_row(*names: str) -> WindowFunction:
+    """The named columns of the row before, as a struct; null for a group's first row."""
+    return WindowFunction(within_slice=lambda rows: F.lag(F.struct(*names)).over(rows))
 
 
-def running_max(name: str) -> WindowFunction:
-    """The greatest value of a column up to the row's position. Rows may share a position."""
-    return WindowFunction(
-        within_slice=lambda rows: F.max(name).over(rows),
-        summarize=lambda position: F.max(name),
-        carry=lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        combine=F.greatest,
+def next_row(*names: str) -> WindowFunction:
+    """The named columns of the row after, as a struct; null for a group's last row."""
+    return _Summarized(
+        within_slice=lambda rows: F.lead(F.struct(*names)).over(rows),
+        summarize=lambda position: F.min_by(F.struct(*names), position),
+        carry=lambda first, slices: F.lead(first).over(slices),
+        combine=F.coalesce,
     )
 
 
 def first_row(*names: str) -> WindowFunction:
     """The named columns of the group's first row, as a struct."""
-    return WindowFunction(
+    return _Summarized(
         within_slice=lambda rows: F.first(F.struct(*names)).over(rows),
         summarize=lambda position: F.min_by(F.struct(*names), position),
         carry=lambda first, slices: F.first(first).over(slices),
-        combine=lambda first_of_slice, first_of_group: first_of_group,
+        combine=lambda of_slice, of_group: F.coalesce(of_group, of_slice),
     )
 
 
-def previous_row(*names: str) -> WindowFunction:
-    """The named columns of the row before, as a struct; null for a group's first row."""
-    return WindowFunction(
-        within_slice=lambda rows: F.lag(F.struct(*names)).over(rows),
+def last_row(*names: str) -> WindowFunction:
+    """The named columns of the group's last row, as a struct."""
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    return _Summarized(
+        within_slice=lambda rows: F.last(F.struct(*names)).over(rows.rowsBetween(*whole)),
         summarize=lambda position: F.max_by(F.struct(*names), position),
-        carry=lambda last, slices: F.lag(last).over(slices),
-        combine=F.coalesce,
+        carry=lambda last, slices: F.last(last).over(slices.rowsBetween(*whole)),
+        combine=lambda of_slice, of_group: F.coalesce(of_group, of_slice),
     )
 
 
-def next_row(*names: str) -> WindowFunction:
-    """The named columns of the row after, as a struct; null for a group's last row."""
-    return WindowFunction(
-        within_slice=lambda rows: F.lead(F.struct(*names)).over(rows),
-        summarize=lambda position: F.min_by(F.struct(*names), position),
-        carry=lambda first, slices: F.lead(first).over(slices),
-        combine=F.coalesce,
+def running_count(condition: Column) -> WindowFunction:
+    """How many rows of the group meet ``condition``, up to and including this one."""
+    return _Summarized(
+        within_slice=lambda rows: F.count_if(condition).over(rows),
+        summarize=lambda position: F.count_if(condition),
+        carry=lambda count, slices: F.sum(count).over(slices) - count,
+        combine=lambda count, before: count + F.coalesce(before, F.lit(0)),
     )
 
 
-class Timeline:
-    """Goes through groups that each fit one task. All its steps on the same rows share one shuffle."""
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys = keys
-        self._order = order
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Place ``rows`` for aggregations within their groups that come before a :meth:`scan`."""
-        return rows.repartition(*self._keys)
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Keep one row per position. Rows that share a position must be copies."""
-        marked = self.scan(rows, _before=previous_row(*self._order))
-        return marked.where(~F.col("_before").eqNullSafe(F.struct(*self._order))).drop("_before")
-
-    def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
-        """Add one column per window function. ``within`` names further columns that divide the groups."""
-        window = Window.partitionBy(*self._keys, *within).orderBy(*self._order)
-        return rows.withColumns({name: function.within_slice(window) for name, function in functions.items()})
-
-
-class _SlicedTimeline(Timeline):
-    """Goes through hot groups, one slice to a task. Rows that keep their ``_slice`` column are not cut again."""
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str], n_slices: int) -> None:
-        super().__init__(keys, order)
-        self._n_slices = n_slices
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        return rows
+def row_number() -> WindowFunction:
+    """The row's position in its group, from 1."""
+    return running_count(F.lit(True))
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
 
-    def scan(self, rows: DataFrame, *, within: Sequence[str] = (), **functions: WindowFunction) -> DataFrame:
-        keys = [*self._keys, *within]
-        if _SLICE not in rows.columns:
-            rows = rows.repartitionByRange(self._n_slices, *self._keys, *self._order)
-            rows = rows.withColumn(_SLICE, F.spark_partition_id())
-        # Ranges are drawn from a sample, so they are fixed here for both readers and for any task that is rerun.
-        sliced = materialize(rows)
+def running_max(name: str) -> WindowFunction:
+    """The greatest value of a column up to and including this row."""
+    return _Summarized(
+        within_slice=lambda rows: F.max(name).over(rows),
+        summarize=lambda position: F.max(name),
+        carry=lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=F.greatest,
+    )
 
-        # What is carried into a slice travels as a row without a position, which sorts before the slice's own.
-        both = sliced.unionByName(self._carries(sliced, keys, functions), allowMissingColumns=True)
-        by_slice = [*within, _SLICE]
-        placed = both.repartitionById(self._n_slices, _SLICE)
-        headed = super().scan(placed, within=by_slice, _head=first_row("_carried"))
-        local = super().scan(headed.where(F.col("_carried").isNull()), within=by_slice, **functions)
-        carried = F.col("_head._carried")
-        results = {name: function.combine(F.col(name), carried[name]) for name, function in functions.items()}
-        return local.withColumns(results).drop("_head", "_carried")
 
-    def _carries(self, sliced: DataFrame, keys: Sequence[str], functions: Mapping[str, WindowFunction]) -> DataFrame:
-        summaries = sliced.groupBy(*keys, _SLICE).agg(
-            *(function.summarize(F.struct(*self._order)).alias(name) for name, function in functions.items())
-        )
-        slices = Window.partitionBy(*keys).orderBy(_SLICE)
-        carried = F.struct(*(function.carry(F.col(name), slices).alias(name) for name, function in functions.items()))
-        return summaries.select(*keys, _SLICE, carried.alias("_carried"))
+def _carries(
+    marked: DataFrame, keys: Sequence[str], order: Sequence[str], functions: Mapping[str, _Summarized]
+) -> DataFrame:
+    summaries = marked.groupBy(*keys, SLICE).agg(
+        *(function.summarize(F.struct(*order)).alias(name) for name, function in functions.items())
+    )
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    carried = F.struct(*(function.carry(F.col(name), slices).alias(name) for name, function in functions.items()))
+    return summaries.select(*keys, SLICE, carried.alias("_carried"))

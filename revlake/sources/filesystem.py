@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,23 @@ class SharedPath:
         finally:
             stream.close()
 
+    def parquet_schema(self) -> str:
+        """The schema in this Parquet file's footer, as text."""
+        parquet = self._spark._jvm.org.apache.parquet
+        without_row_groups = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._fs.getConf(), self._path, without_row_groups)
+        return footer.getFileMetaData().getSchema().toString()
+
+    @contextmanager
+    def scratch_folder(self) -> Iterator[str]:
+        """A new folder within this one, which is removed again after the block."""
+        folder = self / f"_scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        try:
+            yield str(folder)
+        finally:
+            self._fs.delete(folder._path, True)
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of ``text`` or no file. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")

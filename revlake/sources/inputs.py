@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, LongType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from revlake.sources.filesystem import SharedPath
 
+_FOOTERS_AT_A_TIME = 64
+
+# What a stream reads where a file lacks a column that may be null, by type. No real row has these values.
+_STAND_INS = {
+    "string": "'missing column 9f0c62d1e7b84a35'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06.070809'",
+}
+
 
 class SchemaError(ValueError):
     """An input table does not have the columns that its declaration asks for."""
@@ -26,19 +37,36 @@ class InputTable:
         return f"{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table, with exactly the declared columns."""
-        return spark.read.schema(self.schema).parquet(str(self._checked_location(spark, data_dir)))
+        """The whole table, with exactly the declared columns. One of its files is checked to have them."""
+        location = str(SharedPath(spark, data_dir) / self.file_name)
+        self._check_columns(spark.read.parquet(location).schema, location)
+        return spark.read.schema(self.schema).parquet(location)
+
+    def read_verified(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like :meth:`read`, for jobs that store what they read: the footer of every file is checked."""
+        rows = self.read(spark, data_dir)
+        files = [unquote(uri) for uri in rows.inputFiles()]
+        with ThreadPoolExecutor(_FOOTERS_AT_A_TIME) as pool:
+            file_by_schema = dict(zip(pool.map(lambda file: SharedPath(spark, file).parquet_schema(), files), files))
+        if len(file_by_schema) > 1:
+            reader = spark.read.option("basePath", f"{data_dir}/{self.file_name}")
+            for file in file_by_schema.values():
+                self._check_columns(reader.parquet(file).schema, file)
+        return rows
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream that takes in each of its files once, as they appear."""
-        location = self._checked_location(spark, data_dir)
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        """The table as a stream that takes in each of its files once, as they appear.
+
+        A batch fails if one of its files lacks a column that the stream uses, or has it with another type.
+        """
+        location = SharedPath(spark, data_dir) / self.file_name
+        self._check_columns(spark.read.parquet(str(location)).schema, str(location))
+        reader = spark.readStream.schema(StructType(list(map(_with_stand_in, self.schema))))
         # By default Spark passes over files that were modified a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if location.is_folder():
-            return reader.parquet(str(location))
+        reader = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern that matches only it.
-        return reader.parquet(f"{data_dir}/{{{self.file_name}}}")
+        stream = reader.parquet(str(location) if location.is_folder() else f"{data_dir}/{{{self.file_name}}}")
+        return stream.select(*map(self._unless_missing, self.schema))
 
     def check_required(self, rows: DataFrame) -> None:
         """Fail if a column that is declared as never null has a null, as it has where some file lacks it.
@@ -49,10 +77,15 @@ class InputTable:
         if not rows.where(" OR ".join(f"{name} IS NULL" for name in required)).isEmpty():
             raise SchemaError(f"{self.name}: some rows lack one of {', '.join(required)}")
 
-    def _checked_location(self, spark: SparkSession, data_dir: str) -> SharedPath:
+    def _unless_missing(self, field: StructField) -> Column:
+        value = F.col(field.name)
+        is_missing = value == F.expr(_STAND_INS[field.dataType.simpleString()]) if field.nullable else value.isNull()
+        failure = F.raise_error(f"{self.name}: {field.name} is missing")
+        return F.when(is_missing, failure).otherwise(value).alias(field.name)
+
+    def _check_columns(self, schema: StructType, location: str) -> None:
         """Compare the stored columns with the declared ones, since Spark would read a missing one as null."""
-        location = SharedPath(spark, data_dir) / self.file_name
-        stored = {field.name: field.dataType for field in spark.read.parquet(str(location)).schema}
+        stored = {field.name: field.dataType for field in schema}
         problems = []
         for field in self.schema:
             if field.name not in stored:
@@ -63,7 +96,12 @@ class InputTable:
                 )
         if problems:
             raise SchemaError(f"{location}: {'; '.join(problems)}")
-        return location
+
+
+def _with_stand_in(field: StructField) -> StructField:
+    """Spark reads a column's default value, and not null, from the files that do not have the column."""
+    default = {"EXISTS_DEFAULT": _STAND_INS[field.dataType.simpleString()]} if field.nullable else {}
+    return StructField(field.name, field.dataType, metadata=default)
 
 
 def _reads_as(stored: DataType, declared: DataType) -> bool:
@@ -102,6 +140,8 @@ CHANGES = InputTable(
     .add("pushed_at", TimestampNTZType(), nullable=False),
 )
 
+BRANCH_CHANGES = InputTable("branch_changes", CHANGES.schema)
+
 DOCUMENTS = InputTable(
     "documents",
     StructType().add("doc_id", LongType(), nullable=False).add("text", StringType()).add("source", StringType()),

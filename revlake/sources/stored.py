@@ -2,11 +2,12 @@
 
 Every write goes to a new folder and then publishes a small commit file that lists the table's folders::
 
-    <location>/commit_no=3/attempt=<random>/part-*.parquet
+    <location>/_data/commit_no=3/attempt=<random>/part-*.parquet
     <location>/_commits/0000000003.json
 
-Readers follow the newest commit file, so an unfinished write is never seen. Nothing is overwritten or
-deleted. A table has one writer at a time.
+Readers follow the newest commit file, so an unfinished write is never seen. Spark skips folders that begin with an
+underscore, so a plain read of the location fails instead of returning unfinished or replaced rows. Nothing is
+overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revlake.plans.joins import KeyFilter
+from revlake.session import shuffle_partitions
 from revlake.sources.filesystem import SharedPath
 
 # Once this many folders of one generation have piled up they are rewritten as one of the next. A table of
@@ -35,26 +38,46 @@ class _Commit:
     generations: dict[str, int] = field(default_factory=dict)
     """The table's folders, oldest first, and how many times the rows of each have been compacted."""
     progress: dict[str, Any] = field(default_factory=dict)
+    n_buckets: int = 0
 
 
 class StoredTable:
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to or replaced as a whole.
+
+    With ``bucket_by``, rows lie in folders by a hash of those columns. There are as many buckets as there were
+    shuffle partitions when the table was last written whole.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._location = SharedPath(spark, location)
+        self._data = self._location / "_data"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = list(partition_by)
+        self._bucket_by = list(bucket_by)
+        self._layout = [*partition_by, "bucket"] if bucket_by else list(partition_by)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows as they are now. Later commits do not change the returned DataFrame.
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now. Later commits do not change the returned DataFrame."""
-        return self._resolve(list(self._head().generations))
+        Given ``near``, which has the columns ``bucket_by`` and perhaps more, only the folders that it reaches are
+        read. The result then has all rows that agree with one of its rows, and few others.
+        """
+        head = self._head()
+        return self._resolve(self._scan_near(head, near), len(head.generations))
 
     def read_last_commit(self) -> DataFrame:
         """The rows that the latest write added."""
-        return self._resolve(list(self._head().generations)[-1:])
+        return self._resolve(self._scan(list(self._head().generations)[-1:]), n_folders=1)
+
+    def has_noted(self, progress: Mapping[str, Any]) -> bool:
+        return progress.items() <= self.progress().items()
 
     def progress(self) -> dict[str, Any]:
         """What the writers noted with their commits, from which a job can tell where to resume."""
@@ -77,24 +100,37 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never finished. They can be removed while no job uses the table."""
-        commits = [name for name in self._location.child_names() if name.startswith("commit_no=")]
-        written = [f"{name}/{attempt}" for name in commits for attempt in (self._location / name).child_names()]
+        commits = self._data.child_names()
+        written = [f"{name}/{attempt}" for name in commits for attempt in (self._data / name).child_names()]
         in_use = self._head().generations
-        return [str(self._location / folder) for folder in written if folder not in in_use]
+        return [str(self._data / folder) for folder in written if folder not in in_use]
 
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).drop("commit_no")
+    def _resolve(self, versions: DataFrame, n_folders: int) -> DataFrame:
+        return versions.drop("commit_no")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("commit_no", "long").add("attempt", "string")
+    def _scan(self, folders: Sequence[str], within: Mapping[str, list] | None = None) -> DataFrame:
+        """``within`` gives the wanted values of columns that the table is laid out by."""
+        schema = StructType(list(self._schema)).add("commit_no", "long").add("attempt", "string").add("bucket", "long")
         if folders:
-            reader = self._spark.read.schema(schema).option("basePath", str(self._location))
-            rows = reader.parquet(*(f"{self._location}/{folder}" for folder in folders))
+            reader = self._spark.read.schema(schema).option("basePath", str(self._data))
+            rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
         else:
             nulls = {column.name: F.lit(None).cast(column.dataType) for column in schema}
             rows = self._spark.range(0).limit(0).withColumns(nulls)
+        for name, values in (within or {}).items():
+            rows = rows.where(F.col(name).isin(values))
         return rows.select(*self._schema.names, "commit_no")
 
+    def _scan_near(self, head: _Commit, near: DataFrame | None) -> DataFrame:
+        if near is None or not head.generations:
+            return self._scan(list(head.generations))
+        placed = near.withColumn("bucket", self._bucket(head.n_buckets))
+        reached = placed.agg(*(F.collect_set(name).alias(name) for name in self._layout if name in placed.columns))
+        return KeyFilter(near, near.columns).passed(self._scan(list(head.generations), reached.first().asDict()))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(*self._bucket_by), F.lit(n_buckets))
+
     def _head(self) -> _Commit:
         """Commits are numbered without holes, so the newest is found by a search and not by listing them all."""
 
@@ -119,9 +155,9 @@ class StoredTable:
         return head
 
     def _fold(self, head: _Commit, folders: Sequence[str]) -> _Commit:
-        rows = self._resolve(folders)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
+        rows = self._resolve(self._scan(folders), len(folders))
+        if self._layout and not self._bucket_by:
+            rows = rows.hint("rebalance", *self._layout)
         return self._commit(head, rows, replacing=folders, generation=head.generations[folders[0]] + 1)
 
     def _commit(
@@ -135,10 +171,14 @@ class StoredTable:
     ) -> _Commit:
         number = head.number + 1
         folder = f"commit_no={number}/attempt={uuid.uuid4().hex}"
-        rows.to(self._schema).write.parquet(str(self._location / folder), partitionBy=self._partition_by or None)
-
         kept = {name: age for name, age in head.generations.items() if name not in replacing}
-        commit = _Commit(number, {**kept, folder: generation}, {**head.progress, **(progress or {})})
+        n_buckets = head.n_buckets if kept else shuffle_partitions(self._spark)
+        rows = rows.to(self._schema)
+        if self._bucket_by:
+            rows = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", *self._layout)
+        rows.write.parquet(str(self._data / folder), partitionBy=self._layout or None)
+
+        commit = _Commit(number, {**kept, folder: generation}, {**head.progress, **(progress or {})}, n_buckets)
         self._commit_file(number).publish_text(json.dumps(asdict(commit)))
         return commit
 
@@ -148,7 +188,8 @@ class KeyedTable(StoredTable):
 
     An update costs only the rows that it changes; readers pick each key's newest version. The rows of one
     append must have different keys. Columns in ``write_once`` never change, and an update may leave them
-    null so as not to repeat a large text.
+    null so as not to repeat a large text. In a table of ``large_rows``, readers first find the keys that have
+    several versions, and shuffle only those.
     """
 
     def __init__(
@@ -157,22 +198,31 @@ class KeyedTable(StoredTable):
         location: str,
         schema: StructType | str,
         key: Sequence[str],
+        bucket_by: Sequence[str] = (),
         write_once: Sequence[str] = (),
+        large_rows: bool = False,
     ) -> None:
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, bucket_by=bucket_by)
         self._key = list(key)
         self._write_once = set(write_once)
+        self._large_rows = large_rows
+
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but only a scan: the rows come with their ``commit_no``, replaced ones included."""
+        return self._scan_near(self._head(), near)
 
-    def versions(self) -> DataFrame:
-        """All stored rows with their ``commit_no``, replaced ones included. Unlike ``read`` this is only a scan."""
-        return self._scan(list(self._head().generations))
+    def _resolve(self, versions: DataFrame, n_folders: int) -> DataFrame:
+        if n_folders <= 1:
+            return versions.drop("commit_no")
+        if not self._large_rows:
+            return self._newest(versions)
+        updated = KeyFilter(versions.groupBy(*self._key).count().where(F.col("count") > 1), self._key)
+        return self._newest(updated.passed(versions)).unionByName(updated.refused(versions).drop("commit_no"))
 
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) <= 1:
-            return super()._resolve(folders)
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest = (
             (F.max(name) if name in self._write_once else F.max_by(name, "commit_no")).alias(name)
             for name in self._schema.names
             if name not in self._key
         )
-        return self._scan(folders).groupBy(*self._key).agg(*newest).select(*self._schema.names)
+        return versions.groupBy(*self._key).agg(*newest).select(*self._schema.names)

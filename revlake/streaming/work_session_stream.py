@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.times import moment, whole_seconds_between
-from revlake.plans.hot_groups import HotGroups
-from revlake.plans.joins import narrow_to_keys
+from revlake.plans.salting import look_up
 from revlake.session import materialize
 from revlake.sources.stored import KeyedTable, StoredTable
 from revlake.streaming.follower import FeedFollower, append_once, first_deliveries, has_batch
@@ -24,25 +23,25 @@ PAUSE = timedelta(minutes=30)
 
 _PAUSE_SECONDS = int(PAUSE.total_seconds())
 _SLOTS_PER_PERIOD = timedelta(days=32) // PAUSE
-_ACTIVITY_SCHEMA = "repo_id long, slot long, committed_at timestamp_ntz, path string, period long"
+_ACTIVITY_SCHEMA = "change_id long, repo_id long, slot long, committed_at timestamp_ntz, path string, period long"
 _SESSIONS_SCHEMA = "repo_id long, started_at timestamp_ntz, ended_at timestamp_ntz, n_changes long, n_files long"
 
 
 class WorkSessions(FeedFollower):
     """Runs of a repository's changes with less than :data:`PAUSE` between commits, kept under ``store``.
 
-    A batch adds its changes to a table of activity, in folders by period, and then recounts only the
-    sessions that it reached, from the periods that those lie in.
+    A batch adds its changes to a table of activity, in folders by period and by bucket of repositories. It then
+    recounts only the sessions that it reached: it reads their folders, and shuffles the activity of their slots.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(store)
-        self.activity = StoredTable(spark, f"{store}/activity", _ACTIVITY_SCHEMA, partition_by=["period"])
-        self.table = KeyedTable(spark, f"{store}/sessions", _SESSIONS_SCHEMA, key=["repo_id", "started_at"])
+        repo = ["repo_id"]
+        self.activity = StoredTable(spark, f"{store}/activity", _ACTIVITY_SCHEMA, ["period"], bucket_by=repo)
+        self.table = KeyedTable(spark, f"{store}/sessions", _SESSIONS_SCHEMA, [*repo, "started_at"], bucket_by=repo)
 
     def read(self) -> DataFrame:
-        # A session that became part of an earlier one is stored as a row without changes.
-        return self.table.read().where(F.col("n_changes").isNotNull())
+        return _without_absorbed(self.table.read())
 
     def _updates(self, feed: DataFrame) -> DataFrame:
         dated = feed.where(F.col("committed_at").isNotNull()).select("change_id", "repo_id", "committed_at", "path")
@@ -54,7 +53,8 @@ class WorkSessions(FeedFollower):
         if has_batch(self.table, batch_id):
             return
         arrivals = self.activity.read_last_commit()
-        spans = materialize(_reached_spans(narrow_to_keys(self.read(), arrivals, ["repo_id"]), arrivals))
+        sessions = _without_absorbed(self.table.read(near=arrivals.select("repo_id")))
+        spans = materialize(_reached_spans(sessions, arrivals))
         absorbed = spans.where(F.col("is_stored") & (F.col("started_at") != F.col("session_start")))
         updates = self._recount(spans).unionByName(absorbed.select("repo_id", "started_at"), allowMissingColumns=True)
         self.table.append(updates, {"batch_id": batch_id})
@@ -63,11 +63,9 @@ class WorkSessions(FeedFollower):
         """The sessions that ``spans`` make up. Each slot of a span holds a change, so listing them adds no work."""
         slots_of_span = F.sequence(_slot_of(F.col("started_at")), _slot_of(F.col("ended_at")))
         slots = spans.select("repo_id", F.explode(slots_of_span).alias("slot"), "session_start").distinct()
-        periods = slots.agg(F.collect_set(_period_of(F.col("slot")))).first()[0]
-        activity = self.activity.read().where(F.col("period").isin(periods))
+        activity = self.activity.read(near=slots.select("repo_id", "slot", _period_of(F.col("slot")).alias("period")))
         return (
-            HotGroups.find(activity, ["repo_id", "slot"])
-            .look_up(activity, slots)
+            look_up(activity, slots, ["repo_id", "slot"], spread_by=["change_id"])
             .groupBy("repo_id", F.col("session_start").alias("started_at"))
             .agg(
                 F.max("committed_at").alias("ended_at"),
@@ -77,6 +75,11 @@ class WorkSessions(FeedFollower):
         )
 
 
+def _without_absorbed(sessions: DataFrame) -> DataFrame:
+    """A session that became part of an earlier one is stored as a row without changes."""
+    return sessions.where(F.col("n_changes").isNotNull())
+
+
 def _reached_spans(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The slots of ``arrivals``, and the stored ``sessions`` that run into them, with the session each is now in."""
     stored = sessions.select("repo_id", "started_at", "ended_at", F.lit(True).alias("is_stored"))

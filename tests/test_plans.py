@@ -10,10 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from revlake.plans import hot_groups, timeline
+from revlake.plans import slices, timeline
 from revlake.plans.components import connected_components
-from revlake.plans.hot_groups import HotGroups
-from revlake.plans.joins import join_in_blocks, narrow_to_keys
+from revlake.plans.joins import KeyFilter, join_in_blocks
 from revlake.plans.salting import look_up, with_totals
 from revlake.session import HOT_GROUP_ROWS
 from tests.support import brute_force
@@ -37,48 +36,60 @@ def largest_task_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-def scan_all(rows, line):
-    return line.scan(
-        line.distinct(rows),
-        number=timeline.row_number(),
-        greatest=timeline.running_max("value"),
-        first=timeline.first_row("id"),
-        before=timeline.previous_row("value"),
-        after=timeline.next_row("value"),
-    )
+def scan_all(rows):
+    functions = {
+        "number": timeline.row_number(),
+        "n_values": timeline.running_count(F.col("value").isNotNull()),
+        "greatest": timeline.running_max("value"),
+        "first": timeline.first_row("id"),
+        "last": timeline.last_row("id"),
+        "before": timeline.previous_row("value"),
+        "after": timeline.next_row("value"),
+    }
+    return timeline.along_timelines(rows, ["key"], ["time", "id"], **functions).select(*rows.columns, *functions)
 
 
-@pytest.mark.parametrize(("max_hot_groups", "partitions"), [(1_000, 8), (1_000, 60), (1, 3)])
-def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, configure, max_hot_groups, partitions):
-    monkeypatch.setattr(hot_groups, "MAX_HOT_GROUPS", max_hot_groups)
+@pytest.mark.parametrize(("max_cuts", "partitions", "n_copies"), [(1_000, 8, 500), (1_000, 60, 2), (3, 3, 500)])
+def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, configure, max_cuts, partitions, n_copies):
+    monkeypatch.setattr(slices, "MAX_CUTS", max_cuts)
     configure({"spark.sql.shuffle.partitions": str(partitions)})
-    copies = skewed.where("id IN (3, 4)").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    copies = skewed.where("id IN (3, 4)").withColumn("copy", F.explode(F.array_repeat("id", n_copies))).drop("copy")
     window = Window.partitionBy("key").orderBy("time", "id")
     expected = skewed.select(
         "*",
         F.row_number().over(window),
+        F.count("value").over(window),
         F.max("value").over(window),
         F.first(F.struct("id")).over(window),
+        F.last(F.struct("id")).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         F.lag(F.struct("value")).over(window),
         F.lead(F.struct("value")).over(window),
     )
-    assert_same_rows(timeline.along_timelines(skewed.union(copies), ["key"], ["time", "id"], scan_all), expected)
+    assert_same_rows(scan_all(skewed.union(copies)), expected)
 
 
 def test_a_hot_null_key_is_numbered_like_any_other(skewed):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
-    numbers = timeline.along_timelines(rows, ["key"], ["time", "id"], scan_all).where("key IS NULL").select("number")
+    numbers = scan_all(rows).where("key IS NULL").select("number")
     assert_same_rows(numbers, [(number,) for number in range(1, 4_001)])
 
 
-def test_a_hot_timeline_is_spread_even_where_its_times_are_equal(skewed):
-    assert largest_task_share(timeline.along_timelines(skewed, ["key"], ["time", "id"], scan_all)) < 0.2
+def test_a_hot_timeline_is_spread_even_where_its_times_are_equal(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "24"})
+    assert largest_task_share(scan_all(skewed)) < 0.1
+
+
+def test_only_the_hot_keys_are_cut_and_too_many_cuts_leave_none_of_them_whole(skewed, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_CUTS", 25)
+    found = slices.Slices(skewed, ["key"], ["time", "id"])
+    assert found.n_cuts == 25
+    assert_same_rows(skewed.where(found.in_cut_group()).select("key").distinct(), [(0,), (1,)])
 
 
-def test_only_the_hot_keys_are_found(skewed):
-    found = HotGroups.find(skewed, ["key"])
-    assert_same_rows(found.hot_rows(skewed).select("key").distinct(), [(0,), (1,)])
-    assert sorted(found.sizes.values()) == pytest.approx([1_000, 4_000], rel=0.2)
+def test_heavier_rows_make_smaller_slices(skewed):
+    hot = skewed.where("key = 0")
+    n_cuts = [slices.Slices(hot, ["key"], ["id"], row_weight).n_cuts for row_weight in (1, 5)]
+    assert n_cuts == pytest.approx([40, 200], rel=0.2)
 
 
 def test_group_totals_equal_a_window_and_stay_spread_also_for_a_null_key(skewed, configure):
@@ -107,7 +118,7 @@ def test_join_in_blocks_equals_a_join_and_stays_spread(spark, skewed):
 
 
 def test_narrowing_keeps_every_wanted_key_and_few_others(spark):
-    kept = {row.id for row in narrow_to_keys(spark.range(100_000), spark.range(0, 100_000, 20), ["id"]).collect()}
+    kept = {row.id for row in KeyFilter(spark.range(0, 100_000, 20), ["id"]).passed(spark.range(100_000)).collect()}
     assert kept >= set(range(0, 100_000, 20))
     assert len(kept) < 5_200
 
