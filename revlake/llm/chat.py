@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.text import digest
-from revlake.plans.timeline import Timeline, along_timelines, row_number
+from revlake.plans.timeline import along_timelines, row_number
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 UNNAMED = "unknown"
@@ -54,15 +54,11 @@ def rotate_perspectives(turns: DataFrame, *, turns_per_part: int = 1024) -> Data
         digest(F.col("text")).alias("digest"),
         "text",
     )
-
-    def into_parts(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        numbered = timeline.scan(timeline.distinct(rows), place=row_number())
-        parts = numbered.groupBy("conv_id", F.floor((F.col("place") - 1) / turns_per_part).alias("part"))
-        return parts.agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
-
     participants = F.array_distinct(F.filter("turns.speaker", lambda speaker: speaker != SYSTEM))
     return (
-        along_timelines(spoken, ["conv_id"], _TURN_ORDER, into_parts)
+        along_timelines(spoken, ["conv_id"], _TURN_ORDER, place=row_number())
+        .groupBy("conv_id", F.floor((F.col("place") - 1) / turns_per_part).alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
         .withColumn("perspective", F.explode(participants))
         .select("conv_id", "part", "perspective", F.transform("turns", _as_message).alias("messages"))
     )
