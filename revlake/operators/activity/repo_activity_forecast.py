@@ -16,6 +16,9 @@ from revlake.session import materialize
 _RECENT_DAYS = 28
 _REGULARIZATION = 0.01
 
+# The feed is taken to be as old as this share of its activity, so that a few stray dates do not age it.
+_TRUSTED_SHARE = 0.98
+
 # The weight that each outcome is given on top of what was seen, so that no outcome is ever deemed certain.
 _SMOOTHING = 0.01
 
@@ -30,7 +33,9 @@ def repo_activity_forecast(repos: DataFrame, changes: DataFrame, cutoff: date, h
     if horizon_days < 1:
         raise ValueError(f"horizon_days must be positive, not {horizon_days}")
     days = materialize(_push_days(repos, changes, cutoff, horizon_days))
-    n_rows, observed_days = days.agg(F.count("*"), F.greatest(F.max("age"), F.lit(2))).first()
+    # The percentile is exact, and its state is a count for each calendar day.
+    feed_age = F.ceil(F.percentile(F.when(F.col("age") > 0, F.col("age")), _TRUSTED_SHARE))
+    n_rows, observed_days = days.agg(F.count("*"), F.greatest(feed_age, F.lit(2))).first()
 
     p_active = F.lit(0.5)
     if n_rows > 0:
@@ -70,7 +75,7 @@ def _features(observed_days: int) -> list[Column]:
         F.log1p(F.col("n_past_changes") * _RECENT_DAYS / observed_days),
         F.log1p(F.col("n_days") * _RECENT_DAYS / observed_days),
         F.log1p(F.col("n_recent_days") * _RECENT_DAYS / min(observed_days, _RECENT_DAYS)),
-        F.log1p(F.coalesce("idle_days", F.lit(observed_days))),
+        F.log1p(F.least("idle_days", F.lit(observed_days))),
     ]
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from revlake import queries
 from revlake.functions.times import moment
@@ -136,6 +137,17 @@ def test_forecast_ranks_like_past_activity_and_beats_any_constant_on_unseen_days
     assert ((forecast.p_active - outcomes) ** 2).mean() < outcomes.var(ddof=0)
 
 
+@pytest.mark.parametrize("year", [1970, 1])
+def test_one_push_with_a_stray_date_does_not_spoil_the_forecast(spark, sample_root, year):
+    repos, changes = (table.read(spark, str(sample_root / "sf0.1")) for table in (REPOS, CHANGES))
+    stray = {"change_id": F.lit(-1), "repo_id": F.lit(repos.first().repo_id), "pushed_at": moment(datetime(year, 1, 1))}
+    feed = changes.unionByName(changes.limit(1).withColumns(stray))
+    forecast = activity.repo_activity_forecast(repos, feed, date(2025, 6, 1)).toPandas()
+    outcomes = forecast.was_active
+    assert area_under_roc(forecast.p_active, outcomes) >= area_under_roc(forecast.n_past_changes, outcomes)
+    assert ((forecast.p_active - outcomes) ** 2).mean() < outcomes.var(ddof=0)
+
+
 def test_forecast_depends_neither_on_later_pushes_nor_on_partitioning(spark, sample_dir):
     repos, changes, cutoff = REPOS.read(spark, sample_dir), CHANGES.read(spark, sample_dir), datetime(2025, 6, 1)
     earlier = changes.where(changes.pushed_at < moment(cutoff)).repartition(5)
