@@ -13,8 +13,10 @@ from revlake.session import build_session
 _OPTION_HELP = {
     "at": "the moment, in UTC",
     "cutoff": "the first day that is forecast",
+    "end": "the moment at which observation ends, in UTC",
     "files_per_batch": "the most files of the feed in one micro-batch",
     "horizon_days": "how many days are forecast",
+    "keep_from": "the earliest moment that can still be checked out afterwards, in UTC",
     "n_batches": "how many batches the pending push days are merged in",
     "new_at": "the later moment, in UTC",
     "old_at": "the earlier moment, in UTC",

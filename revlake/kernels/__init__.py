@@ -6,7 +6,7 @@ PyArrow but no copy of this package.
 
 from pyspark import cloudpickle
 
-from revlake.kernels import copies, line_matching, tree_hash, unicode_form, union_find, values
+from revlake.kernels import copies, deltas, line_matching, tree_hash, unicode_form, union_find, values
 
-for _module in (copies, line_matching, tree_hash, unicode_form, union_find, values):
+for _module in (copies, deltas, line_matching, tree_hash, unicode_form, union_find, values):
     cloudpickle.register_pickle_by_value(_module)

@@ -41,12 +41,16 @@ def revisions(captures: DataFrame, changes: DataFrame, *change_columns: str) ->
 
     ``change_columns`` are further columns of the feed to keep, which are null for captures.
     """
-    well_formed = F.col("committed_at").isNotNull() & F.col("change_type").isin(*CHANGE_TYPES)
-    from_changes = change_revisions(changes.where(well_formed), *change_columns)
+    from_changes = change_revisions(changes.where(is_well_formed()), *change_columns)
     both = capture_revisions(captures).unionByName(from_changes, allowMissingColumns=True)
     return both.where(F.col("path").isNotNull())
 
 
+def is_well_formed() -> Column:
+    """Whether a change has a path, a commit time and a known type."""
+    return F.col("path").isNotNull() & F.col("committed_at").isNotNull() & F.col("change_type").isin(*CHANGE_TYPES)
+
+
 def capture_revisions(captures: DataFrame) -> DataFrame:
     return captures.select(
         *FILE,

@@ -1,6 +1,7 @@
 """Reports on what the repositories hold, taken from the latest capture of each file."""
 
 from revlake.operators.files.code_search import code_search
+from revlake.operators.files.file_kind_guess import file_kind_guess
 from revlake.operators.files.file_size_percentiles import file_size_percentiles
 from revlake.operators.files.file_version_summary import file_version_summary
 from revlake.operators.files.folder_checksums import folder_checksums
@@ -14,6 +15,7 @@ from revlake.operators.files.version_labels import version_labels
 
 __all__ = [
     "code_search",
+    "file_kind_guess",
     "file_size_percentiles",
     "file_version_summary",
     "folder_checksums",

@@ -10,10 +10,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.jobs import CurrentFiles, FeedLoad, FileHistory, FileLoad
+from revlake.jobs import CurrentFiles, FeedLoad, FileHistory, FileLoad, RevisionPack, SearchIndex, TextStore
 from revlake.operators import activity, files, history
 from revlake.session import fresh_folder
-from revlake.sources.inputs import CAPTURES, CHANGES, DOCUMENTS, REPOS
+from revlake.sources.inputs import BRANCH_CHANGES, CAPTURES, CHANGES, DOCUMENTS, REPOS
 from revlake.streaming import DailyTotals, WorkSessions
 
 # About a terabyte of feed per micro-batch, at usual file sizes.
@@ -75,6 +75,11 @@ def code_search(spark: SparkSession, data_dir: str, *, word: str = "static") ->
     return files.code_search(CAPTURES.read(spark, data_dir), word)
 
 
+def file_kind_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file looks like code, prose, settings or data, as learned from other repositories."""
+    return files.file_kind_guess(CAPTURES.read(spark, data_dir))
+
+
 def snapshot_diff(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +131,21 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_gaps(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
 
 
+def line_survival(spark: SparkSession, data_dir: str, *, end: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """The share of newly written lines that outlive each age."""
+    return history.line_survival(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), end)
+
+
+def file_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deletes and adds on side branches that together move a text to a new path."""
+    return history.file_renames(BRANCH_CHANGES.read(spark, data_dir))
+
+
+def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting identity and latest path of each changed file on a side branch, through all its renames."""
+    return history.file_lineage(BRANCH_CHANGES.read(spark, data_dir))
+
+
 def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's commits in order."""
     return activity.commit_log(CHANGES.read(spark, data_dir))
@@ -167,14 +187,14 @@ def repo_activity_forecast(
 def file_manifest_load(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Load the sound captures, quarantine the others, and return the stored manifest of all."""
     job = FileLoad(spark, store or fresh_folder(spark, "file-load"))
-    job.load(CAPTURES.read(spark, data_dir))
+    job.load(CAPTURES.read_verified(spark, data_dir))
     return job.manifest()
 
 
 def change_feed_load(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Load the sound changes by push day, quarantine the others, and account for every delivery."""
     job = FeedLoad(spark, store or fresh_folder(spark, "feed-load"))
-    feed = CHANGES.read(spark, data_dir)
+    feed = CHANGES.read_verified(spark, data_dir)
     job.load(feed)
     return job.accounts(feed)
 
@@ -182,19 +202,47 @@ def change_feed_load(spark: SparkSession, data_dir: str, *, store: str = "") ->
 def current_files_merge(spark: SparkSession, data_dir: str, *, store: str = "", n_batches: int = 3) -> DataFrame:
     """Merge the feed into the captures, and return the stored table of current files."""
     job = CurrentFiles(spark, store or fresh_folder(spark, "current-files"))
-    job.merge_captures(CAPTURES.read(spark, data_dir))
-    job.merge_changes(CHANGES.read(spark, data_dir), n_batches)
+    captures, changes = CAPTURES.read_verified(spark, data_dir), CHANGES.read_verified(spark, data_dir)
+    job.merge_captures(captures)
+    job.merge_changes(changes, n_batches)
     return job.read()
 
 
 def file_history_merge(spark: SparkSession, data_dir: str, *, store: str = "", n_batches: int = 3) -> DataFrame:
     """Merge the feed into the captures, and return the stored table of revisions and their periods."""
     job = FileHistory(spark, store or fresh_folder(spark, "file-history"))
-    job.merge_captures(CAPTURES.read(spark, data_dir))
-    job.merge_changes(CHANGES.read(spark, data_dir), n_batches)
+    captures, changes = CAPTURES.read_verified(spark, data_dir), CHANGES.read_verified(spark, data_dir)
+    job.merge_captures(captures)
+    job.merge_changes(changes, n_batches)
+    return job.read()
+
+
+def search_index_merge(spark: SparkSession, data_dir: str, *, store: str = "", n_batches: int = 3) -> DataFrame:
+    """Index the words of the captures, merge the feed into the index, and return it as stored."""
+    job = SearchIndex(spark, store or fresh_folder(spark, "search-index"))
+    captures, changes = CAPTURES.read_verified(spark, data_dir), CHANGES.read_verified(spark, data_dir)
+    job.merge_captures(captures)
+    job.merge_changes(changes, n_batches)
     return job.read()
 
 
+def history_prune(
+    spark: SparkSession, data_dir: str, *, store: str = "", keep_from: datetime = datetime(2025, 4, 1)
+) -> DataFrame:
+    """Store each repository's texts once, expire its old history, and report what is kept and what is freed."""
+    job = TextStore(spark, store or fresh_folder(spark, "text-store"))
+    job.load(CAPTURES.read_verified(spark, data_dir), CHANGES.read_verified(spark, data_dir))
+    job.prune(keep_from)
+    return job.report()
+
+
+def revision_pack(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
+    """Archive every revision as a whole text or a difference, and describe each as it is rebuilt."""
+    job = RevisionPack(spark, store or fresh_folder(spark, "revision-pack"))
+    job.pack(CAPTURES.read_verified(spark, data_dir), CHANGES.read_verified(spark, data_dir))
+    return job.read().drop("content")
+
+
 def daily_change_stream(
     spark: SparkSession, data_dir: str, *, store: str = "", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

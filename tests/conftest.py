@@ -66,6 +66,8 @@ def either_plan(request):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -110,8 +112,8 @@ def data_dir(request, configure) -> str:
 def run(spark, tmp_path_factory):
     """Run a query over the given rows and return its result as sorted tuples."""
 
-    def run_query(query, *, repos=(), captures=(), changes=(), documents=(), **options):
-        folder = Tables(repos, captures, changes, documents).write(tmp_path_factory.mktemp("tables"))
+    def run_query(query, *, repos=(), captures=(), changes=(), documents=(), branch_changes=(), **options):
+        folder = Tables(repos, captures, changes, documents, branch_changes).write(tmp_path_factory.mktemp("tables"))
         rows = map(tuple, query(spark, folder, **options).collect())
         return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

@@ -67,9 +67,22 @@ def awkward_tables(seed: int) -> Tables:
             change_type = rng.choice(["add", "delete"] * 4 + ["edit"] * 20 + [None, "", "DELETE", "edit "])
             changes.append(Change(next(change_ids), path(), content(), committed_at, pushed_at, change_type, repo))
 
+    def moving(change: Change) -> Change:
+        """With few commits, paths and texts, many deletes and adds pair up."""
+        commit = day(rng.randrange(12))
+        return change._replace(
+            path=change.path and rng.choice(SOUND_PATHS[16:24]),
+            content=rng.choice([None, "", "", "text", "text", "text"]),
+            committed_at=change.committed_at and commit,
+            pushed_at=rng.choice([commit] * 9 + [day(30)]),
+            change_type=rng.choice(["add", "delete", "add", "delete", change.change_type]),
+            repo_id=min(change.repo_id, 1),
+        )
+
     return Tables(
         repos=[Repo(1, "ann"), Repo(2, "ann"), Repo(3, "Ann"), Repo(4, None), Repo(5, "bo")],
         captures=with_copies(captures),
         changes=with_copies(changes),
         documents=[Document(doc_id, rng.choice([None, "", "web", "Web"]), content()) for doc_id in range(40)],
+        branch_changes=with_copies([moving(change) for change in changes]),
     )

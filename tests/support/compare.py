@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from revlake import plain_sql
-from revlake.sources.inputs import CAPTURES, CHANGES, DOCUMENTS, REPOS
+from revlake.sources.inputs import BRANCH_CHANGES, CAPTURES, CHANGES, DOCUMENTS, REPOS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -28,7 +28,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """Check names, types and rows against the plain SQL of the query ``name``."""
     with duckdb.connect() as database:
-        for table in (REPOS, CAPTURES, CHANGES, DOCUMENTS):
+        for table in (REPOS, CAPTURES, CHANGES, DOCUMENTS, BRANCH_CHANGES):
             location = Path(data_dir, table.file_name)
             if location.exists():
                 files = location / "*.parquet" if location.is_dir() else location

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from revlake.sources.inputs import CAPTURES, CHANGES, DOCUMENTS, REPOS, InputTable
+from revlake.sources.inputs import BRANCH_CHANGES, CAPTURES, CHANGES, DOCUMENTS, REPOS, InputTable
 
 
 def day(number: float) -> datetime:
@@ -51,7 +51,7 @@ class Document(NamedTuple):
     text: str | None
 
 
-_ROW_TYPES = [(REPOS, Repo), (CAPTURES, Capture), (CHANGES, Change), (DOCUMENTS, Document)]
+_ROW_TYPES = [(REPOS, Repo), (CAPTURES, Capture), (CHANGES, Change), (DOCUMENTS, Document), (BRANCH_CHANGES, Change)]
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,7 @@ class Tables:
     captures: Sequence[Capture] = ()
     changes: Sequence[Change] = ()
     documents: Sequence[Document] = ()
+    branch_changes: Sequence[Change] = ()
 
     @classmethod
     def read(cls, folder: str) -> Tables:
@@ -70,7 +71,7 @@ class Tables:
         return cls(*(rows(table, row_type) for table, row_type in _ROW_TYPES))
 
     def write(self, folder: Path, files_per_table: int = 1) -> str:
-        for (table, _), rows in zip(_ROW_TYPES, (self.repos, self.captures, self.changes, self.documents)):
+        for (table, _), rows in zip(_ROW_TYPES, vars(self).values()):
             for part in range(files_per_table):
                 add_file(folder, table, rows[part::files_per_table])
         return str(folder)

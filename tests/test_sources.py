@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from revlake import queries
@@ -14,7 +15,7 @@ from revlake.sources import stored
 from revlake.sources.filesystem import SharedPath
 from revlake.sources.inputs import CAPTURES, CHANGES, SchemaError
 from revlake.sources.stored import KeyedTable, StoredTable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import Capture, Change, add_file, day
 
 
@@ -45,13 +46,56 @@ def test_missing_and_mistyped_columns_fail_before_anything_is_stored(spark, tmp_
     ("job", "table", "row"),
     [(queries.file_manifest_load, CAPTURES, Capture(1)), (queries.change_feed_load, CHANGES, Change(1))],
 )
-def test_a_load_fails_if_a_later_file_lacks_a_required_column(spark, tmp_path, job, table, row):
-    add_file(tmp_path, table, [row])
-    rewrite(add_file(tmp_path, table, [row]), lambda rows: rows.drop("repo_id"))
+def test_a_load_fails_if_a_row_lacks_a_required_value(spark, tmp_path, job, table, row):
+    add_file(tmp_path, table, [row, row._replace(repo_id=None)])
     with pytest.raises(SchemaError, match="some rows lack"):
         job(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row_type"),
+    [
+        (queries.file_manifest_load, CAPTURES, Capture),
+        (queries.change_feed_load, CHANGES, Change),
+        (queries.current_files_merge, CHANGES, Change),
+    ],
+)
+def test_any_column_that_a_later_file_lacks_or_mistypes_stops_a_job_until_it_is_repaired(
+    spark, tmp_path, job, table, row_type
+):
+    folder = Tables(captures=[Capture(1)], changes=[Change(1)]).write(tmp_path / "with space")
+    file, store = add_file(folder, table, [row_type(2, "g", "text")]), tmp_path / "store"
+    sound = pq.read_table(file)
+    for name in table.schema.names:
+        for broken, fault in [(sound.drop(name), "missing"), (sound.drop(name).append_column(name, [[1.5]]), "double")]:
+            pq.write_table(broken, file)
+            with pytest.raises(SchemaError, match=f"{file.name}: {name} is {fault}"):
+                job(spark, folder, store=str(store))
+    assert not store.exists()
+    pq.write_table(sound.append_column("extra", [[1]]), file)
+    assert_matches_sql(job(spark, folder, store=str(store)), job.__name__, folder)
+
+
+@pytest.mark.parametrize("name", ["content", "committed_at", "repo_id"])
+def test_a_stream_stops_at_a_file_that_lacks_a_column_and_goes_on_once_it_is_repaired(spark, tmp_path, name):
+    add_file(tmp_path, CHANGES, [Change(1)])
+    file, store = add_file(tmp_path, CHANGES, [Change(2, content="text")]), str(tmp_path / "store")
+    sound = pq.read_table(file)
+    pq.write_table(sound.drop(name), file)
+    with pytest.raises(Exception, match=f"{name} is missing"):
+        queries.daily_change_stream(spark, str(tmp_path), store=store)
+    pq.write_table(sound, file)
+    assert_matches_sql(queries.daily_change_stream(spark, str(tmp_path), store=store), "daily_change_stream", tmp_path)
+
+
+def test_a_plain_read_of_a_stored_table_fails_instead_of_returning_replaced_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id long")
+    for _ in range(2):
+        table.replace(spark.range(3))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_extra_columns_are_dropped_and_utc_instants_keep_their_clock_time(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     file = add_file(tmp_path, CAPTURES, [Capture(7)])
@@ -95,9 +139,11 @@ def test_a_published_file_cannot_be_published_again(spark, tmp_path):
     assert file.read_text() == "first"
 
 
-def test_a_keyed_table_keeps_each_keys_newest_row_through_compactions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("layout", [{}, {"bucket_by": ["key"], "large_rows": True}], ids=["plain", "in buckets"])
+def test_a_keyed_table_keeps_each_keys_newest_row_through_compactions(spark, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(stored, "FOLDERS_PER_GENERATION", 2)
-    table = KeyedTable(spark, str(tmp_path), "key long, value long, text string", key=["key"], write_once=["text"])
+    schema = "key long, value long, text string"
+    table = KeyedTable(spark, str(tmp_path), schema, key=["key"], write_once=["text"], **layout)
     expected = {}
     for step in range(9):
         key, value = [1, 2, None][step % 3], None if step == 7 else step
