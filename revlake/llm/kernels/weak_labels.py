@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -41,23 +42,34 @@ _DAMPING_WORDS = 8
 
 
 class Labeller(NamedTuple):
-    """Votes on a text by the share of its words that have a trait, and abstains in between or on few words."""
+    """Votes on a text by the shares of its words that have each trait. In between, and on few words, it abstains."""
 
-    trait: str
-    is_good: Callable[[np.ndarray], np.ndarray | bool]
-    is_bad: Callable[[np.ndarray], np.ndarray]
+    name: str
     least_words: int
+    is_bad: Callable[[SimpleNamespace], np.ndarray]
+    is_good: Callable[[SimpleNamespace], np.ndarray | bool] = lambda share: False
 
 
+# Spoilt prose still has articles and full stops, so those speak for a text only if most of its words are plain.
 LABELLERS = (
-    Labeller("plain", lambda share: share >= 0.75, lambda share: share <= 0.55, least_words=1),
-    Labeller("function_word", lambda share: share >= 0.2, lambda share: share <= 0.05, least_words=25),
-    Labeller("ends_sentence", lambda share: share >= 0.04, lambda share: share <= 0.01, least_words=50),
-    Labeller("symbolic", lambda share: False, lambda share: share >= 0.3, least_words=6),
-    Labeller("shouted", lambda share: False, lambda share: share >= 0.5, least_words=4),
-    Labeller("numeric", lambda share: False, lambda share: share >= 0.5, least_words=6),
-    Labeller("stuttered", lambda share: False, lambda share: share >= 0.3, least_words=6),
-    Labeller("echoed", lambda share: False, lambda share: share >= 0.6, least_words=12),
+    Labeller("plain words", 1, is_bad=lambda share: share.plain <= 0.55, is_good=lambda share: share.plain >= 0.75),
+    Labeller(
+        "function words",
+        25,
+        is_bad=lambda share: share.function_word <= 0.05,
+        is_good=lambda share: (share.function_word >= 0.2) & (share.plain >= 0.6),
+    ),
+    Labeller(
+        "sentences",
+        50,
+        is_bad=lambda share: share.ends_sentence <= 0.01,
+        is_good=lambda share: (share.ends_sentence >= 0.04) & (share.plain >= 0.6),
+    ),
+    Labeller("symbols", 6, is_bad=lambda share: share.symbolic >= 0.3),
+    Labeller("shouting", 4, is_bad=lambda share: share.shouted >= 0.5),
+    Labeller("numbers", 6, is_bad=lambda share: share.numeric >= 0.5),
+    Labeller("stutter", 6, is_bad=lambda share: share.stuttered >= 0.3),
+    Labeller("echo", 12, is_bad=lambda share: share.echoed >= 0.6),
 )
 
 
@@ -119,9 +131,9 @@ class _Reading:
         }
 
     def votes(self) -> pa.Array:
-        columns = []
+        n_words, columns = np.maximum(self.n_words, 1), []
+        shares = SimpleNamespace(**{name: row_sums(has, self.n_words) / n_words for name, has in self._traits.items()})
         for labeller in LABELLERS:
-            shares = row_sums(self._traits[labeller.trait], self.n_words) / np.maximum(self.n_words, 1)
             vote = np.where(labeller.is_bad(shares), -1, labeller.is_good(shares))
             columns.append(vote * (self.n_words >= labeller.least_words))
         return to_lists(np.column_stack(columns).astype(np.int8).ravel(), np.full(len(self.n_words), len(columns)))

@@ -97,8 +97,8 @@ class QualityClassifier:
         return cls(label_model, *_train(sample.filter(has_votes), label_model.posterior(votes[has_votes])))
 
     def labeller_accuracies(self) -> dict[str, float]:
-        """The estimated accuracy of each labeller, by the trait of words that it looks at."""
-        return dict(zip((labeller.trait for labeller in LABELLERS), self.label_model.accuracies.tolist()))
+        """The estimated accuracy of each labeller, by name."""
+        return dict(zip((labeller.name for labeller in LABELLERS), self.label_model.accuracies.tolist()))
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``docs`` with a ``quality_score`` from 0 to 1 and whether to ``keep`` each, in place of any such columns."""
