@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revlake.llm.kernels.arrays import offsets_of, opens_run, owners_of, ranges, row_sums
+from revlake.llm.kernels.arrays import offsets_of, opens_run, owners_of, ranges, row_sums, to_lists
 from revlake.llm.kernels.words import combine, word_hashes
 
-LOSSES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
+LOSSES = "doc_id long, is_target boolean, n_tokens long, target_loss array<double>, background_loss array<double>"
 
 _START, _END, _UNKNOWN, _ANY_TOKEN = np.arange(1, 5, dtype=np.uint64)
 
@@ -31,31 +31,39 @@ def count_ngrams(rows: pa.Table, word_totals: np.ndarray, order: int, min_count:
 
 
 def losses(
-    rows: pa.Table, word_totals: np.ndarray, ngram_totals: np.ndarray, order: int, min_count: int, smoothing: float
+    rows: pa.Table,
+    word_totals: np.ndarray,
+    ngram_totals: np.ndarray,
+    order: int,
+    min_count: int,
+    smoothings: Sequence[float],
 ) -> pa.Table:
-    """Each document's mean loss per token in bits under both models, from counts that leave out its own."""
+    """Each document's mean loss per token in bits, by model and smoothing, from counts that leave out its own."""
     chunk = _Chunk(rows)
     levels = list(chunk.ngrams(word_totals >= min_count, order))
     keys = np.sort(np.concatenate(levels))
     keys, totals = keys[opens_run(keys)], ngram_totals.reshape(-1, 2)
     owners = owners_of(chunk.n_places)
-    is_token = levels[0] == _ANY_TOKEN
     in_models = np.column_stack([chunk.is_target[owners], np.ones(len(owners), bool)])
 
     sizes = totals[keys == _ANY_TOKEN].sum(axis=0)
     to_target_size = sizes[0] / np.maximum(sizes, 1)
     contexts = np.maximum(sizes - (chunk.n_words + 1)[owners, None] * in_models, 0) * to_target_size
-    chances = None
+    chances, strengths = None, np.array(smoothings, np.float32)[:, None, None]
     for grams in levels[1:]:
         places, own_counts = _look_up(keys, grams, owners)
         if chances is None:
-            chances = totals[places, 1:] / sizes[1]
+            chances = (totals[places, 1] / sizes[1]).astype(np.float32)
         counts = np.maximum(totals[places] - own_counts[:, None] * in_models, 0) * to_target_size
-        chances = (counts + smoothing * chances) / (contexts + smoothing)
+        seen, possible = (np.ascontiguousarray(pairs.T, np.float32) for pairs in (counts, contexts))
+        chances = (seen + strengths * chances) / (possible + strengths)
         contexts = np.roll(counts, 1, axis=0)
 
     n_tokens = chunk.n_words + 1
-    target, background = (row_sums(-np.log2(column[is_token]), n_tokens) / n_tokens for column in chances.T)
+    starts = offsets_of(chunk.n_places)[:-1]
+    chances[..., starts] = 1
+    bits = -np.add.reduceat(np.log2(chances), starts, axis=-1, dtype=float) / n_tokens
+    target, background = (to_lists(bits[:, model].T.ravel(), np.full(len(starts), len(bits))) for model in range(2))
     columns = [chunk.doc_ids, chunk.is_target, n_tokens, target, background]
     return pa.table(columns, names=["doc_id", "is_target", "n_tokens", "target_loss", "background_loss"])
 

@@ -6,6 +6,7 @@ Data" (2010). Both models are counted over all their documents and stay spread o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 
 from revlake.llm.chunks import Chunks
 from revlake.llm.kernels import ngram_models
+from revlake.session import materialize
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, *, order: int = 2, min_count: int = 2, smoothing: float = 100.0
+    docs: DataFrame,
+    target_ids: DataFrame,
+    *,
+    order: int = 2,
+    min_count: int = 2,
+    smoothings: Sequence[float] = (10, 100, 1_000, 10_000),
 ) -> DataFrame:
     """Score every ``text`` by ``target_loss - background_loss`` in bits per token; lower is more like the target.
 
@@ -27,6 +34,7 @@ def cross_entropy_difference(
       ASCII white space separates words, A to Z are lowered, and an end mark is each document's last token.
     * One form: ``(count + smoothing * p) / (count of the context + smoothing)``, where ``p`` is the chance given a
       context one token shorter. That goes down from ``order`` tokens to the token's share of the whole corpus.
+    * One smoothing: that of ``smoothings`` with which the target's documents are best predicted from each other.
     * One size: background counts are scaled to the target's number of tokens, in place of sampling them.
 
     A document's own counts are taken out of the models that score it, so the target's scores are comparable with
@@ -35,8 +43,8 @@ def cross_entropy_difference(
     A null or blank text is just the end mark. Without any target, every score is 0. Repeated rows are counted and
     scored each time. Rows without an id, and other columns, are ignored.
     """
-    if order < 1 or smoothing <= 0:
-        raise ValueError(f"order and smoothing must be positive, not {order} and {smoothing}")
+    if order < 1 or min(smoothings, default=0) <= 0:
+        raise ValueError(f"order and smoothings must be positive, not {order} and {smoothings}")
     doc_id = F.col("doc_id").cast("long")
     # The marks meet their documents in the chunks, which spares the texts the shuffle of a join.
     marks = target_ids.select(doc_id, F.lit(True).alias("is_mark")).distinct()
@@ -46,6 +54,11 @@ def cross_entropy_difference(
     model = {"order": order, "min_count": min_count}
     words = chunks.count(ngram_models.count_words)
     ngrams = chunks.count(partial(ngram_models.count_ngrams, **model), words)
-    score = partial(ngram_models.losses, smoothing=smoothing, **model)
-    losses = chunks.apply(score, ngram_models.LOSSES, words, ngrams)
+    score = partial(ngram_models.losses, smoothings=smoothings, **model)
+    tried = materialize(chunks.apply(score, ngram_models.LOSSES, words, ngrams))
+
+    target_bits = (F.sum(F.col("target_loss")[trial] * F.col("n_tokens")) for trial in range(len(smoothings)))
+    totals = [bits or 0 for bits in tried.where("is_target").agg(*target_bits).first()]
+    best = totals.index(min(totals))
+    losses = tried.withColumns({name: F.col(name)[best] for name in ("target_loss", "background_loss")})
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

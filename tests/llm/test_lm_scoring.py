@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from revlake.llm import chunks, cross_entropy_difference, queries
-from tests.llm.support import documents, lose_shuffle_output, plan_of, table, with_clashing_columns, words_of
+from tests.llm.support import documents, lose_shuffle_output, table, with_clashing_columns, words_of
+from tests.support.costs import recorded_steps
 
 
 def by_hand(rows, target_ids, order, smoothing):
@@ -58,8 +59,7 @@ def test_losses_equal_those_by_hand_also_on_odd_rows_and_after_a_loss(spark, as_
     target_ids = [*range(1, 72, 3), 4, 999, None]
     docs = with_clashing_columns(documents(spark, rows), "chunk", "is_mark", "score")
 
-    scores = cross_entropy_difference(docs, ids(spark, target_ids), order=order, smoothing=3)
-    scores.collect()
+    scores = cross_entropy_difference(docs, ids(spark, target_ids), order=order, smoothings=[3])
     lose_shuffle_output(spark)
 
     expected = sorted(by_hand(rows, set(target_ids), order, 3))
@@ -81,7 +81,16 @@ def test_good_documents_that_the_target_lacks_score_lower_than_junk(spark, sampl
 
 
 def test_the_query_scores_every_document_from_one_shuffle_of_the_texts(spark, sample_dir):
-    scores = queries.cross_entropy_scores(spark, sample_dir)
-    assert len(scores.collect()) == queries.read_table(spark, sample_dir, "documents").count()
-    final_plan = plan_of(scores).partition("== Initial Plan ==")[0]
-    assert sum("FileScan" in line and "text" in line for line in final_plan.splitlines()) == 1
+    with recorded_steps(spark) as steps:
+        scores = queries.cross_entropy_scores(spark, sample_dir).collect()
+    assert len(scores) == queries.read_table(spark, sample_dir, "documents").count()
+    assert sum(step.kind == "Exchange" and step.n_rows >= len(scores) for step in steps) == 1
+
+
+def test_the_smoothing_suits_the_target(spark):
+    rng = random.Random(0)
+    predictable = [(n, " ".join(f"w{word % 50}" for word in range(n, n + 80))) for n in range(30)]
+    shuffled = [(n, " ".join(rng.sample(text.split(), 80))) for n, text in predictable]
+    for rows, smoothing in [(predictable, 1), (shuffled, 500)]:
+        scores = cross_entropy_difference(documents(spark, rows), ids(spark, range(15)), smoothings=[1, 500])
+        assert np.allclose(sorted(scores.collect()), sorted(by_hand(rows, set(range(15)), 2, smoothing)), atol=1e-4)
