@@ -48,7 +48,7 @@ class Chunks:
         return self._grouped(messages, "key_range").applyInArrow(tallies.add_up, tallies.TOTALS)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *known: DataFrame) -> DataFrame:
-        """Call ``work`` with each chunk's rows and, for each ``known`` count, the totals of its keys as a flat array."""
+        """Call ``work`` with each chunk's rows and, for each ``known`` count, a flat array of its keys' totals."""
         chunks = self._grouped(self._rows, "chunk")
         if not known:
             return chunks.applyInArrow(lambda rows: work(rows), schema)

@@ -140,5 +140,5 @@ def _visits(matrix: DataFrame, share: Fraction) -> DataFrame:
 def _largest_partner(share: Fraction) -> Column:
     """The size of the largest set that a row can be linked to if the entry at ``place`` is the first they share."""
     greatest_overlap = (F.array_size("shared") - F.col("place")).cast("long")
-    both_sizes = F.call_function("div", greatest_overlap * (share.numerator + share.denominator), F.lit(share.numerator))
-    return both_sizes - F.col("n_shingles")
+    scaled_sizes = greatest_overlap * (share.numerator + share.denominator)
+    return F.call_function("div", scaled_sizes, F.lit(share.numerator)) - F.col("n_shingles")

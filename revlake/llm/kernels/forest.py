@@ -119,7 +119,9 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield length, alike["vec_id"].to_numpy(), from_lists(alike["embedding"])[0].reshape(-1, length).astype(float)
 
 
-def build_forest(ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_size: int, rng: np.random.Generator) -> Forest:
+def build_forest(
+    ids: np.ndarray, vectors: np.ndarray, n_trees: int, leaf_size: int, rng: np.random.Generator
+) -> Forest:
     vectors, numbers = np.unique(vectors, axis=0, return_inverse=True)
     numbers, ids = np.unique(np.column_stack([numbers.ravel(), ids]), axis=0).T
     # One more coordinate puts all points on a sphere, where the largest inner product is the least distance
@@ -154,7 +156,7 @@ def _build_tree(points: np.ndarray, depth: int, rng: np.random.Generator) -> tup
 
 
 def _leading_candidates(forest: Forest, queries: np.ndarray, visited: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Pairs of a query and a vector, among which are its ``k`` best in the visited leaves and all that tie with them."""
+    """Pairs of a query and a vector, among which are its ``k`` best in the visited leaves, ties included."""
     products = np.empty((visited.size, forest.leaves.shape[1]))
     order = np.argsort(visited, axis=None)
     leaves, firsts = np.unique(visited.ravel()[order], return_index=True)

@@ -21,6 +21,9 @@ from revlake.session import materialize, shuffle_partitions
 SHARD_ROWS = 16_384
 SHARD_COMPONENTS = 1 << 22
 
+# Tasks fall on partitions by hash, so there must be some to spare for few tasks to share one.
+_PARTITIONS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class ForestIndex:
@@ -82,5 +85,5 @@ def _each_below(count: int) -> Column:
 
 def _by_task(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
     """The number of partitions is stated because the work on them is far more than their bytes suggest."""
-    n_partitions = min(4 * n_tasks, 4 * shuffle_partitions(rows.sparkSession))
+    n_partitions = _PARTITIONS_PER_TASK * min(n_tasks, shuffle_partitions(rows.sparkSession))
     return rows.withColumn("task", task).repartition(n_partitions, "task").groupBy("task")

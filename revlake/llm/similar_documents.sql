@@ -5,8 +5,9 @@ WITH texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))
+    ]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (

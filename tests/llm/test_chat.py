@@ -43,7 +43,8 @@ def as_tuples(rendered):
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    rows = [(1, 0, "system", "S"), (1, 3, "Ann Lee", "bye"), (1, 1, "Ann Lee", "hi"), (1, 2, "Bo", "yo"), (1, 4, "Cy", "")]
+    rows = [(1, 0, "system", "S"), (1, 3, "Ann Lee", "bye"), (1, 1, "Ann Lee", "hi")]
+    rows += [(1, 2, "Bo", "yo"), (1, 4, "Cy", "")]
     template = ChatTemplate(system="[sys] ", user="[%s] ", assistant="[me] ", end="$", separator=" ")
     rendered = render(rotate_perspectives(conversations(spark, rows)), template).sort("perspective").collect()
     assert [(row.text, [row.text[start:end] for start, end in row.loss_spans]) for row in rendered] == [

@@ -24,7 +24,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     rng = random.Random(1)
     clean = [(doc_id, prose(rng, 200), rng.choice(["web", "web", "books", None])) for doc_id in [*range(80), None]]
     clean.append((80, prose(rng, 60_000), "books"))
-    junk = [(100 + n, "### ".join(prose(rng, 50).split()), "web") for n in range(10)] + [(110, None, None), (111, "", "")]
+    junk = [(100 + n, "### ".join(prose(rng, 50).split()), "web") for n in range(10)]
+    junk += [(110, None, None), (111, "", "")]
     copies = [(200, clean[0][1], "web"), (201, clean[1][1] + " The end.", None), clean[2]]
     leaks = [(300, f"{prose(rng, 900)} {item} {prose(rng, 900)}", "books")]
     docs = with_clashing_columns(table(spark, SCHEMA, clean + junk + copies + leaks), "keep", "component_id", "rate")

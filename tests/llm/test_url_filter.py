@@ -68,7 +68,8 @@ def test_verdicts_equal_a_trial_of_every_rule(spark, as_on_a_cluster, max_filter
 
 def test_odd_pages_entries_and_rules(spark):
     long_url = "http://" + "a." * 50_000 + "test" + "/b" * 50_000
-    pages = [(1, None), (2, ""), (3, "bad.test"), *[(4, "http://bad.test")] * 2, (None, "ftp://bad.test/"), (5, long_url)]
+    pages = [(1, None), (2, ""), (3, "bad.test"), *[(4, "http://bad.test")] * 2]
+    pages += [(None, "ftp://bad.test/"), (5, long_url)]
     listed = [None, "", "http://bad.test/", "bad.test", long_url]
     rules = [("allow", "A.test", None), ("block", None, "/"), (None, "test", ""), ("block", "", "")]
     assert_same_rows(
