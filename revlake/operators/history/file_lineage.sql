@@ -15,7 +15,9 @@ continued AS (
     WINDOW history AS (PARTITION BY repo_id, path ORDER BY committed_at, pushed_at)
 ),
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY repo_id, committed_at, pushed_at, text, change_type ORDER BY path) AS place
+    SELECT
+        *,
+        row_number() OVER (PARTITION BY repo_id, committed_at, pushed_at, text, change_type ORDER BY path) AS place
     FROM continued
 ),
 renames AS (

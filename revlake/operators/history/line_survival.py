@@ -24,7 +24,8 @@ def line_survival(captures: DataFrame, changes: DataFrame, end: datetime) -> Dat
     the next revision that lacks it, and is censored if it lasts until ``end``. Captured lines are of unknown age and
     do not count. ``survival`` is the estimated share of lines that outlive each age.
     """
-    events = materialize(_arrivals_and_departures(revisions(captures, changes).where(F.col("revised_at") < moment(end))))
+    observed = revisions(captures, changes).where(F.col("revised_at") < moment(end))
+    events = materialize(_arrivals_and_departures(observed))
     lives = along_timelines(events, ["line"], REVISION_ORDER, death=next_row("revised_at")).where("is_birth")
     seconds = whole_seconds_between(F.col("revised_at"), F.coalesce("death.revised_at", moment(end)))
     ages = lives.groupBy(F.floor(seconds / _DAY_SECONDS).alias("age_days")).agg(
@@ -33,7 +34,8 @@ def line_survival(captures: DataFrame, changes: DataFrame, end: datetime) -> Dat
     # One task orders the ages, of which the calendar allows only so many.
     n_at_risk = F.sum(F.col("n_died") + F.col("n_censored")).over(Window.orderBy(F.desc("age_days")))
     survival = F.product(1 - F.col("n_died") / F.col("n_at_risk")).over(Window.orderBy("age_days"))
-    return ages.select("age_days", n_at_risk.alias("n_at_risk"), "n_died", "n_censored").withColumn("survival", survival)
+    risks = ages.select("age_days", n_at_risk.alias("n_at_risk"), "n_died", "n_censored")
+    return risks.withColumn("survival", survival)
 
 
 def _arrivals_and_departures(history: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def _renames(counted: DataFrame) -> DataFrame:
     """Deletes and adds are numbered and matched by number, so a text that is moved many times makes no extra pairs."""
     text = [*COMMIT, "moved"]
     numbered = along_timelines(counted.dropna(subset="moved"), [*text, "change_type"], ["path"], place=row_number())
-    old, new = (F.max(F.when(F.col("change_type") == kind, F.struct("change_id", "path"))) for kind in ("delete", "add"))
+    change = F.struct("change_id", "path")
+    old, new = (F.max(F.when(F.col("change_type") == kind, change)) for kind in ("delete", "add"))
     pairs = numbered.groupBy(*text, "place").agg(old.alias("old"), new.alias("new"))
     return pairs.dropna(subset=["old", "new"]).select(
         "repo_id",

@@ -57,12 +57,19 @@ class Slices:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's slice. It rises along a group, and is 0 throughout a group without cuts."""
-        steps = F.lit([1 << power for power in reversed(range(self.n_cuts.bit_length() or 1))])
+        if not self.n_cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        steps = F.lit([1 << power for power in reversed(range(self.n_cuts.bit_length()))])
 
-        def search(n_before: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, n_before + step - 1) < self._position, n_before + step).otherwise(n_before)
+        def cuts_before(position: Column) -> Column:
+            def advance(count: Column, step: Column) -> Column:
+                return F.when(F.get(self._cuts, count + step - 1) < position, count + step).otherwise(count)
 
-        return rows.withColumn(SLICE, F.when(self.in_cut_group(), F.aggregate(steps, F.lit(0), search)).otherwise(0))
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # As the element of an array, the position is computed once and not at every step of the binary search.
+        number = F.transform(F.array(self._position), cuts_before)[0]
+        return rows.withColumn(SLICE, F.when(self.in_cut_group(), number).otherwise(0))
 
     def deal(self, rows: DataFrame, *, overlap: bool = False) -> DataFrame:
         """Shuffle ``rows`` by slice. With ``overlap``, the rows at a cut also head the next slice, marked as such."""

@@ -11,11 +11,12 @@ from tests.support.tables import Capture, Tables
 
 def test_every_file_with_a_text_gets_its_named_kind_and_a_guess(spark, data_dir):
     def named_kind(path):
-        return next((kind for kind, ends in EXTENSIONS.items() for end in ends if path.lower().endswith(f".{end}")), None)
+        kinds = (kind for kind, ends in EXTENSIONS.items() for end in ends if path.lower().endswith(f".{end}"))
+        return next(kinds, None)
 
-    files = brute_force.latest_contents(Tables.read(data_dir))
+    files = [file for file, text in brute_force.latest_contents(Tables.read(data_dir)).items() if text]
     result = queries.file_kind_guess(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in result], [(*file, named_kind(file[1])) for file, text in files.items() if text])
+    assert_same_rows([row[:3] for row in result], [(repo_id, path, named_kind(path)) for repo_id, path in files])
     assert {row.guessed_kind for row in result} <= EXTENSIONS.keys()
 
 

@@ -10,8 +10,10 @@ from revlake import queries
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys, configure):
+def plan_of(spark, sample_dir, capsys, configure, monkeypatch):
     """The steps of a query's physical plan, each as the paragraph that ``explain`` prints about it."""
+    # A checkpoint would hide the steps before it.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def steps(name: str, kind: str) -> list[str]:
@@ -35,7 +37,7 @@ def plan_of(spark, sample_dir, capsys, configure):
         ("line_ending_audit", 3),
         ("code_search", 1),
         ("snapshot_diff", 1),
-        ("restored_revisions", 1),
+        ("restored_revisions", 2),
         ("version_bumps", 1),
         ("word_history", 1),
         ("history_gaps", 1),

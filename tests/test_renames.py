@@ -37,7 +37,8 @@ def test_a_file_keeps_its_identity_through_many_renames_and_its_old_path_starts_
 
 
 def test_lines_live_from_the_change_that_writes_them_and_again_when_they_return(run):
-    changes = [change(1, "edit", "f", "old\na\na\nb\n", 1), change(2, "edit", "f", "b", 3.5), change(3, "edit", "f", "a\nb", 6)]
+    edits = [("old\na\na\nb\n", 1), ("b", 3.5), ("a\nb", 6)]
+    changes = [change(number, "edit", "f", text, on_day) for number, (text, on_day) in enumerate(edits)]
     assert run(queries.line_survival, captures=[Capture(1, "f", "old")], changes=changes, end=day(10)) == [
         (2, 3, 1, 0, pytest.approx(2 / 3)),
         (4, 2, 0, 1, pytest.approx(2 / 3)),

@@ -9,6 +9,7 @@ import pytest
 from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 
+from revlake import queries
 from revlake.cli import main
 from revlake.session import CHECKPOINT_DIR, fresh_folder, materialize
 from tests.support.compare import assert_same_rows
@@ -34,6 +35,16 @@ def test_a_cluster_must_name_a_shared_folder(master):
         fresh_folder(session_without_shared_folder(master), "job")
 
 
+@pytest.mark.parametrize(("name", "needs_folder"), [("line_blame", False), ("folder_checksums", True)])
+def test_whether_a_report_needs_the_shared_folder_does_not_depend_on_size(
+    spark, awkward_dir, either_plan, monkeypatch, name, needs_folder
+):
+    checkpointed = []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: checkpointed.append(rows) or rows.limit(0))
+    getattr(queries, name)(spark, awkward_dir)
+    assert bool(checkpointed) == needs_folder
+
+
 def test_a_single_machine_that_names_none_uses_the_folder_that_goes_with_its_session(spark):
     folder = fresh_folder(session_without_shared_folder("local[2]"), "job")
     assert Path(folder).parent == Path(SparkFiles.getRootDirectory())

@@ -45,7 +45,7 @@ def test_the_index_survives_stops_between_its_two_tables_and_a_word_is_found_in_
 def test_pruning_keeps_what_a_checkout_at_the_cutoff_needs_however_often_it_is_stopped(spark, run, store):
     rows = {
         "captures": [Capture(1, "f", "freed"), Capture(2, "g", "é"), Capture(3, "h", "gone")],
-        "changes": [Change(1, "f", "é", day(2)), Change(2, "g", "", day(5)), Change(3, "h", None, change_type="delete")],
+        "changes": [Change(1, "f", "é", day(2)), Change(2, "g", "", day(5)), Change(3, "h", change_type="delete")],
     }
     for _ in range(4):
         with stopped_at_commit(2):
