@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revlake.llm.kernels.arrays import from_binaries, to_binaries
+from revlake.llm.kernels.arrays import from_binaries, offsets_of, ranges, row_sums, to_binaries
 
 TALLIES = "key_range int, chunk int, keys binary, counts binary"
 TOTALS = "key_range int, chunk int, totals binary"
@@ -24,7 +25,7 @@ def with_known_totals(work: Callable[..., pa.Table], n_known: int) -> Callable[[
     def apply(rows: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("key_range")
         packed = (replies.filter(pc.equal(replies["count_no"], number))["totals"] for number in range(n_known))
-        return work(rows, *(from_binaries(totals)[0].view(np.float32) for totals in packed))
+        return work(rows, *map(_unpack_counts, packed))
 
     return apply
 
@@ -40,7 +41,7 @@ def by_key_range(tally: Callable[..., tuple[np.ndarray, np.ndarray]], n_ranges:
                 "key_range": key_ranges.astype(np.int32),
                 "chunk": pa.repeat(rows["chunk"][0], len(key_ranges)),
                 "keys": to_binaries(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES], lengths),
-                "counts": to_binaries(counts.astype(np.uint32), lengths),
+                "counts": _pack_counts(counts, lengths),
             }
         )
 
@@ -52,7 +53,22 @@ def add_up(messages: pa.Table) -> pa.Table:
     key_bytes, sizes = from_binaries(messages["keys"])
     keys = np.pad(key_bytes.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
     _, places = np.unique(keys, return_inverse=True)
-    counts = from_binaries(messages["counts"])[0].view(np.uint32).reshape(len(keys), -1)
-    totals = np.column_stack([np.bincount(places, column) for column in counts.T]).astype(np.float32)
-    replies = to_binaries(totals[places], sizes // _KEY_BYTES)
+    counts = _unpack_counts(messages["counts"]).reshape(len(keys), -1)
+    totals = np.column_stack([np.bincount(places, column) for column in counts.T]).astype(np.int64)
+    replies = _pack_counts(totals[places], sizes // _KEY_BYTES)
     return messages.select(["key_range", "chunk"]).append_column("totals", replies)
+
+
+def _pack_counts(counts: np.ndarray, n_keys: np.ndarray) -> pa.Array:
+    """Most counts are small, so each takes as many bytes of seven bits as it needs. The eighth marks its last."""
+    values = counts.ravel()
+    sizes = np.maximum(np.frexp(values)[1] + 6, 7) // 7
+    data = (np.repeat(values, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) & 0x7F
+    data[offsets_of(sizes)[1:] - 1] |= 0x80
+    return to_binaries(data, row_sums(sizes, n_keys * math.prod(counts.shape[1:])))
+
+
+def _unpack_counts(messages: pa.ChunkedArray) -> np.ndarray:
+    data, _ = from_binaries(messages)
+    sizes = np.diff(np.flatnonzero(data >= 0x80), prepend=-1)
+    return row_sums((data & 0x7F).astype(np.int64) << 7 * ranges(0, sizes), sizes)
