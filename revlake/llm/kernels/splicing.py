@@ -31,7 +31,6 @@ from revlake.llm.kernels.words import text_slices
 _LOOK_AHEAD_CHARS, _LOOK_AHEAD_WORDS = 16, 2
 
 _ENCODED_BYTES_AT_A_TIME = 1 << 16
-_POOLED_BYTES_AT_A_TIME = 8 << 20
 
 
 class Encoder(Protocol):
@@ -98,12 +97,10 @@ class _TokenizersEncoder:
         settings = json.loads(model) | {"truncation": None, "padding": None, "post_processor": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self.special_chars = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
-        self._spaces_begin_words = _spaces_begin_words(settings)
+        self._is_plain = _is_plain_byte_level(settings)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        if not self._spaces_begin_words:
-            return self._count_each(texts)
-        return np.concatenate([self._count_pooled(part) for part in text_slices(texts, _POOLED_BYTES_AT_A_TIME)])
+        return self._count_pooled(texts) if self._is_plain else self._count_each(texts)
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -117,27 +114,40 @@ class _TokenizersEncoder:
         return np.array([len(encoding) for batch in batches for encoding in batch], np.int64)
 
     def _count_pooled(self, texts: pa.Array) -> np.ndarray:
-        """Cut the texts before each space that follows a visible ASCII character, and encode equal pieces once."""
-        data, sizes = from_binaries(texts)
-        offsets = offsets_of(sizes)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        pooled = pieces.dictionary_encode()
-        counts = self._count_each(pooled.dictionary)[pooled.indices.to_numpy()]
-        return row_sums(counts, np.diff(np.searchsorted(cuts, offsets)))
-
-
-def _spaces_begin_words(settings: dict) -> bool:
-    """Whether a space after a visible character is a stable boundary in any text, as it is for plain byte-level BPE."""
+        """Equal pieces of all the texts are encoded once."""
+        pieces, n_pieces = zip(*map(_cut_at_sure_boundaries, text_slices(texts)))
+        pooled = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        counts = self._count_each(pooled.dictionary).astype(np.int32)[pooled.indices.to_numpy()]
+        return row_sums(counts, np.concatenate(n_pieces))
+
+
+def _cut_at_sure_boundaries(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of the texts, and how many each has.
+
+    For plain byte-level BPE, these begin a word in any text: a space after a visible character, and a comma or full
+    stop after a letter. Only ASCII and the two-byte characters from U+00C0 on, which include no space, are looked at.
+    """
+    data, sizes = from_binaries(texts)
+    before, after = data[:-1], data[1:]
+    follows_visible = (before >= ord("!")) & (before <= ord("~"))
+    follows_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    follows_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = follows_visible & (after == ord(" ")) | follows_letter & ((after == ord(",")) | (after == ord(".")))
+    is_cut[offsets_of(sizes)] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.diff(np.searchsorted(cuts, offsets_of(sizes)))
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether nothing but the usual byte-level pattern decides what happens around spaces, commas and full stops."""
     splitter = settings["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    specials_take_spaces = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]
+    has_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    specials_interfere = any(
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" ,.") for token in settings["added_tokens"]
     )
-    return is_plain and not (splitter["add_prefix_space"] or settings["normalizer"] or specials_take_spaces)
+    return has_pattern and not (splitter["add_prefix_space"] or settings["normalizer"] or specials_interfere)
 
 
 class _SentencePieceEncoder:
