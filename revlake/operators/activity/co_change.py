@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlake.model import COMMIT, FILE
 from revlake.plans.components import connected_components
 from revlake.plans.joins import join_in_blocks
-from revlake.plans.salting import look_up, with_totals
+from revlake.plans.salting import look_up, row_count, with_totals
 from revlake.session import materialize
 
 # How many of a commit's files, or of a file's commits, one task pairs with the others.
@@ -47,7 +47,7 @@ def co_change_groups(changes: DataFrame) -> DataFrame:
     touches = _repeated_touches(changes)
     roots = connected_components(_spanning_links(touches)).toDF("file_key", "root")
     members = materialize(touches.select("file_key", *FILE).distinct().join(roots, "file_key"))
-    groups = with_totals(members, ["root"], ["file_key"], least_path=F.min("path"), size=F.count("*"))
+    groups = with_totals(members, ["root"], ["file_key"], least_path=(F.min, "path"), size=row_count())
     files = _committed(changes).select(*FILE).distinct()
     return files.join(groups, list(FILE), "left").select(
         *FILE,
@@ -66,8 +66,8 @@ def _repeated_touches(changes: DataFrame) -> DataFrame:
     A change belongs to one commit and one file, so the least change id of each serves as its short key.
     The feed is read once.
     """
-    first_change, n_touches = F.min("change_id"), F.count("*")
-    touches = materialize(_committed(changes).groupBy(*COMMIT, "path").agg(first_change.alias("change_id")))
+    first_change, n_touches = (F.min, "change_id"), row_count()
+    touches = materialize(_committed(changes).groupBy(*COMMIT, "path").agg(F.min("change_id").alias("change_id")))
     in_commits = with_totals(touches, COMMIT, ["change_id"], commit_key=first_change, n_files=n_touches)
     in_files = with_totals(
         in_commits.drop("committed_at", "pushed_at"),
@@ -75,7 +75,7 @@ def _repeated_touches(changes: DataFrame) -> DataFrame:
         ["change_id"],
         file_key=first_change,
         n_commits=n_touches,
-        largest_commit=F.max(F.struct("n_files", "commit_key")),
+        largest_commit=(F.max, F.struct("n_files", "commit_key")),
     )
     return materialize(in_files.where((F.col("n_files") > 1) & (F.col("n_commits") > 1)).drop("change_id"))
 
@@ -133,7 +133,7 @@ def _spanning_links(touches: DataFrame) -> DataFrame:
         .select("file_key", "a.commit_key", "b.commit_key")
         .toDF("a", "smaller_commit", "larger_commit")
     )
-    from_commits = with_totals(shared_files, ["smaller_commit", "larger_commit"], ["a"], b=F.min("a"))
+    from_commits = with_totals(shared_files, ["smaller_commit", "larger_commit"], ["a"], b=(F.min, "a"))
     return from_files.unionByName(from_commits.select("a", "b").where(F.col("a") != F.col("b")))
 
 

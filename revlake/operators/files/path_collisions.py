@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.kernels.unicode_form import spellings
 from revlake.model import FILE
-from revlake.plans.salting import with_totals
+from revlake.plans.salting import row_count, with_totals
 
 
 def path_collisions(captures: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def path_collisions(captures: DataFrame) -> DataFrame:
         _spelled(paths),
         ["repo_id", "folded_path"],
         spread_by=["path"],
-        n_paths=F.count("*"),
-        least_nfc=F.min("nfc"),
-        greatest_nfc=F.max("nfc"),
-        least_lowered=F.min("lowered"),
-        greatest_lowered=F.max("lowered"),
+        n_paths=row_count(),
+        least_nfc=(F.min, "nfc"),
+        greatest_nfc=(F.max, "nfc"),
+        least_lowered=(F.min, "lowered"),
+        greatest_lowered=(F.max, "lowered"),
     )
     kind = (
         F.when(F.col("least_nfc") == F.col("greatest_nfc"), "unicode_form")

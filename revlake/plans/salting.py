@@ -7,9 +7,9 @@ costs one copy, and the plan is the same whatever the data. ``rows`` are read tw
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.session import shuffle_partitions
@@ -17,13 +17,21 @@ from revlake.session import shuffle_partitions
 # Salts fall on tasks at random, so it takes several for each task to load them evenly.
 _SALTS_PER_TASK = 16
 
+# One of `sum`, `min` and `max`, which can be applied to their own results, and what it is applied to.
+Total = tuple[Callable[[Column | str], Column], Column | str]
 
-def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column) -> DataFrame:
-    """Add to every row the aggregates ``totals`` of its group, which are combined map-side. Null is a key too."""
+
+def row_count() -> Total:
+    return F.sum, F.lit(1)
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total) -> DataFrame:
+    """Add to every row the ``totals`` of its group, which are taken by salt first. Null is a key too."""
     salted = _salted(rows, spread_by)
-    aggregates = (total.alias(name) for name, total in totals.items())
-    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salts"), *aggregates)
-    return _join_by_salt(salted, groups, keys, "left")
+    parts = salted.groupBy(*keys, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    copies = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
+    return join_null_safe(salted, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def look_up(
@@ -31,8 +39,8 @@ def look_up(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of ``rows`` to a ``table`` that has one row per key. Null is a key too."""
     salted = _salted(rows, spread_by)
-    wanted = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salts"))
-    return _join_by_salt(salted, join_null_safe(wanted, table, keys), keys, how)
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,8 +54,3 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The salt follows from a row's values, so a task that is run again sends the row to the same place."""
     n_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))
-
-
-def _join_by_salt(salted: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    copies = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlake.plans import slices, timeline
 from revlake.plans.components import connected_components
 from revlake.plans.joins import KeyFilter, join_in_blocks
-from revlake.plans.salting import look_up, with_totals
+from revlake.plans.salting import look_up, row_count, with_totals
 from revlake.session import HOT_GROUP_ROWS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -95,7 +95,7 @@ def test_heavier_rows_make_smaller_slices(skewed):
 def test_group_totals_equal_a_window_and_stay_spread_also_for_a_null_key(skewed, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     skewed = skewed.withColumn("key", F.nullif("key", F.lit(0)))
-    totals = with_totals(skewed, ["key"], ["id"], n=F.count("*"), least=F.min("value"))
+    totals = with_totals(skewed, ["key"], ["id"], n=row_count(), least=(F.min, "value"))
     group = Window.partitionBy("key")
     assert_same_rows(totals, skewed.select("*", F.count("*").over(group), F.min("value").over(group)))
     assert largest_task_share(totals) < 0.2
