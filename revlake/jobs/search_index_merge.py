@@ -14,8 +14,10 @@ from revlake.model import FILE, REVISION_SCHEMA
 from revlake.sources.stored import KeyedTable, StoredTable
 
 _WORD = r"[\p{L}\p{M}\p{Nd}_]+"
-_REVISION = ["is_change", "revision_id"]
-_POSTINGS_SCHEMA = "word string, is_change boolean, revision_id long, n_hits long, first_line_no long"
+_REVISION = [*FILE, "is_change", "revision_id"]
+_POSTINGS_SCHEMA = """
+    word string, repo_id long, path string, is_change boolean, revision_id long, n_hits long, first_line_no long
+"""
 
 
 class SearchIndex(RevisionMerge):
@@ -42,13 +44,14 @@ class SearchIndex(RevisionMerge):
 
     def read(self) -> DataFrame:
         """Each word with each file that holds it, how often, and the first line that does."""
-        return self._in_current_files(self.postings.read())
+        return _current(self.postings.read(), self.table.read())
 
     def look_up(self, word: str) -> DataFrame:
-        """The rows of :meth:`read` for one word, from the one bucket that holds it."""
+        """The rows of :meth:`read` for one word, from its bucket of postings and the buckets of their files."""
         lowered = ascii_lower(F.lit(word))
         near = self.postings.read(near=self._spark.range(1).select(lowered.alias("word")))
-        return self._in_current_files(near.where(F.col("word") == lowered))
+        postings = near.where(F.col("word") == lowered)
+        return _current(postings, self.table.read(near=postings.select(*FILE)))
 
     def sweep(self) -> None:
         """Rewrite the postings without the outdated ones."""
@@ -67,8 +70,9 @@ class SearchIndex(RevisionMerge):
         if not self.postings.has_noted(progress):
             self.postings.append(_postings(self.table.read_last_commit()), progress)
 
-    def _in_current_files(self, postings: DataFrame) -> DataFrame:
-        return postings.join(self.table.read(), _REVISION).select("word", *FILE, "n_hits", "first_line_no")
+
+def _current(postings: DataFrame, files: DataFrame) -> DataFrame:
+    return postings.join(files, _REVISION, "left_semi").select("word", *FILE, "n_hits", "first_line_no")
 
 
 def _postings(revisions: DataFrame) -> DataFrame:
