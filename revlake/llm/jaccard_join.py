@@ -101,8 +101,8 @@ def _distinct_rows_in_blocks(rows: DataFrame) -> DataFrame:
     distinct = weighed.groupBy("fingerprint", "n_shingles", "n_rarest", "anchor", "load").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.first("shared").alias("shared")
     )
-    anchored = with_totals(distinct, ["anchor"], ["doc_id"], n_parts=F.ceil(2 * F.sum("load") / BLOCK_ENTRIES))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("n_parts"))
+    anchored = with_totals(distinct, ["anchor"], ["doc_id"], anchor_load=(F.sum, "load"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(2 * F.col("anchor_load") / BLOCK_ENTRIES))
     return anchored.withColumn("block", F.pmod(F.pmod("anchor", F.lit(n_blocks)) + part, F.lit(n_blocks)))
 
 

@@ -57,7 +57,7 @@ class WarcArchive:
             F.sha1(payload).alias("payload_digest"),
             F.length(payload).alias("payload_bytes"),
         )
-        last_page = F.max(F.struct("page_id", "url"))
+        last_page = F.max, F.struct("page_id", "url")
         grouped = with_totals(described, ["payload_digest", "payload_bytes"], ["page_id", "url"], last=last_page)
         revisits = (F.col("payload_bytes") >= revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("last.page_id"))
         roles = {
