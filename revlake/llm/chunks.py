@@ -2,8 +2,11 @@
 
 The plain way, a row per occurrence joined to a table of counts, shuffles ten times the corpus and sends every
 occurrence of a common n-gram to one task. Here the documents are dealt into *chunks* of a few megabytes. A chunk
-sends each of its distinct keys once, packed by range of keys; each range adds up what it got and replies. So the
-most common n-gram costs one entry per chunk, and no table of counts is ever collected or broadcast.
+sends each of its distinct keys once, packed by range of keys; each range is added up in one place, which replies. So
+the most common n-gram costs one entry per chunk, and no table of counts is ever collected or broadcast.
+
+If every chunk of a huge corpus wrote to every other, most messages would hold a single key. So a chunk writes to a
+bounded number, which add up and pass on. That takes one hop up to 256 GB of text, and two up to petabytes.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from revlake.session import shuffle_partitions
 CHUNK_BYTES = 8 << 20
 _BYTES_PER_ROW = 32
 
+MAX_FAN_OUT = 1 << 15
+
 
 class Chunks:
     """Rows with a ``doc_id`` and a ``text``, dealt by id. Every step over them reads the same shuffle.
@@ -35,8 +40,11 @@ class Chunks:
     def __init__(self, rows: DataFrame) -> None:
         n_bytes = rows.agg(F.sum(byte_count(F.col("text")) + _BYTES_PER_ROW)).first()[0] or 1
         self._n_tasks = shuffle_partitions(rows.sparkSession)
-        self._n_chunks = self._n_tasks * math.ceil(n_bytes / CHUNK_BYTES / self._n_tasks)
-        self._rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(self._n_chunks)).cast("int"))
+        n_chunks = self._n_tasks * math.ceil(n_bytes / CHUNK_BYTES / self._n_tasks)
+        n_hops = max(1, math.ceil(math.log(n_chunks, MAX_FAN_OUT)))
+        fan_out = math.ceil(n_chunks ** (1 / n_hops))
+        self._first_hop = tallies.Hop(fan_out, n_hops)
+        self._rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(fan_out**n_hops)).cast("int"))
 
     def count(self, tally: Callable[..., tuple[np.ndarray, np.ndarray]], *known: DataFrame) -> DataFrame:
         """The corpus-wide totals of what ``tally`` counts, to be passed as ``known`` to later steps.
@@ -44,17 +52,29 @@ class Chunks:
         ``tally`` is called like the ``work`` of :meth:`apply`. It returns a chunk's distinct 64-bit hashes in
         ascending order, and one count or one row of counts for each.
         """
-        messages = self.apply(tallies.by_key_range(tally, self._n_chunks), tallies.TALLIES, *known)
-        return self._grouped(messages, "key_range").applyInArrow(tallies.add_up, tallies.TOTALS)
+        hop = self._first_hop
+
+        def send(rows: pa.Table, *totals: np.ndarray) -> pa.Table:
+            return hop.send(rows["chunk"][0], *tally(rows, *totals))
+
+        return self._replies(self.apply(send, tallies.MESSAGES, *known), hop)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *known: DataFrame) -> DataFrame:
         """Call ``work`` with each chunk's rows and, for each ``known`` count, a flat array of its keys' totals."""
-        chunks = self._grouped(self._rows, "chunk")
+        chunks = self._by_chunk(self._rows)
         if not known:
             return chunks.applyInArrow(lambda rows: work(rows), schema)
         numbered = (totals.withColumn("count_no", F.lit(number)) for number, totals in enumerate(known))
-        replies = self._grouped(reduce(DataFrame.unionByName, numbered), "chunk")
+        replies = self._by_chunk(reduce(DataFrame.unionByName, numbered))
         return chunks.cogroup(replies).applyInArrow(tallies.with_known_totals(work, len(known)), schema)
 
-    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(self._n_tasks, number).groupBy(number)
+    def _replies(self, messages: DataFrame, hop: tallies.Hop) -> DataFrame:
+        inboxes = self._by_chunk(messages)
+        if hop.number == hop.n_hops - 1:
+            return inboxes.applyInArrow(lambda inbox: hop.answer(inbox), tallies.REPLIES)
+        onward = inboxes.applyInArrow(lambda inbox: hop.pass_on(inbox), tallies.MESSAGES)
+        answered = inboxes.cogroup(self._by_chunk(self._replies(onward, hop.following())))
+        return answered.applyInArrow(lambda inbox, replies: hop.answer(inbox, replies), tallies.REPLIES)
+
+    def _by_chunk(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._n_tasks, "chunk").groupBy("chunk")

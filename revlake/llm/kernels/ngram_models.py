@@ -13,7 +13,8 @@ from revlake.llm.kernels.words import combine, word_hashes
 
 LOSSES = "doc_id long, is_target boolean, n_tokens long, target_loss array<double>, background_loss array<double>"
 
-_START, _END, _UNKNOWN, _ANY_TOKEN = np.arange(1, 5, dtype=np.uint64)
+# These stand among hashes of words, and keys are told apart by their leading bits.
+_START, _END, _UNKNOWN, _ANY_TOKEN = combine(np.arange(1, 5, dtype=np.uint64), np.uint64(0))
 
 
 def count_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,14 @@
-"""The messages in which chunks of a corpus learn the corpus-wide counts of their keys."""
+"""The messages in which chunks of a corpus learn the corpus-wide counts of their keys.
+
+Both kinds go from a ``sender`` to a ``chunk``. A reply has the totals in the order of the message that it answers,
+and so needs no keys.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,54 +16,73 @@ import pyarrow.compute as pc
 
 from revlake.llm.kernels.arrays import from_binaries, offsets_of, ranges, row_sums, to_binaries
 
-TALLIES = "key_range int, chunk int, keys binary, counts binary"
-TOTALS = "key_range int, chunk int, totals binary"
+MESSAGES = "chunk int, sender int, keys binary, counts binary"
+REPLIES = "chunk int, sender int, totals binary"
 
-# A key's high bits choose its range, and only this many of its low bytes are sent. A range holds about a million
-# keys at any size of corpus, so about one key in a million has another's count added to its own.
+# Besides the bits that choose its way, a key is sent with this many bytes. About a million keys end up together at
+# any size of corpus, so about one key in a million has another's count added to its own.
 _KEY_BYTES = 5
 
 
+class Hop(NamedTuple):
+    """One of the ``n_hops`` steps on which a key travels to the chunk that adds it up.
+
+    Chunks are numbered in base ``fan_out``, and each hop replaces one digit of the number by the next of the key.
+    """
+
+    fan_out: int
+    n_hops: int
+    number: int = 0
+
+    def send(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Cut ascending ``keys`` and their counts into one message for each value of their leading digit."""
+        digits, lengths = np.unique((keys >> 32) * np.uint64(self.fan_out) >> 32, return_counts=True)
+        remainders = (keys * np.uint64(self.fan_out)).astype(">u8").view(np.uint8).reshape(-1, 8)
+        step = self.fan_out**self.number
+        receivers = sender.as_py() + (digits.astype(np.int32) - sender.as_py() // step % self.fan_out) * step
+        columns = [to_binaries(remainders[:, : self._key_bytes()], lengths), _pack_counts(counts, lengths)]
+        return pa.table([receivers, pa.repeat(sender, len(digits)), *columns], ["chunk", "sender", "keys", "counts"])
+
+    def pass_on(self, messages: pa.Table) -> pa.Table:
+        """Add up what came on this hop, and send the sums on the next."""
+        keys, _, sums = self._add_up(messages)
+        return self.following().send(messages["chunk"][0], keys, sums)
+
+    def answer(self, messages: pa.Table, replies: pa.Table | None = None) -> pa.Table:
+        """Reply with the totals: the sums of what came on the last hop, or else the ``replies`` from the next."""
+        _, places, totals = self._add_up(messages)
+        if replies is not None:
+            totals = _unpack_counts(replies.sort_by("sender")["totals"]).reshape(totals.shape)
+        n_keys = pc.binary_length(messages["keys"]).to_numpy() // self._key_bytes()
+        packed = _pack_counts(totals[places], n_keys)
+        return pa.table({"chunk": messages["sender"], "sender": messages["chunk"], "totals": packed})
+
+    def following(self) -> Hop:
+        return self._replace(number=self.number + 1)
+
+    def _key_bytes(self) -> int:
+        return min(8, _KEY_BYTES + math.ceil((self.n_hops - self.number - 1) * math.log2(self.fan_out) / 8))
+
+    def _add_up(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys in order, the place among them of each key that came, and their summed counts."""
+        sent = from_binaries(messages["keys"])[0].reshape(-1, self._key_bytes())
+        widened = np.pad(sent, ((0, 0), (0, 8 - self._key_bytes()))).view(">u8").ravel().astype(np.uint64)
+        keys, places = np.unique(widened, return_inverse=True)
+        counts = _unpack_counts(messages["counts"]).reshape(len(places), -1)
+        return keys, places, np.column_stack([np.bincount(places, column) for column in counts.T]).astype(np.int64)
+
+
 def with_known_totals(work: Callable[..., pa.Table], n_known: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Hand ``work`` a chunk's rows, and for each finished count the totals in the order of the chunk's keys."""
 
     def apply(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        replies = replies.sort_by("key_range")
+        replies = replies.sort_by("sender")
         packed = (replies.filter(pc.equal(replies["count_no"], number))["totals"] for number in range(n_known))
         return work(rows, *map(_unpack_counts, packed))
 
     return apply
 
 
-def by_key_range(tally: Callable[..., tuple[np.ndarray, np.ndarray]], n_ranges: int) -> Callable[..., pa.Table]:
-    """Cut the ascending keys and the counts that ``tally`` finds in a chunk into one message per range of keys."""
-
-    def send(rows: pa.Table, *known: np.ndarray) -> pa.Table:
-        keys, counts = tally(rows, *known)
-        key_ranges, lengths = np.unique((keys >> 32) * np.uint64(n_ranges) >> 32, return_counts=True)
-        return pa.table(
-            {
-                "key_range": key_ranges.astype(np.int32),
-                "chunk": pa.repeat(rows["chunk"][0], len(key_ranges)),
-                "keys": to_binaries(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES], lengths),
-                "counts": _pack_counts(counts, lengths),
-            }
-        )
-
-    return send
-
-
-def add_up(messages: pa.Table) -> pa.Table:
-    """Answer each message of one range with the totals of its keys, in its own order and so without the keys."""
-    key_bytes, sizes = from_binaries(messages["keys"])
-    keys = np.pad(key_bytes.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
-    _, places = np.unique(keys, return_inverse=True)
-    counts = _unpack_counts(messages["counts"]).reshape(len(keys), -1)
-    totals = np.column_stack([np.bincount(places, column) for column in counts.T]).astype(np.int64)
-    replies = _pack_counts(totals[places], sizes // _KEY_BYTES)
-    return messages.select(["key_range", "chunk"]).append_column("totals", replies)
-
-
 def _pack_counts(counts: np.ndarray, n_keys: np.ndarray) -> pa.Array:
     """Most counts are small, so each takes as many bytes of seven bits as it needs. The eighth marks its last."""
     values = counts.ravel()

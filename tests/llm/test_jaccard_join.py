@@ -63,6 +63,13 @@ def test_no_link_is_lost_between_blocks(spark, as_on_a_cluster, monkeypatch, wid
     assert_same_rows(result, all_pairs(rows, width, threshold))
 
 
+def test_counts_that_take_three_hops_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 10_000)
+    rows = crowded_corpus()
+    assert_same_rows(jaccard_components(documents(spark, rows)), all_pairs(rows, 5, 0.8))
+
+
 def test_odd_rows_and_a_pair_just_on_the_threshold(spark):
     words, long_text = [f"w{number}" for number in range(23)], " ".join(invented_words(random.Random(1), 150_000))
     rows = [

@@ -49,8 +49,9 @@ def ids(spark, values):
     return table(spark, "doc_id long", [(value,) for value in values])
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_those_by_hand_also_on_odd_rows_and_after_a_loss(spark, as_on_a_cluster, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 5), (3, 100)])
+def test_losses_equal_those_by_hand_also_on_odd_rows(spark, as_on_a_cluster, monkeypatch, order, fan_out):
+    monkeypatch.setattr(chunks, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(chunks, "CHUNK_BYTES", 10_000)
     rng = random.Random(order)
     lengths = [40_000, *(rng.randrange(40) for _ in range(60))]
