@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from revlake import queries
 from revlake.session import build_session
@@ -21,14 +22,17 @@ _OPTION_HELP = {
     "new_at": "the later moment, in UTC",
     "old_at": "the earlier moment, in UTC",
     "places": "how many files are listed per repository",
-    "store": "the folder in which the job keeps its tables from run to run",
+    "store": "the folder in which the job keeps its tables from run to run (default: a new one in the shared folder)",
     "window_days": "how many days a window holds",
     "word": "the word to look for",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, module: ModuleType = queries, option_help: Mapping[str, str] = _OPTION_HELP
+) -> None:
+    """Run one of the queries in ``module``, whose keyword arguments ``option_help`` describes."""
+    options = vars(_parser(module, option_help).parse_args(arguments))
     query, data_dir, output = options.pop("query"), options.pop("data_dir"), options.pop("output")
     result = query(build_session(f"revlake {query.__name__}"), data_dir, **options)
     if output:
@@ -37,11 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="revlake", description="Report on repositories' files and their history.")
+def _parser(module: ModuleType, option_help: Mapping[str, str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=module.__package__, description="Run a query over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in inspect.getmembers(queries, inspect.isfunction):
-        if query.__module__ != queries.__name__:
+    for name, query in inspect.getmembers(module, inspect.isfunction):
+        if query.__module__ != module.__name__:
             continue
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
@@ -49,6 +53,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result as Parquet; by default a preview is shown")
         for option, default in (query.__kwdefaults__ or {}).items():
             parse = type(default).fromisoformat if isinstance(default, date) else type(default)
-            described = f"{_OPTION_HELP[option]} (default: {default or 'a new one under spark.checkpoint.dir'})"
+            described = f"{option_help[option]} (default: {default})" if default else option_help[option]
             command.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=described)
     return parser

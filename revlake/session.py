@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.revlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
+TABLE_BUCKETS = "spark.revlake.tableBuckets"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +22,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Merges and streams repeat the same plans, whose generated classes outnumber the default cache.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader for each session, generated code is compiled more slowly and is not shared with streams.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,6 +48,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """How many buckets a new stored table gets. More let a small batch skip more, and make smaller files."""
+    buckets = int(spark.conf.get(TABLE_BUCKETS, None) or math.ceil(shuffle_partitions(spark) / 4))
+    if buckets < 1:
+        raise ValueError(f"{TABLE_BUCKETS} must be positive, not {buckets}")
+    return buckets
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as it takes a query to copy them."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlake.plans.joins import KeyFilter
-from revlake.session import shuffle_partitions
+from revlake.session import table_buckets
 from revlake.sources.filesystem import SharedPath
 
 # Once this many folders of one generation have piled up they are rewritten as one of the next. A table of
@@ -44,8 +44,8 @@ class _Commit:
 class StoredTable:
     """A table that is appended to or replaced as a whole.
 
-    With ``bucket_by``, rows lie in folders by a hash of those columns. There are as many buckets as there were
-    shuffle partitions when the table was last written whole.
+    With ``bucket_by``, rows lie in folders by a hash of those columns. Their number is the one that the session
+    asked for when the table was last written whole.
     """
 
     def __init__(
@@ -172,7 +172,7 @@ class StoredTable:
         number = head.number + 1
         folder = f"commit_no={number}/attempt={uuid.uuid4().hex}"
         kept = {name: age for name, age in head.generations.items() if name not in replacing}
-        n_buckets = head.n_buckets if kept else shuffle_partitions(self._spark)
+        n_buckets = head.n_buckets if kept else table_buckets(self._spark)
         rows = rows.to(self._schema)
         if self._bucket_by:
             rows = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", *self._layout)

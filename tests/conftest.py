@@ -17,9 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            # Thousands of tiny tasks run faster without large memory pages or a class loader per session.
+            # Thousands of tiny tasks run faster without large memory pages.
             "spark.buffer.pageSize": "1m",
-            "spark.sql.artifact.isolation.enabled": "false",
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         },
     )

@@ -6,6 +6,7 @@ import pytest
 
 from revlake import queries
 from revlake.jobs import CurrentFiles, FeedLoad, FileHistory
+from revlake.session import TABLE_BUCKETS
 from revlake.sources.inputs import CAPTURES, CHANGES
 from tests.support.costs import recorded_steps, rows_scanned
 from tests.support.tables import Capture, Change, Tables, add_file, day
@@ -52,7 +53,7 @@ def test_a_merge_reads_as_much_text_in_many_batches_as_in_one(spark, tmp_path, j
 def test_a_small_batch_reads_little_of_a_large_store_and_reading_shuffles_little_text(
     spark, tmp_path, configure, job_type
 ):
-    configure({"spark.sql.shuffle.partitions": "30"})
+    configure({TABLE_BUCKETS: "30"})
     folder = Tables(captures=[Capture(n, f"f{n}") for n in range(6_000)], changes=[Change(1, "f7")]).write(tmp_path)
     job = job_type(spark, str(tmp_path / "store"))
     job.merge_captures(CAPTURES.read(spark, folder))
@@ -67,7 +68,9 @@ def test_a_small_batch_reads_little_of_a_large_store_and_reading_shuffles_little
     assert keys >= 6_000 and max(others) < 10
 
 
-def test_a_late_change_shuffles_no_other_repositorys_activity(spark, tmp_path):
+def test_a_late_change_shuffles_no_other_repositorys_activity(spark, tmp_path, configure):
+    configure({TABLE_BUCKETS: "8"})
+
     def deliver(changes):
         add_file(tmp_path, CHANGES, changes)
         queries.work_session_stream(spark, str(tmp_path), store=str(tmp_path / "store"))

@@ -14,6 +14,7 @@ from revlake import queries
 from revlake.jobs import RevisionPack, SearchIndex, TextStore
 from revlake.jobs.history_prune import MissingText
 from revlake.kernels.deltas import apply_difference, make_difference
+from revlake.session import TABLE_BUCKETS
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.costs import recorded_steps, rows_scanned
@@ -26,7 +27,8 @@ def store(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
-def test_the_index_survives_stops_between_its_two_tables_and_a_word_is_found_in_one_bucket(spark, awkward_dir, store):
+def test_the_index_survives_stops_and_a_word_is_found_in_one_bucket(spark, awkward_dir, store, configure):
+    configure({TABLE_BUCKETS: "8"})
     for commit, published in [(3, False), (3, True), (3, False)]:
         with stopped_at_commit(commit, published=published):
             queries.search_index_merge(spark, awkward_dir, store=store)
