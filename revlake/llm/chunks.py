@@ -34,13 +34,18 @@ MAX_FAN_OUT = 1 << 15
 class Chunks:
     """Rows with a ``doc_id`` and a ``text``, dealt by id. Every step over them reads the same shuffle.
 
-    Which rows a chunk holds follows from their ids, so a task that is run again finds the same keys.
+    Which rows a chunk holds follows from their ids, so a task that is run again finds the same keys. The steps must
+    count repeated rows once: they are left in unless they would overfill a chunk, since removing them takes a shuffle.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        n_bytes = rows.agg(F.sum(byte_count(F.col("text")) + _BYTES_PER_ROW)).first()[0] or 1
+        size = byte_count(F.col("text")) + _BYTES_PER_ROW
+        ids = rows.groupBy("doc_id").agg(F.sum(size).alias("all"), F.max(size).alias("largest"))
+        n_bytes, most_repeated_bytes = ids.agg(F.sum("all"), F.max(F.col("all") - F.col("largest"))).first()
+        if (most_repeated_bytes or 0) > CHUNK_BYTES:
+            rows = rows.distinct()
         self._n_tasks = shuffle_partitions(rows.sparkSession)
-        n_chunks = self._n_tasks * math.ceil(n_bytes / CHUNK_BYTES / self._n_tasks)
+        n_chunks = self._n_tasks * math.ceil((n_bytes or 1) / CHUNK_BYTES / self._n_tasks)
         n_hops = max(1, math.ceil(math.log(n_chunks, MAX_FAN_OUT)))
         fan_out = math.ceil(n_chunks ** (1 / n_hops))
         self._first_hop = tallies.Hop(fan_out, n_hops)

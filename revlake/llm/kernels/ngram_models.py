@@ -70,10 +70,12 @@ def losses(
 
 
 class _Chunk:
-    """The documents of a chunk. Its other rows each mark an id as belonging to the target."""
+    """The distinct documents of a chunk. Its other rows each mark an id as belonging to the target."""
 
     def __init__(self, rows: pa.Table) -> None:
         docs = rows.filter(pc.invert(rows["is_mark"]))
+        if len(docs["doc_id"].unique()) < len(docs):
+            docs = docs.group_by(["doc_id", "text"], use_threads=False).aggregate([])
         self.doc_ids = docs["doc_id"].to_numpy()
         self.is_target = np.isin(self.doc_ids, rows.filter(rows["is_mark"])["doc_id"].to_numpy())
         self.words, self.n_words = word_hashes(docs["text"])

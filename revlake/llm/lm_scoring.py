@@ -38,10 +38,10 @@ def cross_entropy_difference(
     * One size: background counts are scaled to the target's number of tokens, in place of sampling them.
 
     A document's own counts are taken out of the models that score it, so the target's scores are comparable with
-    the rest. The result has ``doc_id``, ``is_target``, ``n_tokens``, both losses and ``score``, one row per row.
+    the rest. The result has ``doc_id``, ``is_target``, ``n_tokens``, both losses and ``score``.
 
-    A null or blank text is just the end mark. Without any target, every score is 0. Repeated rows are counted and
-    scored each time. Rows without an id, and other columns, are ignored.
+    A null or blank text is just the end mark. Without any target, every score is 0. Repeated rows count once, and
+    different texts under one id give a row each. Rows without an id, and other columns, are ignored.
     """
     if order < 1 or min(smoothings, default=0) <= 0:
         raise ValueError(f"order and smoothings must be positive, not {order} and {smoothings}")

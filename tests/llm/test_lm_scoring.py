@@ -15,7 +15,7 @@ from tests.support.costs import recorded_steps
 
 
 def by_hand(rows, target_ids, order, smoothing):
-    docs = [(doc_id, words_of(text)) for doc_id, text in rows if doc_id is not None]
+    docs = [(doc_id, words_of(text)) for doc_id, text in set(rows) if doc_id is not None]
     in_target = Counter(word for doc_id, words in docs if doc_id in target_ids for word in words)
 
     def events(words):
@@ -56,7 +56,7 @@ def test_losses_equal_those_by_hand_also_on_odd_rows(spark, as_on_a_cluster, mon
     rng = random.Random(order)
     lengths = [40_000, *(rng.randrange(40) for _ in range(60))]
     rows = list(enumerate(" ".join(f"W{int(rng.paretovariate(0.7))}" for _ in range(n)) for n in lengths))
-    rows += [(70, None), (71, ""), (72, " \n"), rows[3], rows[4], (None, "w1 w2")]
+    rows += [(70, None), (71, ""), (72, " \n"), *[rows[3]] * 30 ** (order - 1), rows[4], (None, "w1 w2")]
     target_ids = [*range(1, 72, 3), 4, 999, None]
     docs = with_clashing_columns(documents(spark, rows), "chunk", "is_mark", "score")
 
