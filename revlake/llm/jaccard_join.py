@@ -98,12 +98,13 @@ def _distinct_rows_in_blocks(rows: DataFrame) -> DataFrame:
     share_of_block = F.greatest(F.array_size("shared"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
     weighed = rows.withColumn("load", share_of_block)
     n_blocks = math.ceil((weighed.agg(F.sum("load")).first()[0] or 1) / BLOCK_ENTRIES)
-    distinct = weighed.groupBy("fingerprint", "n_shingles", "n_rarest", "anchor", "load").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.first("shared").alias("shared")
+    distinct = weighed.groupBy("fingerprint", "anchor", "load").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
     )
     anchored = with_totals(distinct, ["anchor"], ["doc_id"], anchor_load=(F.sum, "load"))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(2 * F.col("anchor_load") / BLOCK_ENTRIES))
-    return anchored.withColumn("block", F.pmod(F.pmod("anchor", F.lit(n_blocks)) + part, F.lit(n_blocks)))
+    block = F.pmod(F.pmod("anchor", F.lit(n_blocks)) + part, F.lit(n_blocks))
+    return rows.join(anchored.select("doc_id", "n_copies", block.alias("block")), "doc_id")
 
 
 def _multiply_tiles(matrix: DataFrame, share: Fraction) -> DataFrame:
