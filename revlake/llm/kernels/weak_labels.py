@@ -51,18 +51,19 @@ class Labeller(NamedTuple):
 
 
 # Spoilt prose still has articles and full stops, so those speak for a text only if most of its words are plain.
+# Other scripts have their own, so there the lack of these says nothing.
 LABELLERS = (
     Labeller("plain words", 1, is_bad=lambda share: share.plain <= 0.55, is_good=lambda share: share.plain >= 0.75),
     Labeller(
         "function words",
         25,
-        is_bad=lambda share: share.function_word <= 0.05,
+        is_bad=lambda share: (share.function_word <= 0.05) & (share.other_script < 0.5),
         is_good=lambda share: (share.function_word >= 0.2) & (share.plain >= 0.6),
     ),
     Labeller(
         "sentences",
         50,
-        is_bad=lambda share: share.ends_sentence <= 0.01,
+        is_bad=lambda share: (share.ends_sentence <= 0.01) & (share.other_script < 0.5),
         is_good=lambda share: (share.ends_sentence >= 0.04) & (share.plain >= 0.6),
     ),
     Labeller("symbols", 6, is_bad=lambda share: share.symbolic >= 0.3),
@@ -126,6 +127,7 @@ class _Reading:
         self._traits = {
             **flaws,
             "plain": is_plain,
+            "other_script": kinds & (_SMALL | _CAPITAL | _BEYOND_ASCII) == _BEYOND_ASCII,
             "function_word": is_plain & is_listed,
             "ends_sentence": is_plain & (byte_kinds[words.ends - 1] == _SENTENCE_MARK),
         }

@@ -9,18 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake import llm
+from revlake.llm.tables import read_table
 from revlake.session import fresh_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def plain_sql(query: str) -> str:
-    """The DuckDB SQL that restates a query with its default arguments, for checking it on small tables."""
-    return Path(__file__).with_name(f"{query}.sql").read_text(encoding="utf-8")
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose, learned from the corpus without labels, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")

@@ -6,6 +6,7 @@ import hashlib
 from collections import defaultdict
 
 from revlake.llm import ChatTemplate, queries, render, rotate_perspectives
+from revlake.llm.tables import read_table
 from tests.llm.support import table, uses_python, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -57,7 +58,7 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
 def test_the_query_equals_the_rendering_by_hand_and_runs_no_python(spark, sample_dir):
     result = queries.chat_perspectives(spark, sample_dir)
     assert not uses_python(result)
-    assert_same_rows(as_tuples(result), by_hand(queries.read_table(spark, sample_dir, "conversations").collect()))
+    assert_same_rows(as_tuples(result), by_hand(read_table(spark, sample_dir, "conversations").collect()))
 
 
 def test_odd_turns_and_a_conversation_of_many_parts(spark, either_plan):

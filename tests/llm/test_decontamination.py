@@ -10,6 +10,7 @@ from functools import cache
 import pytest
 
 from revlake.llm import decontamination, drop_contaminated, find_contamination, queries
+from revlake.llm.tables import read_table
 from tests.llm.support import documents, invented_words, plan_of, shingles_of, table, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows
 
@@ -35,8 +36,8 @@ def benchmark(spark, items):
 
 
 def test_the_query_finds_every_pair_and_shuffles_no_document(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    items = queries.read_table(spark, sample_dir, "benchmark").collect()
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    items = read_table(spark, sample_dir, "benchmark").collect()
     result = queries.contaminated_documents(spark, sample_dir)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
     assert not result.isEmpty()

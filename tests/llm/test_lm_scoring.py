@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from revlake.llm import chunks, cross_entropy_difference, queries
+from revlake.llm.tables import read_table
 from tests.llm.support import documents, lose_shuffle_output, table, with_clashing_columns, words_of
 from tests.support.costs import recorded_steps
 
@@ -74,7 +75,7 @@ def test_without_a_target_every_score_is_zero_and_without_documents_there_is_non
 
 
 def test_good_documents_that_the_target_lacks_score_lower_than_junk(spark, sample_root):
-    docs, labels = (queries.read_table(spark, str(sample_root / "sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, str(sample_root / "sf0.1"), name) for name in ("documents", "labels"))
     scores = cross_entropy_difference(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
     held_out = scores.where("NOT is_target").join(labels, "doc_id").toPandas()
     good, junk = (held_out.score[held_out.quality == quality].to_numpy() for quality in (1, 0))
@@ -84,7 +85,7 @@ def test_good_documents_that_the_target_lacks_score_lower_than_junk(spark, sampl
 def test_the_query_scores_every_document_from_one_shuffle_of_the_texts(spark, sample_dir):
     with recorded_steps(spark) as steps:
         scores = queries.cross_entropy_scores(spark, sample_dir).collect()
-    assert len(scores) == queries.read_table(spark, sample_dir, "documents").count()
+    assert len(scores) == read_table(spark, sample_dir, "documents").count()
     assert sum(step.kind == "Exchange" and step.n_rows >= len(scores) for step in steps) == 1
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake.llm import mixing, poisson_mix, queries, source_rates
+from revlake.llm.tables import read_table
 from tests.llm.support import table, uses_python, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -88,4 +89,4 @@ def test_an_empty_table_gives_no_row(spark):
 def test_the_query_is_about_one_epoch_and_runs_no_python(spark, sample_dir):
     mixed = queries.source_mix(spark, sample_dir)
     assert not uses_python(mixed)
-    assert mixed.count() == pytest.approx(queries.read_table(spark, sample_dir, "documents").count(), rel=0.15)
+    assert mixed.count() == pytest.approx(read_table(spark, sample_dir, "documents").count(), rel=0.15)

@@ -10,6 +10,7 @@ import pytest
 
 from revlake.llm import ForestIndex, neighbours, queries
 from revlake.llm.kernels import forest
+from revlake.llm.tables import read_table
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -41,7 +42,7 @@ def checked_recall(result, vectors, query_ids, k):
 
 def test_the_query_finds_nine_in_ten(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    vectors = np.stack(queries.read_table(spark, folder, "embeddings").sort("vec_id").toPandas().embedding)
+    vectors = np.stack(read_table(spark, folder, "embeddings").sort("vec_id").toPandas().embedding)
     assert checked_recall(queries.nearest_neighbours(spark, folder), vectors, range(0, len(vectors), 20), 20) >= 0.9
 
 

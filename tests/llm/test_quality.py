@@ -9,6 +9,7 @@ import pytest
 
 from revlake.llm import QualityClassifier, queries
 from revlake.llm.quality import LabelModel
+from revlake.llm.tables import read_table
 from tests.llm.support import documents, prose, with_clashing_columns
 
 
@@ -40,7 +41,7 @@ def test_expectation_maximisation_recovers_accuracies_and_beats_a_majority():
 
 def test_the_query_agrees_with_the_hand_made_labels(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    judged = queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    judged = queries.quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     share_kept = judged.toPandas().groupby("quality").keep.mean()
     assert share_kept[1] > 0.995 and share_kept[0] < 0.03
 
@@ -65,6 +66,13 @@ def test_a_clean_corpus_loses_nothing_and_a_spoilt_one_keeps_nothing(spark):
     assert kept_ids(docs.where("doc_id < 0")) == []
 
 
+def test_prose_in_another_script_is_kept(spark):
+    other_script = {ord(letter): 0x4E00 + ord(letter) for letter in "abcdefghijklmnopqrstuvwxyzé"} | {ord("."): "。"}
+    rows = mixed_corpus()
+    rows += [(1_000 + doc_id, text.lower().translate(other_script)) for doc_id, text in rows[-60:]]
+    assert kept_ids(documents(spark, rows)) == sorted(doc_id for doc_id, _ in rows if doc_id >= 0)
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(1), 150_000)
     odd = [(400, None), (401, ""), (402, " \n"), *[(403, "Yes.")] * 2, (None, "It has no id."), (404, long_text)]

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from revlake.llm import count_tokens, queries
 from revlake.llm.kernels import splicing
+from revlake.llm.tables import read_table
 from tests.llm.support import documents, plan_of, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -69,7 +70,7 @@ def test_an_overlap_is_widened_over_a_huge_word_and_narrow_again_after_it(name):
 
 
 def test_the_query_counts_as_the_library_does_in_one_pass(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir, "documents").collect()
+    docs = read_table(spark, sample_dir, "documents").collect()
     counts = [(doc.doc_id, len(doc.text.encode()), len(whole_encoder(FILES[0])(doc.text))) for doc in docs]
     result = queries.token_counts(spark, sample_dir)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
