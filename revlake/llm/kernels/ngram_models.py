@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revlake.llm.kernels.arrays import offsets_of, opens_run, owners_of, ranges, row_sums, to_lists
+from revlake.llm.kernels.arrays import offsets_of, opens_run, owners_of, ranges, to_lists
 from revlake.llm.kernels.words import combine, word_hashes
 
 LOSSES = "doc_id long, is_target boolean, n_tokens long, target_loss array<double>, background_loss array<double>"

@@ -15,7 +15,7 @@ from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
-def judge(spark, pages, listed=(), rules=None, **options):
+def verdicts(spark, pages, listed=(), rules=None, **options):
     pages = with_clashing_columns(table(spark, "page_id long, url string", pages), "host", "keys", "verdict")
     rules = None if rules is None else table(spark, "verdict string, host string, path string", rules)
     result = filter_urls(pages, table(spark, "url string", [(url,) for url in listed]), rules, **options)
@@ -62,7 +62,7 @@ def test_verdicts_equal_a_trial_of_every_rule(spark, as_on_a_cluster, max_filter
         return page_id, rule, decision, is_listed
 
     urls = [(page_id, f"https://{host.upper()}{path}#top") for page_id, (host, path) in pages]
-    result = judge(spark, urls, map("/".join, listed), rules, max_filter_bytes=max_filter_bytes)
+    result = verdicts(spark, urls, map("/".join, listed), rules, max_filter_bytes=max_filter_bytes)
     assert_same_rows(result, [verdict(page_id, *place) for page_id, place in pages])
 
 
@@ -73,7 +73,7 @@ def test_odd_pages_entries_and_rules(spark):
     listed = [None, "", "http://bad.test/", "bad.test", long_url]
     rules = [("allow", "A.test", None), ("block", None, "/"), (None, "test", ""), ("block", "", "")]
     assert_same_rows(
-        judge(spark, pages, listed, rules),
+        verdicts(spark, pages, listed, rules),
         [
             *((page_id, None, "allow", False) for page_id in (1, 2, 3)),
             *((page_id, None, "block", True) for page_id in (4, 4, None)),
@@ -83,5 +83,5 @@ def test_odd_pages_entries_and_rules(spark):
 
 
 def test_empty_tables(spark):
-    assert judge(spark, [], ["bad.test"]).collect() == []
-    assert_same_rows(judge(spark, [(1, "http://a.test/")], rules=[]), [(1, None, "allow", False)])
+    assert verdicts(spark, [], ["bad.test"]).collect() == []
+    assert_same_rows(verdicts(spark, [(1, "http://a.test/")], rules=[]), [(1, None, "allow", False)])
