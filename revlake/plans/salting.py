@@ -1,7 +1,7 @@
 """Giving rows what is known about their key, without gathering the rows of a key in one task.
 
 Each row gets a *salt* from columns that vary within its group, and rows are shuffled by key and salt. What is
-known about a key is copied to just the salts that its rows have. So a hot key spreads over all tasks, a rare key
+known about a key is copied to just the salts that its rows have. So a hot key spreads over most tasks, a rare key
 costs one copy, and the plan is the same whatever the data. ``rows`` are read twice, once for only a few columns.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from revlake.session import shuffle_partitions
 
-# Salts fall on tasks at random, so it takes several for each task to load them evenly.
-_SALTS_PER_TASK = 16
+# There is a salt for each task, so a key's totals gather no more rows than those of any aggregate. Salts fall on
+# tasks at random, though, and a few would fall unevenly.
+_LEAST_SALTS = 128
 
 # One of `sum`, `min` and `max`, which can be applied to their own results, and what it is applied to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -52,5 +53,5 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The salt follows from a row's values, so a task that is run again sends the row to the same place."""
-    n_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_salts = max(shuffle_partitions(rows.sparkSession), _LEAST_SALTS)
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))
