@@ -12,7 +12,7 @@ import pytest
 from revlake.llm import chunks, cross_entropy_difference, queries
 from revlake.llm.tables import read_table
 from tests.llm.support import documents, lose_shuffle_output, table, with_clashing_columns, words_of
-from tests.support.costs import recorded_steps
+from tests.support.costs import recorded_steps, rows_scanned
 
 
 def by_hand(rows, target_ids, order, smoothing):
@@ -86,7 +86,10 @@ def test_the_query_scores_every_document_from_one_shuffle_of_the_texts(spark, sa
     with recorded_steps(spark) as steps:
         scores = queries.cross_entropy_scores(spark, sample_dir).collect()
     assert len(scores) == read_table(spark, sample_dir, "documents").count()
-    assert sum(step.kind == "Exchange" and step.n_rows >= len(scores) for step in steps) == 1
+    # The texts are read to take their sizes, which are summed by id, and once more to deal them into chunks.
+    assert rows_scanned(steps, "documents", "text") == 2 * len(scores)
+    sizes, texts = (step.description for step in steps if step.kind == "Exchange" and step.n_rows >= len(scores))
+    assert "doc_id" in sizes and "chunk" in texts
 
 
 def test_the_smoothing_suits_the_target(spark):
