@@ -5,7 +5,8 @@ of ``A`` are dealt into *blocks* of bounded size, and a task computes a *tile* o
 Bounds that follow from the sizes of the sets keep nearly all of the product from being computed:
 
 1. A column with one entry adds to no overlap, and a row with too few other columns has no link. Both go.
-2. Equal rows are multiplied once, however many copies there are.
+2. Rows of one size that are then equal have the same overlaps, and are multiplied once. Those are exact copies, and
+   texts that differ only in what no other has, such as one page with a million different serial numbers.
 3. A row goes to a tile only if the other block has one of its rarest columns, in a row of a fitting size.
 
 Pairs never leave a task: a tile gives one row per linked document, and those are merged into components.
@@ -52,14 +53,16 @@ def jaccard_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.
 
     roots = connected_components(linked.select("doc_id", "root").toDF("a", "b")).toDF("doc_id", "root")
     link_counts = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    are_linked = _copies_are_linked(share)
     classes = matrix.join(roots.join(link_counts, "doc_id"), "doc_id", "left").select(
         "fingerprint",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
+        F.coalesce("root", F.when(are_linked, F.col("doc_id"))).alias("root"),
+        (F.coalesce("n_links", F.lit(0)) + F.when(are_linked, F.col("n_copies") - 1).otherwise(0)).alias("n_links"),
     )
     members = look_up(rows.where(has_entries), classes, ["fingerprint"], spread_by=["doc_id"])
-    loners = rows.where(~has_entries).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    return members.unionByName(loners).select("doc_id", "n_shingles", "component_id", "n_links")
+    loners = rows.where(~has_entries).withColumns({"root": F.lit(None), "n_links": F.lit(0)})
+    component_id = F.coalesce("root", "doc_id").alias("component_id")
+    return members.unionByName(loners).select("doc_id", "n_shingles", component_id, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,15 +83,20 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
 
 
 def _incidence_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Every document's row without its private columns, and a 128-bit ``fingerprint`` of the whole row."""
+    """Every document's row without its private columns, and a 128-bit ``fingerprint`` of that and its size."""
     chunks = Chunks(docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()))
     frequencies = chunks.count(partial(incidence.column_sums, width=width))
     rows = chunks.apply(partial(incidence.shared_rows, width=width, threshold=share), incidence.ROWS, frequencies)
-    private_part = F.when(F.array_size("shared") < F.col("n_shingles"), F.col("doc_id"))
-    halves = (F.xxhash64(F.lit(seed), "shared", private_part) for seed in range(2))
+    halves = (F.xxhash64(F.lit(seed), "shared", "n_shingles") for seed in range(2))
     return rows.withColumn("fingerprint", F.struct(*halves))
 
 
+def _copies_are_linked(share: Fraction) -> Column:
+    """Whether rows with one fingerprint are similar to each other. They overlap in just their shared columns."""
+    overlap = F.array_size("shared").cast("long")
+    return overlap * share.denominator >= (2 * F.col("n_shingles") - overlap) * share.numerator
+
+
 def _distinct_rows_in_blocks(rows: DataFrame) -> DataFrame:
     """Each distinct row once, under its least id, with its ``n_copies`` and its ``block``.
 

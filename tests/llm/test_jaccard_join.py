@@ -84,6 +84,18 @@ def test_odd_rows_and_a_pair_just_on_the_threshold(spark):
     assert {row.doc_id: row.component_id for row in result if row.doc_id != row.component_id} == {6: 5, 11: 10, 14: 13}
 
 
+def test_texts_that_differ_only_in_words_of_their_own_are_linked_by_their_overlap(spark):
+    rng = random.Random(5)
+    close, apart, bridged = (invented_words(rng, 44) for _ in range(3))
+    texts = [close + invented_words(rng, 5) for _ in range(3)]
+    texts += [page + invented_words(rng, 6) for page in (apart, bridged) for _ in range(3)]
+    rows = list(enumerate(map(" ".join, [*texts, bridged])))
+    result = jaccard_components(documents(spark, rows)).sort("doc_id").collect()
+    assert_same_rows(result, all_pairs(rows, 5, 0.8))
+    assert [row.component_id for row in result] == [0, 0, 0, 3, 4, 5, 6, 6, 6, 6]
+    assert [row.n_links for row in result] == [2, 2, 2, 0, 0, 0, 1, 1, 1, 3]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, None), (None, "a b"), (None, "a b")]
     docs = with_clashing_columns(documents(spark, rows), "row", "repeat_no", "component_id")
