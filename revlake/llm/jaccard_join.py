@@ -10,11 +10,15 @@ Bounds that follow from the sizes of the sets keep nearly all of the product fro
 3. A row goes to a tile only if the other block has one of its rarest columns, in a row of a fitting size.
 
 Pairs never leave a task: a tile gives one row per linked document, and those are merged into components.
+
+To count the links within a group of different texts takes time in the square of its size. The components alone do
+not: a few tiles show most of a large group to be connected, and then its blocks need not meet each other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -25,20 +29,26 @@ from revlake.llm.chunks import Chunks
 from revlake.llm.kernels import incidence
 from revlake.llm.thresholds import exact_share
 from revlake.plans.components import connected_components
-from revlake.plans.salting import look_up, with_totals
+from revlake.plans.salting import join_null_safe, look_up, with_totals
 from revlake.session import materialize, shuffle_partitions
 
 # A block has about this many rows or this many entries, whichever comes first.
 BLOCK_ROWS = 512
 BLOCK_ENTRIES = 1 << 19
 
+# How often the rows of a crowded anchor are dealt at random to find its large groups.
+_TRIAL_DEALS = 2
+
 
-def jaccard_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """For each ``doc_id``: its ``n_shingles``, the least id that links reach as ``component_id``, and ``n_links``.
 
     A document's set is the distinct runs of ``width`` words in its ``text``, where ASCII white space separates
     words and A to Z are lowered. Shingles are compared by 64-bit hash. Two documents are linked if the size of
     their intersection is at least ``threshold`` times that of their union; ``n_links`` counts the direct links.
+    Without ``count_links`` that column is left out. The components are the same, and large ones cost far less.
 
     A text of fewer words is one shingle. A null or blank text has none and is linked to nothing. Rows that share
     an id are one document with the shingles of them all. Rows without an id, and other columns, are ignored.
@@ -49,12 +59,11 @@ def jaccard_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.
     rows = materialize(_incidence_rows(docs, width, share))
     has_entries = F.col("n_rarest") > 0
     matrix = materialize(_distinct_rows_in_blocks(rows.where(has_entries)))
-    linked = materialize(_multiply_tiles(matrix, share))
+    linked = materialize(_all_links(matrix, share) if count_links else _spanning_links(matrix, share))
 
-    roots = connected_components(linked.select("doc_id", "root").toDF("a", "b")).toDF("doc_id", "root")
     link_counts = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     are_linked = _copies_are_linked(share)
-    classes = matrix.join(roots.join(link_counts, "doc_id"), "doc_id", "left").select(
+    classes = matrix.join(_roots(linked).join(link_counts, "doc_id"), "doc_id", "left").select(
         "fingerprint",
         F.coalesce("root", F.when(are_linked, F.col("doc_id"))).alias("root"),
         (F.coalesce("n_links", F.lit(0)) + F.when(are_linked, F.col("n_copies") - 1).otherwise(0)).alias("n_links"),
@@ -62,7 +71,8 @@ def jaccard_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.
     members = look_up(rows.where(has_entries), classes, ["fingerprint"], spread_by=["doc_id"])
     loners = rows.where(~has_entries).withColumns({"root": F.lit(None), "n_links": F.lit(0)})
     component_id = F.coalesce("root", "doc_id").alias("component_id")
-    return members.unionByName(loners).select("doc_id", "n_shingles", component_id, "n_links")
+    components = members.unionByName(loners).select("doc_id", "n_shingles", component_id, "n_links")
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -70,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
 
     Of rows that share that id, the one with the greatest text stays. Rows without an id all stay.
     """
-    components = jaccard_components(docs, width=width, threshold=threshold)
+    components = jaccard_components(docs, width=width, threshold=threshold, count_links=False)
     copies = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     has_id = F.col("doc_id").isNotNull()
     kept = (
@@ -98,36 +108,79 @@ def _copies_are_linked(share: Fraction) -> Column:
 
 
 def _distinct_rows_in_blocks(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, under its least id, with its ``n_copies`` and its ``block``.
-
-    Rows with one anchor go to one block, which keeps most links on the diagonal of the product. An anchor that
-    would fill more than half a block is cut into parts, so a huge group of near copies spreads over many.
-    """
-    share_of_block = F.greatest(F.array_size("shared"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
-    weighed = rows.withColumn("load", share_of_block)
-    n_blocks = math.ceil((weighed.agg(F.sum("load")).first()[0] or 1) / BLOCK_ENTRIES)
-    distinct = weighed.groupBy("fingerprint", "anchor", "load").agg(
+    """Each distinct row once, under its least id, with its ``n_copies``, its anchor's ``n_parts`` and its ``block``."""
+    distinct = rows.groupBy("fingerprint", "anchor", _load().alias("load")).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
     )
-    anchored = with_totals(distinct, ["anchor"], ["doc_id"], anchor_load=(F.sum, "load"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(2 * F.col("anchor_load") / BLOCK_ENTRIES))
-    block = F.pmod(F.pmod("anchor", F.lit(n_blocks)) + part, F.lit(n_blocks))
-    return rows.join(anchored.select("doc_id", "n_copies", block.alias("block")), "doc_id")
+    dealt = _dealt_by_anchor(distinct, _count_blocks(rows))
+    return rows.join(dealt.select("doc_id", "n_copies", "n_parts", "block"), "doc_id")
+
+
+def _load() -> Column:
+    """How much of a block a row takes, in entries."""
+    return F.greatest(F.array_size("shared"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
+
+
+def _count_blocks(rows: DataFrame) -> int:
+    return math.ceil((rows.agg(F.sum(_load())).first()[0] or 1) / BLOCK_ENTRIES)
+
+
+def _dealt_by_anchor(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """Rows with one anchor go to one ``block``, which keeps most links on the diagonal of the product.
+
+    An anchor that would fill more than half a block is cut into ``n_parts``, so a huge group spreads over many.
+    """
+    anchored = with_totals(rows, ["anchor"], ["doc_id"], anchor_load=(F.sum, "load"))
+    n_parts = F.ceil(2 * F.col("anchor_load") / BLOCK_ENTRIES)
+    block = F.pmod(F.pmod("anchor", F.lit(n_blocks)) + F.pmod(F.xxhash64("doc_id"), n_parts), F.lit(n_blocks))
+    return anchored.withColumns({"n_parts": n_parts, "block": block})
+
+
+def _all_links(matrix: DataFrame, share: Fraction) -> DataFrame:
+    return _multiply_tiles(matrix.join(_visits(matrix, share, _any_two), "doc_id"), share)
+
 
+def _spanning_links(matrix: DataFrame, share: Fraction) -> DataFrame:
+    """Links that give the same components as all would. Only pairs that are known to be connected are left out.
 
-def _multiply_tiles(matrix: DataFrame, share: Fraction) -> DataFrame:
+    The rows of each crowded anchor are dealt into trial blocks, which are multiplied by themselves. Each large group
+    that this connects gets blocks of its own, and the remaining rows close up into as few blocks as they fill.
+    """
+    crowded = matrix.where(F.col("n_parts") > 2).withColumn("deal", F.explode(F.lit(list(range(_TRIAL_DEALS)))))
+    trial_block = F.xxhash64("anchor", "deal", F.pmod(F.xxhash64("deal", "doc_id"), "n_parts"))
+    known = _roots(_multiply_tiles(crowded.withColumns({"block": trial_block, "other_block": trial_block}), share))
+
+    weighed = matrix.select("doc_id", "anchor", _load().alias("load"))
+    grouped = with_totals(weighed.join(known, "doc_id"), ["root"], ["doc_id"], group_load=(F.sum, "load"))
+    n_blocks = F.ceil(F.col("group_load") / BLOCK_ENTRIES)
+    own_block = F.xxhash64("root", F.pmod(F.xxhash64("doc_id"), n_blocks)).alias("block")
+    settled = materialize(grouped.where(n_blocks > 1).select("doc_id", own_block, "root"))
+    others = _dealt_by_anchor(weighed.join(settled, "doc_id", "left_anti"), _count_blocks(matrix))
+    places = settled.drop("root").union(others.select("doc_id", "block"))
+    matrix = materialize(matrix.drop("block").join(places, "doc_id"))
+
+    visits = _visits(matrix, share, partial(_not_of_one_group, groups=settled.select("block", "root").distinct()))
+    return _multiply_tiles(matrix.join(visits, "doc_id"), share).unionByName(known, allowMissingColumns=True)
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.select("doc_id", "root").toDF("a", "b")).toDF("doc_id", "root")
+
+
+def _multiply_tiles(placed: DataFrame, share: Fraction) -> DataFrame:
+    """Each of the ``placed`` rows takes part in the tile of its ``block`` and its ``other_block``."""
     tile = {"left_block": F.least("block", "other_block"), "right_block": F.greatest("block", "other_block")}
-    placed = matrix.select("doc_id", "n_shingles", "n_copies", "shared", "block").join(_visits(matrix, share), "doc_id")
+    placed = placed.withColumns(tile).select("doc_id", "n_shingles", "n_copies", "shared", "block", *tile)
     # The number of tasks is stated because the work on a tile is far more than its bytes suggest.
-    tiles = placed.withColumns(tile).repartition(shuffle_partitions(matrix.sparkSession), *tile).groupBy(*tile)
+    tiles = placed.repartition(shuffle_partitions(placed.sparkSession), *tile).groupBy(*tile)
     return tiles.applyInArrow(lambda rows: incidence.tile_links(rows, share), incidence.LINKS)
 
 
-def _visits(matrix: DataFrame, share: Fraction) -> DataFrame:
+def _visits(matrix: DataFrame, share: Fraction, pair_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each ``doc_id`` with every ``other_block``, its own included, in which it may have a partner.
 
-    Blocks are matched on their summaries per column, so no key of a join has more rows than a block or than
-    there are blocks.
+    ``pair_up`` matches blocks on their *cells*, their summaries per column, so no key of a join has more rows than a
+    block or than there are blocks.
     """
     entries = matrix.select("*", F.posexplode(F.slice("shared", 1, F.col("n_rarest"))).alias("place", "gram")).select(
         "gram", "block", "doc_id", "n_shingles", _largest_partner(share).alias("largest_partner")
@@ -137,15 +190,28 @@ def _visits(matrix: DataFrame, share: Fraction) -> DataFrame:
         F.min("n_shingles").alias("least_size"),
         F.max("largest_partner").alias("greatest_size"),
     )
-    meetings = (
-        cells.select("gram", "block")
-        .join(cells.withColumnRenamed("block", "other_block"), "gram")
-        .where((F.col("block") != F.col("other_block")) | (F.col("n_entries") > 1))
-    )
+    meetings = pair_up(cells).where((F.col("block") != F.col("other_block")) | (F.col("n_entries") > 1))
     sizes_fit = (F.col("least_size") <= F.col("largest_partner")) & (F.col("n_shingles") <= F.col("greatest_size"))
     return entries.join(meetings, ["gram", "block"]).where(sizes_fit).select("doc_id", "other_block").distinct()
 
 
+def _any_two(cells: DataFrame) -> DataFrame:
+    """Each ``gram`` of each ``block``, with the cell of every ``other_block`` that has it."""
+    return cells.select("gram", "block").join(cells.withColumnRenamed("block", "other_block"), "gram")
+
+
+def _not_of_one_group(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """As :func:`_any_two`, without the blocks to which ``groups`` gives the same ``root``.
+
+    A cell meets the other groups first and only then their cells, so the pairs within a group are never formed.
+    """
+    cells = materialize(cells.join(groups, "block", "left"))
+    others = cells.withColumnsRenamed({"block": "other_block", "root": "other_root"})
+    wanted = cells.select("gram", "block", "root").join(others.select("gram", "other_root").distinct(), "gram")
+    are_apart = F.coalesce(F.col("root") != F.col("other_root"), F.lit(True))
+    return join_null_safe(wanted.where(are_apart), others, ["gram", "other_root"])
+
+
 def _largest_partner(share: Fraction) -> Column:
     """The size of the largest set that a row can be linked to if the entry at ``place`` is the first they share."""
     greatest_overlap = (F.array_size("shared") - F.col("place")).cast("long")

@@ -23,6 +23,7 @@ from tests.llm.support import (
 )
 from tests.support.brute_force import components
 from tests.support.compare import assert_same_rows
+from tests.support.costs import recorded_steps
 
 
 def all_pairs(rows, width, threshold):
@@ -63,6 +64,29 @@ def test_no_link_is_lost_between_blocks(spark, as_on_a_cluster, monkeypatch, wid
     assert_same_rows(result, all_pairs(rows, width, threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_rows"), [(4, 0.85, 8), (2, 0.7, 16)])
+def test_components_are_the_same_when_links_are_not_counted(spark, monkeypatch, width, threshold, block_rows):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", block_rows)
+    rows = crowded_corpus()
+    result = jaccard_components(documents(spark, rows), width=width, threshold=threshold, count_links=False)
+    lose_shuffle_output(spark)
+    assert_same_rows(result, [row[:3] for row in all_pairs(rows, width, threshold)])
+
+
+def test_large_groups_are_thinned_without_multiplying_them_by_themselves(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 32)
+    rng = random.Random(7)
+    page, tags = invented_words(rng, 260), invented_words(rng, 40)
+    first, second, bridge, stranger = page[:200], page[36:236], page[18:218], page[60:]
+    texts = [[*body, *ending] for body in (first, second) for ending in combinations(tags, 2)]
+    rows = list(enumerate(map(" ".join, [*texts, *texts, bridge, stranger])))
+    with recorded_steps(spark) as steps:
+        kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert_same_rows(kept, [rows[0], rows[-1]])
+    n_sent_to_tiles = sum(step.n_rows for step in steps if "left_block" in step.description)
+    assert len(texts) < n_sent_to_tiles < 5 * len(texts)
+
+
 def test_counts_that_take_three_hops_give_the_same_links(spark, monkeypatch):
     monkeypatch.setattr(chunks, "MAX_FAN_OUT", 3)
     monkeypatch.setattr(chunks, "CHUNK_BYTES", 10_000)
@@ -106,6 +130,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_gives_no_row(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_the_sparse_product_equals_the_dense_one():
