@@ -7,7 +7,7 @@ Containment Index", 2019). As in LSH Ensemble (Zhu et al., 2016), the index is p
 partition is tuned to its upper bound: its sketches are longer than the number of shingles that a match may lack, so
 no match is missed. Candidates are then verified against all shingles of the item.
 
-The documents are never shuffled. They are read once for each *shard* of the items, whose index is broadcast.
+The search shuffles no document. They are read once for each *shard* of the items, whose index is broadcast.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.text import byte_count
+from revlake.functions.text import byte_count, digest
 from revlake.llm.kernels import containment
 from revlake.llm.thresholds import exact_share
+from revlake.plans.joins import KeyFilter
+from revlake.plans.salting import join_null_safe
 from revlake.session import materialize
 
 # The text of one shard of items. Its index is three to five times as large.
@@ -47,10 +49,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, width: int = 5, thr
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item."""
-    for shard, matches in enumerate(_matches_by_shard(items, width, threshold)):
-        # The checkpoint keeps a task from having to hold the indexes of several shards.
-        docs = (materialize(docs) if shard else docs).where(F.array_size(matches) == 0)
-    return docs
+    *has_earlier_item, has_last_item = (F.array_size(found) > 0 for found in _matches_by_shard(items, width, threshold))
+    if has_earlier_item:
+        # A task holds the index of one shard, so the other shards only name the documents that have to go.
+        docs = _without(docs, reduce(DataFrame.union, map(docs.where, has_earlier_item)))
+    return docs.where(~has_last_item)
+
+
+def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose id and text are not among ``unwanted``. Few but those with an unwanted id are shuffled."""
+    identity = ["doc_id", digest(F.col("text")).alias("digest")]
+    unwanted = materialize(unwanted.select(*identity).distinct())
+    rows, suspects = docs.select(*identity, F.struct("*").alias("row")), KeyFilter(unwanted, ["doc_id"])
+    cleared = join_null_safe(suspects.passed(rows), unwanted, unwanted.columns, "left_anti")
+    return suspects.refused(rows).select("row.*").union(cleared.select("row.*"))
 
 
 def _matches_by_shard(items: DataFrame, width: int, threshold: float) -> Iterator[Column]:

@@ -13,6 +13,7 @@ from revlake.llm import decontamination, drop_contaminated, find_contamination,
 from revlake.llm.tables import read_table
 from tests.llm.support import documents, invented_words, plan_of, shingles_of, table, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows
+from tests.support.costs import recorded_steps
 
 _PUNCTUATION_AS_SPACE = str.maketrans(dict.fromkeys(string.punctuation, " "))
 
@@ -64,7 +65,21 @@ def test_edited_and_scattered_items_of_all_sizes_are_found(spark, monkeypatch, t
     assert_same_rows(drop_contaminated(*frames, threshold=threshold), clean)
 
 
-def test_odd_documents_and_items(spark):
+def test_with_many_shards_no_clean_document_is_stored_or_shuffled(spark, as_on_a_cluster, monkeypatch, tmp_path):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 600)
+    rng = random.Random(3)
+    texts = [" ".join(invented_words(rng, 20)) for _ in range(200)]
+    rows = [*enumerate(texts), *((doc_id, "shares only its id") for doc_id in range(10))]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    with recorded_steps(spark) as steps:
+        kept = drop_contaminated(spark.read.parquet(str(tmp_path / "docs")), benchmark(spark, rows[:10]))
+        assert_same_rows(kept, rows[10:])
+    assert kept.inputFiles() and max(step.n_rows for step in steps if step.kind == "Exchange") <= 20
+
+
+@pytest.mark.parametrize("shard_bytes", [60, 1 << 20])
+def test_odd_documents_and_items(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     question = "Wie groß ist die Straße, die nach Übersee führt?"
     filler = " ".join(invented_words(random.Random(1), 120_000))
     docs = [(1, None), (2, ""), *[(3, question.upper())] * 2, (None, question), (4, f"{filler} «x» {question}!!")]
