@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors, and its search for the largest inner products."""
+"""Random-projection trees: the trunk that gives a vector its cells, and a shard's forest with its search."""
 
 from __future__ import annotations
 
@@ -12,15 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revlake.llm.kernels.arrays import from_lists, offsets_of, ranges, slices_by_weight
+from revlake.llm.kernels.arrays import from_lists, offsets_of, ranges, slices_by_weight, to_lists
 
-FORESTS = "shard int, n_dimensions int, n_vectors long, forest binary"
-NEIGHBOURS = "query_id long, vec_id long, score double"
+FORESTS = "cell int, shard int, n_dimensions int, n_vectors long, forest binary"
+NEIGHBOURS = "query_id long, vec_id long, score double, cell int"
 
+_FORESTS = pa.schema(
+    dict.fromkeys(["cell", "shard", "n_dimensions"], pa.int32()) | {"n_vectors": pa.int64(), "forest": pa.binary()}
+)
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # The queries on which a search measures its recall, and the numbers that it holds at a time.
 _TRIAL_QUERIES = 128
 _NUMBERS_AT_A_TIME = 1 << 22
+# The trunk does not halve a cell that has no more than this many vectors of the sample.
+_SAMPLED_PER_CELL = 8
 
 
 class Forest(NamedTuple):
@@ -38,31 +43,62 @@ class Forest(NamedTuple):
     """For the leaves of all trees, the numbers of their vectors, filled up with -1."""
 
 
+def build_trunk(sample: pa.Table, n_cells: int, seed: int) -> Forest:
+    """The planes of one tree over the directions of the sample's most common length of vector. Its leaves are cells."""
+    nothing = 1, np.zeros(1, np.int64), np.ones((1, 1))
+    _, ids, vectors = max(_by_length(sample), key=lambda alike: len(alike[1]), default=nothing)
+    leaf_size = max(_SAMPLED_PER_CELL, math.ceil(len(ids) / n_cells))
+    tree = build_forest(ids, _unit(vectors), 1, leaf_size, np.random.default_rng(seed))
+    return tree._replace(vectors=vectors[:0], n_copies=ids[:0], ids=ids[:0], leaves=tree.leaves[:, :0])
+
+
+def nearest_cells(embeddings: pa.Array, trunk: Forest, count: int) -> pa.Array:
+    """Each vector's ``count`` most promising cells, its own first. Vectors of other lengths share one further cell."""
+    values, lengths = from_lists(pa.chunked_array([embeddings]))
+    fits = lengths == trunk.vectors.shape[1]
+    vectors = values[np.repeat(fits, lengths)].reshape(-1, trunk.vectors.shape[1]).astype(float)
+    n_listed = np.where(fits, count, 1)
+    cells = np.full(n_listed.sum(), len(trunk.leaves), np.int32)
+    if len(vectors):
+        parts = slices_by_weight(np.full(len(vectors), count * len(trunk.leaves).bit_length()), _NUMBERS_AT_A_TIME)
+        listed = np.vstack([_first_leaves(trunk, vectors[part], count) for part in parts])
+        cells[np.repeat(fits, n_listed)] = listed.ravel()
+    return to_lists(cells, n_listed)
+
+
+def trunk_row(trunk: Forest) -> pa.Table:
+    """The trunk is stored among the forests, as the one that has no cell."""
+    return pa.Table.from_pylist([_packed(trunk)], _FORESTS)
+
+
 def build_forests(rows: pa.Table, n_trees: int, leaf_size: int, seed: int) -> pa.Table:
     """One forest for each length that the vectors of a shard have."""
-    shard, built = rows["shard"][0].as_py(), []
-    for n_dimensions, ids, vectors in _by_length(rows):
-        packed, rng = io.BytesIO(), np.random.default_rng([seed, shard])
-        np.savez(packed, **build_forest(ids, vectors, n_trees, leaf_size, rng)._asdict())
-        built.append({"shard": shard, "n_dimensions": n_dimensions, "n_vectors": len(ids), "forest": packed.getvalue()})
-    types = {"shard": pa.int32(), "n_dimensions": pa.int32(), "n_vectors": pa.int64(), "forest": pa.binary()}
-    return pa.Table.from_pylist(built, pa.schema(types))
+    place, built = {name: rows[name][0].as_py() for name in ("cell", "shard")}, []
+    for _, ids, vectors in _by_length(rows):
+        rng = np.random.default_rng([seed, *place.values()])
+        built.append(place | _packed(build_forest(ids, vectors, n_trees, leaf_size, rng)))
+    return pa.Table.from_pylist(built, _FORESTS)
 
 
-def search_forests(forests: pa.Table, queries: pa.Table, k: int, recall: float) -> pa.Table:
-    """The ``k`` nearest found in one shard for each of a block of queries."""
+def unpack(packed: bytes) -> Forest:
+    return Forest(**np.load(io.BytesIO(packed)))
+
+
+def search_forests(cell: pa.Scalar, forests: pa.Table, queries: pa.Table, k: int, recall: float) -> pa.Table:
+    """The ``k`` nearest found in one shard of ``cell`` for each of a block of queries."""
     packed = dict(zip(forests["n_dimensions"].to_pylist(), forests["forest"].to_pylist()))
     found = [_NEIGHBOURS.empty_table()]
     for n_dimensions, ids, vectors in _by_length(queries):
         if n_dimensions in packed:
-            forest = Forest(**np.load(io.BytesIO(packed[n_dimensions])))
+            forest = unpack(packed[n_dimensions])
             # One more than k are sought, since one of them may be the query's own row.
             n_leaves = leaves_needed(forest, vectors[:: math.ceil(len(ids) / _TRIAL_QUERIES)], k + 1, recall)
             for part in slices_by_weight(np.full(len(ids), n_leaves * forest.leaves.shape[1]), _NUMBERS_AT_A_TIME):
-                visited = np.column_stack(list(islice(best_leaves(forest, vectors[part]), n_leaves)))
+                visited = _first_leaves(forest, vectors[part], n_leaves)
                 pairs = _leading_candidates(forest, vectors[part], visited, k + 1)
                 found.append(_rerank(forest, ids[part], vectors[part], *pairs, k))
-    return pa.concat_tables(found)
+    neighbours = pa.concat_tables(found)
+    return neighbours.append_column("cell", pa.repeat(cell, len(neighbours)))
 
 
 def best_leaves(forest: Forest, queries: np.ndarray) -> Iterator[np.ndarray]:
@@ -112,6 +148,16 @@ def leaves_needed(forest: Forest, trials: np.ndarray, k: int, recall: float) ->
     return len(forest.leaves)
 
 
+def _first_leaves(forest: Forest, queries: np.ndarray, count: int) -> np.ndarray:
+    return np.column_stack(list(islice(best_leaves(forest, queries), count)))
+
+
+def _packed(forest: Forest) -> dict:
+    packed = io.BytesIO()
+    np.savez(packed, **forest._asdict())
+    return {"n_dimensions": forest.vectors.shape[1], "n_vectors": len(forest.ids), "forest": packed.getvalue()}
+
+
 def _by_length(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     lengths = pc.list_value_length(rows["embedding"])
     for length in lengths.unique().to_pylist():

@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-The vectors are dealt by id into *shards* of bounded size, and each shard has a forest of its own. So every vector is
-indexed, and a dense cluster or a much-copied vector spreads over all shards. A task searches one shard for one
-*block* of queries: each query goes through all trees by one priority queue, and the vectors in the leaves that it
-reaches are ranked exactly. The shards' lists are then merged.
+All trees share their top levels, the *trunk*, which cuts the space into *cells*. A cell's vectors are dealt by id into
+*shards* of bounded size, and each shard has a forest of its own. So every vector is indexed, and a dense cluster or a
+much-copied vector spreads over as many shards as it fills.
+
+A query is sent to its most promising cells only. A task searches one shard for one *block* of queries: each query
+goes through all trees by one priority queue, and the vectors in the leaves that it reaches are ranked exactly. The
+shards' lists are then merged.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +25,12 @@ from revlake.session import materialize, shuffle_partitions
 SHARD_ROWS = 16_384
 SHARD_COMPONENTS = 1 << 22
 
+# About this many queries visit all cells, to show how many the others need.
+TRIAL_QUERIES = 256
+
 # Tasks fall on partitions by hash, so there must be some to spare for few tasks to share one.
 _PARTITIONS_PER_TASK = 4
+_DRAWS = 1 << 53
 
 
 @dataclass(frozen=True)
@@ -38,52 +46,106 @@ class ForestIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, *, n_trees: int = 16, leaf_size: int = 64, seed: int = 0) -> ForestIndex:
-        """More trees make the index larger and let a search reach its recall in fewer leaves."""
+        """Index all ``vectors``. The trunk is fitted to a sample the size of one shard, ``SHARD_ROWS`` at most.
+
+        More trees make the index larger and let a search reach its recall in fewer leaves.
+        """
         if n_trees < 1 or leaf_size < 2:
             raise ValueError(f"a forest needs a tree and leaves of two or more, not {n_trees} and {leaf_size}")
-        rows, n_shards = _dealt(vectors, "shard")
-        forests = _by_task(rows, F.col("shard"), n_shards).applyInArrow(
-            lambda shard: forest.build_forests(shard, n_trees, leaf_size, seed), forest.FORESTS
-        )
-        return cls(materialize(forests))
+        rows = _usable(vectors)
+        n_filled = rows.agg(_parts_filled()).first()[0] or 1
+        trunk = forest.build_trunk(_sample(rows, 1 / n_filled, SHARD_ROWS).toArrow(), n_filled, seed)
+        placed = rows.withColumn("cell", _nearest_cells(rows, trunk, 1)[0])
+        n_shards = _by_cell(placed, _parts_filled(), trunk)
+        shards = _by_task(placed.withColumn("shard", _own_part(n_shards)), ["cell", "shard"], n_shards.sum())
+        built = shards.applyInArrow(lambda shard: forest.build_forests(shard, n_trees, leaf_size, seed), forest.FORESTS)
+        return cls(materialize(built.union(vectors.sparkSession.createDataFrame(forest.trunk_row(trunk)))))
 
     def search(self, queries: DataFrame, k: int, *, recall: float = 0.96) -> DataFrame:
         """For each query the ``k`` nearest found, or all if there are fewer, other than the row with its own id.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
-        Ties go to the smaller id. How many leaves it takes to find the nearest depends on the data, so each task
-        tries some of its queries against brute force, and visits as many as give those the wanted ``recall``.
+        Ties go to the smaller id. How far a search must go for the wanted ``recall`` depends on the data, and so is
+        measured: the cells by sending some queries to all of them, and the leaves by each task against brute force.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError(f"k must be positive and recall above 0 and at most 1, not {k} and {recall}")
-        rows, n_blocks = _dealt(queries.select("vec_id", "embedding").distinct(), "block")
-        n_shards = (self.table.agg(F.max("shard")).first()[0] or 0) + 1
-        task, n_tasks = F.col("shard").cast("long") * n_blocks + F.col("block"), n_shards * n_blocks
-        shards = _by_task(self.table.withColumn("block", _each_below(n_blocks)), task, n_tasks)
-        blocks = _by_task(rows.withColumn("shard", _each_below(n_shards)), task, n_tasks)
+        trunk = forest.unpack(self.table.where(F.col("cell").isNull()).first().forest)
+        rows = _usable(queries).distinct()
+        # A neighbour is missed either for its cell or for its leaves.
+        step_recall = math.sqrt(recall)
+        n_cells = self._cells_needed(rows, trunk, k, step_recall)
+        routed = materialize(rows.withColumn("cells", _nearest_cells(rows, trunk, n_cells)))
+        return self._search_cells(routed, trunk, k, step_recall).drop("cell")
+
+    def _cells_needed(self, queries: DataFrame, trunk: forest.Forest, k: int, recall: float) -> int:
+        """How many cells hold a share ``recall`` of the trial queries' nearest, and surely more than ``k`` vectors."""
+        n_cells = len(trunk.leaves)
+        if n_cells == 1:
+            return 1
+        trials = _sample(queries, TRIAL_QUERIES / max(queries.count(), 1), 2 * TRIAL_QUERIES)
+        routed = materialize(trials.withColumn("cells", _nearest_cells(trials, trunk, n_cells)))
+        routes = routed.select(F.col("vec_id").alias("query_id"), "cells")
+        found = self._search_cells(routed, trunk, k, recall).join(routes, "query_id")
+        needed = found.agg(F.ceil(F.percentile(F.array_position("cells", F.col("cell")), recall))).first()[0] or 1
+        sizes = _by_cell(self.table, F.sum("n_vectors"), trunk)[:n_cells]
+        return min(max(needed, int((np.sort(sizes).cumsum() <= k).sum()) + 1), n_cells)
+
+    def _search_cells(self, routed: DataFrame, trunk: forest.Forest, k: int, recall: float) -> DataFrame:
+        """Each query's nearest within its ``cells``, with the ``cell`` that has each."""
+        visits = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+        n_blocks, n_shards = _by_cell(visits, _parts_filled(), trunk), _by_cell(self.table, F.max("shard") + 1, trunk)
+        shards = self.table.withColumn("block", _every_part(n_blocks))
+        blocks = visits.withColumn("block", _own_part(n_blocks)).withColumn("shard", _every_part(n_shards))
+        shards, blocks = (_by_task(side, ["cell", "shard", "block"], n_blocks @ n_shards) for side in (shards, blocks))
         found = shards.cogroup(blocks).applyInArrow(
-            lambda shard, block: forest.search_forests(shard, block, k, recall), forest.NEIGHBOURS
+            lambda task, shard, block: forest.search_forests(task[0], shard, block, k, recall), forest.NEIGHBOURS
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, part: str) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their ``part``, and how many parts there are."""
+def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda value: value != 0)
-    n_rows, n_components = vectors.agg(F.count("*"), F.sum(F.array_size(embedding))).first()
-    n_parts = math.ceil(max(1, n_rows / SHARD_ROWS, (n_components or 0) / SHARD_COMPONENTS))
-    rows = vectors.where(is_usable).select(F.col("vec_id").cast("long"), embedding)
-    return rows.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts
+    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), embedding)
+
+
+def _sample(rows: DataFrame, share: float, most_rows: int) -> DataFrame:
+    """About a ``share`` of the distinct ``rows``, the same however they are partitioned."""
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(_DRAWS)) / _DRAWS
+    return rows.where(draw < share).distinct().sort(draw, "embedding").limit(most_rows)
+
+
+def _nearest_cells(rows: DataFrame, trunk: forest.Forest, count: int) -> Column:
+    shared = rows.sparkSession.sparkContext.broadcast(trunk)
+    return F.arrow_udf(lambda vectors: forest.nearest_cells(vectors, shared.value, count), "array<int>")("embedding")
+
+
+def _parts_filled() -> Column:
+    """An aggregate: how many shards or blocks the rows take."""
+    return F.ceil(F.greatest(F.count("*") / SHARD_ROWS, F.sum(F.array_size("embedding")) / SHARD_COMPONENTS))
+
+
+def _by_cell(rows: DataFrame, aggregate: Column, trunk: forest.Forest) -> np.ndarray:
+    """A number for each cell, 0 if it has no rows. There are fewer cells than the trunk's sample has rows."""
+    numbers = np.zeros(len(trunk.leaves) + 1, np.int64)
+    for cell, number in rows.dropna(subset="cell").groupBy("cell").agg(aggregate).collect():
+        numbers[cell] = number
+    return numbers
+
+
+def _own_part(n_parts: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.get(F.lit(np.maximum(n_parts, 1)), "cell")).cast("int")
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _every_part(n_parts: np.ndarray) -> Column:
+    count = F.get(F.lit(n_parts), "cell").cast("int")
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
 
 
-def _by_task(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
+def _by_task(rows: DataFrame, task: list[str], n_tasks: int) -> GroupedData:
     """The number of partitions is stated because the work on them is far more than their bytes suggest."""
-    n_partitions = _PARTITIONS_PER_TASK * min(n_tasks, shuffle_partitions(rows.sparkSession))
-    return rows.withColumn("task", task).repartition(n_partitions, "task").groupBy("task")
+    n_partitions = _PARTITIONS_PER_TASK * int(np.clip(n_tasks, 1, shuffle_partitions(rows.sparkSession)))
+    return rows.repartition(n_partitions, *task).groupBy(*task)

@@ -13,6 +13,7 @@ from revlake.llm.kernels import forest
 from revlake.llm.tables import read_table
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.costs import recorded_steps
 
 
 def embeddings(spark, rows):
@@ -57,6 +58,30 @@ def test_recall_holds_over_many_shards_with_uneven_lengths_and_a_hot_vector(spar
     assert checked_recall(result, vectors, range(0, 3_000, 2), 10) >= 0.9
 
 
+def test_on_clustered_vectors_a_query_is_sent_to_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 400)
+    vectors = clustered(np.random.default_rng(3), 12_000)
+    rows = embeddings(spark, enumerate(vectors))
+    index = ForestIndex.build(rows, n_trees=4)
+    with recorded_steps(spark) as steps:
+        recall = checked_recall(index.search(rows.where("vec_id % 5 = 0"), 10), vectors, range(0, 12_000, 5), 10)
+    n_visits = max(step.n_rows for step in steps if "block" in step.description)
+    shards = index.table.dropna(subset="cell").collect()
+    assert sum(shard.n_vectors for shard in shards) == 12_000
+    assert recall >= 0.9 and 2_400 <= n_visits < 2_400 * len(shards) / 3
+
+
+def test_lists_are_full_though_cells_are_small_or_empty_and_lengths_differ(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 40)
+    vectors = clustered(np.random.default_rng(4), 150)
+    vectors[:60] = vectors[0] * np.arange(1, 61, dtype="f4")[:, None]
+    rows = embeddings(spark, [*enumerate(vectors), (200, [1, 2]), (201, [3, 4]), (202, None), (203, [math.nan] * 24)])
+    result = ForestIndex.build(rows, n_trees=2).search(rows, 70, recall=0.1).cache()
+    assert checked_recall(result.where("query_id < 200"), vectors, range(150), 70) > 0.1
+    assert_same_rows(result.where("query_id >= 200"), [(200, 1, 201, 11), (201, 1, 200, 11)])
+    result.unpersist()
+
+
 def test_on_clustered_vectors_few_leaves_are_needed_and_the_queue_gives_each_leaf_once():
     rng = np.random.default_rng(2)
     vectors = clustered(rng, 8_000).astype(float)
