@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from revlake.llm.kernels.arrays import from_lists, offsets_of, ranges, slices_by_weight, to_lists
 
 FORESTS = "cell int, shard int, n_dimensions int, n_vectors long, forest binary"
-NEIGHBOURS = "query_id long, vec_id long, score double, cell int"
+NEIGHBOURS = "query_id long, vec_id long, score double, n_leaves long, cell int"
 
 _FORESTS = pa.schema(
     dict.fromkeys(["cell", "shard", "n_dimensions"], pa.int32()) | {"n_vectors": pa.int64(), "forest": pa.binary()}
 )
-_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "n_leaves": pa.int64()})
 # The queries on which a search measures its recall, and the numbers that it holds at a time.
 _TRIAL_QUERIES = 128
 _NUMBERS_AT_A_TIME = 1 << 22
@@ -84,19 +84,24 @@ def unpack(packed: bytes) -> Forest:
     return Forest(**np.load(io.BytesIO(packed)))
 
 
-def search_forests(cell: pa.Scalar, forests: pa.Table, queries: pa.Table, k: int, recall: float) -> pa.Table:
-    """The ``k`` nearest found in one shard of ``cell`` for each of a block of queries."""
+def search_forests(
+    cell: pa.Scalar, forests: pa.Table, queries: pa.Table, k: int, *, n_leaves: int = 0, recall: float = 1
+) -> pa.Table:
+    """The ``k`` nearest found in one shard of ``cell`` for a block of queries, and the leaves it took to reach each.
+
+    A query visits ``n_leaves`` if that is given, and otherwise as many as reach ``recall`` within this shard.
+    """
     packed = dict(zip(forests["n_dimensions"].to_pylist(), forests["forest"].to_pylist()))
     found = [_NEIGHBOURS.empty_table()]
     for n_dimensions, ids, vectors in _by_length(queries):
         if n_dimensions in packed:
-            forest = unpack(packed[n_dimensions])
+            forest, trials = unpack(packed[n_dimensions]), vectors[:: math.ceil(len(ids) / _TRIAL_QUERIES)]
             # One more than k are sought, since one of them may be the query's own row.
-            n_leaves = leaves_needed(forest, vectors[:: math.ceil(len(ids) / _TRIAL_QUERIES)], k + 1, recall)
-            for part in slices_by_weight(np.full(len(ids), n_leaves * forest.leaves.shape[1]), _NUMBERS_AT_A_TIME):
-                visited = _first_leaves(forest, vectors[part], n_leaves)
-                pairs = _leading_candidates(forest, vectors[part], visited, k + 1)
-                found.append(_rerank(forest, ids[part], vectors[part], *pairs, k))
+            n_visited = max(n_leaves or leaves_needed(forest, trials, k + 1, recall), _fewest_leaves(forest, k + 1))
+            for part in slices_by_weight(np.full(len(ids), n_visited * forest.leaves.shape[1]), _NUMBERS_AT_A_TIME):
+                visited = _first_leaves(forest, vectors[part], n_visited)
+                candidates = _leading_candidates(forest, vectors[part], visited, k + 1)
+                found.append(_rerank(forest, ids[part], vectors[part], candidates, k))
     neighbours = pa.concat_tables(found)
     return neighbours.append_column("cell", pa.repeat(cell, len(neighbours)))
 
@@ -137,17 +142,20 @@ def leaves_needed(forest: Forest, trials: np.ndarray, k: int, recall: float) ->
     k = min(k, len(forest.vectors))
     is_missing = np.zeros((len(trials), len(forest.vectors) + 1), bool)
     np.put_along_axis(is_missing, np.argpartition(trials @ forest.vectors.T, -k)[:, -k:], True, axis=1)
-    # With this many leaves, those of some tree alone hold k vectors.
-    fewest = len(forest.cuts) * math.ceil(k / max((forest.leaves >= 0).sum(axis=1).min(), 1))
     n_found = 0
     for n_leaves, leaves in enumerate(best_leaves(forest, trials), start=1):
         n_found += np.take_along_axis(is_missing, forest.leaves[leaves], axis=1).sum()
         np.put_along_axis(is_missing, forest.leaves[leaves], False, axis=1)
-        if n_leaves >= fewest and n_found >= recall * k * len(trials):
+        if n_found >= recall * k * len(trials):
             return n_leaves
     return len(forest.leaves)
 
 
+def _fewest_leaves(forest: Forest, k: int) -> int:
+    """With this many leaves, those of some tree alone hold ``k`` vectors, if there are so many."""
+    return len(forest.cuts) * math.ceil(k / max((forest.leaves >= 0).sum(axis=1).min(), 1))
+
+
 def _first_leaves(forest: Forest, queries: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack(list(islice(best_leaves(forest, queries), count)))
 
@@ -202,7 +210,10 @@ def _build_tree(points: np.ndarray, depth: int, rng: np.random.Generator) -> tup
 
 
 def _leading_candidates(forest: Forest, queries: np.ndarray, visited: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Pairs of a query and a vector, among which are its ``k`` best in the visited leaves, ties included."""
+    """Pairs of a query and a vector, among which are its ``k`` best in the visited leaves, ties included.
+
+    The third array says how many leaves the query had visited when it first met the vector.
+    """
     products = np.empty((visited.size, forest.leaves.shape[1]))
     order = np.argsort(visited, axis=None)
     leaves, firsts = np.unique(visited.ravel()[order], return_index=True)
@@ -215,24 +226,24 @@ def _leading_candidates(forest: Forest, queries: np.ndarray, visited: np.ndarray
     # A vector is met once in each tree at most.
     n_leading = min(k * len(forest.cuts), members.shape[1])
     rows, columns = np.nonzero((products >= np.partition(products, -n_leading)[:, [-n_leading]]) & (members >= 0))
-    return np.divmod(np.unique(rows * len(forest.vectors) + members[rows, columns]), len(forest.vectors))
+    pairs, firsts = np.unique(rows * len(forest.vectors) + members[rows, columns], return_index=True)
+    return *np.divmod(pairs, len(forest.vectors)), columns[firsts] // forest.leaves.shape[1] + 1
 
 
-def _rerank(
-    forest: Forest, query_ids: np.ndarray, queries: np.ndarray, rows: np.ndarray, members: np.ndarray, k: int
-) -> pa.Table:
+def _rerank(forest: Forest, query_ids: np.ndarray, queries: np.ndarray, candidates: tuple, k: int) -> pa.Table:
     """Scores are summed in a fixed order here, so that copies of a vector tie exactly, whichever shard has them."""
+    rows, members, n_leaves = candidates
     parts = slices_by_weight(np.full(len(rows), queries.shape[1]), _NUMBERS_AT_A_TIME)
     scores = np.concatenate([(queries[rows[part]] * forest.vectors[members[part]]).sum(axis=1) for part in parts])
     # Of the copies of a vector, only those with the least ids can make the list.
     n_copies = np.minimum(forest.n_copies[members], k + 1)
     ids = forest.ids[ranges(offsets_of(forest.n_copies)[members], n_copies)]
-    rows, scores = np.repeat(rows, n_copies), np.repeat(scores, n_copies)
+    rows, scores, n_leaves = (np.repeat(values, n_copies) for values in (rows, scores, n_leaves))
 
     order = np.lexsort((ids, -scores, rows))
     order = order[ids[order] != query_ids[rows[order]]]
     best = order[ranges(0, np.bincount(rows[order])) < k]
-    return pa.table([query_ids[rows[best]], ids[best], scores[best]], schema=_NEIGHBOURS)
+    return pa.table([query_ids[rows[best]], ids[best], scores[best], n_leaves[best]], schema=_NEIGHBOURS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from revlake.session import materialize, shuffle_partitions
 SHARD_ROWS = 16_384
 SHARD_COMPONENTS = 1 << 22
 
-# About this many queries visit all cells, to show how many the others need.
+# About this many queries visit all cells, to show how far the others have to search.
 TRIAL_QUERIES = 256
 
 # Tasks fall on partitions by hash, so there must be some to spare for few tasks to share one.
@@ -66,43 +66,41 @@ class ForestIndex:
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
         Ties go to the smaller id. How far a search must go for the wanted ``recall`` depends on the data, and so is
-        measured: the cells by sending some queries to all of them, and the leaves by each task against brute force.
+        measured on a sample of about ``TRIAL_QUERIES``, which search all shards and are checked by brute force there.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError(f"k must be positive and recall above 0 and at most 1, not {k} and {recall}")
         trunk = forest.unpack(self.table.where(F.col("cell").isNull()).first().forest)
         rows = _usable(queries).distinct()
-        # A neighbour is missed either for its cell or for its leaves.
-        step_recall = math.sqrt(recall)
-        n_cells = self._cells_needed(rows, trunk, k, step_recall)
+        n_cells, n_leaves = self._effort_needed(rows, trunk, k, recall)
         routed = materialize(rows.withColumn("cells", _nearest_cells(rows, trunk, n_cells)))
-        return self._search_cells(routed, trunk, k, step_recall).drop("cell")
+        return self._search_cells(routed, trunk, k, n_leaves=n_leaves).select("query_id", "rank", "vec_id", "score")
 
-    def _cells_needed(self, queries: DataFrame, trunk: forest.Forest, k: int, recall: float) -> int:
-        """How many cells hold a share ``recall`` of the trial queries' nearest, and surely more than ``k`` vectors."""
-        n_cells = len(trunk.leaves)
-        if n_cells == 1:
-            return 1
+    def _effort_needed(self, queries: DataFrame, trunk: forest.Forest, k: int, recall: float) -> tuple[int, int]:
+        """How many cells a query visits, and how many leaves in each shard. They hold more than ``k`` vectors."""
+        # A neighbour can be missed in three ways: by the trial itself, for its cell, or for its leaves.
+        share, all_cells = recall ** (1 / 3), len(trunk.leaves)
         trials = _sample(queries, TRIAL_QUERIES / max(queries.count(), 1), 2 * TRIAL_QUERIES)
-        routed = materialize(trials.withColumn("cells", _nearest_cells(trials, trunk, n_cells)))
+        routed = materialize(trials.withColumn("cells", _nearest_cells(trials, trunk, all_cells)))
         routes = routed.select(F.col("vec_id").alias("query_id"), "cells")
-        found = self._search_cells(routed, trunk, k, recall).join(routes, "query_id")
-        needed = found.agg(F.ceil(F.percentile(F.array_position("cells", F.col("cell")), recall))).first()[0] or 1
-        sizes = _by_cell(self.table, F.sum("n_vectors"), trunk)[:n_cells]
-        return min(max(needed, int((np.sort(sizes).cumsum() <= k).sum()) + 1), n_cells)
-
-    def _search_cells(self, routed: DataFrame, trunk: forest.Forest, k: int, recall: float) -> DataFrame:
-        """Each query's nearest within its ``cells``, with the ``cell`` that has each."""
+        found = self._search_cells(routed, trunk, k, recall=share).join(routes, "query_id")
+        efforts = F.array_position("cells", F.col("cell")), F.col("n_leaves")
+        n_cells, n_leaves = (math.ceil(n or 1) for n in found.agg(*(F.percentile(e, share) for e in efforts)).first())
+        sizes = _by_cell(self.table, F.sum("n_vectors"), trunk)[:all_cells]
+        return min(max(n_cells, int((np.sort(sizes).cumsum() <= k).sum()) + 1), all_cells), n_leaves
+
+    def _search_cells(self, routed: DataFrame, trunk: forest.Forest, k: int, **effort: float) -> DataFrame:
+        """Each query's nearest within its ``cells``, with the ``cell`` and the ``n_leaves`` in which each was found."""
         visits = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
         n_blocks, n_shards = _by_cell(visits, _parts_filled(), trunk), _by_cell(self.table, F.max("shard") + 1, trunk)
         shards = self.table.withColumn("block", _every_part(n_blocks))
         blocks = visits.withColumn("block", _own_part(n_blocks)).withColumn("shard", _every_part(n_shards))
         shards, blocks = (_by_task(side, ["cell", "shard", "block"], n_blocks @ n_shards) for side in (shards, blocks))
         found = shards.cogroup(blocks).applyInArrow(
-            lambda task, shard, block: forest.search_forests(task[0], shard, block, k, recall), forest.NEIGHBOURS
+            lambda task, shard, block: forest.search_forests(task[0], shard, block, k, **effort), forest.NEIGHBOURS
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
