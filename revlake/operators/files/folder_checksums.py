@@ -58,7 +58,7 @@ def _depth_below_hot_folders(entries: DataFrame) -> int:
     limit = hot_group_rows(entries.sparkSession)
     share = min(1.0, _SAMPLED_ENTRIES_PER_FOLDER / limit)
     hot_folders = (
-        entries.sample(share, seed=0)
+        entries.sample(fraction=share, seed=0)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), "level")))
         .groupBy("repo_id", "depth", folder_at(F.col("path"), F.col("depth")))
         .count()

@@ -87,7 +87,7 @@ def _sample_cuts(positions: DataFrame, slice_rows: int) -> list:
     count, group = F.col("count"), F.col("position._group")
     so_far = F.sum(count).over(Window.partitionBy(group).orderBy("position"))
     return (
-        positions.sample(per_slice / slice_rows, seed=0)
+        positions.sample(fraction=per_slice / slice_rows, seed=0)
         .groupBy("position")
         .count()
         .withColumns({"is_cut": so_far % per_slice < count, "is_crowded": count >= per_slice})

@@ -86,6 +86,10 @@ def test_only_the_hot_keys_are_cut_and_too_many_cuts_leave_none_of_them_whole(sk
     assert_same_rows(skewed.where(found.in_cut_group()).select("key").distinct(), [(0,), (1,)])
 
 
+def test_the_same_rows_are_cut_at_the_same_places_every_time(skewed):
+    assert_same_rows(*(slices.Slices(skewed, ["key"], ["time", "id"]).mark(skewed) for _ in range(2)))
+
+
 def test_heavier_rows_make_smaller_slices(skewed):
     hot = skewed.where("key = 0")
     n_cuts = [slices.Slices(hot, ["key"], ["id"], row_weight).n_cuts for row_weight in (1, 5)]
