@@ -1,4 +1,4 @@
-"""Joins for two cases that Spark plans badly: far more output than input, and a small batch against a large table."""
+"""Joins that Spark plans badly: far more output than input, or a large table against one that is likely small."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.session import shuffle_partitions
+from revlake.plans.salting import join_null_safe, look_up
+from revlake.session import hot_group_rows, materialize, shuffle_partitions
+
+# A table is broadcast if it has at most this many narrow rows for each row that makes a group hot.
+_BROADCAST_PER_HOT_ROW = 4
 
 # The bitmap behind `KeyFilter` has this many 64-bit words, of which only those that hold a key are broadcast.
 _BITMAP_WORDS = 1 << 22
@@ -30,6 +34,35 @@ def join_in_blocks(split: DataFrame, copied: DataFrame, keys: Sequence[str], n_b
     return left.join(right.hint("merge"), blocked_keys).drop("_block")
 
 
+def look_up_sized(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], row_weight: int = 1
+) -> DataFrame:
+    """An inner :func:`look_up` that first counts ``table``, and leaves ``rows`` where they are if it is small.
+
+    A row of ``table`` is at most as large as ``row_weight`` narrow ones.
+    """
+    table = materialize(table)
+    if _fits_broadcast(table, row_weight):
+        return join_null_safe(rows, F.broadcast(table), keys)
+    return look_up(rows, table, keys, spread_by)
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with no row of ``unwanted`` in all its columns, which must be narrow. Null equals null.
+
+    Against few unwanted rows nothing is shuffled. Against many, the rows that cannot be cleared where they are read.
+    """
+    unwanted = materialize(unwanted.distinct())
+    if _fits_broadcast(unwanted):
+        return join_null_safe(rows, F.broadcast(unwanted), unwanted.columns, "left_anti")
+    suspects = KeyFilter(unwanted, unwanted.columns)
+    return suspects.refused(rows).union(join_null_safe(suspects.passed(rows), unwanted, unwanted.columns, "left_anti"))
+
+
+def _fits_broadcast(table: DataFrame, row_weight: int = 1) -> bool:
+    return table.count() * row_weight <= _BROADCAST_PER_HOT_ROW * hot_group_rows(table.sparkSession)
+
+
 class KeyFilter:
     """Tells the rows whose key may be in ``wanted`` from those whose key is not, without shuffling them.
 
@@ -51,3 +84,8 @@ class KeyFilter:
 
     def refused(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._bitmap, self._is_set, "left_anti")
+
+    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
+        """All ``rows`` in one scan, with whether each would be passed as the column ``name``."""
+        joined = rows.join(self._bitmap, self._is_set, "left")
+        return joined.withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")

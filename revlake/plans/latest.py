@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlake.plans.joins import KeyFilter
+from revlake.session import materialize
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each value of ``keys``, one row with the greatest ``order``.
@@ -17,3 +20,18 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     values = F.struct(*(name for name in rows.columns if name not in keys))
     latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("latest"))
     return latest.select(*keys, "latest.*").select(*rows.columns)
+
+
+def latest_where_repeated(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`latest_by`, for large rows whose keys seldom repeat: only the keys and the repeated rows are shuffled.
+
+    The keys are counted at once, in ``keyed_like`` if that has all of ``rows`` and is cheaper to read.
+    """
+    counts = (rows if keyed_like is None else keyed_like).groupBy(*keys).count()
+    repeated = materialize(counts.where(F.col("count") > 1))
+    if not repeated.count():
+        return rows
+    suspects = KeyFilter(repeated, keys)
+    return suspects.refused(rows).union(latest_by(suspects.passed(rows), keys, order))

@@ -129,6 +129,26 @@ def row_number() -> WindowFunction:
     return running_count(F.lit(True))
 
 
+def running_sum(name: str) -> WindowFunction:
+    """The sum of a column without nulls up to and including this row."""
+    return _Summarized(
+        within_slice=lambda rows: F.sum(name).over(rows),
+        summarize=lambda position: F.sum(name),
+        carry=lambda total, slices: F.sum(total).over(slices) - total,
+        combine=lambda total, before: total + F.coalesce(before, F.lit(0)),
+    )
+
+
+def running_xor(name: str) -> WindowFunction:
+    """The bitwise exclusive or of a column without nulls up to and including this row."""
+    return _Summarized(
+        within_slice=lambda rows: F.bit_xor(name).over(rows),
+        summarize=lambda position: F.bit_xor(name),
+        carry=lambda bits, slices: F.bit_xor(bits).over(slices).bitwiseXOR(bits),
+        combine=lambda bits, before: bits.bitwiseXOR(F.coalesce(before, F.lit(0))),
+    )
+
+
 def running_max(name: str) -> WindowFunction:
     """The greatest value of a column up to and including this row."""
     return _Summarized(

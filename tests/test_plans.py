@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from revlake.plans import slices, timeline
 from revlake.plans.components import connected_components
-from revlake.plans.joins import KeyFilter, join_in_blocks
+from revlake.plans.joins import KeyFilter, join_in_blocks, look_up_sized, without
+from revlake.plans.latest import latest_by, latest_where_repeated
 from revlake.plans.salting import look_up, row_count, with_totals
 from revlake.session import HOT_GROUP_ROWS
 from tests.support import brute_force
@@ -68,6 +69,13 @@ def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, configure, max_
     assert_same_rows(scan_all(skewed.union(copies)), expected)
 
 
+def test_running_sums_and_xors_are_carried_across_slices(skewed):
+    window = Window.partitionBy("key").orderBy("time", "id")
+    functions = {"total": timeline.running_sum("time"), "bits": timeline.running_xor("id")}
+    result = timeline.along_timelines(skewed, ["key"], ["time", "id"], **functions).select("id", *functions)
+    assert_same_rows(result, skewed.select("id", F.sum("time").over(window), F.bit_xor("id").over(window)))
+
+
 def test_a_hot_null_key_is_numbered_like_any_other(skewed):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
     numbers = scan_all(rows).where("key IS NULL").select("number")
@@ -139,3 +147,28 @@ def test_components_of_chains_a_hub_and_scattered_links(spark, either_plan):
     groups = brute_force.components({node for link in links for node in link}, links)
     expected = [(node, min(group, key=str.encode)) for node, group in groups.items()]
     assert_same_rows(connected_components(spark.createDataFrame(links, ["a", "b"])), expected)
+
+
+@pytest.mark.parametrize(("n_keys", "is_broadcast"), [(50, True), (2_000, False)])
+def test_a_table_is_broadcast_only_if_it_was_counted_as_small(spark, skewed, configure, n_keys, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    table = spark.range(n_keys).select(F.nullif(F.col("id") * 3, F.lit(0)).alias("key"))
+    is_listed = f"coalesce(key % 3 = 0 AND key < {3 * n_keys}, true)"
+    found, others = look_up_sized(rows, table, ["key"], ["id"]), without(rows, table)
+    for result in (found, others):
+        assert ("hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert_same_rows(found, rows.where(is_listed))
+    assert_same_rows(others, rows.where(f"NOT {is_listed}"))
+
+
+@pytest.mark.parametrize("key", ["id", "value"])
+def test_the_latest_rows_are_the_same_when_only_repeated_keys_are_shuffled(skewed, key):
+    assert_same_rows(latest_where_repeated(skewed, [key], ["time", "id"]), latest_by(skewed, [key], ["time", "id"]))
+
+
+def test_a_key_filter_flags_the_rows_that_it_passes(skewed):
+    wanted = KeyFilter(skewed.where("id % 9 = 0"), ["id"])
+    flagged = wanted.flagged(skewed, "is_wanted")
+    assert flagged.count() == skewed.count()
+    assert_same_rows(flagged.where("is_wanted").drop("is_wanted"), wanted.passed(skewed))
