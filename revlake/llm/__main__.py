@@ -4,6 +4,7 @@ from revlake.cli import main
 from revlake.llm import queries
 
 OPTION_HELP = {
+    "cosine": "the least cosine of a link",
     "k": "how many neighbours are listed for each query",
     "limit": "the number of tokens above which a document is marked",
     "query_step": "the vectors whose id is divisible by this are the queries",

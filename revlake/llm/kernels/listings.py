@@ -1,0 +1,21 @@
+"""SHA-256 of comma-separated lists that are too long to hold."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+
+
+def hash_sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One ``sha256`` for each run of rows with one ``node``, over their ``piece`` joined by commas."""
+    pieces = (row for batch in batches for row in zip(batch["node"].to_pylist(), batch["piece"]))
+    for node, run in groupby(pieces, key=itemgetter(0)):
+        state = hashlib.sha256()
+        for number, (_, piece) in enumerate(run):
+            state.update(b"," if number else b"")
+            state.update(piece.as_buffer())
+        yield pa.record_batch({"node": [node], "sha256": [state.hexdigest()]})

@@ -65,3 +65,18 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_file: str = ""
     tokenizer = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counted = llm.count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str, *, cosine: float = 0.98) -> DataFrame:
+    """Each vector's group of near copies within its label, its number of links, and whether it is the one to keep."""
+    return llm.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=cosine).table
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, *, query_step: int = 50) -> DataFrame:
+    """For each vector whose id is divisible by ``query_step``, its best positives and their hardest negatives."""
+    return llm.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % query_step == 0)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which conversations begin, how many begin so, and the bytes that sharing it would save."""
+    return llm.PrefixTrie.build(read_table(spark, data_dir, "conversations")).with_end_digests().drop("node")

@@ -28,6 +28,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return table(spark, "doc_id long, text string", rows)
 
 
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return table(spark, "conv_id long, turn long, role string, text string", rows)
+
+
+def labelled_embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return table(spark, "vec_id long, embedding array<float>, label int", rows)
+
+
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "a.b", "_salt")))
 
