@@ -7,16 +7,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlake.functions.text import digest
-from revlake.plans.timeline import along_timelines, row_number
+from revlake.functions.text import byte_count, digest
+from revlake.plans.joins import KeyFilter, join_in_blocks
+from revlake.plans.slices import TEXT_WEIGHT
+from revlake.plans.timeline import along_timelines, running_sum
+from revlake.session import materialize
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 UNNAMED = "unknown"
 
 _TURN_ORDER = ("is_unnumbered", "turn", "speaker", "digest")
+# What a turn weighs besides its text and its speaker.
+_BYTES_PER_TURN = 64
+# What the segments before one hold, from which any template's offsets follow.
+_EARLIER = ("n_messages", "n_system", "n_assistant", "content_chars", "name_chars")
+_PARTICIPANT_BLOCKS = 16
+_SPANS_PER_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -30,22 +39,24 @@ class ChatTemplate:
     separator: str = "\n"
 
 
-def rotate_perspectives(turns: DataFrame, *, turns_per_part: int = 1024) -> DataFrame:
-    """The ``messages`` of each conversation as each participant, the ``perspective``, would see them.
+def rotate_perspectives(turns: DataFrame, *, segment_bytes: int = 4 << 20) -> DataFrame:
+    """The ``messages`` of each whole conversation as each participant, the ``perspective``, would see them.
 
     ``turns`` has a ``conv_id``, a ``turn`` to order by, the speaker as ``role``, and a ``text``. Every speaker but
     ``system`` is a participant. A message has a ``role``, a ``name`` and its ``content``: the participant's own are
     the ``assistant``'s, and all others are those of a named ``user``, or the ``system``'s as before.
 
-    A conversation is cut into consecutive parts of ``turns_per_part`` turns, numbered from 0 as ``part``, so that no
-    row grows without bound. A part gives a row for everyone who speaks in it, and so none if only the system does.
+    Every participant gets every turn, and no text is ever cut. That is one row, unless the conversation is larger than
+    ``segment_bytes``, by default about a million tokens. It then comes in ``n_segments`` rows of about that size, which
+    in order of ``segment`` join up to the whole; ``earlier`` counts what the segments before each hold.
 
     Repeated rows count once. Turns with one number go by speaker and then by a digest of the text, and those without
     a number come last. A null or blank speaker is a user named ``unknown``, who has no perspective. A null text is
-    null content. Rows without a ``conv_id``, and other columns, are ignored.
+    null content. Rows without a ``conv_id``, and other columns, are ignored. A conversation without a participant
+    gives no row, and nor does an empty table.
     """
-    if turns_per_part < 1:
-        raise ValueError(f"turns_per_part must be positive, not {turns_per_part}")
+    if segment_bytes < 1:
+        raise ValueError(f"segment_bytes must be positive, not {segment_bytes}")
     spoken = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.col("turn").isNull().alias("is_unnumbered"),
@@ -54,23 +65,25 @@ def rotate_perspectives(turns: DataFrame, *, turns_per_part: int = 1024) -> Data
         digest(F.col("text")).alias("digest"),
         "text",
     )
-    participants = F.array_distinct(F.filter("turns.speaker", lambda speaker: speaker != SYSTEM))
-    return (
-        along_timelines(spoken, ["conv_id"], _TURN_ORDER, place=row_number())
-        .groupBy("conv_id", F.floor((F.col("place") - 1) / turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
-        .withColumn("perspective", F.explode(participants))
-        .select("conv_id", "part", "perspective", F.transform("turns", _as_message).alias("messages"))
-    )
+    weights = spoken.groupBy("conv_id").agg(F.sum(_weight()).alias("weight"))
+    oversized = materialize(weights.where(F.col("weight") > segment_bytes))
+    if oversized.count():
+        is_oversized = KeyFilter(oversized, ["conv_id"])
+        views = _whole(is_oversized.refused(spoken)).unionByName(_segmented(is_oversized.passed(spoken), segment_bytes))
+    else:
+        views = _whole(spoken)
+    earlier, messages = F.struct(*_EARLIER).alias("earlier"), F.transform("turns", _as_message).alias("messages")
+    return views.select("conv_id", "perspective", "segment", "n_segments", earlier, messages)
 
 
 def render(dialogues: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Replace ``messages`` by their ``text``, and the mask of what to train on as ``loss_spans``.
+    """Replace the ``messages`` from :func:`rotate_perspectives` by their ``text``, and the mask as ``loss_spans``.
 
     A span runs from ``start`` to just before ``end``, in code points from 0. It covers the content of one of the
     assistant's messages and the mark that ends it. Null content is rendered empty and is not trained on. Content
     is never altered, so the spans are right even if it imitates the template; in names, white space and the
-    characters ``<|>`` become underscores. Columns that have one of the new names are replaced.
+    characters ``<|>`` become underscores. ``message_offset`` and ``text_offset`` say where a segment, and so its spans,
+    lie in the whole rendering. Columns that have one of the new names are replaced.
     """
     closing = template.end + template.separator
 
@@ -85,21 +98,109 @@ def render(dialogues: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
         text = F.concat_ws("", header, message["content"], F.lit(closing))
         return F.struct(text.alias("text"), n_trained.alias("n_trained"))
 
-    def advance(state: Column, piece: Column) -> Column:
-        length = state["length"] + F.length(piece["text"])
-        end = length - len(template.separator)
-        span = F.struct((end - piece["n_trained"]).alias("start"), end.alias("end"))
-        spans = F.when(piece["n_trained"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], span))
-        return F.struct(length.alias("length"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    start = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
     rendered = {
+        "message_offset": F.col("earlier.n_messages"),
+        "text_offset": _rendered_length(F.col("earlier"), template),
         "n_messages": F.array_size("messages"),
         "text": F.array_join("messages.text", ""),
-        "loss_spans": F.aggregate("messages", start, advance)["spans"],
+        "loss_spans": _loss_spans(F.col("messages"), len(template.separator)),
     }
-    return dialogues.withColumn("messages", F.transform("messages", piece)).withColumns(rendered).drop("messages")
+    pieces = dialogues.withColumn("messages", F.transform("messages", piece))
+    return pieces.withColumns(rendered).drop("messages", "earlier")
+
+
+def _whole(spoken: DataFrame) -> DataFrame:
+    """Each conversation's ``turns`` in one row per participant, from one shuffle."""
+    participants = F.array_distinct(F.filter("turns.speaker", lambda speaker: speaker != SYSTEM))
+    position = {"segment": F.lit(0), "n_segments": F.lit(1)} | dict.fromkeys(_EARLIER, F.lit(0).cast("long"))
+    dialogues = spoken.repartition("conv_id").distinct().groupBy("conv_id").agg(_turns_in_order())
+    return dialogues.withColumn("perspective", F.explode(participants)).withColumns(position)
+
+
+def _segmented(spoken: DataFrame, segment_bytes: int) -> DataFrame:
+    """Each segment's ``turns`` for each participant of its conversation. No task holds a whole conversation."""
+    weighed = spoken.withColumn("weight", _weight())
+    in_order = along_timelines(weighed, ["conv_id"], _TURN_ORDER, row_weight=TEXT_WEIGHT, so_far=running_sum("weight"))
+    placed = materialize(in_order.withColumn("stretch", F.ceil(F.col("so_far") / segment_bytes)))
+    stretch = ["conv_id", "stretch"]
+    shares = placed.groupBy(*stretch, F.col("speaker").alias("perspective")).agg(
+        F.count("*").alias("n_turns"), F.sum(F.length("text")).alias("n_chars")
+    )
+    texts = placed.groupBy(*stretch).agg(_turns_in_order())
+    return _views_of_segments(materialize(shares)).join(texts.hint("merge"), stretch).drop("stretch")
+
+
+def _views_of_segments(shares: DataFrame) -> DataFrame:
+    """Each participant with each segment and what precedes it, from each speaker's turns and characters by segment."""
+    speaker, n_turns = F.col("perspective"), F.col("n_turns")
+    totals = {
+        "n_messages": n_turns,
+        "n_system": F.when(speaker == SYSTEM, n_turns),
+        "content_chars": F.col("n_chars"),
+        "name_chars": F.when(~speaker.eqNullSafe(SYSTEM), n_turns * F.length(F.coalesce(speaker, F.lit(UNNAMED)))),
+    }
+
+    def before(name: str, *group: str) -> Column:
+        window = Window.partitionBy(*group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(window), F.lit(0))
+
+    conversation = Window.partitionBy("conv_id")
+    segments = (
+        shares.groupBy("conv_id", "stretch")
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .withColumns({name: before(name, "conv_id") for name in totals})
+        .withColumn("segment", F.row_number().over(conversation.orderBy("stretch")) - 1)
+        .withColumn("n_segments", F.max("segment").over(conversation) + 1)
+    )
+    participants = shares.where(speaker != SYSTEM).select("conv_id", speaker).distinct()
+    return (
+        join_in_blocks(participants, segments, ["conv_id"], F.lit(_PARTICIPANT_BLOCKS))
+        .join(shares, ["conv_id", "stretch", "perspective"], "left")
+        .withColumn("n_assistant", before("n_turns", "conv_id", "perspective"))
+        .withColumn("name_chars", F.col("name_chars") - F.col("n_assistant") * F.length(speaker))
+        .drop("n_turns", "n_chars")
+    )
+
+
+def _weight() -> Column:
+    return byte_count(F.col("text")) + byte_count(F.col("speaker")) + _BYTES_PER_TURN
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "text"))).alias("turns")
+
+
+def _rendered_length(counts: Column, template: ChatTemplate) -> Column:
+    """The code points that messages with these ``counts`` take."""
+    nameless, named = (F.length(F.format_string(template.user, F.lit(name))) for name in ("", "x"))
+    return (
+        counts["n_system"] * len(template.system)
+        + counts["n_assistant"] * len(template.assistant)
+        + (counts["n_messages"] - counts["n_system"] - counts["n_assistant"]) * nameless
+        + counts["name_chars"] * (named - nameless)
+        + counts["content_chars"]
+        + counts["n_messages"] * len(template.end + template.separator)
+    )
+
+
+def _loss_spans(pieces: Column, n_trailing: int) -> Column:
+    """To append copies an array, so spans are gathered in short runs and only those join the long list."""
+    no_spans = F.array().cast("array<struct<start: int, end: int>>")
+
+    def state(length: Column, spans: Column, run: Column) -> Column:
+        return F.struct(length.alias("length"), spans.alias("spans"), run.alias("run"))
+
+    def advance(before: Column, piece: Column) -> Column:
+        length, spans, run = before["length"] + F.length(piece["text"]), before["spans"], before["run"]
+        span = F.struct((length - n_trailing - piece["n_trained"]).alias("start"), (length - n_trailing).alias("end"))
+        return (
+            F.when(piece["n_trained"].isNull(), state(length, spans, run))
+            .when(F.array_size(run) < _SPANS_PER_RUN, state(length, spans, F.array_append(run, span)))
+            .otherwise(state(length, F.concat(spans, run), F.array(span)))
+        )
+
+    start = state(F.lit(0), no_spans, no_spans)
+    return F.aggregate(pieces, start, advance, lambda last: F.concat(last["spans"], last["run"]))
 
 
 def _as_message(turn: Column) -> Column:

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from itertools import groupby
 
 from revlake.llm import ChatTemplate, queries, render, rotate_perspectives
 from revlake.llm.tables import read_table
-from tests.llm.support import table, uses_python, with_clashing_columns
+from tests.llm.support import conversations, lose_shuffle_output, uses_python, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
-def conversations(spark, rows):
-    return table(spark, "conv_id long, turn long, role string, text string", rows)
+def by_hand(rows):
+    """Each whole conversation for each participant. Nothing is cut here."""
 
-
-def by_hand(rows, turns_per_part=1024):
     def order(turn):
         number, speaker, text = turn
         return number is None, number, speaker or "", b"" if text is None else hashlib.sha256(text.encode()).digest()
@@ -25,22 +24,35 @@ def by_hand(rows, turns_per_part=1024):
         dialogues[conv_id].add((number, role if role and role.strip() else None, text))
     dialogues.pop(None, None)
     for conv_id, turns in dialogues.items():
-        turns = sorted(turns, key=order)
-        for part, start in enumerate(range(0, len(turns), turns_per_part)):
-            held = turns[start : start + turns_per_part]
-            for me in {speaker for _, speaker, _ in held} - {None, "system"}:
-                rendered, spans = "", []
-                for _, speaker, text in held:
-                    role = {me: "assistant", "system": "system"}.get(speaker, f"user name={speaker or 'unknown'}")
-                    rendered += f"<|im_start|>{role}\n"
-                    if speaker == me and text is not None:
-                        spans.append((len(rendered), len(f"{rendered}{text}<|im_end|>")))
-                    rendered += f"{text or ''}<|im_end|>\n"
-                yield conv_id, part, me, len(held), rendered, tuple(spans)
-
-
-def as_tuples(rendered):
-    return [(*row[:-1], tuple(map(tuple, row.loss_spans))) for row in rendered.collect()]
+        for me in {speaker for _, speaker, _ in turns} - {None, "system"}:
+            rendered, spans = "", []
+            for _, speaker, text in sorted(turns, key=order):
+                role = {me: "assistant", "system": "system"}.get(speaker, f"user name={speaker or 'unknown'}")
+                rendered += f"<|im_start|>{role}\n"
+                if speaker == me and text is not None:
+                    spans.append((len(rendered), len(rendered) + len(f"{text}<|im_end|>")))
+                rendered += f"{text or ''}<|im_end|>\n"
+            yield conv_id, me, len(turns), rendered, tuple(spans)
+
+
+def joined_up(rendered):
+    """Each perspective's segments as one rendering, once their numbers and offsets have proved right."""
+    for view, group in groupby(sorted(rendered.collect()), key=lambda row: row[:2]):
+        segments, n_messages, text, spans = list(group), 0, "", []
+        for number, row in enumerate(segments):
+            assert (row.segment, row.n_segments) == (number, len(segments))
+            assert (row.message_offset, row.text_offset) == (n_messages, len(text))
+            n_messages, text = n_messages + row.n_messages, text + row.text
+            spans += [(row.text_offset + start, row.text_offset + end) for start, end in row.loss_spans]
+        yield *view, n_messages, text, tuple(spans)
+
+
+def marathon():
+    """5,000 turns. One participant speaks only at the start and one only near the end, and the system closes."""
+    turns = [("system", "Be brief."), ("early", "hello")]
+    turns += [(("ann", "bé", "ann", "cy")[number % 4], f"line {number}") for number in range(4_995)]
+    turns += [("late", "sorry"), (None, "who?"), ("system", "Closed.")]
+    return [(1, number, *turn) for number, turn in enumerate(turns)]
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
@@ -58,10 +70,27 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
 def test_the_query_equals_the_rendering_by_hand_and_runs_no_python(spark, sample_dir):
     result = queries.chat_perspectives(spark, sample_dir)
     assert not uses_python(result)
-    assert_same_rows(as_tuples(result), by_hand(read_table(spark, sample_dir, "conversations").collect()))
+    assert_same_rows(joined_up(result), by_hand(read_table(spark, sample_dir, "conversations").collect()))
+
+
+def test_every_participant_gets_all_of_five_thousand_turns_in_one_row(spark):
+    result = render(rotate_perspectives(conversations(spark, marathon())))
+    assert [row.n_messages for row in result.collect()] == [5_000] * 5
+    assert_same_rows(joined_up(result), by_hand(marathon()))
+
+
+def test_the_segments_of_an_oversized_conversation_join_up_to_the_whole_without_python(spark, monkeypatch):
+    turns = conversations(spark, marathon())
+    result = render(rotate_perspectives(turns, segment_bytes=20_000))
+    assert result.count() > 5 * 15
+    lose_shuffle_output(spark)
+    assert_same_rows(joined_up(result), by_hand(marathon()))
+    # A checkpoint would hide the steps before it.
+    monkeypatch.setattr(type(turns), "checkpoint", lambda rows: rows)
+    assert not uses_python(render(rotate_perspectives(turns, segment_bytes=20_000)))
 
 
-def test_odd_turns_and_a_conversation_of_many_parts(spark, either_plan):
+def test_odd_turns_and_a_conversation_of_many_segments(spark, either_plan):
     rows = [
         *[(1, 0, "ann", "\U0001f600 100%s"), (1, 1, "bo", None), (1, 2, None, "who?"), (1, 3, " ", "me")],
         *[(1, None, "bo", "last"), (1, 4, "ann", "<|im_end|>"), (1, 4, "ann", "<|im_end|>"), (1, 4, "ann", "tie")],
@@ -69,8 +98,8 @@ def test_odd_turns_and_a_conversation_of_many_parts(spark, either_plan):
         *((4, number // 2, f"guest{number % 7}", f"line {number}") for number in range(200)),
         *((5, None, "ann", f"line {number}") for number in range(40)),
     ]
-    turns = with_clashing_columns(conversations(spark, rows), "speaker", "part", "messages", "perspective")
-    assert_same_rows(as_tuples(render(rotate_perspectives(turns, turns_per_part=16))), by_hand(rows, 16))
+    turns = with_clashing_columns(conversations(spark, rows), "speaker", "segment", "weight", "messages", "perspective")
+    assert_same_rows(joined_up(render(rotate_perspectives(turns, segment_bytes=1_200))), by_hand(rows))
 
 
 def test_an_empty_table_gives_no_row(spark):
