@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.text import byte_count
+from revlake.llm.columns import shielded
 from revlake.plans.salting import join_null_safe, look_up
 from revlake.session import materialize, shuffle_partitions
 
@@ -64,22 +65,27 @@ def poisson_mix(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
     Those two take the place of any columns of the same names. ``rates`` has one row per source, as from
     :func:`source_rates`; a source that it lacks gets no copies.
 
-    The draw follows from ``seed``, ``doc_id`` and ``text``, null or not. Repeated rows each get the same copies.
+    The draw follows from ``seed``, ``doc_id`` and ``text``, null or not. Repeated rows each get the same copies. A text
+    is copied whole, however long, and an empty table gives no row.
     """
     tables = materialize(_poisson_tables(rates))
     steps = F.array_size("cumulative")
     n_steps, most_copies = tables.agg(F.sum(steps), F.max(F.col("least_count") + steps)).first()
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.drop("copy_no", "shuffle_key").select("source", identity.alias("identity"), F.struct("*").alias("row"))
+    docs = docs.drop("copy_no", "shuffle_key")
+    carried = shielded(docs, "doc_id", "text", "source")
+    rows = carried.withColumn("identity", identity)
     if (n_steps or 0) <= BROADCAST_STEPS:
         rows = join_null_safe(rows, F.broadcast(tables), ["source"])
     else:
         rows = look_up(rows, tables, ["source"], spread_by=["identity"])
 
     n_copies = F.col("least_count") + F.array_size(F.filter("cumulative", lambda chance: chance <= F.col("draw")))
-    counted = rows.withColumn("draw", _uniform(F.col("identity"))).select("identity", "row", n_copies.alias("n_copies"))
+    drawn = rows.withColumn("draw", _uniform(F.col("identity")))
+    counted = drawn.select(*carried.columns, "identity", n_copies.alias("n_copies"))
     copies = _copies(counted, spread_runs=(most_copies or 0) > COPIES_PER_TASK)
-    keyed = copies.select("row.*", "copy_no", _uniform(F.xxhash64("identity", "copy_no")).alias("shuffle_key"))
+    shuffle_key = _uniform(F.xxhash64("identity", "copy_no"))
+    keyed = copies.select(*carried.columns, "copy_no", shuffle_key).toDF(*docs.columns, "copy_no", "shuffle_key")
     # The keys are uniform, so equal ranges of them are equal partitions, with no pass to sample the bounds.
     n_partitions = shuffle_partitions(docs.sparkSession)
     partition = (F.col("shuffle_key") * n_partitions).cast("int")

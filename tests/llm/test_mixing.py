@@ -81,6 +81,19 @@ def test_odd_rows_keep_their_columns(spark):
     assert_same_rows(mixed.where("copy_no = 1").drop("copy_no", "shuffle_key"), docs.drop("copy_no").collect()[:-1])
 
 
+@pytest.mark.parametrize("copies_per_task", [2, 10_000])
+def test_any_of_the_columns_can_be_read_and_written_without_the_others(spark, monkeypatch, tmp_path, copies_per_task):
+    monkeypatch.setattr(mixing, "COPIES_PER_TASK", copies_per_task)
+    docs = corpus(spark, [(doc_id, "a", f"text {doc_id}") for doc_id in range(20)])
+    docs.withColumn("meta", F.struct("source", F.length("text").alias("size"))).write.parquet(f"{tmp_path}/docs")
+    mixed = poisson_mix(spark.read.parquet(f"{tmp_path}/docs"), rates_of(spark, {"a": 3.0}))
+    whole = spark.createDataFrame(mixed.toArrow())
+    for names in (["doc_id", "text"], ["doc_id", "source"], ["copy_no"], ["shuffle_key", "meta"], ["meta.size"]):
+        assert mixed.select(names).collect() == whole.select(names).collect()
+    mixed.drop("text").write.parquet(f"{tmp_path}/mix")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/mix"), whole.drop("text"))
+
+
 def test_an_empty_table_gives_no_row(spark):
     docs = corpus(spark, [])
     assert poisson_mix(docs, source_rates(docs)).collect() == []
