@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from revlake.llm.kernels.arrays import from_lists, offsets_of, ranges, slices_by_weight, to_lists
+from revlake.llm.kernels.matrices import unit
 
 FORESTS = "cell int, shard int, n_dimensions int, n_vectors long, forest binary"
 NEIGHBOURS = "query_id long, vec_id long, score double, n_leaves long, cell int"
+ALL_LEAVES = 1 << 62
 
 _FORESTS = pa.schema(
     dict.fromkeys(["cell", "shard", "n_dimensions"], pa.int32()) | {"n_vectors": pa.int64(), "forest": pa.binary()}
@@ -48,7 +50,7 @@ def build_trunk(sample: pa.Table, n_cells: int, seed: int) -> Forest:
     nothing = 1, np.zeros(1, np.int64), np.ones((1, 1))
     _, ids, vectors = max(_by_length(sample), key=lambda alike: len(alike[1]), default=nothing)
     leaf_size = max(_SAMPLED_PER_CELL, math.ceil(len(ids) / n_cells))
-    tree = build_forest(ids, _unit(vectors), 1, leaf_size, np.random.default_rng(seed))
+    tree = build_forest(ids, unit(vectors), 1, leaf_size, np.random.default_rng(seed))
     return tree._replace(vectors=vectors[:0], n_copies=ids[:0], ids=ids[:0], leaves=tree.leaves[:, :0])
 
 
@@ -98,8 +100,7 @@ def search_forests(
             forest, trials = unpack(packed[n_dimensions]), vectors[:: math.ceil(len(ids) / _TRIAL_QUERIES)]
             # One more than k are sought, since one of them may be the query's own row.
             n_visited = max(n_leaves or leaves_needed(forest, trials, k + 1, recall), _fewest_leaves(forest, k + 1))
-            for part in slices_by_weight(np.full(len(ids), n_visited * forest.leaves.shape[1]), _NUMBERS_AT_A_TIME):
-                visited = _first_leaves(forest, vectors[part], n_visited)
+            for part, visited in _visits(forest, vectors, n_visited):
                 candidates = _leading_candidates(forest, vectors[part], visited, k + 1)
                 found.append(_rerank(forest, ids[part], vectors[part], candidates, k))
     neighbours = pa.concat_tables(found)
@@ -114,7 +115,7 @@ def best_leaves(forest: Forest, queries: np.ndarray) -> Iterator[np.ndarray]:
     distance to its plane. The queues are the rows of two arrays, so that all queries advance together.
     """
     n_trees, first_leaf = forest.cuts.shape
-    queries = _unit(queries)
+    queries = unit(queries)
     everyone = np.arange(len(queries))
     costs = np.zeros((len(queries), n_trees))
     queued = np.tile(np.arange(n_trees) * 2 * first_leaf + 1, (len(queries), 1))
@@ -156,6 +157,15 @@ def _fewest_leaves(forest: Forest, k: int) -> int:
     return len(forest.cuts) * math.ceil(k / max((forest.leaves >= 0).sum(axis=1).min(), 1))
 
 
+def _visits(forest: Forest, queries: np.ndarray, n_leaves: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of ``queries`` with the leaves that they visit. One tree's leaves stand for all, as it has every vector."""
+    one_tree = np.arange(forest.cuts.shape[1])
+    n_members = (len(one_tree) if n_leaves == ALL_LEAVES else n_leaves) * forest.leaves.shape[1]
+    for part in slices_by_weight(np.full(len(queries), n_members), _NUMBERS_AT_A_TIME):
+        run = queries[part]
+        yield part, np.tile(one_tree, (len(run), 1)) if n_leaves == ALL_LEAVES else _first_leaves(forest, run, n_leaves)
+
+
 def _first_leaves(forest: Forest, queries: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack(list(islice(best_leaves(forest, queries), count)))
 
@@ -200,7 +210,7 @@ def _build_tree(points: np.ndarray, depth: int, rng: np.random.Generator) -> tup
     for _ in range(depth):
         (n_nodes, size), members = places.shape, points[places]
         nodes, drawn = np.arange(n_nodes), rng.integers(size, size=n_nodes)
-        directions = _unit(members[nodes, drawn] - members[nodes, drawn - rng.integers(1, size, size=n_nodes)])
+        directions = unit(members[nodes, drawn] - members[nodes, drawn - rng.integers(1, size, size=n_nodes)])
         heights = (members @ directions[..., None])[..., 0]
         order = np.argsort(heights, axis=1)
         normals[n_nodes + nodes] = directions
@@ -244,9 +254,3 @@ def _rerank(forest: Forest, query_ids: np.ndarray, queries: np.ndarray, candidat
     order = order[ids[order] != query_ids[rows[order]]]
     best = order[ranges(0, np.bincount(rows[order])) < k]
     return pa.table([query_ids[rows[best]], ids[best], scores[best], n_leaves[best]], schema=_NEIGHBOURS)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Vectors of length 1 in the same directions. Zero stays zero, and no square overflows or vanishes."""
-    scaled = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True), np.finfo(vectors.dtype).tiny)
-    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)

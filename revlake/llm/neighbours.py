@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,8 @@ class ForestIndex:
     """An index of the columns ``vec_id`` and ``embedding``. Its table can be written, read again and wrapped anew.
 
     In the index and among queries alike, a row takes no part if it has no id or if its vector is null, zero, or has
-    a null or non-finite component. Repeated rows count once. Vectors meet only those of their own length. Other
-    columns are ignored.
+    a null or non-finite component. Repeated rows count once. Vectors meet only those of their own length, however
+    great. Other columns are ignored. If the index or the queries are empty, a search gives no row.
     """
 
     table: DataFrame
@@ -67,12 +68,14 @@ class ForestIndex:
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
         Ties go to the smaller id. How far a search must go for the wanted ``recall`` depends on the data, and so is
         measured on a sample of about ``TRIAL_QUERIES``, which search all shards and are checked by brute force there.
+        A ``recall`` of 1 is exact: every query visits all cells, and there all leaves of one tree.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError(f"k must be positive and recall above 0 and at most 1, not {k} and {recall}")
         trunk = forest.unpack(self.table.where(F.col("cell").isNull()).first().forest)
         rows = _usable(queries).distinct()
-        n_cells, n_leaves = self._effort_needed(rows, trunk, k, recall)
+        everything = len(trunk.leaves), forest.ALL_LEAVES
+        n_cells, n_leaves = everything if recall == 1 else self._effort_needed(rows, trunk, k, recall)
         routed = materialize(rows.withColumn("cells", _nearest_cells(rows, trunk, n_cells)))
         return self._search_cells(routed, trunk, k, n_leaves=n_leaves).select("query_id", "rank", "vec_id", "score")
 
@@ -117,8 +120,12 @@ def _sample(rows: DataFrame, share: float, most_rows: int) -> DataFrame:
 
 
 def _nearest_cells(rows: DataFrame, trunk: forest.Forest, count: int) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(trunk)
-    return F.arrow_udf(lambda vectors: forest.nearest_cells(vectors, shared.value, count), "array<int>")("embedding")
+    arrays = rows.sparkSession.sparkContext.broadcast(trunk._asdict())
+
+    def route(vectors: pa.Array) -> pa.Array:
+        return forest.nearest_cells(vectors, forest.Forest(**arrays.value), count)
+
+    return F.arrow_udf(route, "array<int>")("embedding")
 
 
 def _parts_filled() -> Column:

@@ -58,6 +58,16 @@ def test_recall_holds_over_many_shards_with_uneven_lengths_and_a_hot_vector(spar
     assert checked_recall(result, vectors, range(0, 3_000, 2), 10) >= 0.9
 
 
+def test_a_recall_of_one_finds_every_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 500)
+    rng = np.random.default_rng(6)
+    vectors = (rng.normal(size=(2_000, 48)) * rng.lognormal(size=(2_000, 1))).astype("f4")
+    vectors[::7] = vectors[0]
+    rows = embeddings(spark, enumerate(vectors))
+    result = ForestIndex.build(rows, n_trees=3, leaf_size=16).search(rows, 10, recall=1)
+    assert checked_recall(result, vectors, range(2_000), 10) == 1
+
+
 def test_on_clustered_vectors_a_query_is_sent_to_few_shards(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 400)
     vectors = clustered(np.random.default_rng(3), 12_000)
