@@ -1,8 +1,7 @@
 """A blocked Bloom filter of bounded size, built by a Spark aggregate and probed where the rows are.
 
 A key sets one bit in each of the eight words of one 256-bit block, so a probe touches a single cache line (Putze,
-Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007). The low 40 bits of the key's hash
-choose the bits, and the rest choose the block.
+Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007).
 """
 
 from __future__ import annotations
@@ -15,40 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.kernels.arrays import from_lists, to_lists
-
-_WORDS, _WORD_BITS, _CHOICE_BITS = 8, 32, 5
-_BLOCK_SHIFT = _WORDS * _CHOICE_BITS
+from revlake.llm.kernels.bloom_blocks import BLOCK_SHIFT, CHOICE_BITS, WORD_BITS, WORDS, probe
 
 
 class BlockedBloomFilter:
     """The values of the column ``key``. At 16 bits per key, about one other value in 700 passes.
 
-    The filter never takes more than ``max_bytes``. With more keys than fit, it only lets more through.
+    The filter never takes more than ``max_bytes``. With more keys than fit, it only lets more through. Keys that
+    ``are_hashes`` of 64 bits are not hashed again, and a task probes the broadcast ``blocks`` for them by itself.
     """
 
-    def __init__(self, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = 64 << 20) -> None:
+    def __init__(
+        self, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = 64 << 20, *, are_hashes: bool = False
+    ) -> None:
         n_bits = min(keys.count() * bits_per_key, 8 * max_bytes)
-        n_blocks = max(1, math.ceil(n_bits / (_WORDS * _WORD_BITS)))
-        hashed = F.xxhash64("key")
-        choices = (F.shiftright(hashed, word * _CHOICE_BITS).bitwiseAND(_WORD_BITS - 1) for word in range(_WORDS))
+        n_blocks = max(1, math.ceil(n_bits / (WORDS * WORD_BITS)))
+        self._hash = lambda key: key if are_hashes else F.xxhash64(key)
+        hashed = self._hash(F.col("key"))
+        choices = (F.shiftright(hashed, word * CHOICE_BITS).bitwiseAND(WORD_BITS - 1) for word in range(WORDS))
         words = (F.bit_or(F.call_function("shiftleft", F.lit(1), choice.cast("int"))) for choice in choices)
-        block = F.shiftrightunsigned(hashed, _BLOCK_SHIFT) % n_blocks
+        block = F.shiftrightunsigned(hashed, BLOCK_SHIFT) % n_blocks
         filled = keys.groupBy(block.alias("block")).agg(F.array(*words).alias("words")).toArrow()
 
-        blocks = np.zeros((n_blocks, _WORDS), np.int32)
-        blocks[filled["block"].to_numpy()] = from_lists(filled["words"])[0].reshape(-1, _WORDS)
-        self._blocks = keys.sparkSession.sparkContext.broadcast(blocks)
+        blocks = np.zeros((n_blocks, WORDS), np.int32)
+        blocks[filled["block"].to_numpy()] = from_lists(filled["words"])[0].reshape(-1, WORDS)
+        self.blocks = keys.sparkSession.sparkContext.broadcast(blocks)
 
     def may_contain(self, keys: Column) -> Column:
         """For an array of keys, an array that is true wherever the filter has the key, and seldom elsewhere."""
-        blocks = self._blocks
+        blocks = self.blocks
 
-        def probe(rows: pa.Array) -> pa.Array:
-            hashes = rows.flatten().to_numpy()
-            held = blocks.value[(hashes.view(np.uint64) >> _BLOCK_SHIFT) % len(blocks.value)]
-            passes = np.ones(len(hashes), bool)
-            for word in range(_WORDS):
-                passes &= held[:, word] >> (hashes >> word * _CHOICE_BITS & _WORD_BITS - 1) & 1 == 1
-            return to_lists(passes, rows.value_lengths().to_numpy())
+        def probe_rows(rows: pa.Array) -> pa.Array:
+            return to_lists(probe(blocks.value, rows.flatten().to_numpy()), rows.value_lengths().to_numpy())
 
-        return F.arrow_udf(probe, "array<boolean>")(F.transform(keys, lambda key: F.xxhash64(key)))
+        return F.arrow_udf(probe_rows, "array<boolean>")(F.transform(keys, self._hash))

@@ -7,78 +7,137 @@ Containment Index", 2019). As in LSH Ensemble (Zhu et al., 2016), the index is p
 partition is tuned to its upper bound: its sketches are longer than the number of shingles that a match may lack, so
 no match is missed. Candidates are then verified against all shingles of the item.
 
-The search shuffles no document. They are read once for each *shard* of the items, whose index is broadcast.
+The search reads the documents once, however many items there are. The index of a benchmark that was measured to be
+small is broadcast, and nothing is shuffled. That of a larger one stays spread over the cluster: a Bloom filter of
+bounded size screens each document's shingles, and only those that pass are joined to the sketches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from fractions import Fraction
 
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.text import byte_count, digest
+from revlake.llm.bloom import BlockedBloomFilter
+from revlake.llm.columns import shielded
 from revlake.llm.kernels import containment
 from revlake.llm.thresholds import exact_share
-from revlake.plans.joins import KeyFilter
-from revlake.plans.salting import join_null_safe
+from revlake.plans.joins import without
+from revlake.plans.salting import look_up, row_count, with_totals
 from revlake.session import materialize
 
-# The text of one shard of items. Its index is three to five times as large.
-SHARD_BYTES = 16 << 20
+# The most text of items whose index is broadcast. The index is three to five times as large.
+BROADCAST_BYTES = 16 << 20
+# The most bytes of the filter that stands in for a larger index. If it is overfull, more is joined in vain.
+FILTER_BYTES = 128 << 20
+# A shingle of more items than this, such as a prompt's, enters a sketch only where the item has too few others.
+COMMON_ITEMS = 32
+
 _BYTES_PER_ITEM = 16
+_FILTER_BITS_PER_HASH = 32
+# A document's candidates are verified in batches, which have at most about this many shingles.
+_BATCH_SHINGLES = 1 << 19
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` whose ``containment`` is at least ``threshold``.
 
     That is ``n_shared / n_item_shingles``: the share of the distinct runs of ``width`` words in the item's ``text``
-    that the document's ``text`` has, anywhere. Case is folded, and ASCII white space and punctuation separate
-    words. An item of fewer words must occur as a whole phrase.
+    that the document's ``text`` has, anywhere and however long either is. Case is folded, and ASCII white space and
+    punctuation separate words. An item of fewer words must occur as a whole phrase.
 
     Null texts and texts without words match nothing. Repeated items count once, and a repeated document gives its
-    rows each time. Null ids are passed on, and other columns are ignored.
+    rows each time. Null ids are passed on, and other columns are ignored. If either table is empty there is no row.
     """
-    found = (docs.select("doc_id", F.inline(matches)) for matches in _matches_by_shard(items, width, threshold))
-    containment_share = F.col("n_shared") / F.col("n_item_shingles")
-    return reduce(DataFrame.union, found).withColumn("containment", containment_share)
+    found = _index_of(items, width, threshold).matches(docs.select("doc_id", "text")).drop("text")
+    return found.withColumn("containment", F.col("n_shared") / F.col("n_item_shingles"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no item."""
-    *has_earlier_item, has_last_item = (F.array_size(found) > 0 for found in _matches_by_shard(items, width, threshold))
-    if has_earlier_item:
-        # A task holds the index of one shard, so the other shards only name the documents that have to go.
-        docs = _without(docs, reduce(DataFrame.union, map(docs.where, has_earlier_item)))
-    return docs.where(~has_last_item)
-
-
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose id and text are not among ``unwanted``. Few but those with an unwanted id are shuffled."""
-    identity = ["doc_id", digest(F.col("text")).alias("digest")]
-    unwanted = materialize(unwanted.select(*identity).distinct())
-    rows, suspects = docs.select(*identity, F.struct("*").alias("row")), KeyFilter(unwanted, ["doc_id"])
-    cleared = join_null_safe(suspects.passed(rows), unwanted, unwanted.columns, "left_anti")
-    return suspects.refused(rows).select("row.*").union(cleared.select("row.*"))
+    """The rows of ``docs``, unchanged and as often as they occur, in which :func:`find_contamination` finds no item."""
+    return _index_of(items, width, threshold).clean(docs)
 
 
-def _matches_by_shard(items: DataFrame, width: int, threshold: float) -> Iterator[Column]:
+def _index_of(items: DataFrame, width: int, threshold: float) -> _BroadcastIndex | _SpreadIndex:
     if width < 1:
         raise ValueError(f"width must be positive, not {width}")
     share = exact_share(threshold)
     items = items.select(F.col("item_id").cast("long"), "text").distinct()
-    n_bytes = items.agg(F.sum(byte_count(F.col("text")) + _BYTES_PER_ITEM)).first()[0] or 1
-    n_shards = math.ceil(n_bytes / SHARD_BYTES)
-    for shard in range(n_shards):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).toArrow()
-        yield _matches(items.sparkSession.sparkContext.broadcast(containment.build_index(held, width, share)))
-
-
-def _matches(index: Broadcast) -> Column:
-    """The items of one shard that the column ``text`` contains."""
-    search = F.arrow_udf(lambda texts: containment.find_items(texts, index.value), containment.MATCHES)
-    # Otherwise Spark would search every text twice: once to skip the empty arrays, and once to list the others.
-    return search.asNondeterministic()("text")
+    n_bytes = items.agg(F.sum(byte_count(F.col("text")) + _BYTES_PER_ITEM)).first()[0] or 0
+    return (_BroadcastIndex if n_bytes <= BROADCAST_BYTES else _SpreadIndex)(items, width, share)
+
+
+class _BroadcastIndex:
+    """Every task holds the whole index, and searches and verifies its documents where it reads them."""
+
+    def __init__(self, items: DataFrame, width: int, share: Fraction) -> None:
+        index = items.sparkSession.sparkContext.broadcast(containment.build_index(items.toArrow(), width, share))
+        search = F.arrow_udf(lambda texts: containment.find_items(texts, index.value), containment.MATCHES)
+        # Otherwise Spark would search every text twice: once to skip the empty arrays, and once to list the others.
+        self._found = search.asNondeterministic()("text")
+
+    def matches(self, docs: DataFrame) -> DataFrame:
+        return docs.select("*", F.inline(self._found))
+
+    def clean(self, docs: DataFrame) -> DataFrame:
+        return docs.where(F.array_size(self._found) == 0)
+
+
+class _SpreadIndex:
+    """The items and their sketches are tables. Only a filter of the sketches and a few totals reach the driver."""
+
+    def __init__(self, items: DataFrame, width: int, share: Fraction) -> None:
+        describe = F.arrow_udf(lambda texts: containment.describe_items(texts, width, share), containment.ITEM)
+        described = items.select("item_id", describe("text").alias("item")).select("item_id", "item.*")
+        self._items = _numbered(described, "item_no").where(F.col("width") > 0)
+        totals = F.collect_set("width"), F.min("least_hits"), F.sum(F.array_size("shingles"))
+        self._widths, self._least_hits, n_shingles = self._items.agg(*totals).first()
+        self._n_batches = math.ceil((n_shingles or 1) / _BATCH_SHINGLES)
+        self._sketches = materialize(_sketches(self._items))
+        hashes = self._sketches.select(F.col("hash").alias("key"))
+        self._filter = BlockedBloomFilter(hashes, _FILTER_BITS_PER_HASH, FILTER_BYTES, are_hashes=True)
+
+    def matches(self, docs: DataFrame) -> DataFrame:
+        blocks, widths = self._filter.blocks, self._widths
+        screen = F.arrow_udf(lambda texts: containment.screen(texts, blocks.value, widths), "array<long>")
+        screened = docs.withColumn("hits", screen.asNondeterministic()("text"))
+        suspects = _numbered(screened.where(F.array_size("hits") >= self._least_hits), "row_no")
+
+        verify = F.arrow_udf(lambda texts, items: containment.verify(texts, items, widths), containment.MATCHES)
+        found = verify.asNondeterministic()("text", "items")
+        return suspects.drop("hits").join(self._candidates(suspects), "row_no").select(*docs.columns, F.inline(found))
+
+    def clean(self, docs: DataFrame) -> DataFrame:
+        """The documents are read once more to be passed on, so that no clean one is stored or shuffled."""
+        fingerprint = digest(F.col("text")).alias("digest")
+        unwanted = self.matches(docs.select("doc_id", "text")).select("doc_id", fingerprint)
+        rows = shielded(docs, "doc_id", "text").select("*", fingerprint)
+        return without(rows, unwanted).drop("digest").toDF(*docs.columns)
+
+    def _candidates(self, suspects: DataFrame) -> DataFrame:
+        """Each ``row_no`` with batches of the ``items`` of whose sketch it has enough. Both joins are salted."""
+        hits = look_up(suspects.select("row_no", F.explode("hits").alias("hash")), self._sketches, ["hash"], ["row_no"])
+        counted = hits.groupBy("row_no", "item_no", "least_hits").count()
+        pairs = materialize(counted.where(F.col("count") >= F.col("least_hits")).select("row_no", "item_no"))
+        items = self._items.select("item_no", F.struct("item_id", "shingles", "least_shared").alias("item"))
+        batch = F.pmod(F.xxhash64("item_no"), F.lit(self._n_batches))
+        candidates = look_up(pairs, items, ["item_no"], spread_by=["row_no"])
+        return candidates.groupBy("row_no", batch.alias("batch")).agg(F.collect_list("item").alias("items"))
+
+
+def _sketches(items: DataFrame) -> DataFrame:
+    """One row per ``hash`` of each item's sketch. Any choice of that many shingles misses no match."""
+    item = ["item_no", "sketch_size", "least_hits"]
+    shingles = items.select(*item, F.explode("shingles").alias("hash"))
+    counted = with_totals(shingles, ["hash"], ["item_no"], n_items=row_count())
+    ranked = F.sort_array(F.collect_list(F.struct(F.col("n_items") > COMMON_ITEMS, F.xxhash64("hash"), "hash")))
+    sketches = counted.groupBy(*item).agg(F.slice(ranked["hash"], 1, F.col("sketch_size").cast("int")).alias("sketch"))
+    return sketches.select("item_no", "least_hits", F.explode("sketch").alias("hash"))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The checkpoint fixes the numbers, whatever is run again later."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

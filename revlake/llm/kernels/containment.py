@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import compress
 from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
 
 from revlake.kernels.values import python_values
-from revlake.llm.kernels.arrays import offsets_of, owners_of, ranges, row_sums, sorted_sets
+from revlake.llm.kernels.arrays import offsets_of, owners_of, ranges, row_sums, sorted_sets, to_lists
+from revlake.llm.kernels.bloom_blocks import probe
 from revlake.llm.kernels.words import WHITESPACE, shingle_hashes, text_slices, word_hashes
 
 MATCHES = "array<struct<item_id: long, n_shared: long, n_item_shingles: long>>"
+ITEM = "struct<width: long, shingles: array<long>, sketch_size: long, least_shared: long, least_hits: long>"
 
 _MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "n_shared", "n_item_shingles")]))
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
@@ -46,15 +48,12 @@ class Partition(TypedDict):
 
 def build_index(items: pa.Table, width: int, threshold: Fraction) -> list[Partition]:
     """Partition and sketch the texts of ``items``. One of fewer than ``width`` words is a single, narrower shingle."""
-    words, counts = _folded_words(items["text"])
-    partitions = []
+    widths, shingles, sizes = _item_shingles(items["text"], width)
+    size_classes, partitions = np.frexp(sizes)[1], []
     for own_width in range(1, width + 1):
-        chosen = np.minimum(counts, width) == own_width
-        shingles, sizes = sorted_sets(*shingle_hashes(words[np.repeat(chosen, counts)], counts[chosen], own_width))
-        size_classes = np.frexp(sizes)[1]
-        for size_class in np.unique(size_classes):
-            alike = size_classes == size_class
-            item_ids = items["item_id"].filter(chosen).filter(alike).to_pylist()
+        for size_class in np.unique(size_classes[widths == own_width]):
+            alike = (widths == own_width) & (size_classes == size_class)
+            item_ids = items["item_id"].filter(alike).to_pylist()
             partitions.append(_sketch(own_width, item_ids, shingles[np.repeat(alike, sizes)], sizes[alike], threshold))
     return partitions
 
@@ -73,6 +72,70 @@ def find_items(texts: pa.Array, index: list[Partition]) -> pa.Array:
     return pa.concat_arrays(found)
 
 
+def describe_items(texts: pa.Array, width: int, threshold: Fraction) -> pa.Array:
+    """Each text as an item of an index that no task sees whole. The greatest size of its partition sizes its sketch."""
+    described = []
+    for part in text_slices(texts):
+        widths, shingles, sizes = _item_shingles(part, width)
+        upper_bounds = (1 << np.frexp(sizes)[1].astype(np.int64)) - 1
+        fields = [widths, to_lists(shingles.view(np.int64), sizes), *_demands(sizes, upper_bounds, threshold)]
+        names = ["width", "shingles", "sketch_size", "least_shared", "least_hits"]
+        described.append(pa.StructArray.from_arrays(fields, names))
+    return pa.concat_arrays(described)
+
+
+def screen(texts: pa.Array, blocks: np.ndarray, widths: list[int]) -> pa.Array:
+    """For each text, its distinct shingles of the given ``widths`` that pass the Bloom filter ``blocks``."""
+    screened = []
+    for part in text_slices(texts):
+        words, hits = _folded_words(part), [np.empty((2, 0), np.int64)]
+        for width in widths:
+            hashes, counts = shingle_hashes(*words, width)
+            passes = probe(blocks, hashes.view(np.int64))
+            hits.append(np.stack([owners_of(counts)[passes], hashes.view(np.int64)[passes]]))
+        owners, hashes = np.hstack(hits)
+        screened.append(to_lists(*sorted_sets(hashes[np.argsort(owners)], np.bincount(owners, minlength=len(part)))))
+    return pa.concat_arrays(screened)
+
+
+def verify(texts: pa.Array, candidates: pa.Array, widths: list[int]) -> pa.Array:
+    """For each text, those of its candidates' ``item_id`` of whose ``shingles`` it has the ``least_shared``."""
+    matches = []
+    for hashes, items in zip(_sorted_shingles(texts, widths), (listed.values for listed in candidates)):
+        wanted = items.field("shingles")
+        sizes = wanted.value_lengths().to_numpy()
+        n_shared = row_sums(_are_in(hashes, wanted.flatten().to_numpy().view(np.uint64)), sizes)
+        found = zip(items.field("item_id").to_pylist(), n_shared, sizes)
+        matches.append(list(compress(found, n_shared >= items.field("least_shared").to_numpy())))
+    return pa.array(matches, _MATCHES)
+
+
+def _sorted_shingles(texts: pa.Array, widths: list[int]) -> Iterator[np.ndarray]:
+    for words in map(_folded_words, text_slices(texts)):
+        shingles = (shingle_hashes(*words, width) for width in widths)
+        by_text = zip(*(np.split(hashes, offsets_of(counts)[1:])[:-1] for hashes, counts in shingles))
+        yield from (np.sort(np.concatenate(of_all_widths)) for of_all_widths in by_text)
+
+
+def _item_shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words per shingle of each item, its distinct shingles in ascending order, and their number."""
+    words, counts = _folded_words(texts)
+    widths, (shingles, sizes) = np.minimum(counts, width), shingle_hashes(words, counts, width)
+    for own_width in range(1, width):
+        chosen = widths == own_width
+        phrases, _ = shingle_hashes(words[np.repeat(chosen, counts)], counts[chosen], own_width)
+        shingles[np.repeat(chosen, sizes)] = phrases
+    return widths, *sorted_sets(shingles, sizes)
+
+
+def _demands(sizes: np.ndarray, upper_bounds: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """The size of each item's sketch, and how many of its shingles and of that sketch a match has at least."""
+    most_lacking = upper_bounds * (threshold.denominator - threshold.numerator) // threshold.denominator
+    sketch_sizes = np.minimum(sizes, most_lacking + _SPARE_HASHES)
+    least_shared = -(-sizes * threshold.numerator // threshold.denominator)
+    return sketch_sizes, least_shared, sketch_sizes - (sizes - least_shared)
+
+
 def _folded_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     folded = pa.array([text and text.casefold() for text in python_values(texts)], pa.large_string())
     return word_hashes(folded, _SEPARATORS)
@@ -80,13 +143,12 @@ def _folded_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
 
 def _sketch(width: int, item_ids: list, shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Partition:
     """A sketch is an item's least hashes. The partition's largest item decides how many."""
-    sketch_sizes = np.minimum(sizes, math.floor(int(sizes.max()) * (1 - threshold)) + _SPARE_HASHES)
+    sketch_sizes, least_shared, least_hits = _demands(sizes, sizes.max(), threshold)
     starts = offsets_of(sizes)[:-1]
     hashes = shingles[ranges(starts, sketch_sizes)]
     order = np.argsort(hashes)
     is_sketched = np.zeros(1 << (len(hashes) * _FLAGS_PER_HASH).bit_length(), bool)
     is_sketched[_low_bits(hashes, len(is_sketched))] = True
-    least_shared = -(-sizes * threshold.numerator // threshold.denominator)
     return Partition(
         width=width,
         item_ids=item_ids,
@@ -94,7 +156,7 @@ def _sketch(width: int, item_ids: list, shingles: np.ndarray, sizes: np.ndarray,
         starts=starts,
         shingles=shingles,
         least_shared=least_shared,
-        least_hits=sketch_sizes - (sizes - least_shared),
+        least_hits=least_hits,
         sketch_hashes=hashes[order],
         sketch_items=owners_of(sketch_sizes)[order],
         is_sketched=is_sketched,

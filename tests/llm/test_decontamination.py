@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from fractions import Fraction
 from functools import cache
@@ -13,7 +14,7 @@ from revlake.llm import decontamination, drop_contaminated, find_contamination,
 from revlake.llm.tables import read_table
 from tests.llm.support import documents, invented_words, plan_of, shingles_of, table, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows
-from tests.support.costs import recorded_steps
+from tests.support.costs import recorded_steps, rows_scanned
 
 _PUNCTUATION_AS_SPACE = str.maketrans(dict.fromkeys(string.punctuation, " "))
 
@@ -45,9 +46,9 @@ def test_the_query_finds_every_pair_and_shuffles_no_document(spark, sample_dir):
     assert_same_rows(result, all_pairs(docs, items))
 
 
-@pytest.mark.parametrize(("threshold", "shard_bytes"), [(0.8, 20_000), (0.5, 1 << 20), (1.0, 1 << 20)])
-def test_edited_and_scattered_items_of_all_sizes_are_found(spark, monkeypatch, threshold, shard_bytes):
-    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
+@pytest.mark.parametrize(("threshold", "broadcast_bytes"), [(0.8, 20_000), (0.5, 0), (0.5, 1 << 20), (1.0, 1 << 20)])
+def test_edited_and_scattered_items_of_all_sizes_are_found(spark, monkeypatch, threshold, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(2)
     prompt = invented_words(rng, 12)
     items = [prompt * (n % 3 == 0) + invented_words(rng, int(1.15**n)) for n in range(45)]
@@ -65,21 +66,50 @@ def test_edited_and_scattered_items_of_all_sizes_are_found(spark, monkeypatch, t
     assert_same_rows(drop_contaminated(*frames, threshold=threshold), clean)
 
 
-def test_with_many_shards_no_clean_document_is_stored_or_shuffled(spark, as_on_a_cluster, monkeypatch, tmp_path):
-    monkeypatch.setattr(decontamination, "SHARD_BYTES", 600)
+@pytest.mark.parametrize("filter_bytes", [256, 1 << 16], ids=["overfull filter", "roomy filter"])
+def test_a_large_benchmark_costs_one_scan_and_only_a_bounded_filter_is_broadcast(
+    spark, monkeypatch, tmp_path, filter_bytes
+):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 2_000)
+    monkeypatch.setattr(decontamination, "FILTER_BYTES", filter_bytes)
+    rng = random.Random(5)
+    prompt = invented_words(rng, 20)
+    items = list(enumerate(" ".join(prompt + invented_words(rng, 20)) for _ in range(1_000)))
+    docs = list(enumerate(" ".join(prompt + invented_words(rng, 50)) for _ in range(270)))
+    docs += [(300 + n, f"{docs[n][1]} {items[n % 7][1]} {items[n * 30][1]}") for n in range(30)]
+    documents(spark, docs).write.parquet(f"{tmp_path}/corpus")
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+
+    with recorded_steps(spark) as steps:
+        found = find_contamination(spark.read.parquet(f"{tmp_path}/corpus"), benchmark(spark, items)).collect()
+
+    assert_same_rows(found, all_pairs(docs, items))
+    assert rows_scanned(steps, "corpus") == len(docs)
+    assert 0 < sum(value.nbytes for value in sent) <= filter_bytes
+    # The prompt that all texts share pairs no document with an item.
+    assert max(step.n_rows for step in steps if re.search("row_no.*item_no", step.description)) < 100
+
+
+def test_with_a_large_benchmark_no_clean_document_is_stored_or_shuffled(spark, as_on_a_cluster, monkeypatch, tmp_path):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 600)
     rng = random.Random(3)
-    texts = [" ".join(invented_words(rng, 20)) for _ in range(200)]
+    texts = [" ".join(invented_words(rng, 20)) for _ in range(2_000)]
     rows = [*enumerate(texts), *((doc_id, "shares only its id") for doc_id in range(10))]
     documents(spark, rows).write.parquet(str(tmp_path / "docs"))
     with recorded_steps(spark) as steps:
         kept = drop_contaminated(spark.read.parquet(str(tmp_path / "docs")), benchmark(spark, rows[:10]))
         assert_same_rows(kept, rows[10:])
-    assert kept.inputFiles() and max(step.n_rows for step in steps if step.kind == "Exchange") <= 20
+    shuffles = [step for step in steps if step.kind == "Exchange"]
+    of_documents = [step for step in shuffles if re.search(r"doc_id|\(row_no#\w+, \d", step.description)]
+    assert kept.inputFiles() and max(step.n_rows for step in of_documents) <= 20
+    # The largest is that of the items' own shingles.
+    assert max(step.n_rows for step in shuffles) == 10 * 16
 
 
-@pytest.mark.parametrize("shard_bytes", [60, 1 << 20])
-def test_odd_documents_and_items(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
+@pytest.mark.parametrize("broadcast_bytes", [60, 1 << 20])
+def test_odd_documents_and_items(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     question = "Wie groß ist die Straße, die nach Übersee führt?"
     filler = " ".join(invented_words(random.Random(1), 120_000))
     docs = [(1, None), (2, ""), *[(3, question.upper())] * 2, (None, question), (4, f"{filler} «x» {question}!!")]
@@ -92,6 +122,8 @@ def test_odd_documents_and_items(spark, monkeypatch, shard_bytes):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 5, 7]
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_empty_tables(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
