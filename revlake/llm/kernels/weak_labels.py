@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import string
 from collections.abc import Callable, Iterator
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from revlake.kernels.values import python_values
 from revlake.llm.kernels.arrays import offsets_of, opens_run, owners_of, row_sums, to_lists
 from revlake.llm.kernels.words import Words, combine, text_slices, word_hashes
 
@@ -18,7 +20,7 @@ VOTES = "array<tinyint>"
 EXAMPLE = f"struct<votes: {VOTES}, features: array<int>, values: array<float>>"
 
 # The most common articles, conjunctions and prepositions of English, French, German and Spanish.
-_FUNCTION_WORDS = """
+FUNCTION_WORDS = """
     the a an and or of to in on at by for from with as is are was be it that this not
     le la les un une des du de et ou en dans pour sur par avec est que qui pas
     der die das den dem ein eine und oder von zu im mit für auf als ist nicht
@@ -39,6 +41,17 @@ _KIND_OF_BYTE = bytes(_KIND_OF_CHARACTER.get(chr(byte), _SYMBOL) for byte in ran
 
 # Features are averaged as if a text had this many more words, so that a word or two cannot decide much.
 _DAMPING_WORDS = 8
+# A longer word counts as one for each piece of this many bytes, so that an unbroken text weighs as much as any other.
+_WORD_BYTES = 32
+
+# The features of a whole text say between which of these steps its number of words and each trait's share lie.
+_WORD_STEPS = (6, 25, 50)
+_SHARE_STEPS = (0.01, 0.05, 0.3, 0.55)
+_SHARE_VALUE = 0.25
+
+# To spoil a text, each of these sets of characters is replaced, with the chance given, from one of the substitutes.
+_SPOILT_CHARACTERS = {string.ascii_lowercase: 0.7, ".!?": 0.5, string.whitespace: 0.25}
+_SUBSTITUTES = [string.ascii_lowercase] * 2 + [string.ascii_uppercase, string.digits, string.punctuation]
 
 
 class Labeller(NamedTuple):
@@ -89,17 +102,34 @@ def scores(texts: pa.Array, weights: np.ndarray, bias: float) -> pa.Array:
     """For each text, the chance that it is good according to a linear scorer; 0 if it has no word."""
     chances = []
     for reading in _readings(texts):
-        sums = row_sums(weights[reading.features()].sum(axis=0), reading.n_words)
-        chances.append(logistic(bias + sums / (reading.n_words + _DAMPING_WORDS)) * (reading.n_words > 0))
+        of_words = row_sums(weights[reading.word_features()].sum(axis=0), reading.n_words)
+        of_text = weights[reading.text_features()].sum(axis=0) * _SHARE_VALUE
+        chances.append(logistic(bias + of_text + of_words / (reading.n_words + _DAMPING_WORDS)) * (reading.n_words > 0))
     return pa.array(np.concatenate(chances))
 
 
+def spoil(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    """Each text with some kinds of character replaced at random. Whether that ruins it is for the labellers to say."""
+    spoilt = []
+    for text, rng in zip(python_values(texts), map(random.Random, python_values(seeds))):
+        table = {}
+        for characters, chance in _SPOILT_CHARACTERS.items():
+            if rng.random() < chance:
+                table.update(zip(map(ord, characters), rng.choices(rng.choice(_SUBSTITUTES), k=len(characters))))
+        spoilt.append(text and text.translate(table))
+    return pa.array(spoilt, texts.type)
+
+
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _as_features(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (N_FEATURES - 1)
+
+
 def _readings(texts: pa.Array) -> Iterator[_Reading]:
-    function_words = np.sort(word_hashes(pa.array([_FUNCTION_WORDS]))[0])
+    function_words = np.sort(word_hashes(pa.array([FUNCTION_WORDS]))[0])
     return (_Reading(Words(part), function_words) for part in text_slices(texts))
 
 
@@ -107,7 +137,8 @@ class _Reading:
     """The traits of every word of some texts. A *plain* word is made of letters and repeats nothing."""
 
     def __init__(self, words: Words, function_words: np.ndarray) -> None:
-        self.n_words = words.counts
+        is_piece = words.cut(_WORD_BYTES)
+        self.n_words, self._sizes = words.counts, words.ends - words.starts
         self._owners = owners_of(words.counts)
         self._first_words = offsets_of(words.counts)[:-1][words.counts > 0]
         self._hashes = words.hashes()
@@ -117,10 +148,11 @@ class _Reading:
         has_letters = kinds & (_SMALL | _CAPITAL | _BEYOND_ASCII) > 0
         flaws = {
             "symbolic": kinds & _SYMBOL > 0,
-            "shouted": (kinds & (_SMALL | _CAPITAL) == _CAPITAL) & (words.ends - words.starts > 2),
+            "shouted": (kinds & (_SMALL | _CAPITAL) == _CAPITAL) & (self._sizes > 2),
             "numeric": (kinds & _DIGIT > 0) & ~has_letters,
             "stuttered": self._hashes == self._previous(self._hashes),
             "echoed": self._ends_repeated_triple(),
+            "run_on": is_piece & (kinds & _BEYOND_ASCII == 0),
         }
         is_plain = has_letters & ~np.logical_or.reduce(list(flaws.values()))
         is_listed = function_words.take(np.searchsorted(function_words, self._hashes), mode="clip") == self._hashes
@@ -131,30 +163,40 @@ class _Reading:
             "function_word": is_plain & is_listed,
             "ends_sentence": is_plain & (byte_kinds[words.ends - 1] == _SENTENCE_MARK),
         }
+        n_words = np.maximum(self.n_words, 1)
+        self._shares = {name: row_sums(has_trait, self.n_words) / n_words for name, has_trait in self._traits.items()}
 
     def votes(self) -> pa.Array:
-        n_words, columns = np.maximum(self.n_words, 1), []
-        shares = SimpleNamespace(**{name: row_sums(has, self.n_words) / n_words for name, has in self._traits.items()})
+        shares, columns = SimpleNamespace(**self._shares), []
         for labeller in LABELLERS:
             vote = np.where(labeller.is_bad(shares), -1, labeller.is_good(shares))
             columns.append(vote * (self.n_words >= labeller.least_words))
         return to_lists(np.column_stack(columns).astype(np.int8).ravel(), np.full(len(self.n_words), len(columns)))
 
-    def features(self) -> np.ndarray:
-        """Three rows of hashes: of each word, of its shape, and of its shape together with the one before."""
+    def word_features(self) -> np.ndarray:
+        """Three rows of features: each word, its shape with its size, and its shape with the one before."""
         shapes = np.ones(len(self._hashes), np.uint16)
         for has_trait in self._traits.values():
             shapes = shapes << 1 | has_trait
-        shapes = shapes.astype(np.uint64)
-        hashes = np.stack([self._hashes, combine(shapes, np.uint64(0)), combine(self._previous(shapes), shapes)])
-        return hashes.view(np.int64) & (N_FEATURES - 1)
+        shapes, sizes = shapes.astype(np.uint64), np.frexp(self._sizes)[1].astype(np.uint64)
+        return _as_features(np.stack([self._hashes, combine(shapes, sizes), combine(self._previous(shapes), shapes)]))
+
+    def text_features(self) -> np.ndarray:
+        """One row of features for each trait: its share of the words, among texts of that length and script."""
+        kinds = 2 * np.searchsorted(_WORD_STEPS, self.n_words, side="right") + (self._shares["other_script"] >= 0.5)
+        steps = np.searchsorted(_SHARE_STEPS, np.stack(list(self._shares.values())))
+        steps += (len(_SHARE_STEPS) + 1) * np.arange(len(steps))[:, None]
+        return _as_features(combine(steps.view(np.uint64), kinds.view(np.uint64)))
 
     def sparse_vectors(self) -> tuple[pa.Array, pa.Array]:
-        cells, counts = np.unique(self._owners * N_FEATURES + self.features(), return_counts=True)
-        owners, features = np.divmod(cells, N_FEATURES)
-        values = counts / (self.n_words[owners] + _DAMPING_WORDS)
+        of_words, counts = np.unique(self._owners * N_FEATURES + self.word_features(), return_counts=True)
+        of_texts = (np.arange(len(self.n_words)) * N_FEATURES + self.text_features()).ravel()
+        values = counts / (self.n_words[of_words // N_FEATURES] + _DAMPING_WORDS)
+        cells, values = np.append(of_words, of_texts), np.append(values, np.full(len(of_texts), _SHARE_VALUE))
+        order = np.argsort(cells, kind="stable")
+        owners, features = np.divmod(cells[order], N_FEATURES)
         lengths = np.bincount(owners, minlength=len(self.n_words))
-        return to_lists(features.astype(np.int32), lengths), to_lists(values.astype(np.float32), lengths)
+        return to_lists(features.astype(np.int32), lengths), to_lists(values[order].astype(np.float32), lengths)
 
     def _previous(self, values: np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)

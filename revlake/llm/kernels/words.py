@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from revlake.llm.kernels.arrays import from_binaries, offsets_of, ranges, slices_by_weight
+from revlake.llm.kernels.arrays import from_binaries, offsets_of, ranges, row_sums, slices_by_weight
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -29,6 +29,14 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.counts = np.diff(np.searchsorted(self.starts, offsets_of(sizes)))
 
+    def cut(self, most_bytes: int) -> np.ndarray:
+        """Replace each longer word by pieces of ``most_bytes``, and say which words are now such pieces."""
+        n_pieces = (self.ends - self.starts - 1) // most_bytes + 1
+        self.starts = np.repeat(self.starts, n_pieces) + most_bytes * ranges(0, n_pieces)
+        self.ends = np.minimum(np.repeat(self.ends, n_pieces), self.starts + most_bytes)
+        self.counts = row_sums(n_pieces, self.counts)
+        return np.repeat(n_pieces > 1, n_pieces)
+
     def hashes(self) -> np.ndarray:
         """A hash of each word with A to Z lowered. Words are read eight bytes at a time."""
         sizes = self.ends - self.starts

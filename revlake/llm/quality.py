@@ -2,14 +2,15 @@
 
 Overlapping heuristic labellers vote on every document. Expectation-maximisation estimates how accurate each one is
 from where they agree (Ratner et al., "Data Programming", 2016), which turns the votes into a posterior chance that a
-document is good. Those chances train a linear scorer on hashed words and word shapes. It also decides the documents
-on which the labellers abstain or disagree.
+document is good. Those chances train a linear scorer on hashed words, word shapes and shares of traits. It also decides
+the documents on which the labellers abstain or disagree. A bounded sample lacks the rare kinds of junk, so the scorer
+also learns from randomly spoilt copies of some texts, which are labelled in the same way.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import cycle, islice
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from revlake.functions.text import byte_count
 from revlake.llm.kernels import weak_labels
 from revlake.llm.kernels.arrays import from_lists, row_sums
 from revlake.llm.kernels.weak_labels import LABELLERS, N_FEATURES, logistic
+from revlake.session import materialize
 
 # Before any evidence, each labeller counts as having cast ten votes, of which seven were right.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.7
@@ -27,7 +29,9 @@ _PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.7
 _GREATEST_ACCURACY = 0.99
 _EM_STEPS, _EM_TOLERANCE = 500, 1e-9
 
-_TRAINING_STEPS, _BATCH_SIZE, _LEARNING_RATE = 600, 64, 1.0
+_BATCH_SIZE, _LEARNING_RATE = 64, 1.0
+# Training passes over the whole sample at least this often, and over a small one until it has taken this many steps.
+_LEAST_EPOCHS, _LEAST_STEPS = 2, 600
 # Added to AdaGrad's sums of squared gradients, so that a word that was seen once or twice gets little weight.
 _GRADIENT_FLOOR = 1e-2
 _DRAWS = 1 << 53
@@ -63,8 +67,8 @@ class LabelModel:
 class QualityClassifier:
     """Judges documents by their column ``text``, where they are read. Toxicity is no concern of it.
 
-    A null or blank text scores 0. Equal texts score alike. A classifier that was fitted to nothing scores every
-    other text 0.5, and a score just at the threshold is kept.
+    A text is judged whole, however long. A null or blank text scores 0. Equal texts score alike. A classifier that was
+    fitted to an empty table scores every other text 0.5, and a score just at the threshold is kept.
     """
 
     label_model: LabelModel
@@ -73,12 +77,19 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, *, sample_rows: int = 20_000, sample_bytes: int = 32 << 20, seed: int = 0
+        cls,
+        docs: DataFrame,
+        *,
+        sample_rows: int = 20_000,
+        sample_bytes: int = 32 << 20,
+        spoilt_rows: int = 1_000,
+        seed: int = 0,
     ) -> QualityClassifier:
         """Fit the label model to the votes on all of ``docs``, and the scorer to a sample that it labels.
 
         The sample is drawn by hash of ``doc_id`` and ``text``. It has ``sample_rows`` documents at most, and fewer
-        if those would have more than about ``sample_bytes`` of text. The fit does not depend on partitioning.
+        if those would have more than about ``sample_bytes`` of text. Each on which some labeller votes trains the
+        scorer, as do spoilt copies of about ``spoilt_rows`` of them. The fit does not depend on partitioning.
         """
         # There is one row for each way in which the labellers can vote, whatever the size of the corpus.
         patterns = (
@@ -91,10 +102,15 @@ class QualityClassifier:
         label_model = LabelModel.fit(np.reshape([row.votes for row in patterns], (-1, len(LABELLERS))), counts)
 
         share = min(1, sample_rows / max(counts.sum(), 1), sample_bytes / max(sum(row.n_bytes for row in patterns), 1))
-        sample = _examples(docs, share, seed).sort("draw").limit(sample_rows).toArrow()
+        drawn = _drawn(docs, share, seed, sample_rows)
+        examples = materialize(_examples(drawn, spoilt_below=spoilt_rows / max(counts.sum(), 1)))
+        sample = examples.sort("place", "is_spoilt").toArrow()
         votes = from_lists(sample["votes"])[0].reshape(-1, len(LABELLERS))
+        # The share of good documents in the corpus says nothing about a spoilt copy.
+        on_votes_alone = replace(label_model, good_share=0.5).posterior(votes)
+        labels = np.where(sample["is_spoilt"].to_numpy(), on_votes_alone, label_model.posterior(votes))
         has_votes = votes.any(axis=1)
-        return cls(label_model, *_train(sample.filter(has_votes), label_model.posterior(votes[has_votes])))
+        return cls(label_model, *_train(sample.filter(has_votes), labels[has_votes]))
 
     def labeller_accuracies(self) -> dict[str, float]:
         """The estimated accuracy of each labeller, by name."""
@@ -114,19 +130,30 @@ class QualityClassifier:
         return F.arrow_udf(lambda texts: weak_labels.scores(texts, weights.value, bias), "double")("text")
 
 
-def _examples(docs: DataFrame, share: float, seed: int) -> DataFrame:
-    """The votes and features of about a ``share`` of the documents."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_DRAWS))
-    drawn = docs.select(draw.alias("draw"), "text").where(F.col("draw") < int(share * _DRAWS)).distinct()
-    described = drawn.withColumn("example", F.arrow_udf(weak_labels.examples, weak_labels.EXAMPLE)("text"))
-    return described.select("draw", "example.*")
+def _drawn(docs: DataFrame, share: float, seed: int, most_rows: int) -> DataFrame:
+    """The documents whose ``draw`` from 0 to 1 is below ``share``, and of those the ``most_rows`` with the least."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(_DRAWS)) / _DRAWS
+    drawn = materialize(docs.select(draw.alias("draw"), "text").where(F.col("draw") < share).distinct())
+    last = drawn.select("draw").sort("draw").limit(most_rows).agg(F.max("draw")).first()[0]
+    return drawn.where(F.col("draw") <= F.lit(last))
+
+
+def _examples(drawn: DataFrame, spoilt_below: float) -> DataFrame:
+    """The votes and features of the ``drawn`` texts and of spoilt copies of the first, each with a random ``place``."""
+    spoil = F.arrow_udf(weak_labels.spoil, "string")
+    spoilt = drawn.where(F.col("draw") < spoilt_below).withColumn("text", spoil("text", F.xxhash64("draw")))
+    example = F.arrow_udf(weak_labels.examples, weak_labels.EXAMPLE)("text")
+    texts = drawn.withColumn("is_spoilt", F.lit(False)).union(spoilt.withColumn("is_spoilt", F.lit(True)))
+    described = texts.withColumns({"place": F.xxhash64("draw", "text"), "example": example})
+    return described.select("place", "is_spoilt", "example.*")
 
 
 def _train(sample: pa.Table, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by AdaGrad."""
     weights, squares = np.zeros(N_FEATURES), np.full(N_FEATURES, _GRADIENT_FLOOR)
     bias, bias_squares = 0.0, _GRADIENT_FLOOR
-    for start in islice(cycle(range(0, len(sample), _BATCH_SIZE)), _TRAINING_STEPS):
+    starts = list(range(0, len(sample), _BATCH_SIZE))
+    for start in starts * max(_LEAST_EPOCHS, math.ceil(_LEAST_STEPS / max(len(starts), 1))):
         batch = sample.slice(start, _BATCH_SIZE)
         (features, lengths), (values, _) = from_lists(batch["features"]), from_lists(batch["values"])
         errors = logistic(bias + row_sums(weights[features] * values, lengths)) - labels[start : start + len(batch)]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import base64
 import random
+import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from revlake.llm import QualityClassifier, queries
+from revlake.llm import QualityClassifier, quality, queries
+from revlake.llm.kernels import weak_labels
 from revlake.llm.quality import LabelModel
 from revlake.llm.tables import read_table
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm import plain_quality
+from tests.llm.support import documents, prose, table, with_clashing_columns
 
 
 def junk(rng):
@@ -19,6 +24,25 @@ def junk(rng):
     return rng.choice(["$$$ ".join(words), " | ".join(words), " ".join(words).upper(), f"{words[0]} " * 60])
 
 
+def unseen_junk(rng):
+    """Kinds of junk that no sample table has, made up for the test."""
+
+    def words_from(characters):
+        return " ".join("".join(rng.choices(characters, k=rng.randint(3, 9))) for _ in range(300))
+
+    return {
+        "one letter": "a" * 50_000,
+        "unbroken symbols": "$#@%" * 5_000,
+        "random letters": words_from(string.ascii_lowercase),
+        "hexadecimal": words_from("0123456789abcdef"),
+        "base 64": base64.b64encode(rng.randbytes(3_000)).decode(),
+        "base 64 in lines": base64.encodebytes(rng.randbytes(3_000)).decode(),
+        "markup": "".join(f"<td id={rng.randrange(999)}></td>" for _ in range(200)),
+        "columns of numbers": "\n".join(f"{rng.random():.4f},{rng.randrange(99)}" for _ in range(200)),
+        "one sentence": "This is the best page of the web. " * 100,
+    }
+
+
 def mixed_corpus():
     """Junk has the negative ids."""
     rng = random.Random(4)
@@ -46,6 +70,42 @@ def test_the_query_agrees_with_the_hand_made_labels(spark, sample_root):
     assert share_kept[1] > 0.995 and share_kept[0] < 0.03
 
 
+def test_votes_posteriors_and_scores_equal_those_in_plain_python(spark, sample_root):
+    rng = random.Random(8)
+    texts = [row.text for row in read_table(spark, str(sample_root / "sf0.001"), "documents").collect()]
+    texts += [*unseen_junk(rng).values(), *(junk(rng) for _ in range(8)), None, "", "Yes.", "数据" * 400, "a b " * 30]
+    docs = documents(spark, enumerate(texts))
+    classifier = QualityClassifier.fit(docs)
+
+    votes = [plain_quality.votes(text) for text in texts]
+    assert weak_labels.votes(pa.array(texts)).to_pylist() == votes
+    assert classifier.label_model.posterior(np.array(votes)) == pytest.approx(plain_quality.posteriors(votes), abs=1e-6)
+    for text, example in zip(texts, weak_labels.examples(pa.array(texts)).to_pylist()):
+        trained_on = np.dot(classifier.weights[example["features"]], example["values"])
+        assert trained_on == pytest.approx(plain_quality.margin(text, classifier.weights), abs=1e-4)
+    expected = [plain_quality.score(text, classifier.weights, classifier.bias) for text in texts]
+    assert [row.quality_score for row in classifier.score(docs).sort("doc_id").collect()] == pytest.approx(expected)
+
+
+def test_every_row_of_a_large_sample_trains():
+    n_rows = 50_000
+    sample = pa.table({"features": [[number] for number in range(n_rows)], "values": [[1.0]] * n_rows})
+    labels = np.arange(n_rows) % 2
+    weights, _ = quality._train(sample, labels)
+    assert np.array_equal(np.sign(weights[:n_rows]), 2 * labels - 1)
+
+
+@pytest.mark.parametrize("corpus", ["sf0.001", "sf0.1", "clean prose"])
+def test_kinds_of_junk_that_the_corpus_lacks_are_rejected(spark, sample_root, corpus):
+    if corpus == "clean prose":
+        docs = documents(spark, mixed_corpus()).where("doc_id >= 0")
+    else:
+        docs = read_table(spark, str(sample_root / corpus), "documents")
+    unseen = table(spark, "kind string, text string", unseen_junk(random.Random(1)).items())
+    scored = QualityClassifier.fit(docs).score(unseen)
+    assert scored.where("keep").select("kind", "quality_score").collect() == []
+
+
 def test_a_fit_to_a_small_sample_does_not_depend_on_partitioning(spark):
     docs = documents(spark, mixed_corpus())
     first, second = (QualityClassifier.fit(docs.repartition(n), sample_rows=150) for n in (1, 5))
