@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,15 @@ from revlake import llm
 from revlake.llm.tables import read_table
 from revlake.session import fresh_folder
 
+# The site policy of `url_verdicts`. A rule covers the subdomains of its host, and the longest that fits wins.
+URL_RULES = [
+    {"verdict": "allow", "host": "com", "path": "/"},
+    {"verdict": "block", "host": "example.com", "path": "/en/"},
+    {"verdict": "allow", "host": "www.example.com", "path": "/en/"},
+    {"verdict": "block", "host": "net", "path": "/es/"},
+    {"verdict": "block", "host": "net", "path": "/fr/"},
+]
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good prose, learned from the corpus without labels, and whether to keep it."""
@@ -29,6 +39,13 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return llm.render(llm.rotate_perspectives(read_table(spark, data_dir, "conversations")))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict by the site policy, or else by the ``url`` in ``blocklist``, by default a table so named."""
+    listed = read_table(spark, data_dir, "blocklist") if blocklist is None else blocklist
+    rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
+    return llm.filter_urls(read_table(spark, data_dir, "pages"), listed, rules)
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_step: int = 20) -> DataFrame:
     """For each vector whose id is divisible by ``query_step``, the ``k`` others with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")

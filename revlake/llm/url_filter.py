@@ -33,7 +33,8 @@ def filter_urls(
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Every row gives one row, also if
     it is repeated or has no id. Null or repeated entries do no harm, a rule's null path is empty, a rule without a
-    host or a known verdict is ignored, and so are other columns.
+    host or a known verdict is ignored, and so are other columns. A URL counts whole, however long. Without pages there
+    is no row, and without entries every page is allowed.
     """
     entries = _listed_entries(listed)
     keys = F.array(_url_key(F.col("canonical_url")))
@@ -45,12 +46,14 @@ def filter_urls(
     bloom = BlockedBloomFilter(entries, max_bytes=max_filter_bytes)
 
     url = F.col("url")
-    probed = (
+    # Each URL is parsed and probed once. The checkpoint also fixes the rows' numbers, whatever is run again later.
+    probed = materialize(
         pages.select("page_id", url)
         .withColumns({"host": host_of(url), "path": path_of(url), "canonical_url": canonical(url)})
         .withColumn("keys", F.array_distinct(F.array_compact(keys)))
         .withColumn("passes", bloom.may_contain(F.col("keys")))
         .withColumn("keys", F.filter("keys", lambda _, place: F.col("passes")[place]))
+        .withColumn("row_no", F.monotonically_increasing_id())
         .drop("url", "passes")
     )
     is_clear = F.array_size("keys") == 0
@@ -69,8 +72,6 @@ def filter_urls(
 
 def _confirm(suspects: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to each page what the exact join finds for its keys. The key of a broad rule is hot, and so is salted."""
-    # The checkpoint fixes the numbers, whatever is run again later.
-    suspects = materialize(suspects.withColumn("row_no", F.monotonically_increasing_id()))
     possible = suspects.select("row_no", F.explode("keys").alias("key"))
     hits = look_up(possible, entries.hint("shuffle_hash"), ["key"], spread_by=["row_no"])
     found = hits.groupBy("row_no").agg(F.max("fit").alias("fit"), F.bool_or(F.col("fit").isNull()).alias("is_listed"))

@@ -57,9 +57,10 @@ def shingles_of(words: list[str], width: int) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
-def sql_rows(query: str, data_dir: str, table_name: str) -> list[tuple]:
+def sql_rows(query: str, data_dir: str, *table_names: str) -> list[tuple]:
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {table_name} AS FROM '{data_dir}/{table_name}.parquet'")
+        for name in table_names:
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(plain_sql(query)).fetchall()
 
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from revlake.llm import filter_urls
+from revlake.llm import filter_urls, queries
 from revlake.llm.bloom import BlockedBloomFilter
 from revlake.llm.urls import canonical, host_of, path_of
-from tests.llm.support import table, with_clashing_columns
+from tests.llm.support import sql_rows, table, uses_python, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.costs import recorded_steps, rows_scanned
 
 
 def verdicts(spark, pages, listed=(), rules=None, **options):
@@ -66,6 +70,39 @@ def test_verdicts_equal_a_trial_of_every_rule(spark, as_on_a_cluster, max_filter
     assert_same_rows(result, [verdict(page_id, *place) for page_id, place in pages])
 
 
+def by_the_site_policy(url):
+    """A page's host, path, rule and that rule's verdict."""
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    rules = {"com/": "allow", "www.example.com/en/": "allow"}
+    rules |= dict.fromkeys(["example.com/en/", "net/es/", "net/fr/"], "block")
+    domains = [host.split(".", n_dropped)[-1] for n_dropped in range(host.count(".") + 1)]
+    fitting = [rule for rule in rules for domain in domains if (domain + path).startswith(rule)]
+    rule = max(fitting, key=len, default=None)
+    return host, path, rule, rules.get(rule)
+
+
+def test_the_query_applies_the_site_policy_and_the_list_and_probes_each_url_once(spark, sample_dir, tmp_path):
+    urls = pq.read_table(f"{sample_dir}/pages.parquet")["url"].to_pylist() + [None, "example.com/en/", "://"]
+    hosts = ["com", "EXAMPLE.com", "a.example.com", "anexample.com", "a.www.example.com", "a.net", "a.net:80", "planet"]
+    urls += [f"http://{host}{path}" for host, path in product(hosts, ["", "/en", "/en/a", "/EN/", "/es/", "?/fr/"])]
+    listed = set(urls[::9])
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    pq.write_table(pa.table({"url": list(listed)}), tmp_path / "blocklist.parquet")
+
+    with recorded_steps(spark) as steps:
+        result = queries.url_verdicts(spark, str(tmp_path))
+        rows = sorted(result.collect())
+
+    assert_same_rows(rows, sql_rows("url_verdicts", str(tmp_path), "pages", "blocklist"))
+    for row, url in zip(rows, urls, strict=True):
+        *parts, verdict = by_the_site_policy(url)
+        assert row[1:5] == (*parts, verdict or ("block" if row.is_listed else "allow"))
+        assert row.is_listed or url not in listed or not row.host
+    assert len({row.rule for row in rows}) == 6
+    assert rows_scanned(steps, "pages.parquet") == len(urls) and not uses_python(result)
+
+
 def test_odd_pages_entries_and_rules(spark):
     long_url = "http://" + "a." * 50_000 + "test" + "/b" * 50_000
     pages = [(1, None), (2, ""), (3, "bad.test"), *[(4, "http://bad.test")] * 2]
