@@ -38,7 +38,7 @@ class Chunks:
     count repeated rows once: they are left in unless they would overfill a chunk, since removing them takes a shuffle.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, *, whole_keys: bool = False) -> None:
         size = byte_count(F.col("text")) + _BYTES_PER_ROW
         ids = rows.groupBy("doc_id").agg(F.sum(size).alias("all"), F.max(size).alias("largest"))
         n_bytes, most_repeated_bytes = ids.agg(F.sum("all"), F.max(F.col("all") - F.col("largest"))).first()
@@ -48,7 +48,8 @@ class Chunks:
         n_chunks = self._n_tasks * math.ceil((n_bytes or 1) / CHUNK_BYTES / self._n_tasks)
         n_hops = max(1, math.ceil(math.log(n_chunks, MAX_FAN_OUT)))
         fan_out = math.ceil(n_chunks ** (1 / n_hops))
-        self._first_hop = tallies.Hop(fan_out, n_hops)
+        key_bytes = tallies.WHOLE_KEY_BYTES if whole_keys else tallies.SHORT_KEY_BYTES
+        self._first_hop = tallies.Hop(fan_out, n_hops, key_bytes)
         self._rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(fan_out**n_hops)).cast("int"))
 
     def count(self, tally: Callable[..., tuple[np.ndarray, np.ndarray]], *known: DataFrame) -> DataFrame:

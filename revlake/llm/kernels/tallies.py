@@ -19,9 +19,9 @@ from revlake.llm.kernels.arrays import from_binaries, offsets_of, ranges, row_su
 MESSAGES = "chunk int, sender int, keys binary, counts binary"
 REPLIES = "chunk int, sender int, totals binary"
 
-# Besides the bits that choose its way, a key is sent with this many bytes. About a million keys end up together at
+# Besides the bits that choose its way, a short key has this many bytes. About a million keys end up together at
 # any size of corpus, so about one key in a million has another's count added to its own.
-_KEY_BYTES = 5
+SHORT_KEY_BYTES, WHOLE_KEY_BYTES = 5, 8
 
 
 class Hop(NamedTuple):
@@ -32,6 +32,7 @@ class Hop(NamedTuple):
 
     fan_out: int
     n_hops: int
+    last_key_bytes: int
     number: int = 0
 
     def send(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
@@ -61,7 +62,8 @@ class Hop(NamedTuple):
         return self._replace(number=self.number + 1)
 
     def _key_bytes(self) -> int:
-        return min(8, _KEY_BYTES + math.ceil((self.n_hops - self.number - 1) * math.log2(self.fan_out) / 8))
+        for_later_hops = math.ceil((self.n_hops - self.number - 1) * math.log2(self.fan_out) / 8)
+        return min(WHOLE_KEY_BYTES, self.last_key_bytes + for_later_hops)
 
     def _add_up(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys in order, the place among them of each key that came, and their summed counts."""

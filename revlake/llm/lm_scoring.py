@@ -24,6 +24,7 @@ def cross_entropy_difference(
     order: int = 2,
     min_count: int = 2,
     smoothings: Sequence[float] = (10, 100, 1_000, 10_000),
+    exact_counts: bool = False,
 ) -> DataFrame:
     """Score every ``text`` by ``target_loss - background_loss`` in bits per token; lower is more like the target.
 
@@ -40,8 +41,12 @@ def cross_entropy_difference(
     A document's own counts are taken out of the models that score it, so the target's scores are comparable with
     the rest. The result has ``doc_id``, ``is_target``, ``n_tokens``, both losses and ``score``.
 
+    N-grams are counted by a shortened hash, so about one in a million shares its count with another. With
+    ``exact_counts`` all 64 bits are sent, which takes three more bytes for each.
+
     A null or blank text is just the end mark. Without any target, every score is 0. Repeated rows count once, and
-    different texts under one id give a row each. Rows without an id, and other columns, are ignored.
+    different texts under one id give a row each. Rows without an id, and other columns, are ignored. A text is scored
+    whole, however long, and an empty table gives no row.
     """
     if order < 1 or min(smoothings, default=0) <= 0:
         raise ValueError(f"order and smoothings must be positive, not {order} and {smoothings}")
@@ -49,7 +54,7 @@ def cross_entropy_difference(
     # The marks meet their documents in the chunks, which spares the texts the shuffle of a join.
     marks = target_ids.select(doc_id, F.lit(True).alias("is_mark")).distinct()
     rows = docs.select(doc_id, "text", F.lit(False).alias("is_mark")).unionByName(marks, allowMissingColumns=True)
-    chunks = Chunks(rows.where(F.col("doc_id").isNotNull()))
+    chunks = Chunks(rows.where(F.col("doc_id").isNotNull()), whole_keys=exact_counts)
 
     model = {"order": order, "min_count": min_count}
     words = chunks.count(ngram_models.count_words)

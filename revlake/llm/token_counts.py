@@ -26,7 +26,8 @@ def count_tokens(
     here and sent to the executors. The counts are those of that library for the whole text, without begin or end
     marks, truncation or padding. A special token's string within a text is treated as the library does by default.
 
-    A null text counts as empty, and every row gives one row. ``chunk_chars`` and ``overlap_chars`` change no count.
+    A null text counts as empty. Every row gives one row, a repeated one too, and an empty table gives none. A text
+    longer than ``chunk_chars`` is encoded in chunks that overlap by ``overlap_chars``; neither changes a count.
     """
     file = Path(tokenizer_file)
     if file.suffix not in (".json", ".model"):

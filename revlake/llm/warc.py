@@ -47,7 +47,8 @@ class WarcArchive:
         begun after about ``file_bytes``.
 
         Null html is an empty payload, a null URL is written as ``about:blank``, and a null id is the least. Repeated
-        rows each get the same record. Other columns are ignored.
+        rows each get the same record. Other columns are ignored. A payload is written whole, however long, and an empty
+        table gives an empty index.
         """
         payload = F.coalesce("html", F.lit("")).cast("binary")
         described = pages.select(

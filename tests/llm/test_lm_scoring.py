@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from revlake.llm import chunks, cross_entropy_difference, queries
+from revlake.llm.kernels import tallies
 from revlake.llm.tables import read_table
 from tests.llm.support import documents, lose_shuffle_output, table, with_clashing_columns, words_of
 from tests.support.costs import recorded_steps, rows_scanned
@@ -68,6 +69,17 @@ def test_losses_equal_those_by_hand_also_on_odd_rows(spark, as_on_a_cluster, mon
     assert np.allclose(sorted(scores.collect()), expected, atol=1e-4)
 
 
+def test_exact_counts_do_not_depend_on_how_short_the_short_keys_are(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "SHORT_KEY_BYTES", 1)
+    rng = random.Random(9)
+    rows = list(enumerate(" ".join(f"w{rng.randrange(200)}" for _ in range(100)) for _ in range(30)))
+    expected = sorted(by_hand(rows, set(range(10)), 2, 3))
+    for is_exact in (False, True):
+        docs, target = documents(spark, rows), ids(spark, range(10))
+        scores = cross_entropy_difference(docs, target, smoothings=[3], exact_counts=is_exact)
+        assert np.allclose(sorted(scores.collect()), expected, atol=1e-4) == is_exact
+
+
 def test_without_a_target_every_score_is_zero_and_without_documents_there_is_none(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     assert [row.score for row in cross_entropy_difference(docs, ids(spark, [])).collect()] == [0, 0]
