@@ -26,10 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.llm.chunks import Chunks
+from revlake.llm.columns import shielded
 from revlake.llm.kernels import incidence
 from revlake.llm.thresholds import exact_share
 from revlake.plans.components import connected_components
-from revlake.plans.salting import join_null_safe, look_up, with_totals
+from revlake.plans.joins import join_in_blocks, without
+from revlake.plans.latest import latest_where_repeated
+from revlake.plans.salting import look_up, with_totals
 from revlake.session import materialize, shuffle_partitions
 
 # A block has about this many rows or this many entries, whichever comes first.
@@ -38,6 +41,8 @@ BLOCK_ENTRIES = 1 << 19
 
 # How often the rows of a crowded anchor are dealt at random to find its large groups.
 _TRIAL_DEALS = 2
+# One task pairs about this many of a column's cells with all the others.
+_CELLS_PER_TASK = 32
 
 
 def jaccard_components(
@@ -51,7 +56,8 @@ def jaccard_components(
     Without ``count_links`` that column is left out. The components are the same, and large ones cost far less.
 
     A text of fewer words is one shingle. A null or blank text has none and is linked to nothing. Rows that share
-    an id are one document with the shingles of them all. Rows without an id, and other columns, are ignored.
+    an id are one document with the shingles of them all. Rows without an id, and other columns, are ignored. A text
+    counts whole, however long, and an empty table gives no row.
     """
     if width < 1:
         raise ValueError(f"width must be positive, not {width}")
@@ -78,18 +84,15 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row left of each component of :func:`jaccard_components`: the one with the least id.
 
-    Of rows that share that id, the one with the greatest text stays. Rows without an id all stay.
+    Of rows that share that id, one with the greatest text stays. Rows without an id all stay. The rows that stay are
+    passed on where they are read, unless their id is repeated.
     """
     components = jaccard_components(docs, width=width, threshold=threshold, count_links=False)
-    copies = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    has_id = F.col("doc_id").isNotNull()
-    kept = (
-        docs.where(has_id)
-        .select("doc_id", F.struct("*").alias("row"))
-        .join(copies, "doc_id", "left_anti")
-        .withColumn("repeat_no", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text"))))
-    )
-    return kept.where(F.col("repeat_no") == 1).select("row.*").union(docs.where(~has_id))
+    copies = components.where(F.col("doc_id") != F.col("component_id"))
+    rows, has_id = shielded(docs, "doc_id", "text"), F.col("doc_id").isNotNull()
+    originals = without(rows.where(has_id), copies.select(F.col("doc_id").cast(rows.select("doc_id").dtypes[0][1])))
+    kept = latest_where_repeated(originals, ["doc_id"], ["text"])
+    return kept.union(rows.where(~has_id)).toDF(*docs.columns)
 
 
 def _incidence_rows(docs: DataFrame, width: int, share: Fraction) -> DataFrame:
@@ -180,7 +183,7 @@ def _visits(matrix: DataFrame, share: Fraction, pair_up: Callable[[DataFrame], D
     """Each ``doc_id`` with every ``other_block``, its own included, in which it may have a partner.
 
     ``pair_up`` matches blocks on their *cells*, their summaries per column, so no key of a join has more rows than a
-    block or than there are blocks.
+    block or than there are blocks. The cells of a column that many blocks have are paired on many tasks.
     """
     entries = matrix.select("*", F.posexplode(F.slice("shared", 1, F.col("n_rarest"))).alias("place", "gram")).select(
         "gram", "block", "doc_id", "n_shingles", _largest_partner(share).alias("largest_partner")
@@ -190,6 +193,7 @@ def _visits(matrix: DataFrame, share: Fraction, pair_up: Callable[[DataFrame], D
         F.min("n_shingles").alias("least_size"),
         F.max("largest_partner").alias("greatest_size"),
     )
+    cells = cells.withColumn("n_cells", F.count("*").over(Window.partitionBy("gram"))).where("n_cells + n_entries > 2")
     meetings = pair_up(cells).where((F.col("block") != F.col("other_block")) | (F.col("n_entries") > 1))
     sizes_fit = (F.col("least_size") <= F.col("largest_partner")) & (F.col("n_shingles") <= F.col("greatest_size"))
     return entries.join(meetings, ["gram", "block"]).where(sizes_fit).select("doc_id", "other_block").distinct()
@@ -197,7 +201,7 @@ def _visits(matrix: DataFrame, share: Fraction, pair_up: Callable[[DataFrame], D
 
 def _any_two(cells: DataFrame) -> DataFrame:
     """Each ``gram`` of each ``block``, with the cell of every ``other_block`` that has it."""
-    return cells.select("gram", "block").join(cells.withColumnRenamed("block", "other_block"), "gram")
+    return _join_cells(cells.select("gram", "n_cells", "block"), cells.withColumnRenamed("block", "other_block"))
 
 
 def _not_of_one_group(cells: DataFrame, groups: DataFrame) -> DataFrame:
@@ -205,11 +209,17 @@ def _not_of_one_group(cells: DataFrame, groups: DataFrame) -> DataFrame:
 
     A cell meets the other groups first and only then their cells, so the pairs within a group are never formed.
     """
-    cells = materialize(cells.join(groups, "block", "left"))
-    others = cells.withColumnsRenamed({"block": "other_block", "root": "other_root"})
-    wanted = cells.select("gram", "block", "root").join(others.select("gram", "other_root").distinct(), "gram")
-    are_apart = F.coalesce(F.col("root") != F.col("other_root"), F.lit(True))
-    return join_null_safe(wanted.where(are_apart), others, ["gram", "other_root"])
+    # As a struct, the null of the blocks outside any group is a key like the others.
+    cells = materialize(cells.join(groups, "block", "left").withColumn("group", F.struct("root")))
+    others = cells.drop("root").withColumnRenamed("block", "other_block")
+    other_groups = others.select("gram", "n_cells", "group").distinct()
+    wanted = _join_cells(cells.select("gram", "n_cells", "block", "root"), other_groups)
+    are_apart = F.coalesce(F.col("root") != F.col("group.root"), F.lit(True))
+    return _join_cells(wanted.where(are_apart), others, "group")
+
+
+def _join_cells(cells: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    return join_in_blocks(cells, others, ["gram", "n_cells", *keys], F.ceil(F.col("n_cells") / _CELLS_PER_TASK))
 
 
 def _largest_partner(share: Fraction) -> Column:

@@ -12,6 +12,7 @@ import pytest
 
 from revlake.llm import chunks, drop_near_duplicates, jaccard_components, jaccard_join, queries
 from revlake.llm.kernels.incidence import overlap_counts
+from revlake.session import HOT_GROUP_ROWS
 from tests.llm.support import (
     documents,
     invented_words,
@@ -120,6 +121,15 @@ def test_texts_that_differ_only_in_words_of_their_own_are_linked_by_their_overla
     assert [row.n_links for row in result] == [2, 2, 2, 0, 0, 0, 1, 1, 1, 3]
 
 
+def test_only_rows_with_unwanted_or_repeated_ids_are_shuffled_again(spark, configure):
+    configure({HOT_GROUP_ROWS: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(doc_id, f"text {doc_id % 500}") for doc_id in [*range(530), 7, 8]]
+    kept = drop_near_duplicates(documents(spark, rows).selectExpr("int(doc_id)", "text"))
+    with recorded_steps(spark) as steps:
+        assert_same_rows(kept, rows[:500])
+    assert 0 < max(step.n_rows for step in steps) <= 32
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, None), (None, "a b"), (None, "a b")]
     docs = with_clashing_columns(documents(spark, rows), "row", "repeat_no", "component_id")
