@@ -1,7 +1,6 @@
 """From raw documents to a shuffled training mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder that holds the tables. The
-three filters return the columns that they were given, whatever those are, and accept an empty table.
+Each stage takes a session, the documents that the stage before it kept, and the folder that holds the tables.
 """
 
 from __future__ import annotations
@@ -11,25 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from revlake import llm
 from revlake.llm.tables import read_table
 from revlake.session import fresh_folder
+from revlake.sources.filesystem import SharedPath
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier fitted to these documents rejects, null and blank texts included."""
+    """Drop what a quality classifier fitted to these documents rejects, null and blank texts included.
+
+    A text is judged whole, however long, and a score just at the threshold is kept. Repeated rows all stay or all go.
+    Kept rows have all their columns, whatever those are called, and an empty table stays empty.
+    """
     return llm.QualityClassifier.fit(docs).filter(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, keep one row with the least id. Rows without an id or without words stay."""
+    """Of exact and near copies, keep one row with the least id. Rows without an id or without words stay.
+
+    Texts are compared whole, however long. Of repeated rows, and of others that share an id, one with the greatest
+    text stays. Kept rows have all their columns, whatever those are called, and an empty table stays empty.
+    """
     return llm.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the benchmark. Null and blank texts contain none."""
+    """Drop every row that contains an item of the benchmark, which may have any size. Null and blank texts have none.
+
+    A text is searched whole, however long, and an item just at the threshold counts. Repeated rows all stay or all go.
+    Kept rows have all their columns, whatever those are called, and an empty table stays empty.
+    """
     return llm.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source, null included, weighs as the square root of its bytes."""
+    """Draw one shuffled epoch in which each source, null included, weighs as the square root of its bytes.
+
+    A text is copied whole, however long, and null has no bytes. Repeated rows each get the same copies. Those have all
+    columns, except that ``copy_no`` and ``shuffle_key`` replace any of the same names. An empty table gives no row.
+    """
     return llm.poisson_mix(docs, llm.source_rates(docs, exponent=0.5))
 
 
@@ -42,10 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and the next reads it there."""
-    folder = fresh_folder(spark, "corpus")
+    """Apply the stages to ``documents``. Each writes to the shared folder for the next; only the last result stays."""
+    result_folder = fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+    with SharedPath(spark, result_folder).scratch_folder() as scratch_folder:
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            folder = result_folder if number == len(STAGES) else scratch_folder
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+            docs = read_table(spark, folder, name)
     return docs

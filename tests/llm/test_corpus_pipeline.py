@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
+from revlake.llm import decontamination
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -20,7 +23,9 @@ def item(spark, tmp_path):
     return text
 
 
-def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_path, item):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["large benchmark", "small benchmark"])
+def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_path, item, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     clean = [(doc_id, prose(rng, 200), rng.choice(["web", "web", "books", None])) for doc_id in [*range(80), None]]
     clean.append((80, prose(rng, 60_000), "books"))
@@ -40,6 +45,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
 
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert not mixed.isEmpty()
+    result = Path(urlparse(mixed.inputFiles()[0]).path).parent
+    assert list(result.parent.iterdir()) == [result]
     assert_same_rows(mixed, corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
 
 
