@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from revlake.functions.times import moment
 from revlake.jobs.batches import fingerprints
 from revlake.model import FILE, REVISION_ORDER, revisions
 from revlake.plans.timeline import along_timelines, next_row
+from revlake.session import materialize
 from revlake.sources.stored import StoredTable
 
 _TEXT = ["repo_id", "digest"]
@@ -28,6 +31,10 @@ class MissingText(RuntimeError):
     """A kept revision names a text that the store does not hold."""
 
 
+class LeftoverWarning(UserWarning):
+    """Replaced folders remain on disk, because the run that replaced them did not write them."""
+
+
 class TextStore:
     """The ``revisions`` of all files, which name their ``texts`` by digest, kept under ``store``.
 
@@ -50,24 +57,38 @@ class TextStore:
             return followed.withColumn("replaced_at", F.col("later.revised_at"))
 
         loaded = fingerprints(captures, changes)
-        _replace_once(self.texts, loaded, lambda: history.dropna(subset="content").dropDuplicates(_TEXT))
-        _replace_once(self.revisions, loaded, with_periods)
-        _replace_once(self._loaded, loaded, self._totals)
+        with self._tidying():
+            self.texts.replace_once(loaded, lambda: history.dropna(subset="content").dropDuplicates(_TEXT))
+            self.revisions.replace_once(loaded, with_periods)
+            self._loaded.replace_once(loaded, self._totals)
 
     def prune(self, cutoff: datetime) -> None:
         """Expire the revisions that no checkout from ``cutoff`` on needs, and free the texts that only those hold.
 
-        Of a file's revisions before the cut-off just the last is kept, unless it is a delete. Revisions go before
-        texts, so none is ever left without its text. The replaced folders are then among the tables' unused ones.
+        Of a file's revisions before the cut-off just the last is kept, unless it is a delete. Nothing is changed if a
+        kept revision lacks its text, and the pruned texts are verified again before they are committed. Revisions go
+        before texts, so none is ever left without its own. The replaced files are then removed, so nothing else may be
+        reading the store. Those that another run wrote are not: a warning names these :meth:`leftovers`.
         """
         is_recent, is_outdated = F.col("revised_at") >= moment(cutoff), F.col("replaced_at") < moment(cutoff)
-        is_kept = is_recent | ~(F.col("is_delete") | is_outdated.eqNullSafe(True))
+        kept = self.revisions.read().where(is_recent | ~(F.col("is_delete") | is_outdated.eqNullSafe(True)))
+        needed = materialize(kept.select(*_TEXT).dropna().distinct())
+
+        def verify(texts: DataFrame) -> None:
+            if lost := needed.join(texts, _TEXT, "left_anti").first():
+                raise MissingText(f"repository {lost.repo_id} lacks the text {lost.digest.hex()}")
+
+        verify(self.texts.read())
         pruned = {"pruned": f"{self._loaded.progress()} before {cutoff}"}
-        _replace_once(self.revisions, pruned, lambda: self.revisions.read().where(is_kept))
-        needed = self.revisions.read().select(*_TEXT).dropna().distinct()
-        _replace_once(self.texts, pruned, lambda: self.texts.read().join(needed, _TEXT, "left_semi"))
-        if lost := needed.join(self.texts.read(), _TEXT, "left_anti").first():
-            raise MissingText(f"repository {lost.repo_id} lacks the text {lost.digest.hex()}")
+        with self._tidying():
+            self.revisions.replace_once(pruned, lambda: kept)
+            self.texts.replace_once(pruned, lambda: self.texts.read().join(needed, _TEXT, "left_semi"), check=verify)
+        if leftovers := self.leftovers():
+            warnings.warn(f"remove what earlier runs left: {' '.join(leftovers)}", LeftoverWarning, stacklevel=2)
+
+    def leftovers(self) -> list[str]:
+        """The folders that the store no longer uses. They may still hold freed texts and expired revisions."""
+        return [*self.revisions.unused_folders(), *self.texts.unused_folders()]
 
     def report(self) -> DataFrame:
         """Each repository's revisions, texts and bytes: those that the store holds, and those pruned since the load."""
@@ -90,7 +111,11 @@ class TextStore:
             F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("n_bytes"),
         )
 
-
-def _replace_once(table: StoredTable, progress: Mapping[str, str], make_rows: Callable[[], DataFrame]) -> None:
-    if not table.has_noted(progress):
-        table.replace(make_rows(), progress)
+    @contextmanager
+    def _tidying(self) -> Iterator[None]:
+        """Whether the block ends well or not, remove what this run wrote and has since replaced or not committed."""
+        try:
+            yield
+        finally:
+            for table in (self.revisions, self.texts, self._loaded):
+                table.remove_own_unused_folders()

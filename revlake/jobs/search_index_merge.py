@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake.functions.text import ascii_lower, split_lines
-from revlake.jobs.current_files_merge import later_revisions
 from revlake.jobs.merge import RevisionMerge
-from revlake.model import FILE, REVISION_SCHEMA
+from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA
+from revlake.plans.latest import latest_by
+from revlake.session import materialize
 from revlake.sources.stored import KeyedTable, StoredTable
 
+# No more than this share of the stored postings is ever outdated.
+MOST_OUTDATED = 1 / 3
+
+_LEAST_BUCKETS = 16
 _WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 _REVISION = [*FILE, "is_change", "revision_id"]
+_FILES_SCHEMA = f"{REVISION_SCHEMA}, n_postings long, n_outdated long"
 _POSTINGS_SCHEMA = """
     word string, repo_id long, path string, is_change boolean, revision_id long, n_hits long, first_line_no long
 """
@@ -23,16 +29,18 @@ _POSTINGS_SCHEMA = """
 class SearchIndex(RevisionMerge):
     """The words of each file's last revision, kept under ``store``.
 
-    A word is a run of letters, marks, decimal digits and underscores, with A to Z lowered. The *postings* lie in
+    A word is a run of letters, marks, decimal digits and underscores, with A to Z lowered. The *postings* lie sorted in
     buckets by word and name a revision, and a second table says which revision of each file is the last. So an edit
-    only appends, and the postings that it outdates count no more from then on. :meth:`sweep` leaves them out for good.
+    only appends, and the postings that it outdates count no more from then on. Those are tallied, and the batch that
+    would take them past :data:`MOST_OUTDATED` rewrites the postings without them. Over time, that rewrites two
+    postings at most for each one that was outdated.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        files = KeyedTable(spark, f"{store}/indexed_files", REVISION_SCHEMA, FILE, bucket_by=FILE)
+        files = KeyedTable(spark, f"{store}/indexed_files", _FILES_SCHEMA, FILE, bucket_by=FILE)
         super().__init__(spark, store, files, accepts_path=F.isnotnull)
-        self.postings = StoredTable(spark, f"{store}/postings", _POSTINGS_SCHEMA, bucket_by=["word"])
-        self._spark = spark
+        layout = {"bucket_by": ["word"], "sort_by": ["word"], "least_buckets": _LEAST_BUCKETS}
+        self.postings = StoredTable(spark, f"{store}/postings", _POSTINGS_SCHEMA, **layout)
 
     def merge_captures(self, captures: DataFrame) -> None:
         self._post_last_batch()
@@ -44,21 +52,31 @@ class SearchIndex(RevisionMerge):
 
     def read(self) -> DataFrame:
         """Each word with each file that holds it, how often, and the first line that does."""
-        return _current(self.postings.read(), self.table.read())
+        return self._current_postings().select("word", *FILE, "n_hits", "first_line_no")
 
     def look_up(self, word: str) -> DataFrame:
-        """The rows of :meth:`read` for one word, from its bucket of postings and the buckets of their files."""
-        lowered = ascii_lower(F.lit(word))
-        near = self.postings.read(near=self._spark.range(1).select(lowered.alias("word")))
-        postings = near.where(F.col("word") == lowered)
-        return _current(postings, self.table.read(near=postings.select(*FILE)))
+        """The rows of :meth:`read` for one word. The few pages of postings that can hold it are read once, at once."""
+        hits = materialize(self.postings.read_equal(word=ascii_lower(F.lit(word))))
+        current = hits.join(self.table.read(near=hits.select(*FILE)), _REVISION, "left_semi")
+        return current.select("word", *FILE, "n_hits", "first_line_no")
 
     def sweep(self) -> None:
-        """Rewrite the postings without the outdated ones."""
-        self.postings.replace(self.postings.read().join(self.table.read(), _REVISION, "left_semi"))
+        """Rewrite the postings without the outdated ones now."""
+        self._post_last_batch()
+        self.postings.replace(self._current_postings(), _swept(self._tallies()))
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
-        return later_revisions(arrivals, self.table)
+        """Each file's last arrival if it is later than the indexed one, and the postings that it adds and outdates."""
+        position = F.struct(*REVISION_ORDER)
+        versions = self.table.versions(near=arrivals.select(*FILE)).groupBy(*FILE)
+        indexed = versions.agg(F.max(position).alias("indexed"), F.max_by("n_postings", position).alias("n_outdated"))
+        return (
+            latest_by(arrivals, FILE, REVISION_ORDER)
+            .join(indexed, list(FILE), "left")
+            .where(F.col("indexed").isNull() | (position > F.col("indexed")))
+            .withColumn("content", ascii_lower(F.col("content")))
+            .withColumn("n_postings", F.array_size(F.array_distinct(_words(F.col("content")))))
+        )
 
     def _merge(self, arrivals: DataFrame, progress: Mapping[str, str]) -> None:
         super()._merge(arrivals, progress)
@@ -67,17 +85,36 @@ class SearchIndex(RevisionMerge):
     def _post_last_batch(self) -> None:
         """A stop between a batch's two commits leaves the postings one batch behind, never more."""
         progress = self.table.progress()
-        if not self.postings.has_noted(progress):
-            self.postings.append(_postings(self.table.read_last_commit()), progress)
+        if self.postings.has_noted(progress):
+            return
+        batch, tallies = self.table.read_last_commit(), self._tallies()
+        for name, added in zip(tallies, batch.groupBy().sum(*tallies).first()):
+            tallies[name] += added or 0
+        if tallies["n_outdated"] > MOST_OUTDATED * tallies["n_postings"]:
+            self.postings.replace(self._current_postings().unionByName(_postings(batch)), progress | _swept(tallies))
+        else:
+            self.postings.append(_postings(batch), progress | tallies)
+
+    def _current_postings(self) -> DataFrame:
+        return self.postings.read().join(self.table.read(), _REVISION, "left_semi")
+
+    def _tallies(self) -> dict[str, int]:
+        """How many postings are stored, and how many of those are outdated."""
+        noted = self.postings.progress()
+        return {name: noted.get(name, 0) for name in ("n_postings", "n_outdated")}
+
+
+def _swept(tallies: Mapping[str, int]) -> dict[str, int]:
+    return {"n_postings": tallies["n_postings"] - tallies["n_outdated"], "n_outdated": 0}
 
 
-def _current(postings: DataFrame, files: DataFrame) -> DataFrame:
-    return postings.join(files, _REVISION, "left_semi").select("word", *FILE, "n_hits", "first_line_no")
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _postings(revisions: DataFrame) -> DataFrame:
     lines = revisions.select(*_REVISION, F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-    words = lines.withColumn("word", F.explode(F.regexp_extract_all(ascii_lower(F.col("line")), F.lit(_WORD), 0)))
+    words = lines.withColumn("word", F.explode(_words(F.col("line"))))
     return words.groupBy("word", *_REVISION).agg(
         F.count("*").alias("n_hits"), (F.min("index") + 1).alias("first_line_no")
     )

@@ -53,15 +53,18 @@ class SharedPath:
         footer = parquet.hadoop.ParquetFileReader.readFooter(self._fs.getConf(), self._path, without_row_groups)
         return footer.getFileMetaData().getSchema().toString()
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all that lies below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     @contextmanager
     def scratch_folder(self) -> Iterator[str]:
         """A new folder within this one, which is removed again after the block."""
-        folder = self / f"_scratch-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
+        folder = OwnFolder(self, "_scratch-")
         try:
             yield str(folder)
         finally:
-            self._fs.delete(folder._path, True)
+            folder.remove()
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of ``text`` or no file. It must not exist yet."""
@@ -73,3 +76,15 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was created by another writer")
+
+
+class OwnFolder(SharedPath):
+    """A place within ``parent`` under a new random ``name``. Nothing but such a folder is ever removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str) -> None:
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(parent._spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        if not self._fs.delete(self._path, True) and self.exists():
+            raise OSError(f"{self} could not be removed")

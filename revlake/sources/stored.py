@@ -7,15 +7,14 @@ Every write goes to a new folder and then publishes a small commit file that lis
 
 Readers follow the newest commit file, so an unfinished write is never seen. Spark skips folders that begin with an
 underscore, so a plain read of the location fails instead of returning unfinished or replaced rows. Nothing is
-overwritten or deleted. A table has one writer at a time.
+overwritten, and a writer can remove only what it wrote itself. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -25,12 +24,17 @@ from pyspark.sql.types import StructType
 
 from revlake.plans.joins import KeyFilter
 from revlake.session import table_buckets
-from revlake.sources.filesystem import SharedPath
+from revlake.sources.filesystem import OwnFolder, SharedPath
 
 # Once this many folders of one generation have piled up they are rewritten as one of the next. A table of
 # n commits then has O(log n) folders, and each row is rewritten O(log n) times.
 FOLDERS_PER_GENERATION = 8
 
+# A table that is written whole gets at least one bucket for this many of the bytes that it had.
+BUCKET_BYTES = 1 << 30
+# Parquet skips pages by their least and greatest values, so those of a sorted table are kept small.
+_SORTED_PAGE_ROWS = 2_048
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -44,8 +48,9 @@ class _Commit:
 class StoredTable:
     """A table that is appended to or replaced as a whole.
 
-    With ``bucket_by``, rows lie in folders by a hash of those columns. Their number is the one that the session
-    asked for when the table was last written whole.
+    With ``bucket_by``, rows lie in folders by a hash of those columns. Their number is set whenever the table is
+    written whole: the greatest of what the session asks for, what the table's size calls for, and ``least_buckets``.
+    Each file is in order of ``sort_by``, so that a filter on those columns reads few of its pages.
     """
 
     def __init__(
@@ -55,6 +60,8 @@ class StoredTable:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        least_buckets: int = 1,
     ) -> None:
         self._spark = spark
         self._location = SharedPath(spark, location)
@@ -62,6 +69,9 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._bucket_by = list(bucket_by)
         self._layout = [*partition_by, "bucket"] if bucket_by else list(partition_by)
+        self._sort_by = list(sort_by)
+        self._least_buckets = least_buckets
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table's rows as they are now. Later commits do not change the returned DataFrame.
@@ -72,6 +82,15 @@ class StoredTable:
         head = self._head()
         return self._resolve(self._scan_near(head, near), len(head.generations))
 
+    def read_equal(self, **constants: Column) -> DataFrame:
+        """The rows whose columns ``bucket_by`` have these values, from the one bucket that holds them."""
+        head = self._head()
+        values = {name: constants[name].cast(self._schema[name].dataType) for name in self._bucket_by}
+        rows = self._scan(list(head.generations), {"bucket": [_bucket_of(values.values(), max(head.n_buckets, 1))]})
+        for name, value in values.items():
+            rows = rows.where(F.col(name) == value)
+        return self._resolve(rows, len(head.generations))
+
     def read_last_commit(self) -> DataFrame:
         """The rows that the latest write added."""
         return self._resolve(self._scan(list(self._head().generations)[-1:]), n_folders=1)
@@ -92,6 +111,17 @@ class StoredTable:
         head = self._head()
         self._commit(head, rows, progress=progress, replacing=list(head.generations))
 
+    def replace_once(
+        self,
+        progress: Mapping[str, Any],
+        make_rows: Callable[[], DataFrame],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the table unless ``progress`` is noted. ``check`` sees the written rows, and may fail the commit."""
+        if not self.has_noted(progress):
+            head = self._head()
+            self._commit(head, make_rows(), progress=progress, replacing=list(head.generations), check=check)
+
     def compact(self) -> None:
         """Rewrite the table as one folder, after which reading it is a plain scan."""
         head = self._head()
@@ -105,6 +135,11 @@ class StoredTable:
         in_use = self._head().generations
         return [str(self._data / folder) for folder in written if folder not in in_use]
 
+    def remove_own_unused_folders(self) -> None:
+        """Remove those of the unused folders that this object wrote. A DataFrame that still reads one then fails."""
+        for folder in self._own_folders.keys() - self._head().generations:
+            self._own_folders.pop(folder).remove()
+
     def _resolve(self, versions: DataFrame, n_folders: int) -> DataFrame:
         return versions.drop("commit_no")
 
@@ -124,13 +159,10 @@ class StoredTable:
     def _scan_near(self, head: _Commit, near: DataFrame | None) -> DataFrame:
         if near is None or not head.generations:
             return self._scan(list(head.generations))
-        placed = near.withColumn("bucket", self._bucket(head.n_buckets))
+        placed = near.withColumn("bucket", _bucket_of(self._bucket_by, head.n_buckets))
         reached = placed.agg(*(F.collect_set(name).alias(name) for name in self._layout if name in placed.columns))
         return KeyFilter(near, near.columns).passed(self._scan(list(head.generations), reached.first().asDict()))
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.hash(*self._bucket_by), F.lit(n_buckets))
-
     def _head(self) -> _Commit:
         """Commits are numbered without holes, so the newest is found by a search and not by listing them all."""
 
@@ -168,20 +200,35 @@ class StoredTable:
         progress: Mapping[str, Any] | None = None,
         replacing: Sequence[str] = (),
         generation: int = 0,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> _Commit:
         number = head.number + 1
-        folder = f"commit_no={number}/attempt={uuid.uuid4().hex}"
         kept = {name: age for name, age in head.generations.items() if name not in replacing}
-        n_buckets = head.n_buckets if kept else table_buckets(self._spark)
-        rows = rows.to(self._schema)
-        if self._bucket_by:
-            rows = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", *self._layout)
-        rows.write.parquet(str(self._data / folder), partitionBy=self._layout or None)
-
+        n_buckets = head.n_buckets if kept else self._buckets_for(replacing)
+        folder = self._write(rows, number, n_buckets)
+        if check:
+            check(self._scan([folder]))
         commit = _Commit(number, {**kept, folder: generation}, {**head.progress, **(progress or {})}, n_buckets)
         self._commit_file(number).publish_text(json.dumps(asdict(commit)))
         return commit
 
+    def _buckets_for(self, folders: Sequence[str]) -> int:
+        n_bytes = sum((self._data / folder).n_bytes() for folder in folders) if self._bucket_by else 0
+        return max(table_buckets(self._spark), n_bytes // BUCKET_BYTES, self._least_buckets)
+
+    def _write(self, rows: DataFrame, number: int, n_buckets: int) -> str:
+        attempt = OwnFolder(self._data / f"commit_no={number}", "attempt=")
+        folder = f"commit_no={number}/{attempt.name}"
+        self._own_folders[folder] = attempt
+        rows, options = rows.to(self._schema), {}
+        if self._bucket_by:
+            rows = rows.withColumn("bucket", _bucket_of(self._bucket_by, n_buckets)).hint("rebalance", *self._layout)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._layout, *self._sort_by)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        rows.write.options(**options).parquet(str(attempt), partitionBy=self._layout or None)
+        return folder
+
 
 class KeyedTable(StoredTable):
     """A table with one row per key, in which an appended row takes the place of the stored one.
@@ -201,8 +248,9 @@ class KeyedTable(StoredTable):
         bucket_by: Sequence[str] = (),
         write_once: Sequence[str] = (),
         large_rows: bool = False,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, location, schema, bucket_by=bucket_by)
+        super().__init__(spark, location, schema, partition_by, bucket_by)
         self._key = list(key)
         self._write_once = set(write_once)
         self._large_rows = large_rows
@@ -226,3 +274,7 @@ class KeyedTable(StoredTable):
             if name not in self._key
         )
         return versions.groupBy(*self._key).agg(*newest).select(*self._schema.names)
+
+
+def _bucket_of(values: Iterable[Column | str], n_buckets: int) -> Column:
+    return F.pmod(F.hash(*values), F.lit(n_buckets))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,14 +15,22 @@ from pyspark.sql import functions as F
 
 from revlake import queries
 from revlake.jobs import RevisionPack, SearchIndex, TextStore
-from revlake.jobs.history_prune import MissingText
+from revlake.jobs.history_prune import LeftoverWarning, MissingText
 from revlake.kernels.deltas import apply_difference, make_difference
 from revlake.session import TABLE_BUCKETS
+from revlake.sources import stored
+from revlake.sources.inputs import CAPTURES, CHANGES
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.costs import recorded_steps, rows_scanned
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import Capture, Change, Tables, day
+from tests.support.tables import Capture, Change, Tables, add_file, day
+
+# Before day 5, three of these revisions expire, and two texts go with them.
+HISTORY = Tables(
+    captures=[Capture(1, "f", "freed"), Capture(2, "g", "é"), Capture(3, "h", "gone")],
+    changes=[Change(11, "f", "é", day(2)), Change(12, "g", "", day(5)), Change(13, "h", change_type="delete")],
+)
 
 
 @pytest.fixture
@@ -44,6 +55,78 @@ def test_the_index_survives_stops_and_a_word_is_found_in_one_bucket(spark, awkwa
     assert_same_rows(found, whole.where("word = 'static'"))
 
 
+def test_with_default_settings_a_look_up_scans_a_small_part_of_the_postings_once(spark, sample_dir, store, configure):
+    configure({"spark.sql.shuffle.partitions": "4"})
+    whole, index = queries.search_index_merge(spark, sample_dir, store=store), SearchIndex(spark, store)
+    n_stored = index.postings.read().count()
+    for word in (whole.groupBy("word").count().sort("count", "word").first().word, "static", "no such word"):
+        with recorded_steps(spark) as steps:
+            found = index.look_up(word).collect()
+        [scan] = (step for step in steps if "/postings/" in step.description)
+        assert len(found) <= scan.n_rows < n_stored / 10
+        assert_same_rows(found, whole.where(F.col("word") == word))
+
+
+def test_outdated_postings_stay_a_bounded_share_over_twenty_batches(spark, tmp_path, store):
+    rng, index, live = random.Random(0), SearchIndex(spark, store), {}
+    for batch in range(20):
+        numbers = range(30) if batch in (0, 15) else rng.sample(range(30), 3)
+        words = {number: rng.choices("aAbcdefgh", k=rng.randrange(9) * (batch != 15)) for number in numbers}
+        live |= {number: {word.lower() for word in held} for number, held in words.items()}
+        changes = [Change(100 * batch + n, f"f{n}", " ".join(words[n]), day(batch), day(batch)) for n in numbers]
+        index.merge_changes(spark.read.schema(CHANGES.schema).parquet(str(add_file(tmp_path, CHANGES, changes))))
+        assert index.postings.read().count() <= 1.5 * sum(map(len, live.values()))
+    assert_same_rows(index.read().select("path", "word"), [(f"f{n}", word) for n in live for word in live[n]])
+
+
+def test_a_rewritten_table_gets_buckets_by_its_size_and_skips_pages_by_its_order(spark, store, monkeypatch):
+    table = stored.StoredTable(spark, store, "id long", bucket_by=["id"], sort_by=["id"])
+    table.append(spark.range(100_000).sort(F.hash("id")))
+    with recorded_steps(spark) as steps:
+        assert_same_rows(table.read_equal(id=F.lit(7)), [(7,)])
+    assert rows_scanned(steps) < 5_000
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 50_000)
+    table.replace(table.read())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) > 5
+    assert_same_rows(table.read_equal(id=F.lit(7)), [(7,)])
+
+
+def values_on_disk(store, column, leaving_out=()):
+    """What a plain read of every file finds, whether or not a table still uses it."""
+    files = (file for file in Path(store).rglob("*.parquet") if str(file.parent) not in leaving_out)
+    return sorted(row[column] for file in files for row in pq.ParquetFile(file).read().to_pylist() if column in row)
+
+
+def test_after_a_prune_no_file_holds_a_freed_text_or_an_expired_revision(spark, tmp_path, store):
+    queries.history_prune(spark, HISTORY.write(tmp_path / "tables"), store=store, keep_from=day(5))
+    assert values_on_disk(store, "content") == ["", "é"]
+    assert values_on_disk(store, "revision_id") == [2, 11, 12]
+
+
+@pytest.mark.parametrize(("commit", "published"), [(1, False), (2, True), (3, True), (4, False), (5, False), (5, True)])
+def test_after_a_stop_all_that_is_freed_is_gone_or_in_a_folder_that_is_named(
+    spark, tmp_path, store, recwarn, commit, published
+):
+    folder = HISTORY.write(tmp_path / "tables")
+    with stopped_at_commit(commit, published=published):
+        queries.history_prune(spark, folder, store=store, keep_from=day(5))
+    assert_same_rows(queries.history_prune(spark, folder, store=store, keep_from=day(5)), [(1, 3, 3, 2, 2, 2, 9)])
+    named = " ".join(str(warning.message) for warning in recwarn if warning.category is LeftoverWarning).split()
+    assert bool(named) == ((commit, published) not in [(1, False), (5, True)])
+    assert values_on_disk(store, "content", leaving_out=named) == ["", "é"]
+    assert values_on_disk(store, "revision_id", leaving_out=named) == [2, 11, 12]
+
+
+def test_nothing_is_pruned_while_a_kept_revision_lacks_its_text(spark, tmp_path, store):
+    folder, job = HISTORY.write(tmp_path / "tables"), TextStore(spark, store)
+    job.load(CAPTURES.read(spark, folder), CHANGES.read(spark, folder))
+    job.texts.replace(job.texts.read().where("content != 'é'"))
+    with pytest.raises(MissingText):
+        job.prune(day(5))
+    assert (job.revisions.read().count(), job.texts.read().count()) == (6, 3)
+
+
+@pytest.mark.filterwarnings("ignore:remove what earlier runs left")
 def test_pruning_keeps_what_a_checkout_at_the_cutoff_needs_however_often_it_is_stopped(spark, run, store):
     rows = {
         "captures": [Capture(1, "f", "freed"), Capture(2, "g", "é"), Capture(3, "h", "gone")],
