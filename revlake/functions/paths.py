@@ -25,6 +25,12 @@ def folder_at(path: Column, level: Column) -> Column:
     return F.when(level == 0, "").otherwise(F.concat(segments, F.lit("/")))
 
 
+def ancestors(path: Column) -> Column:
+    """The folders on the way to ``path``, without the root and written as the paths of files would be."""
+    levels = F.slice(F.sequence(F.lit(0), depth(path)), 2, depth(path))
+    return F.transform(levels, lambda level: F.call_function("substring_index", path, F.lit("/"), level))
+
+
 def extension(path: Column) -> Column:
     """What follows the last dot of the file's name, with A to Z lowered; ``''`` if the name has no dot."""
     name = F.substring_index(path, "/", -1)

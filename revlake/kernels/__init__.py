@@ -4,9 +4,8 @@ What runs in the tasks uses nothing else from the library and is sent along with
 PyArrow but no copy of this package.
 """
 
-from pyspark import cloudpickle
+import sys
 
-from revlake.kernels import copies, deltas, line_matching, tree_hash, unicode_form, union_find, values
+from pyspark import cloudpickle
 
-for _module in (copies, deltas, line_matching, tree_hash, unicode_form, union_find, values):
-    cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

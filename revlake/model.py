@@ -46,6 +46,11 @@ def revisions(captures: DataFrame, changes: DataFrame, *change_columns: str) ->
     return both.where(F.col("path").isNotNull())
 
 
+def existing_files(history: DataFrame) -> DataFrame:
+    """Of the revisions ``history``, each file's last, unless that is a delete."""
+    return latest_by(history, FILE, REVISION_ORDER).where(~F.col("is_delete"))
+
+
 def is_well_formed() -> Column:
     """Whether a change has a path, a commit time and a known type."""
     return F.col("path").isNotNull() & F.col("committed_at").isNotNull() & F.col("change_type").isin(*CHANGE_TYPES)

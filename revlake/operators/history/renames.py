@@ -6,7 +6,7 @@ are in order of commit time and then of push time. Texts are reduced to digests
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.text import digest
@@ -57,21 +57,29 @@ def file_lineage(changes: DataFrame) -> DataFrame:
     )
 
 
-def _counted_changes(changes: DataFrame) -> DataFrame:
+def unpaired_changes(changes: DataFrame, **measures: Column) -> DataFrame:
+    """The deletes and adds of a text that are part of no rename, with ``measures`` of that text as ``content``."""
+    counted = _counted_changes(changes, **measures)
+    paired = _renames(counted.drop(*measures)).select(F.explode(F.array("delete_change_id", "add_change_id")))
+    return counted.dropna(subset="moved").join(paired.toDF("change_id"), "change_id", "left_anti")
+
+
+def _counted_changes(changes: DataFrame, **measures: Column) -> DataFrame:
     """Each change with whether it ``continues`` the one before, and the digest that it adds or deletes as ``moved``."""
-    change_type = F.col("change_type")
-    written = F.when(change_type != "delete", digest(F.col("content")))
-    dated = changes.where(is_well_formed()).withColumn("digest", written).drop("content")
+    change_type, measures = F.col("change_type"), {"moved": digest(F.col("content")), **measures}
+    written = {name: F.when(change_type != "delete", measure) for name, measure in measures.items()}
+    dated = changes.where(is_well_formed()).withColumns(written).drop("content")
     counted = along_timelines(
         dated,
         FILE,
         _COMMIT_ORDER,
         merge=lambda rows, place: latest_by(rows, place, ["change_id"]),
-        before=previous_row("change_type", "digest"),
+        before=previous_row("change_type", *measures),
     )
     continues = (change_type != "add") & (F.coalesce("before.change_type", F.lit("delete")) != "delete")
-    moved = F.when(change_type == "add", F.col("digest")).when(change_type == "delete", F.col("before.digest"))
-    return materialize(counted.withColumns({"continues": continues, "moved": moved}).drop("before", "digest"))
+    is_add, is_delete = change_type == "add", change_type == "delete"
+    moved = {name: F.when(is_add, F.col(name)).when(is_delete, F.col("before")[name]) for name in measures}
+    return materialize(counted.withColumns({"continues": continues, **moved}).drop("before"))
 
 
 def _renames(counted: DataFrame) -> DataFrame:

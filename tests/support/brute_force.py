@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
-from datetime import datetime
-from itertools import combinations
+from datetime import datetime, timedelta
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
-from tests.support.tables import Tables
+from tests.support.tables import Change, Tables
 
 
 class Revision(NamedTuple):
@@ -77,10 +77,11 @@ def line_blame(tables: Tables) -> Iterable[tuple]:
             yield *file, line_no, origin.id if origin.is_change else None, origin.time
 
 
-def folder_checksums(tables: Tables) -> Iterable[tuple]:
-    def sha256(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
 
+def folder_checksums(tables: Tables) -> Iterable[tuple]:
     trees = defaultdict(dict)
     for (repo_id, path), content in latest_contents(tables).items():
         *folders, name = segments = path.split("/")
@@ -113,3 +114,86 @@ def co_change_groups(tables: Tables) -> Iterable[tuple]:
     links = [pair for pair, count in together.items() if count > 1]
     for file, group in components(set().union(*commits.values()), links).items():
         yield *file, min((path for _, path in group), key=str.encode), len(group)
+
+
+def commits_of(changes: Iterable[Change]) -> list[tuple[tuple, list[Change]]]:
+    """The commits in order, each with its well-formed changes in order of id."""
+    commits = defaultdict(list)
+    for row in sorted(set(changes)):
+        if None not in (row.path, row.committed_at) and row.change_type in ("add", "edit", "delete"):
+            commits[row.repo_id, row.committed_at, row.pushed_at].append(row)
+    return sorted(commits.items())
+
+
+def edited_moves(tables: Tables, least_similarity: float = 0.5) -> Iterable[tuple]:
+    def lines(text: str) -> set[str]:
+        return {line.strip(" \t\r") for line in text.split("\n")} - {""}
+
+    held = {}
+    for (repo_id, committed_at, _), rows in commits_of(tables.branch_changes):
+        deleted, added = {}, {}
+        for row in sorted({row.path: row for row in rows}.values(), key=lambda row: row.path):
+            text = held.get((repo_id, row.path)) if row.change_type == "delete" else row.content
+            held[repo_id, row.path] = None if row.change_type == "delete" else row.content
+            if text is not None and row.change_type != "edit":
+                (added if row.change_type == "add" else deleted)[row] = text
+        for old, new in list(product(deleted, added)):
+            if old in deleted and deleted[old] == added.get(new):
+                del deleted[old], added[new]
+
+        deleted, added = ({row: lines(text) for row, text in side.items() if lines(text)} for side in (deleted, added))
+        pairs = [(len(a & b) / len(a | b), old, new) for (old, a), (new, b) in product(deleted.items(), added.items())]
+        for similarity, old, new in sorted(pairs, key=lambda pair: (-pair[0], pair[1].path, pair[2].path)):
+            if similarity >= least_similarity and old in deleted and new in added:
+                del deleted[old], added[new]
+                yield repo_id, committed_at, old.change_id, new.change_id, old.path, new.path, similarity
+
+
+def revert_preview(tables: Tables) -> Iterable[tuple]:
+    for file, history in histories(tables).items():
+        last = [0, *history[-1].lines, 1] if history[-1].lines else []
+        for before, change in pairwise(history):
+            if not (change.is_change and before.lines and change.lines and before.lines != change.lines):
+                continue
+            old, new, leading, trailing = before.lines, change.lines, [0], [1]
+            while old and new and old[0] == new[0]:
+                leading, old, new = [*leading, old[0]], old[1:], new[1:]
+            while old and new and old[-1] == new[-1]:
+                trailing, old, new = [old[-1]], old[:-1], new[:-1]
+            old, new = leading[-1:] + old + trailing, leading[-1:] + new + trailing
+            places = [place for place in range(len(last)) if last[place : place + len(new)] == new]
+            at = min(places, key=lambda place: (abs(place - len(leading) + 1), place), default=None)
+            reverted = "\n".join((last[:at] + old + last[at + len(new) :])[1:-1]) if places else None
+            yield change.id, *file, len(places), reverted
+
+
+def history_rewrite(tables: Tables) -> Iterable[tuple]:
+    last_ids = defaultdict(str)
+
+    def next_id(chain: tuple, rows: list[Change]) -> str:
+        hashes = ("-" if row.content is None else sha256(row.content) for row in rows)
+        lines = (f"{row.change_type} {text_hash} {row.path}\n" for row, text_hash in zip(rows, hashes))
+        last_ids[chain] = sha256(last_ids[chain] + sha256("".join(lines)))
+        return last_ids[chain]
+
+    for commit, rows in commits_of(tables.changes):
+        kept = [row for row in rows if not row.path.encode().lower().endswith((b".log", b".bak", b".zip"))]
+        new_id = next_id((commit[0], "new"), kept) if kept else None
+        yield *commit, len(kept), len(rows) - len(kept), next_id((commit[0], "old"), rows), new_id
+
+
+def edit_sequences(tables: Tables, least_support: int = 3) -> Iterable[tuple]:
+    steps, starts = defaultdict(list), defaultdict(set)
+    for (repo_id, *_), rows in commits_of(tables.changes):
+        steps[repo_id] += [(row.committed_at, row.change_id, row.path) for row in rows]
+    for repo_id, in_order in ((repo_id, sorted(rows)) for repo_id, rows in steps.items()):
+        chains = [[number] for number in range(len(in_order))]
+        for chain in chains:
+            paths = tuple(in_order[number][2] for number in chain)
+            starts[repo_id, paths].add(chain[0])
+            for number, (time, _, path) in enumerate(in_order[chain[-1] + 1 : chain[-1] + 6], start=chain[-1] + 1):
+                if len(chain) < 4 and path not in paths and timedelta() < time - in_order[chain[-1]][0] <= timedelta(1):
+                    chains.append([*chain, number])
+    for (repo_id, paths), found in starts.items():
+        if len(paths) > 1 and len(found) >= least_support:
+            yield repo_id, paths, len(found), len(found) / len(starts[repo_id, paths[:-1]])

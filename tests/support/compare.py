@@ -16,7 +16,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
