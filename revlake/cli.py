@@ -13,15 +13,20 @@ from revlake.session import build_session
 
 _OPTION_HELP = {
     "at": "the moment, in UTC",
+    "caution": "what a shift must explain, as a multiple of the logarithm of the number of days",
+    "chunk_bytes": "the usual size of a chunk",
     "cutoff": "the first day that is forecast",
     "end": "the moment at which observation ends, in UTC",
     "files_per_batch": "the most files of the feed in one micro-batch",
     "horizon_days": "how many days are forecast",
     "keep_from": "the earliest moment that can still be checked out afterwards, in UTC",
+    "least_similarity": "the least share of their lines that two texts have in common",
+    "least_support": "how often a sequence must occur",
     "n_batches": "how many batches the pending push days are merged in",
     "new_at": "the later moment, in UTC",
     "old_at": "the earlier moment, in UTC",
     "places": "how many files are listed per repository",
+    "run_lines": "the fewest lines that count as a copy",
     "store": "the folder in which the job keeps its tables from run to run (default: a new one in the shared folder)",
     "window_days": "how many days a window holds",
     "word": "the word to look for",

@@ -33,7 +33,11 @@ def pending_captures(captures: DataFrame, done: Mapping[str, str]) -> list[Batch
 
 def fingerprints(captures: DataFrame, changes: DataFrame) -> dict[str, str]:
     """What a job that takes in its whole input at once notes as done."""
-    return {"captures": _fingerprint_of(captures, "file_id"), "changes": _fingerprint_of(changes, "change_id")}
+    return {"captures": _fingerprint_of(captures, "file_id"), "changes": feed_fingerprint(changes)}
+
+
+def feed_fingerprint(changes: DataFrame) -> str:
+    return _fingerprint_of(changes, "change_id")
 
 
 def _fingerprint_of(rows: DataFrame, id_column: str) -> str:

@@ -10,11 +10,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.jobs import CurrentFiles, FeedLoad, FileHistory, FileLoad, RevisionPack, SearchIndex, TextStore
+from revlake.jobs import (
+    BranchMerge,
+    CurrentFiles,
+    FeedLoad,
+    FileHistory,
+    FileLoad,
+    HistoryRewrite,
+    RevisionPack,
+    SearchIndex,
+    TextStore,
+)
 from revlake.operators import activity, files, history
 from revlake.session import fresh_folder
 from revlake.sources.inputs import BRANCH_CHANGES, CAPTURES, CHANGES, DOCUMENTS, REPOS
-from revlake.streaming import DailyTotals, WorkSessions
+from revlake.streaming import DailyTotals, QuietAlerts, WorkSessions
 
 # About a terabyte of feed per micro-batch, at usual file sizes.
 FILES_PER_BATCH = 10_000
@@ -80,6 +90,16 @@ def file_kind_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.file_kind_guess(CAPTURES.read(spark, data_dir))
 
 
+def cloned_blocks(spark: SparkSession, data_dir: str, *, run_lines: int = 5) -> DataFrame:
+    """The line ranges that the current files of a side branch share, each with another file that holds it."""
+    return files.cloned_blocks(BRANCH_CHANGES.read(spark, data_dir), run_lines)
+
+
+def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message patterns of all log files, with the number of their lines and an example."""
+    return files.log_templates(CAPTURES.read(spark, data_dir))
+
+
 def snapshot_diff(
     spark: SparkSession,
     data_dir: str,
@@ -146,6 +166,21 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.file_lineage(BRANCH_CHANGES.read(spark, data_dir))
 
 
+def edited_moves(spark: SparkSession, data_dir: str, *, least_similarity: float = 0.5) -> DataFrame:
+    """The deletes and adds on side branches that together move a text and edit it."""
+    return history.edited_moves(BRANCH_CHANGES.read(spark, data_dir), least_similarity)
+
+
+def revert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each change to a text can still be undone, and the text that would result."""
+    return history.revert_preview(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
+
+
+def chunk_savings(spark: SparkSession, data_dir: str, *, chunk_bytes: int = 64) -> DataFrame:
+    """The bytes that each repository's history would save if its texts shared their common parts."""
+    return history.chunk_savings(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), chunk_bytes)
+
+
 def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's commits in order."""
     return activity.commit_log(CHANGES.read(spark, data_dir))
@@ -166,6 +201,21 @@ def co_change_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.co_change_groups(CHANGES.read(spark, data_dir))
 
 
+def file_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each repository's changes revolve around each of its files."""
+    return activity.file_centrality(CHANGES.read(spark, data_dir))
+
+
+def edit_sequences(spark: SparkSession, data_dir: str, *, least_support: int = 3) -> DataFrame:
+    """The orders in which each repository's files are changed again and again."""
+    return activity.edit_sequences(CHANGES.read(spark, data_dir), least_support)
+
+
+def activity_shifts(spark: SparkSession, data_dir: str, *, caution: float = 2.0) -> DataFrame:
+    """The days on which each repository's rate of pushes changed."""
+    return activity.activity_shifts(CHANGES.read(spark, data_dir), caution)
+
+
 def rolling_active_estimate(spark: SparkSession, data_dir: str, *, window_days: int = 28) -> DataFrame:
     """Estimated numbers of repositories and files changed in a rolling window of days."""
     return activity.rolling_active_estimate(CHANGES.read(spark, data_dir), window_days)
@@ -243,6 +293,20 @@ def revision_pack(spark: SparkSession, data_dir: str, *, store: str = "") -> Dat
     return job.read().drop("content")
 
 
+def branch_merge(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
+    """Merge each side branch without a conflict into the stored main files, and report on every branch file."""
+    job = BranchMerge(spark, store or fresh_folder(spark, "branch-merge"))
+    job.merge(*(table.read_verified(spark, data_dir) for table in (CAPTURES, CHANGES, BRANCH_CHANGES)))
+    return job.report()
+
+
+def history_rewrite(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
+    """Write the history anew without log, backup and zip files, and return the stored map of old to new commit ids."""
+    job = HistoryRewrite(spark, store or fresh_folder(spark, "history-rewrite"))
+    job.rewrite(CHANGES.read_verified(spark, data_dir))
+    return job.commit_ids.read()
+
+
 def daily_change_stream(
     spark: SparkSession, data_dir: str, *, store: str = "", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -259,3 +323,12 @@ def work_session_stream(
     job = WorkSessions(spark, store or fresh_folder(spark, "work-sessions"))
     job.catch_up(CHANGES.read_stream(spark, data_dir, files_per_batch))
     return job.read()
+
+
+def quiet_repo_alerts(
+    spark: SparkSession, data_dir: str, *, store: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the feed to its end, and return the stored alerts on repositories that were silent for 14 days."""
+    job = QuietAlerts(spark, store or fresh_folder(spark, "quiet-alerts"))
+    job.catch_up(CHANGES.read_stream(spark, data_dir, files_per_batch))
+    return job.read()

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that follow the change feed and keep stored tables up to date."""
 
 from revlake.streaming.daily_change_stream import DailyTotals
+from revlake.streaming.quiet_repo_alerts import QuietAlerts
 from revlake.streaming.work_session_stream import WorkSessions
 
-__all__ = ["DailyTotals", "WorkSessions"]
+__all__ = ["DailyTotals", "QuietAlerts", "WorkSessions"]

@@ -9,7 +9,7 @@ import pytest
 
 from revlake import queries
 from revlake.sources.inputs import CHANGES
-from revlake.streaming import DailyTotals
+from revlake.streaming import DailyTotals, QuietAlerts
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import Change, add_file, day
@@ -31,7 +31,7 @@ def minute(number: float):
     return day(1) + timedelta(minutes=number)
 
 
-@pytest.mark.parametrize("name", ["daily_change_stream", "work_session_stream"])
+@pytest.mark.parametrize("name", ["daily_change_stream", "quiet_repo_alerts", "work_session_stream"])
 def test_stops_around_commits_lose_nothing_and_count_nothing_twice(catch_up, awkward, tmp_path, name):
     stream = getattr(queries, name)
     for part in range(10):
@@ -91,3 +91,27 @@ def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, catch_up, tmp
     job.table.append(job.read(), {"batch_id": 5})
     with pytest.raises(Exception, match="checkpoint and table disagree"):
         catch_up(queries.daily_change_stream, [Change(1)])
+
+
+def push(repo_id: int, day_number: float) -> Change:
+    return Change(round(day_number * 1_000) * 100 + repo_id, None, None, None, day(day_number), None, repo_id)
+
+
+def test_an_alert_is_raised_by_the_clock_alone_then_closed_corrected_and_withdrawn(catch_up):
+    steps = [
+        ([push(1, 1), push(2, 5), push(2, 14.999)], []),
+        ([push(2, 15)], [(1, day(1), day(15), None)]),
+        ([push(1, 28), push(1, 1)], [(1, day(1), day(15), day(28))]),
+        ([push(1, 14)], [(1, day(14), day(28), day(28))]),
+        ([push(1, 14.001)], []),
+    ]
+    for pushes, alerts in steps:
+        assert_same_rows(catch_up(queries.quiet_repo_alerts, pushes), alerts)
+
+
+def test_a_batch_stores_only_the_alerts_that_it_alters(spark, catch_up, tmp_path):
+    catch_up(queries.quiet_repo_alerts, [push(repo_id, repo_id) for repo_id in range(1, 60)])
+    assert catch_up(queries.quiet_repo_alerts, [push(3, 61)]).count() == 47
+    job = QuietAlerts(spark, str(tmp_path / "store"))
+    assert job.clock() == day(61)
+    assert_same_rows(job.table.read_last_commit().select("repo_id"), [(3,), (46,), (47,)])

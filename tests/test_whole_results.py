@@ -20,7 +20,13 @@ def test_query_equals_its_sql(spark, data_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, data_dir), name, data_dir)
 
 
-@pytest.mark.parametrize("name", ["change_line_diff", "co_change_groups", "folder_checksums", "line_blame"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("change_line_diff", "co_change_groups", "edit_sequences", "edited_moves", "folder_checksums"),
+        *("history_rewrite", "line_blame", "revert_preview"),
+    ],
+)
 def test_query_equals_brute_force(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir), getattr(brute_force, name)(Tables.read(data_dir)))
 
