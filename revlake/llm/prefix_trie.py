@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.text import byte_count, digest, sha256_hex
-from revlake.llm.kernels import listings
 from revlake.plans.joins import KeyFilter
+from revlake.plans.listings import listing_digests
 from revlake.plans.salting import look_up
-from revlake.plans.slices import SLICE, Slices
 from revlake.plans.timeline import along_timelines, next_row, row_number, running_count, running_sum, running_xor
 from revlake.session import materialize
 
@@ -81,21 +80,9 @@ class PrefixTrie:
         return cls(nodes, blocks.where("NOT continues").select("conv_id", _node_key(F.col("turn_ids")).alias("node")))
 
     def with_end_digests(self) -> DataFrame:
-        """The ``nodes`` with ``ends_sha256``, of the ids that end there in ascending order and joined by commas.
-
-        A long list is sorted and joined in pieces on many tasks. SHA-256 cannot be taken in parts, so its pieces then
-        stream through one task, which never holds them all.
-        """
-        slices = Slices(self.ends, ["node"], ["conv_id"], row_weight=8)
-        piece = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-        digests = self.ends.where(~slices.in_cut_group()).groupBy("node").agg(sha256_hex(piece).alias("sha256"))
-        if slices.n_cuts:
-            long_lists = slices.mark(self.ends.where(slices.in_cut_group()))
-            pieces = long_lists.groupBy("node", SLICE).agg(piece.alias("piece"))
-            in_order = pieces.repartition("node").sortWithinPartitions("node", SLICE)
-            digests = digests.union(in_order.mapInArrow(listings.hash_sorted_pieces, digests.schema.toNullable()))
-        described = self.nodes.join(digests, "node", "left")
-        return described.withColumn("ends_sha256", F.coalesce("sha256", F.lit(_NO_IDS))).drop("sha256")
+        """The ``nodes`` with ``ends_sha256``, of the ids that end there in ascending order and joined by commas."""
+        digests = listing_digests(self.ends, ["node"], ["conv_id"], ",", ends_sha256=F.col("conv_id").cast("string"))
+        return self.nodes.join(digests, "node", "left").fillna({"ends_sha256": _NO_IDS})
 
 
 def turn_sequences(turns: DataFrame, size: Column | None = None) -> DataFrame:
