@@ -113,7 +113,7 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
 
 
 def _united_graph(points: DataFrame, threshold: float, degree: int, overlap: int) -> DataFrame:
-    """Each point's ``neighbours`` in all its shards, the ``close`` ones, its ``clusters``, ``home`` and ``visits``."""
+    """Each point's ``neighbours`` in all its shards, the ``close`` ones, its ``clusters`` and its ``visits``."""
     lists = by_task(cluster_shards(points, threshold, overlap), "cluster", "shard").applyInArrow(
         lambda shard: proximity_graph.adjacency_lists(shard, degree, threshold), proximity_graph.LISTS
     )
@@ -130,7 +130,7 @@ def _united_graph(points: DataFrame, threshold: float, degree: int, overlap: int
     homes = short_edges.join(graph.select(F.col("vec_id").alias("end"), "home"), "end")
     onward = homes.groupBy("vec_id").agg(F.collect_set("home").alias("onward"))
     visits = F.array_union("clusters", F.coalesce("onward", "clusters"))
-    return graph.join(onward, "vec_id", "left").withColumn("visits", visits)
+    return graph.join(onward, "vec_id", "left").withColumn("visits", visits).drop("home", "onward")
 
 
 def _union_of(lists: Column) -> Column:
@@ -149,7 +149,7 @@ def _search(nodes: DataFrame, threshold: float, beam: int) -> DataFrame:
         .select("*", F.inline(tiles))
         .select(
             *("vec_id", "embedding", "n_copies", "close", "visit.cluster", "shard", "block", "neighbours"),
-            F.col("home.cluster").alias("home"),
+            F.col("clusters.cluster").alias("clusters"),
             F.col("visits.cluster").alias("visits"),
             (is_member & (F.col("shard") == own)).alias("is_node"),
             (F.col("block") == own).alias("is_query"),

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from revlake.kernels.union_find import least_reachable
-from revlake.llm.kernels.arrays import from_lists, opens_run, owners_of, to_lists
+from revlake.llm.kernels.arrays import from_lists, opens_run, owners_of, row_sums, to_lists
 from revlake.llm.kernels.matrices import even_slices, matrix_of, paired_products, unit
 
 CENTRES = "cluster long, centres binary"
@@ -109,7 +109,7 @@ class Graph:
     def __init__(self, nodes: pa.Table) -> None:
         self._ids, self._points = nodes["vec_id"].to_numpy(), _directions(nodes)
         self._medoid = (self._points @ self._points.mean(axis=0)).argmax()
-        is_edge = self._listed(*from_lists(nodes["neighbours"]))
+        is_edge = _listed(nodes["neighbours"], self._ids)
         self._edges = _packed(is_edge | is_edge.T)
 
     def range_search(self, queries: pa.Table, beam: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +122,7 @@ class Graph:
         points, reach = _directions(queries), _cosine_at(_REACH, threshold)
         waiting = np.full((len(points), len(self._ids)), -np.inf, np.float32)
         expanded = np.full((len(points), beam), -np.inf, np.float32)
-        ends, lengths = from_lists(queries["close"])
-        entries = self._listed(ends, lengths)
+        entries = _listed(queries["close"], self._ids)
         entries[:, self._medoid] = True
         seen, walkers, found = _packed(entries), np.arange(len(points)), []
         rows, nodes = np.nonzero(entries)
@@ -146,14 +145,6 @@ class Graph:
             seen |= reached
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _listed(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each list of ``ids``, whether it has each node. The nodes are in order of id."""
-        places = np.searchsorted(self._ids, ids)
-        is_here = self._ids.take(places, mode="clip") == ids
-        is_listed = np.zeros((len(lengths), len(self._ids)), bool)
-        is_listed[owners_of(lengths)[is_here], places[is_here]] = True
-        return is_listed
-
 
 def tile_links(tile: pa.Table, beam: int, threshold: float) -> pa.Table:
     """For each vector with a link that this tile counts: the copies that it links to, and the least id it reaches."""
@@ -178,15 +169,13 @@ def brute_force_links(rows: pa.Table, ids: np.ndarray, directions: np.ndarray, t
 
 
 def _verified_links(tile: pa.Table, beam: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A link counts in the home of the node found. If each end visits the other's home, the lesser id counts it."""
+    """A link counts in the least cluster in which either end can find the other; if both can, the lesser id does."""
     node_rows, query_rows = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_node", "is_query"))
-    homes = tile["home"].to_numpy()
-    is_at_home = homes == tile["cluster"].to_numpy()
-    if not is_at_home[node_rows].any():
+    if not len(node_rows):
         return
-    visits, n_visits = from_lists(tile["visits"])
-    clusters, numbers = np.unique(np.concatenate([homes, visits]), return_inverse=True)
-    visited = np.sort(owners_of(n_visits) * len(clusters) + numbers[len(homes) :])
+    cluster, (clusters, n_clusters) = tile["cluster"][0].as_py(), from_lists(tile["clusters"])
+    is_visitor_only, lesser = row_sums(clusters == cluster, n_clusters) == 0, np.unique(clusters[clusters < cluster])
+    lies_in, visits = (_packed(_listed(tile[name], lesser)) for name in ("clusters", "visits"))
     vectors = matrix_of(tile["embedding"])
     # Scaling by a power of two rounds nothing, and keeps the squares of extreme vectors finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -195,14 +184,23 @@ def _verified_links(tile: pa.Table, beam: int, threshold: float) -> Iterator[tup
     for part in even_slices(len(query_rows), _NUMBERS_AT_A_TIME // len(node_rows)):
         rows, places = graph.range_search(tile.take(query_rows[part]), beam, threshold)
         queries, nodes = query_rows[part][rows], node_rows[places]
-        return_visits = nodes * len(clusters) + numbers[queries]
-        is_mutual = visited.take(np.searchsorted(visited, return_visits), mode="clip") == return_visits
-        counts_here = is_at_home[nodes] & ((queries < nodes) | ~is_mutual)
+        counts_here = (queries < nodes) | is_visitor_only[queries]
+        for lies, visited in zip(lies_in.T, visits.T):
+            counts_here &= visited[queries] & lies[nodes] | visited[nodes] & lies[queries] == 0
         queries, nodes = queries[counts_here], nodes[counts_here]
         cosines = paired_products(vectors, queries, vectors, nodes) / np.sqrt(squares[queries] * squares[nodes])
         yield queries[cosines >= threshold], nodes[cosines >= threshold]
 
 
+def _listed(lists: pa.ChunkedArray, ascending: np.ndarray) -> np.ndarray:
+    """For each list, whether it has each of the values ``ascending``."""
+    values, lengths = from_lists(lists)
+    is_wanted = np.isin(values, ascending)
+    is_listed = np.zeros((len(lengths), len(ascending)), bool)
+    is_listed[owners_of(lengths)[is_wanted], np.searchsorted(ascending, values[is_wanted])] = True
+    return is_listed
+
+
 def _directions(rows: pa.Table) -> np.ndarray:
     return unit(matrix_of(rows["embedding"])).astype(np.float32)
 
