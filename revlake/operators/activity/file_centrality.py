@@ -11,8 +11,7 @@ from revlake.kernels import random_walk
 from revlake.kernels.random_walk import DAMPING
 from revlake.model import COMMIT, FILE
 from revlake.plans.salting import row_count, with_totals
-from revlake.session import hot_group_rows, materialize, shared_folder, shuffle_partitions
-from revlake.sources.filesystem import SharedPath
+from revlake.session import hot_group_rows, materialize, shuffle_partitions
 
 # The scores of a large repository are iterated until each is proven to be this close to its true value.
 ERROR = 5e-4
@@ -30,7 +29,7 @@ def file_centrality(changes: DataFrame) -> DataFrame:
 
     No pair of files is formed: a step goes from a file to one of its commits, and on to another file of that commit.
     So a bulk commit costs as many rows as it has files. An ordinary repository is solved within one task, together with
-    others. One that is too large for that takes the same steps as salted aggregates, and stores the result of each.
+    others. One that is too large for that takes the same steps as salted aggregates, with a checkpoint after each.
     """
     touches = materialize(changes.select(*COMMIT, "path").dropna().distinct())
     sized = with_totals(touches, ["repo_id"], touches.columns, n_touches=row_count())
@@ -61,17 +60,12 @@ def _solve_by_steps(touches: DataFrame) -> DataFrame:
 
     sent, stepped = score / F.col("n_shared_commits"), 1 - DAMPING + DAMPING * F.col("inflow")
     state = touches.where(n_others > 0).withColumns(dict.fromkeys(["earlier", "score"], F.lit(1.0)))
-    spark = touches.sparkSession
-    with SharedPath(spark, shared_folder(spark)).scratch_folder() as folder:
-        for number, weight in enumerate(random_walk.step_weights()):
-            pooled = materialize(with_totals(state, COMMIT, ["path"], pool=(F.sum, sent)))
-            received = with_totals(pooled, FILE, COMMIT, inflow=(F.sum, (F.col("pool") - sent) / n_others)).drop("pool")
-            # A checkpoint would keep Spark's estimate of its size, which every join squares until planning overflows.
-            received.write.parquet(f"{folder}/{number}")
-            received = spark.read.schema(received.schema).parquet(f"{folder}/{number}")
-            if (received.agg(F.max(F.abs(stepped - score))).first()[0] or 0) <= ERROR * (1 - DAMPING):
-                break
-            onward = {"earlier": score, "score": F.col("earlier") + weight * (stepped - F.col("earlier"))}
-            state = received.withColumns(onward).drop("inflow")
-        solved = received.withColumn("score", stepped).unionByName(loners, allowMissingColumns=True)
-        return materialize(solved.groupBy(*FILE, "n_shared_commits").agg(F.max(score).alias("score")))
+    for weight in random_walk.step_weights():
+        pooled = materialize(with_totals(state, COMMIT, ["path"], pool=(F.sum, sent)))
+        received = materialize(with_totals(pooled, FILE, COMMIT, inflow=(F.sum, (F.col("pool") - sent) / n_others)))
+        if (received.agg(F.max(F.abs(stepped - score))).first()[0] or 0) <= ERROR * (1 - DAMPING):
+            break
+        onward = {"earlier": score, "score": F.col("earlier") + weight * (stepped - F.col("earlier"))}
+        state = received.withColumns(onward).drop("pool", "inflow")
+    solved = received.withColumn("score", stepped).unionByName(loners, allowMissingColumns=True)
+    return solved.groupBy(*FILE, "n_shared_commits").agg(F.max(score).alias("score"))

@@ -15,6 +15,8 @@ HOT_GROUP_ROWS = "spark.revlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 TABLE_BUCKETS = "spark.revlake.tableBuckets"
 
+_LARGEST_ESTIMATE = 1 << 128
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -79,7 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         own_query = rows.select("*")
-    return own_query.checkpoint()
+    return _with_bounded_estimate(own_query.checkpoint())
+
+
+def _with_bounded_estimate(rows: DataFrame) -> DataFrame:
+    """A checkpoint inherits Spark's estimate of its size, which every join multiplies until planning itself is slow."""
+    spark, query = rows.sparkSession, rows._jdf.queryExecution()
+    if query.optimizedPlan().stats().sizeInBytes() < _LARGEST_ESTIMATE:
+        return rows
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(query.toRdd(), rows._jdf.schema(), False), spark)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

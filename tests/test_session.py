@@ -29,6 +29,13 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert Path(fresh_folder(spark, "job")).parent == shared
 
 
+def test_planning_stays_quick_after_many_joins_of_checkpoints(spark):
+    rows = spark.range(0, 5, numPartitions=1)
+    for _ in range(35):
+        rows = materialize(rows.join(rows.toDF("id"), "id"))
+    assert rows.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
