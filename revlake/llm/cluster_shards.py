@@ -4,6 +4,8 @@ The vectors of one label and length begin as one cluster. A cluster that is too
 on a bounded sample of its own, and so on level by level, so no centres are ever gathered in one place. A vector has
 one *home*, by the nearest centre at every level, and is a *guest* in a few clusters whose border it lies near. A group
 of near copies cannot be split without losing links. It stays one cluster, which is dealt by id into several shards.
+Its *core* is the vectors within half the angle of a link of its centre. Any two of those are linked, so they get shards
+of their own, which need never meet each other.
 """
 
 from __future__ import annotations
@@ -11,12 +13,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from revlake.llm.kernels import proximity_graph
-from revlake.llm.vectors import by_task, every_part, own_part
+from revlake.llm.vectors import by_task, every_part, own_part, schema_with
 from revlake.plans.joins import look_up_sized
 from revlake.session import materialize
 
@@ -28,46 +29,70 @@ SHARD_COMPONENTS = 1 << 22
 MOST_CENTRES = 256
 SAMPLED_PER_CENTRE = 48
 
+PLACE = ("cluster", "n_outer", "n_shards")
+
 _LEAST_CENTRES = 8
 # Clusters are uneven and have guests, so there are this many for each shard that their parent would fill.
 _CENTRES_PER_SHARD = 4
-# A cluster that keeps more than this share of its parent is not split again.
+# A cluster that keeps more than this share of its parent's rows, cores aside, is not split again.
 _STUCK_SHARE = 0.75
 _DRAWS = 1 << 53
 
 
 def cluster_shards(points: DataFrame, threshold: float, overlap: int) -> DataFrame:
-    """Each vector in each of its clusters: ``cluster``, ``is_home``, the cluster's ``n_shards`` and its own ``shard``.
+    """Each vector in each ``cluster`` that has it, with ``is_home``, its ``shard``, and the ``core`` that it is in.
 
-    ``threshold`` is the least cosine of a link, and at each level a vector goes to ``overlap`` clusters at most.
+    A cluster has ``n_shards``, of which the first ``n_outer`` hold what lies outside its core. ``threshold`` is the
+    least cosine of a link, and at each level a vector goes to ``overlap`` clusters at most.
     """
     rows = points.select(
         "vec_id",
         "embedding",
         F.xxhash64("label", "n_dimensions").alias("cluster"),
         F.lit(True).alias("is_home"),
+        F.lit(False).alias("is_central"),
         F.lit(math.inf).alias("parent_rows"),
     )
-    n_shards = F.ceil(F.greatest(F.count("*") / SHARD_ROWS, F.sum(F.array_size("embedding")) / SHARD_COMPONENTS))
-    is_split = (n_shards > 1) & (F.count("*") <= _STUCK_SHARE * F.max("parent_rows"))
-    measures = F.count("*").alias("n_rows"), n_shards.alias("n_shards"), is_split.alias("is_split")
+    core = F.when(F.col("is_central") & (F.col("n_shards") > 1), F.col("cluster"))
     finished = []
     while True:
-        sizes = materialize(rows.groupBy("cluster").agg(*measures))
-        sized = look_up_sized(rows, sizes, ["cluster"], ["vec_id"]).withColumn("shard", own_part(F.col("n_shards")))
+        sizes = materialize(_sizes(rows))
+        sized = look_up_sized(rows, sizes, ["cluster"], ["vec_id"]).withColumn("core", core).drop("is_central")
+        sized = sized.withColumn("shard", own_shard(F.struct(*PLACE)))
         finished.append(sized.where("NOT is_split"))
         if not sizes.where("is_split").count():
-            return reduce(DataFrame.union, finished).drop("parent_rows", "n_rows", "is_split")
+            return reduce(DataFrame.union, finished).drop("parent_rows", "core_rows", "outer_rows", "is_split")
         rows = materialize(_split(sized.where("is_split"), sizes.where("is_split"), threshold, overlap))
 
 
+def own_shard(place: Column) -> Column:
+    """The shard that a vector lies in, or would lie in, in the cluster that the struct ``place`` describes."""
+    n_outer = place["n_outer"]
+    in_core = n_outer + own_part(F.greatest(place["n_shards"] - n_outer, F.lit(1)))
+    return F.when(F.col("core") == place["cluster"], in_core).otherwise(own_part(n_outer))
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    shard_rows = F.least(F.lit(SHARD_ROWS), F.ceil(SHARD_COMPONENTS / F.max(F.array_size("embedding"))))
+    core_rows = F.when(F.count("*") > shard_rows, F.count_if("is_central")).otherwise(0)
+    outer_rows = F.count("*") - core_rows
+    n_outer = F.greatest(F.ceil(outer_rows / shard_rows), F.lit(1))
+    return rows.groupBy("cluster").agg(
+        core_rows.alias("core_rows"),
+        outer_rows.alias("outer_rows"),
+        n_outer.alias("n_outer"),
+        (n_outer + F.ceil(core_rows / shard_rows)).alias("n_shards"),
+        ((n_outer > 1) & (outer_rows <= _STUCK_SHARE * F.max("parent_rows"))).alias("is_split"),
+    )
+
+
 def _split(rows: DataFrame, sizes: DataFrame, threshold: float, overlap: int) -> DataFrame:
     """The ``rows`` in the children of their clusters. Each of a cluster's shards is sent its centres."""
     n_centres = F.least(F.greatest(F.col("n_shards") * _CENTRES_PER_SHARD, F.lit(_LEAST_CENTRES)), F.lit(MOST_CENTRES))
     draw = F.pmod(F.xxhash64("cluster", "vec_id"), F.lit(_DRAWS)) / _DRAWS
-    sample = rows.withColumns({"n_centres": n_centres, "draw": draw}).where(
-        F.col("draw") * F.col("n_rows") < F.col("n_centres") * SAMPLED_PER_CENTRE
-    )
+    # A core needs one centre, however large it is.
+    rows_per_centre = F.when(F.col("core").isNull(), F.col("outer_rows") / n_centres).otherwise(F.col("core_rows"))
+    sample = rows.withColumns({"n_centres": n_centres, "draw": draw}).where(draw * rows_per_centre < SAMPLED_PER_CENTRE)
     centres = by_task(sample, "cluster").applyInArrow(
         lambda drawn: proximity_graph.fit_centres(drawn, threshold), proximity_graph.CENTRES
     )
@@ -75,12 +100,14 @@ def _split(rows: DataFrame, sizes: DataFrame, threshold: float, overlap: int) ->
     shards = by_task(rows, "cluster", "shard").cogroup(by_task(copies, "cluster", "shard"))
     placed = shards.applyInArrow(
         lambda shard, fitted: proximity_graph.nearest_centres(shard, fitted, overlap, threshold),
-        StructType(list(rows.schema.toNullable())).add("children", ArrayType(LongType())),
+        schema_with(rows, proximity_graph.CHOICES),
     )
+    is_home = F.col("is_home") & (F.col("choice") == 0)
     return placed.select("*", F.posexplode("children").alias("choice", "child")).select(
         "vec_id",
         "embedding",
         F.xxhash64("cluster", "child").alias("cluster"),
-        (F.col("is_home") & (F.col("choice") == 0)).alias("is_home"),
-        F.col("n_rows").cast("double").alias("parent_rows"),
+        is_home.alias("is_home"),
+        (is_home & F.col("is_central")).alias("is_central"),
+        F.col("outer_rows").cast("double").alias("parent_rows"),
     )

@@ -9,6 +9,9 @@ Neighbor Search on a Single Node", 2019):
    search for as long as it finds more within range. Where a short edge leads out, it searches that cluster too.
 4. What it finds is verified in double precision. Pairs never leave a task, which returns one row per linked point.
 5. A sample of points is compared with all others by brute force. If they lack too many links, all is done again wider.
+
+To count the links within a large group of different vectors takes time in the square of its size. That is spared for
+the group's core, whose links follow from the triangle inequality.
 """
 
 from __future__ import annotations
@@ -22,12 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.cluster_shards import cluster_shards
+from revlake.llm.cluster_shards import PLACE, cluster_shards, own_shard
 from revlake.llm.kernels import proximity_graph
 from revlake.llm.kernels.matrices import matrix_of, unit
-from revlake.llm.vectors import by_task, every_part, is_finite, labelled_vectors, own_part
+from revlake.llm.vectors import by_task, every_part, is_finite, labelled_vectors, schema_with
 from revlake.plans.components import connected_components
-from revlake.plans.salting import look_up
+from revlake.plans.salting import look_up, with_totals
 from revlake.session import materialize
 
 # The audited sample is broadcast, and so is cut short where its vectors would have more components than this.
@@ -75,8 +78,8 @@ def near_duplicate_vectors(
     points = materialize(_distinct_points(rows))
     true_links = _audited_links(points, threshold, audit_rows)
     for attempt in range(attempts):
-        graph = _united_graph(points, threshold, degree, overlap << attempt)
-        links = materialize(_search(points.join(graph, "vec_id"), threshold, beam << attempt))
+        nodes = points.join(_united_graph(points, threshold, degree, overlap << attempt), "vec_id")
+        links = materialize(_search(nodes, threshold, beam << attempt).union(_links_within_cores(nodes)))
         n_links = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         if (recall := _recall(n_links, true_links)) >= least_recall:
             break
@@ -114,16 +117,19 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
 
 def _united_graph(points: DataFrame, threshold: float, degree: int, overlap: int) -> DataFrame:
     """Each point's ``neighbours`` in all its shards, the ``close`` ones, its ``clusters`` and its ``visits``."""
-    lists = by_task(cluster_shards(points, threshold, overlap), "cluster", "shard").applyInArrow(
-        lambda shard: proximity_graph.adjacency_lists(shard, degree, threshold), proximity_graph.LISTS
+    placed = cluster_shards(points, threshold, overlap)
+    lists = by_task(placed, "cluster", "shard").applyInArrow(
+        lambda shard: proximity_graph.adjacency_lists(shard, degree, threshold),
+        schema_with(placed.drop("embedding"), proximity_graph.LISTS),
     )
-    place = F.struct("cluster", "n_shards")
+    place = F.struct(*PLACE)
     graph = materialize(
         lists.groupBy("vec_id").agg(
             _union_of(F.col("neighbours")).alias("neighbours"),
             _union_of(F.slice("neighbours", 1, F.col("n_close"))).alias("close"),
             F.collect_list(place).alias("clusters"),
             F.max_by(place, "is_home").alias("home"),
+            F.max("core").alias("core"),
         )
     )
     short_edges = graph.select("vec_id", F.explode("close").alias("end"))
@@ -139,16 +145,18 @@ def _union_of(lists: Column) -> Column:
 
 def _search(nodes: DataFrame, threshold: float, beam: int) -> DataFrame:
     """A cluster's visitors are dealt into as many blocks as it has shards, and a task has a *tile* of one of each."""
-    n_shards = F.col("visit.n_shards")
-    own, is_member = own_part(n_shards), F.array_contains("clusters", F.col("visit"))
-    as_query = F.transform(every_part(n_shards), lambda shard: F.struct(shard.alias("shard"), own.alias("block")))
-    as_node = F.transform(every_part(n_shards), lambda block: F.struct(own.alias("shard"), block.alias("block")))
+    visit, own = F.col("visit"), F.col("own")
+    is_member = F.array_contains("clusters", visit)
+    others = every_part(F.when(F.col("core") == visit["cluster"], visit["n_outer"]).otherwise(visit["n_shards"]))
+    as_query = F.transform(others, lambda shard: F.struct(shard.alias("shard"), own.alias("block")))
+    as_node = F.transform(others, lambda block: F.struct(own.alias("shard"), block.alias("block")))
     tiles = F.when(is_member, F.array_union(as_query, as_node)).otherwise(as_query)
     placed = (
         nodes.withColumn("visit", F.explode("visits"))
+        .withColumn("own", own_shard(visit))
         .select("*", F.inline(tiles))
         .select(
-            *("vec_id", "embedding", "n_copies", "close", "visit.cluster", "shard", "block", "neighbours"),
+            *("vec_id", "embedding", "n_copies", "close", "core", "visit.cluster", "shard", "block", "neighbours"),
             F.col("clusters.cluster").alias("clusters"),
             F.col("visits.cluster").alias("visits"),
             (is_member & (F.col("shard") == own)).alias("is_node"),
@@ -160,6 +168,12 @@ def _search(nodes: DataFrame, threshold: float, beam: int) -> DataFrame:
     )
 
 
+def _links_within_cores(nodes: DataFrame) -> DataFrame:
+    members = materialize(nodes.select("vec_id", "n_copies", "core").dropna())
+    totalled = with_totals(members, ["core"], ["vec_id"], root=(F.min, "vec_id"), n_members=(F.sum, "n_copies"))
+    return totalled.select("vec_id", "root", (F.col("n_members") - F.col("n_copies")).alias("n_links"))
+
+
 def _audited_links(points: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
     """For those points of a bounded sample that have links to other points, the true number of them."""
     points = points.select("vec_id", "embedding", "n_copies", F.xxhash64("label", "n_dimensions").alias("scope"))

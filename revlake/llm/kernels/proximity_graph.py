@@ -13,7 +13,8 @@ from revlake.llm.kernels.arrays import from_lists, opens_run, owners_of, row_sum
 from revlake.llm.kernels.matrices import even_slices, matrix_of, paired_products, unit
 
 CENTRES = "cluster long, centres binary"
-LISTS = "vec_id long, cluster long, n_shards long, is_home boolean, neighbours array<long>, n_close int"
+CHOICES = "children array<long>, is_central boolean"
+LISTS = "neighbours array<long>, n_close int"
 LINKS = "vec_id long, root long, n_links long"
 
 _K_MEANS_STEPS = 6
@@ -32,17 +33,13 @@ def fit_centres(sample: pa.Table, threshold: float) -> pa.Table:
 
     No two centres are left within twice the angle of a link, since they would cut a group of near copies apart.
     """
-    points = _directions(sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")]))
-    centres = points[: sample["n_centres"][0].as_py()]
+    points = _directions(sample.sort_by([(name, "ascending") for name in ("core", "draw", "vec_id")]))
+    centres = _first_apart(points, sample["n_centres"][0].as_py(), threshold)
     for _ in range(_K_MEANS_STEPS):
         nearest = (points @ centres.T).argmax(axis=1)
         order = np.argsort(nearest, kind="stable")
-        centres = unit(np.add.reduceat(points[order], np.flatnonzero(opens_run(nearest[order]))))
-        are_close, kept = centres @ centres.T >= _cosine_at(2, threshold), []
-        for centre in range(len(centres)):
-            if not are_close[centre, kept].any():
-                kept.append(centre)
-        centres = centres[kept]
+        means = unit(np.add.reduceat(points[order], np.flatnonzero(opens_run(nearest[order]))))
+        centres = _first_apart(means, len(means), threshold)
     return pa.table({"cluster": sample["cluster"][:1], "centres": [centres.tobytes()]})
 
 
@@ -50,9 +47,11 @@ def nearest_centres(rows: pa.Table, fitted: pa.Table, overlap: int, threshold: f
     """``rows`` with the ``children`` of their cluster that they go to, the nearest first.
 
     A row at home goes to ``overlap`` at most and a guest to half as many, and to none that is out of a link's reach.
+    It ``is_central`` if it is within half the angle of a link of the nearest centre.
     """
     if not len(rows) or not len(fitted):
-        return rows.append_column("children", to_lists(np.zeros(len(rows), np.int64), np.ones(len(rows), np.int64)))
+        only_child = to_lists(np.zeros(len(rows), np.int64), np.ones(len(rows), np.int64))
+        return rows.append_column("children", only_child).append_column("is_central", [np.zeros(len(rows), bool)])
     points = _directions(rows)
     centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1])
     cosines = points @ centres.T
@@ -61,11 +60,13 @@ def nearest_centres(rows: pa.Table, fitted: pa.Table, overlap: int, threshold: f
     gaps = _distance((centres @ centres.T)[nearest[:, :1], nearest])
     is_chosen = cosines[:, :1] - cosines <= gaps * _distance(threshold) + _SINGLE_PRECISION_SLACK
     is_chosen[~rows["is_home"].to_numpy(), max(overlap // 2, 1) :] = False
-    return rows.append_column("children", to_lists(nearest[is_chosen], is_chosen.sum(axis=1)))
+    is_central = cosines[:, 0] >= math.cos(math.acos(threshold) / 2) + _SINGLE_PRECISION_SLACK
+    children = to_lists(nearest[is_chosen], is_chosen.sum(axis=1))
+    return rows.append_column("children", children).append_column("is_central", [is_central])
 
 
 def adjacency_lists(shard: pa.Table, degree: int, threshold: float) -> pa.Table:
-    """Each vector's ``neighbours`` in the shard's graph, the nearest first, and how many are within a link's angle.
+    """In place of each vector, its ``neighbours`` in the shard, nearest first, and how many are within a link's angle.
 
     Most edges are chosen from the nearest vectors. A quarter are chosen from random ones, to cross the shard quickly.
     """
@@ -82,8 +83,8 @@ def adjacency_lists(shard: pa.Table, degree: int, threshold: float) -> pa.Table:
         rows, ends = edges[:, np.lexsort((-cosines[tuple(edges)], edges[0]))]
         neighbours.append(to_lists(ids[ends], np.bincount(rows, minlength=len(nodes))))
         n_close.append(np.bincount(rows[cosines[rows, ends] >= _cosine_at(1, threshold)], minlength=len(nodes)))
-    lists = {"neighbours": pa.concat_arrays(neighbours), "n_close": np.concatenate(n_close).astype(np.int32)}
-    return pa.table({name: shard[name] for name in ("vec_id", "cluster", "n_shards", "is_home")} | lists)
+    lists = shard.drop_columns("embedding").append_column("neighbours", pa.concat_arrays(neighbours))
+    return lists.append_column("n_close", [np.concatenate(n_close).astype(np.int32)])
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
@@ -176,6 +177,8 @@ def _verified_links(tile: pa.Table, beam: int, threshold: float) -> Iterator[tup
     cluster, (clusters, n_clusters) = tile["cluster"][0].as_py(), from_lists(tile["clusters"])
     is_visitor_only, lesser = row_sums(clusters == cluster, n_clusters) == 0, np.unique(clusters[clusters < cluster])
     lies_in, visits = (_packed(_listed(tile[name], lesser)) for name in ("clusters", "visits"))
+    # Links within a core are counted without a search. A vector outside any gets NaN, which equals nothing.
+    cores = tile["core"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
     vectors = matrix_of(tile["embedding"])
     # Scaling by a power of two rounds nothing, and keeps the squares of extreme vectors finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -184,7 +187,7 @@ def _verified_links(tile: pa.Table, beam: int, threshold: float) -> Iterator[tup
     for part in even_slices(len(query_rows), _NUMBERS_AT_A_TIME // len(node_rows)):
         rows, places = graph.range_search(tile.take(query_rows[part]), beam, threshold)
         queries, nodes = query_rows[part][rows], node_rows[places]
-        counts_here = (queries < nodes) | is_visitor_only[queries]
+        counts_here = ((queries < nodes) | is_visitor_only[queries]) & (cores[queries] != cores[nodes])
         for lies, visited in zip(lies_in.T, visits.T):
             counts_here &= visited[queries] & lies[nodes] | visited[nodes] & lies[queries] == 0
         queries, nodes = queries[counts_here], nodes[counts_here]
@@ -192,6 +195,16 @@ def _verified_links(tile: pa.Table, beam: int, threshold: float) -> Iterator[tup
         yield queries[cosines >= threshold], nodes[cosines >= threshold]
 
 
+def _first_apart(points: np.ndarray, count: int, threshold: float) -> np.ndarray:
+    """Up to ``count`` of the ``points`` in order, skipping those within twice the angle of a link of one before."""
+    is_free, chosen = np.ones(len(points), bool), []
+    while len(chosen) < count and is_free.any():
+        chosen.append(is_free.argmax())
+        is_free &= points @ points[chosen[-1]] < _cosine_at(2, threshold)
+        is_free[chosen[-1]] = False
+    return points[chosen]
+
+
 def _listed(lists: pa.ChunkedArray, ascending: np.ndarray) -> np.ndarray:
     """For each list, whether it has each of the values ``ascending``."""
     values, lengths = from_lists(lists)

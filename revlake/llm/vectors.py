@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revlake.plans.latest import latest_where_repeated
 from revlake.session import shuffle_partitions
@@ -35,3 +36,7 @@ def every_part(n_parts: Column) -> Column:
 def by_task(rows: DataFrame, *task: str) -> GroupedData:
     """The number of partitions is stated because the work on them is far more than their bytes suggest."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *task).groupBy(*task)
+
+
+def schema_with(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema.toNullable(), *StructType.fromDDL(columns)])

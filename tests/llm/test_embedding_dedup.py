@@ -15,6 +15,7 @@ from revlake.llm.tables import read_table
 from revlake.llm.vectors import labelled_vectors
 from tests.llm.support import labelled_embeddings, lose_shuffle_output, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.costs import recorded_steps
 
 
 def all_pairs(vectors, labels, threshold=0.98):
@@ -55,9 +56,10 @@ def test_the_query_equals_all_pairs(spark, sample_dir):
     assert_same_rows(queries.duplicate_vectors(spark, sample_dir), expected)
 
 
-def test_groups_far_larger_than_a_beam_or_a_shard_have_all_their_links(spark, as_on_a_cluster, monkeypatch):
+@pytest.mark.parametrize("noise", [0.04, 0.1], ids=["all core", "half core"])
+def test_groups_far_larger_than_a_beam_or_a_shard_have_all_their_links(spark, as_on_a_cluster, monkeypatch, noise):
     monkeypatch.setattr(cluster_shards, "SHARD_ROWS", 150)
-    vectors = planted(np.random.default_rng(1), [600, 60, 30, *[3] * 40, *[1] * 300], noise=0.04)
+    vectors = planted(np.random.default_rng(1), [600, 60, 30, *[3] * 40, *[1] * 300], noise)
     vectors = np.vstack([vectors, np.repeat(vectors[:4], [400, 1, 2, 3], axis=0)])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     groups = near_duplicate_vectors(embeddings(spark, vectors, labels))
@@ -66,6 +68,14 @@ def test_groups_far_larger_than_a_beam_or_a_shard_have_all_their_links(spark, as
     assert_same_rows(groups.table, all_pairs(vectors, labels))
 
 
+def test_a_huge_tight_group_is_not_searched_against_itself(spark, monkeypatch):
+    monkeypatch.setattr(cluster_shards, "SHARD_ROWS", 100)
+    vectors, labels = planted(np.random.default_rng(6), [2_500, *[1] * 500], noise=0.02), np.zeros(3_000, int)
+    with recorded_steps(spark) as steps:
+        assert_same_rows(near_duplicate_vectors(embeddings(spark, vectors, labels)).table, all_pairs(vectors, labels))
+    assert max(step.n_rows for step in steps if "block" in step.description) < 4 * 3_000
+
+
 @pytest.mark.parametrize(("sizes", "n_dimensions"), [([2] * 900 + [40] * 30, 32), ([1] * 3_000, 4)])
 def test_links_near_the_threshold_are_found_across_clusters(spark, monkeypatch, sizes, n_dimensions):
     monkeypatch.setattr(cluster_shards, "SHARD_ROWS", 200)
@@ -104,8 +114,7 @@ def test_pruning_keeps_one_edge_in_each_direction():
 def test_a_walk_from_the_medoid_alone_finds_the_near_copies_of_strangers():
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1_000, 16))
-    places = dict.fromkeys(["cluster", "n_shards", "is_home"], np.ones(1_000))
-    shard = pa.table({"vec_id": range(1_000), "embedding": vectors.tolist(), **places})
+    shard = pa.table({"vec_id": range(1_000), "embedding": vectors.tolist()})
     lists = proximity_graph.adjacency_lists(shard, degree=16, threshold=0.98)
     assert max(map(len, lists["neighbours"])) <= 16
     copies = (vectors + 0.05 * rng.normal(size=vectors.shape)).tolist()
