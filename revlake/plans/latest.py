@@ -22,15 +22,12 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return latest.select(*keys, "latest.*").select(*rows.columns)
 
 
-def latest_where_repeated(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keyed_like: DataFrame | None = None
-) -> DataFrame:
+def latest_where_repeated(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """As :func:`latest_by`, for large rows whose keys seldom repeat: only the keys and the repeated rows are shuffled.
 
-    The keys are counted at once, in ``keyed_like`` if that has all of ``rows`` and is cheaper to read.
+    The keys are counted at once. If some repeat, the result reads ``rows`` twice.
     """
-    counts = (rows if keyed_like is None else keyed_like).groupBy(*keys).count()
-    repeated = materialize(counts.where(F.col("count") > 1))
+    repeated = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1))
     if not repeated.count():
         return rows
     suspects = KeyFilter(repeated, keys)

@@ -38,7 +38,7 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join of ``rows`` to a ``table`` that has one row per key. Null is a key too."""
+    """An ``inner`` or ``left`` join of ``rows`` to a ``table`` that has few rows per key. Null is a key too."""
     salted = _salted(rows, spread_by)
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

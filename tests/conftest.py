@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "revlake tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Thousands of tiny tasks run faster without large memory pages.
             "spark.buffer.pageSize": "1m",

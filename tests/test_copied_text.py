@@ -32,7 +32,7 @@ def largest_shuffle(steps) -> int:
 
 
 def test_runs_that_overlap_are_one_block_and_runs_that_touch_are_two(run):
-    texts = {"a": "﻿1\n 2\r\n\n3\n4\n5\n6\nv\nw\nx\ny\nz", "b": "0\n1\n2\n3\n4\n5\n6", "c": "v\nw\nx\ny\nz"}
+    texts = {"a": "\ufeff1\n 2\r\n\n3\n4\n5\n6\nv\nw\nx\ny\nz", "b": "0\n1\n2\n3\n4\n5\n6", "c": "v\nw\nx\ny\nz"}
     changes = [Change(number, *file) for number, file in enumerate(texts.items())]
     elsewhere = [Change(8, "0", texts["a"], repo_id=2), Change(9, "0", texts["a"], change_type="delete")]
     assert run(queries.cloned_blocks, branch_changes=changes + elsewhere) == [
@@ -152,7 +152,7 @@ def templates_by_hand(tables: Tables):
     nodes = defaultdict(list)
     for file, content in brute_force.latest_contents(tables).items():
         is_log = file[1].encode().lower().endswith(b".log") and content
-        for line_no, line in enumerate(content.removeprefix("﻿").split("\n") if is_log else [], start=1):
+        for line_no, line in enumerate(content.removeprefix("\ufeff").split("\n") if is_log else [], start=1):
             tokens = tuple("<*>" if re.search("[0-9]", token) else token for token in re.findall("[^ \t\r]+", line))
             nodes[len(tokens)].append((tokens, (*file, line_no)))
     nodes.pop(0, None)
@@ -182,7 +182,7 @@ def test_the_patterns_that_wrote_a_log_are_recovered(spark, tmp_path, either_pla
         return rng.choice([str(rng.random()), "".join(rng.choices("abcdefghé", k=12))])
 
     lines = [re.sub(r"<\*>", value, pattern) for pattern in patterns * 60] + ["", " \t", "done", "done"]
-    logs = [Capture(n, f"{n}.LoG", "﻿" + "\r\n".join(lines[n::7]), repo_id=n % 2) for n in range(7)]
+    logs = [Capture(n, f"{n}.LoG", "\ufeff" + "\r\n".join(lines[n::7]), repo_id=n % 2) for n in range(7)]
     ignored = [Capture(7, "log", "a b"), Capture(8, "0.LoG", "replaced", day(-1), 0), Capture(9, "x.log", None)]
     tables = Tables(captures=[*logs, logs[0], *ignored, Capture(10, None, "a")])
     found = queries.log_templates(spark, tables.write(tmp_path)).collect()

@@ -13,6 +13,7 @@ from revlake import queries
 from revlake.cli import main
 from revlake.session import CHECKPOINT_DIR, fresh_folder, materialize
 from tests.support.compare import assert_same_rows
+from tests.support.deployment import run_without_the_package_on_workers
 from tests.support.tables import Change, Tables, day
 
 
@@ -57,6 +58,12 @@ def test_a_single_machine_that_names_none_uses_the_folder_that_goes_with_its_ses
     assert Path(folder).parent == Path(SparkFiles.getRootDirectory())
 
 
+def test_the_queries_with_python_steps_run_on_workers_that_cannot_import_the_package(sample_root, tmp_path):
+    names = ["activity_shifts", "change_line_diff", "chunk_savings", "edited_moves", "file_centrality"]
+    names += ["folder_checksums", "history_rewrite", "path_collisions", "revert_preview", "revision_pack"]
+    run_without_the_package_on_workers(queries, names, str(sample_root / "sf0.001"), tmp_path)
+
+
 def test_the_command_line_passes_typed_options_and_never_overwrites(spark, tmp_path):
     folder = Tables(changes=[Change(1, "f", "abc", day(3)), Change(2, "g", "", day(4))]).write(tmp_path / "tables")
     output = str(tmp_path / "result")
