@@ -3,35 +3,17 @@
 from __future__ import annotations
 
 import inspect
-import os
 import shutil
-import subprocess
-import sys
-from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-import revlake
 from revlake.llm import queries
 from revlake.llm.tables import read_table
+from tests.support.deployment import run_without_the_package_on_workers
 
 QUERIES = [name for name, member in vars(queries).items() if inspect.getmodule(member) is queries]
 
-JOB = """
-import importlib.util, sys
-package_root, folder, *names = sys.argv[1:]
-sys.path.insert(0, package_root)
-from revlake.llm import decontamination, queries
-from revlake.session import HOT_GROUP_ROWS, build_session
-
-spark = build_session("job", {"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2", HOT_GROUP_ROWS: "8"})
-assert not spark.sparkContext.range(1).map(lambda _: importlib.util.find_spec("revlake") is not None).first()
-decontamination.BROADCAST_BYTES = 0
-for name in names:
-    getattr(queries, name)(spark, folder).write.format("noop").mode("append").save()
-"""
-
 
 @pytest.fixture(scope="module")
 def folder(sample_root, tmp_path_factory) -> str:
@@ -62,8 +44,5 @@ def test_some_columns_of_a_stage_can_be_read_without_the_others(spark, folder, n
 
 
 def test_every_query_runs_on_workers_that_cannot_import_the_package(folder, tmp_path):
-    arguments = [Path(revlake.__file__).parents[1], folder, *QUERIES]
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", JOB, *arguments]
-    job = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
-    assert job.returncode == 0, job.stderr[-3_000:]
+    spread_benchmark = "from revlake.llm import decontamination; decontamination.BROADCAST_BYTES = 0"
+    run_without_the_package_on_workers(queries, QUERIES, folder, tmp_path, spread_benchmark)
