@@ -14,7 +14,9 @@ from revlake.session import materialize, shuffle_partitions
 
 
 def activity_shifts(changes: DataFrame, caution: float = 2.0) -> DataFrame:
-    """One row per ``shift_day`` on which a repository's rate of pushes changed, with the stretches before and after.
+    """Each repository's stretches of steady pace: their ``first_day``, ``n_days``, ``n_pushes`` and ``daily_pushes``.
+
+    Every stretch but the first begins with a shift, from ``daily_pushes_before``. A steady repository has just one.
 
     A push is a distinct ``pushed_at``, so a bulk commit counts once. The days from the feed's first to its last are
     divided into stretches with one Poisson rate each. A day weighs as its weekday's mean pushes in the whole feed, plus
@@ -36,12 +38,14 @@ def activity_shifts(changes: DataFrame, caution: float = 2.0) -> DataFrame:
     # The number of partitions is stated because the work on a series is far more than its bytes suggest.
     repos = daily.repartition(shuffle_partitions(changes.sparkSession), "repo_id").groupBy("repo_id")
     divided = repos.agg(series.alias("series")).withColumn("stretches", divide.asNondeterministic()("series"))
-    shifts = divided.select("*", F.posexplode("stretches").alias("number", "after")).where(F.col("number") > 0)
-    sides = {"before": F.col("stretches")[F.col("number") - 1], "after": F.col("after")}
-    return shifts.select(
+    stretch, before = F.col("stretch"), F.get("stretches", F.col("number") - 1)
+    return divided.select("*", F.posexplode("stretches").alias("number", "stretch")).select(
         "repo_id",
-        F.date_add(F.lit(first_day), F.col("after.first_day")).alias("shift_day"),
-        *(stretch[name].alias(f"{name}_{side}") for side, stretch in sides.items() for name in ("n_days", "n_pushes")),
+        F.date_add(F.lit(first_day), stretch["first_day"]).alias("first_day"),
+        "stretch.n_days",
+        "stretch.n_pushes",
+        (stretch["n_pushes"] / stretch["n_days"]).alias("daily_pushes"),
+        (before["n_pushes"] / before["n_days"]).alias("daily_pushes_before"),
     )
 
 

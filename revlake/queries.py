@@ -212,7 +212,7 @@ def edit_sequences(spark: SparkSession, data_dir: str, *, least_support: int = 3
 
 
 def activity_shifts(spark: SparkSession, data_dir: str, *, caution: float = 2.0) -> DataFrame:
-    """The days on which each repository's rate of pushes changed."""
+    """Each repository's stretches of steady pace, and so the days on which its rate of pushes changed."""
     return activity.activity_shifts(CHANGES.read(spark, data_dir), caution)
 
 

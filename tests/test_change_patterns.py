@@ -66,19 +66,20 @@ def test_a_large_repository_with_a_hub_a_chain_and_a_bulk_commit_is_solved_witho
 
 def test_no_division_of_any_repositorys_days_is_better_than_the_one_found(spark, data_dir):
     pushes = {(row.repo_id, row.pushed_at) for row in Tables.read(data_dir).changes}
-    shifts = defaultdict(list)
+    found = defaultdict(list)
     for row in sorted(queries.activity_shifts(spark, data_dir, caution=0.7).collect()):
-        shifts[row.repo_id].append(row)
-    assert bool(shifts) == bool(pushes)
+        found[row.repo_id].append(row)
+    assert found.keys() == {repo_id for repo_id, _ in pushes}
     if not pushes:
         return
+    assert max(map(len, found.values())) > 2
 
     daily = Counter((repo_id, time.date()) for repo_id, time in pushes)
     first, last = min(date for _, date in daily), max(date for _, date in daily)
     dates = [first + timedelta(number) for number in range((last - first).days + 1)]
     n_pushes, n_dates = Counter(time.weekday() for _, time in pushes), Counter(date.weekday() for date in dates)
     exposures = [0, *accumulate(1 + n_pushes[date.weekday()] / n_dates[date.weekday()] for date in dates)]
-    for repo_id in {repo_id for repo_id, _ in pushes}:
+    for repo_id, rows in found.items():
         totals = [0, *accumulate(daily[repo_id, date] for date in dates)]
 
         def value(start: int, end: int) -> float:
@@ -88,10 +89,11 @@ def test_no_division_of_any_repositorys_days_is_better_than_the_one_found(spark,
         best = [0]
         for end in range(1, len(dates) + 1):
             best.append(max(best[start] + value(start, end) for start in range(end)))
-        stretches = list(pairwise([0, *(dates.index(row.shift_day) for row in shifts[repo_id]), len(dates)]))
+        stretches = list(pairwise([*(dates.index(row.first_day) for row in rows), len(dates)]))
         assert sum(value(*stretch) for stretch in stretches) == pytest.approx(best[-1])
         sizes = [(end - start, totals[end] - totals[start]) for start, end in stretches]
-        assert [row[2:] for row in shifts[repo_id]] == [before + after for before, after in pairwise(sizes)]
+        paces = [None, *(n / n_days for n_days, n in sizes)]
+        assert [row[2:] for row in rows] == [(*size, now, then) for size, (then, now) in zip(sizes, pairwise(paces))]
 
 
 def test_a_new_pace_is_a_shift_but_weekends_and_a_bulk_commit_are_not(run):
@@ -101,8 +103,8 @@ def test_a_new_pace_is_a_shift_but_weekends_and_a_bulk_commit_are_not(run):
 
     times = [(repo, day(n + k / 99)) for repo in (1, 2, 3) for n in range(140) for k in range(pushes(repo, n))]
     changes = [Change(n, pushed_at=time, repo_id=repo) for n, (repo, time) in enumerate(times + times[:1] * 500)]
-    shifts = run(queries.activity_shifts, changes=changes)
-    assert [row[:2] for row in shifts] == [(2, day(70).date()), (3, day(42).date())]
+    expected = [(repo_id, day(first).date()) for repo_id, first in [(1, 0), (2, 0), (2, 70), (3, 0), (3, 42)]]
+    assert [row[:2] for row in run(queries.activity_shifts, changes=changes)] == expected
 
 
 def test_a_habit_is_found_through_the_changes_in_between(spark, tmp_path, either_plan):
