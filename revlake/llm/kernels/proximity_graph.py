@@ -31,15 +31,19 @@ _NUMBERS_AT_A_TIME = 1 << 18
 def fit_centres(sample: pa.Table, threshold: float) -> pa.Table:
     """Spherical k-means on the sample of one cluster.
 
-    No two centres are left within twice the angle of a link, since they would cut a group of near copies apart.
+    A group of near copies must not be cut apart. So no two seeds are linked, and of the centres whose vectors lie
+    tightly around them, no two are left within twice the angle of a link.
     """
     points = _directions(sample.sort_by([(name, "ascending") for name in ("core", "draw", "vec_id")]))
-    centres = _first_apart(points, sample["n_centres"][0].as_py(), threshold)
+    centres = _first_apart(points, sample["n_centres"][0].as_py(), _cosine_at(1, threshold))
     for _ in range(_K_MEANS_STEPS):
         nearest = (points @ centres.T).argmax(axis=1)
         order = np.argsort(nearest, kind="stable")
-        means = unit(np.add.reduceat(points[order], np.flatnonzero(opens_run(nearest[order]))))
-        centres = _first_apart(means, len(means), threshold)
+        firsts = np.flatnonzero(opens_run(nearest[order]))
+        means = np.add.reduceat(points[order], firsts) / np.diff(firsts, append=len(points)).astype(np.float32)[:, None]
+        is_tight = np.linalg.norm(means, axis=1) >= _cosine_at(1, threshold)
+        tight = _first_apart(unit(means[is_tight]), len(means), _cosine_at(2, threshold))
+        centres = np.vstack([tight, unit(means[~is_tight])])
     return pa.table({"cluster": sample["cluster"][:1], "centres": [centres.tobytes()]})
 
 
@@ -195,12 +199,12 @@ def _verified_links(tile: pa.Table, beam: int, threshold: float) -> Iterator[tup
         yield queries[cosines >= threshold], nodes[cosines >= threshold]
 
 
-def _first_apart(points: np.ndarray, count: int, threshold: float) -> np.ndarray:
-    """Up to ``count`` of the ``points`` in order, skipping those within twice the angle of a link of one before."""
+def _first_apart(points: np.ndarray, count: int, cosine: float) -> np.ndarray:
+    """Up to ``count`` of the ``points`` in order, skipping those that reach ``cosine`` with one taken before."""
     is_free, chosen = np.ones(len(points), bool), []
     while len(chosen) < count and is_free.any():
         chosen.append(is_free.argmax())
-        is_free &= points @ points[chosen[-1]] < _cosine_at(2, threshold)
+        is_free &= points @ points[chosen[-1]] < cosine
         is_free[chosen[-1]] = False
     return points[chosen]
 

@@ -105,6 +105,16 @@ def test_shards_are_bounded_and_overlap_and_every_vector_has_one_home(spark, mon
     assert_same_rows(placed.where("is_home").select("vec_id"), [(vec_id,) for vec_id in range(3_000)])
 
 
+def test_vectors_in_a_narrow_cone_are_still_clustered_and_their_pairs_found(spark, monkeypatch):
+    monkeypatch.setattr(cluster_shards, "SHARD_ROWS", 300)
+    rng = np.random.default_rng(7)
+    vectors = 3 + np.repeat(rng.normal(size=(1_500, 48)), 2, axis=0) + 0.1 * rng.normal(size=(3_000, 48))
+    vectors, labels = vectors.astype("f4"), np.zeros(3_000, int)
+    rows = embeddings(spark, vectors, labels)
+    assert cluster_shards.cluster_shards(labelled_vectors(rows), 0.98, 2).where("n_shards > 2").isEmpty()
+    assert checked_recall(near_duplicate_vectors(rows).table, all_pairs(vectors, labels)) >= 0.97
+
+
 def test_pruning_keeps_one_edge_in_each_direction():
     angles = np.array([0, 0.1, 0.2, 0.3, -0.15, -0.3])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
