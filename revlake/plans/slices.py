@@ -2,13 +2,17 @@
 
 The cuts come from a sample of the keys and the order alone. Every row then finds its slice where it is read, so
 large and ordinary groups share one scan and one shuffle. Where the cuts fall never changes a result.
+
+Every task gets its own copy of the constants in a plan, so a plan holds one *page* of cuts at most. If there are more,
+it holds the last cut of each page, by which a row finds its page in a table that an executor gets only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -23,6 +27,7 @@ TEXT_WEIGHT = 32
 # This bounds all that is collected or broadcast about slices. Beyond it an even share of the cuts is kept, so
 # the slices of all groups grow alike and no large group is left whole.
 MAX_CUTS = 50_000
+PAGE_CUTS = 255
 
 _SAMPLED_ROWS_PER_SLICE = 8
 _LEAST_SLICE_ROWS = 3
@@ -48,41 +53,68 @@ class Slices:
         self.has_crowded_position = any(cut.is_crowded for cut in cuts)
         """Whether some position has more rows than a slice should, which no cut can part."""
         self._cut_groups = sorted({cut.group for cut in cuts})
-        # As JSON the cuts reach the JVM in one call, and Spark folds them into one constant.
+
         cuts_type = f"array<{positions.dtypes[0][1]}>"
-        self._cuts = F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), cuts_type)
+        self._pages = None
+        if self.n_cuts > PAGE_CUTS:
+            pages = [_as_json(cuts[start : start + PAGE_CUTS]) for start in range(0, self.n_cuts, PAGE_CUTS)]
+            table = rows.sparkSession.createDataFrame(pa.table({"_page_no": range(len(pages)), "_page": pages}))
+            self._pages = F.broadcast(table.withColumn("_page", F.from_json("_page", cuts_type)))
+            cuts = cuts[PAGE_CUTS - 1 : -1 : PAGE_CUTS]
+        self._cuts_in_plan = F.from_json(F.lit(_as_json(cuts)), cuts_type)
 
     def in_cut_group(self) -> Column:
         return F.expr(f"{self._group} IN ({', '.join(map(str, self._cut_groups))})" if self.n_cuts else "false")
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's slice. It rises along a group, and is 0 throughout a group without cuts."""
+        return self._locate(rows).drop("_is_cut")
+
+    def deal(self, rows: DataFrame, *, overlap: bool = False) -> DataFrame:
+        """Shuffle ``rows`` by slice. With ``overlap``, the rows at a cut also head the next slice, marked as such."""
+        marked = self._locate(rows).withColumn(IS_OVERLAP, F.lit(False))
+        if overlap and self.n_cuts:
+            copies = F.explode(F.when(F.col("_is_cut"), F.lit([False, True])).otherwise(F.lit([False])))
+            own_slice = F.col(SLICE) + F.col(IS_OVERLAP).cast("int")
+            marked = marked.withColumn(IS_OVERLAP, copies).withColumn(SLICE, own_slice)
+        return marked.drop("_is_cut").repartition(*self.columns)
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their slice, and whether they end it."""
         if not self.n_cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        steps = F.lit([1 << power for power in reversed(range(self.n_cuts.bit_length()))])
-
-        def cuts_before(position: Column) -> Column:
+        is_sliced, page, n_earlier = self.in_cut_group(), self._cuts_in_plan, F.lit(0)
+        if self._pages is not None:
+            rows = rows.withColumn("_page_no", F.when(is_sliced, self._n_before(page)))
+            rows = rows.join(self._pages, "_page_no", "left")
+            is_sliced, page, n_earlier = F.isnotnull("_page_no"), F.col("_page"), F.col("_page_no") * PAGE_CUTS
+        return (
+            rows.withColumn(SLICE, F.when(is_sliced, n_earlier + self._n_before(page)).otherwise(0))
+            .withColumn("_is_cut", is_sliced & (F.get(page, F.col(SLICE) - n_earlier) == self._position))
+            .drop("_page_no", "_page")
+        )
+
+    def _n_before(self, cuts: Column) -> Column:
+        """How many of ``cuts``, which are one page or one of each page, come before the row's position."""
+        most = max(min(self.n_cuts, PAGE_CUTS), self.n_cuts // PAGE_CUTS)
+        steps = F.lit([1 << power for power in reversed(range(most.bit_length()))])
+
+        def search(position: Column) -> Column:
             def advance(count: Column, step: Column) -> Column:
-                return F.when(F.get(self._cuts, count + step - 1) < position, count + step).otherwise(count)
+                return F.when(F.get(cuts, count + step - 1) < position, count + step).otherwise(count)
 
             return F.aggregate(steps, F.lit(0), advance)
 
         # As the element of an array, the position is computed once and not at every step of the binary search.
-        number = F.transform(F.array(self._position), cuts_before)[0]
-        return rows.withColumn(SLICE, F.when(self.in_cut_group(), number).otherwise(0))
+        return F.transform(F.array(self._position), search)[0]
 
-    def deal(self, rows: DataFrame, *, overlap: bool = False) -> DataFrame:
-        """Shuffle ``rows`` by slice. With ``overlap``, the rows at a cut also head the next slice, marked as such."""
-        marked = self.mark(rows).withColumn(IS_OVERLAP, F.lit(False))
-        if overlap and self.n_cuts:
-            is_cut = self.in_cut_group() & (F.get(self._cuts, SLICE) == self._position)
-            copies = F.explode(F.when(is_cut, F.lit([False, True])).otherwise(F.lit([False])))
-            own_slice = F.col(SLICE) + F.col(IS_OVERLAP).cast("int")
-            marked = marked.withColumn(IS_OVERLAP, copies).withColumn(SLICE, own_slice)
-        return marked.repartition(*self.columns)
+
+def _as_json(cuts: Sequence[Row]) -> str:
+    """As JSON the cuts reach the JVM in one call, whatever their types."""
+    return f"[{','.join(cut.json for cut in cuts)}]"
 
 
-def _sample_cuts(positions: DataFrame, slice_rows: int) -> list:
+def _sample_cuts(positions: DataFrame, slice_rows: int) -> list[Row]:
     per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     count, group = F.col("count"), F.col("position._group")
     so_far = F.sum(count).over(Window.partitionBy(group).orderBy("position"))

@@ -69,6 +69,27 @@ def test_sliced_windows_equal_plain_windows(skewed, monkeypatch, configure, max_
     assert_same_rows(scan_all(skewed.union(copies)), expected)
 
 
+@pytest.mark.parametrize("page_cuts", [1, 8, 23], ids=["single cuts", "full last page", "one cut over"])
+def test_rows_find_the_same_slices_through_pages(skewed, monkeypatch, page_cuts):
+    def dealt():
+        return slices.Slices(skewed, ["key"], ["value", "id"]).deal(skewed, overlap=True)
+
+    monkeypatch.setattr(slices, "MAX_CUTS", 24)
+    expected = dealt().collect()
+    assert len(expected) == 8_000 + 24
+    monkeypatch.setattr(slices, "PAGE_CUTS", page_cuts)
+    assert_same_rows(dealt(), expected)
+
+
+def test_a_thousand_cuts_stay_out_of_the_plan_and_change_no_window(skewed, configure):
+    expected = scan_all(skewed)
+    configure({HOT_GROUP_ROWS: "5"})
+    found = slices.Slices(skewed, ["key"], ["time", "id"])
+    plan = found.mark(skewed)._jdf.queryExecution().analyzed().toString()
+    assert found.n_cuts > 1_000 and 0 < plan.count('"time":') < 20
+    assert_same_rows(scan_all(skewed), expected)
+
+
 def test_running_sums_and_xors_are_carried_across_slices(skewed):
     window = Window.partitionBy("key").orderBy("time", "id")
     functions = {"total": timeline.running_sum("time"), "bits": timeline.running_xor("id")}
