@@ -22,6 +22,7 @@ _OPTION_HELP = {
     "keep_from": "the earliest moment that can still be checked out afterwards, in UTC",
     "least_similarity": "the least share of their lines that two texts have in common",
     "least_support": "how often a sequence must occur",
+    "longest_delay_days": "how late a commit may be pushed before its date is taken for a wrong clock",
     "n_batches": "how many batches the pending push days are merged in",
     "new_at": "the later moment, in UTC",
     "old_at": "the earlier moment, in UTC",

@@ -4,6 +4,7 @@ from revlake.operators.activity.activity_shifts import activity_shifts
 from revlake.operators.activity.co_change import co_change_groups, co_changed_files
 from revlake.operators.activity.commit_log import commit_log
 from revlake.operators.activity.edit_sequences import edit_sequences
+from revlake.operators.activity.feed_completeness import feed_completeness
 from revlake.operators.activity.file_centrality import file_centrality
 from revlake.operators.activity.file_hotspots import file_hotspots
 from revlake.operators.activity.owner_activity_totals import owner_activity_totals
@@ -16,6 +17,7 @@ __all__ = [
     "co_changed_files",
     "commit_log",
     "edit_sequences",
+    "feed_completeness",
     "file_centrality",
     "file_hotspots",
     "owner_activity_totals",

@@ -8,6 +8,7 @@ from revlake.operators.history.history_gaps import history_gaps
 from revlake.operators.history.line_blame import line_blame
 from revlake.operators.history.line_survival import line_survival
 from revlake.operators.history.monthly_repo_growth import monthly_repo_growth
+from revlake.operators.history.release_lead_times import release_lead_times
 from revlake.operators.history.renames import file_lineage, file_renames
 from revlake.operators.history.restored_revisions import restored_revisions
 from revlake.operators.history.revert_preview import revert_preview
@@ -26,6 +27,7 @@ __all__ = [
     "line_blame",
     "line_survival",
     "monthly_repo_growth",
+    "release_lead_times",
     "restored_revisions",
     "revert_preview",
     "snapshot_diff",

@@ -9,7 +9,7 @@ columns are read again.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -159,6 +159,12 @@ def running_max(name: str) -> WindowFunction:
     )
 
 
+def earlier_max(name: str) -> WindowFunction:
+    """The greatest value of a column before this row; null for a group's first row."""
+    before = Window.unboundedPreceding, -1
+    return replace(running_max(name), within_slice=lambda rows: F.max(name).over(rows.rowsBetween(*before)))
+
+
 def _carries(
     marked: DataFrame, keys: Sequence[str], order: Sequence[str], functions: Mapping[str, _Summarized]
 ) -> DataFrame:

@@ -136,6 +136,11 @@ def version_bumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_bumps(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
 
 
+def release_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each add or edit with the version that first shipped it, and how long it waited."""
+    return history.release_lead_times(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
+
+
 def files_as_of(spark: SparkSession, data_dir: str, *, at: datetime = datetime(2025, 5, 1)) -> DataFrame:
     """Every file with its text as it stood at a moment."""
     return history.files_as_of(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), at)
@@ -216,6 +221,11 @@ def activity_shifts(spark: SparkSession, data_dir: str, *, caution: float = 2.0)
     return activity.activity_shifts(CHANGES.read(spark, data_dir), caution)
 
 
+def feed_completeness(spark: SparkSession, data_dir: str, *, longest_delay_days: int = 120) -> DataFrame:
+    """For each day, the share of its commits that have been pushed so far, and how many to expect in the end."""
+    return activity.feed_completeness(CHANGES.read(spark, data_dir), longest_delay_days)
+
+
 def rolling_active_estimate(spark: SparkSession, data_dir: str, *, window_days: int = 28) -> DataFrame:
     """Estimated numbers of repositories and files changed in a rolling window of days."""
     return activity.rolling_active_estimate(CHANGES.read(spark, data_dir), window_days)
