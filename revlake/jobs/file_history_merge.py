@@ -9,6 +9,7 @@ from revlake.jobs.merge import RevisionMerge
 from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA, revision_change_id
 from revlake.plans.slices import TEXT_WEIGHT
 from revlake.plans.timeline import along_timelines, next_row, row_number
+from revlake.session import materialize
 from revlake.sources.stored import KeyedTable
 
 _KEY = (*FILE, *REVISION_ORDER)
@@ -42,7 +43,8 @@ class FileHistory(RevisionMerge):
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
         """Line up stored and new revisions, and keep those whose number or end is not as stored."""
-        stored = self.table.versions(near=arrivals.select(*FILE)).drop("content")
+        # Timelines read their rows up to three times, so those of the batch's files are taken from the store once.
+        stored = materialize(self.table.versions(near=arrivals.select(*FILE)).drop("content"))
         history = along_timelines(
             stored.unionByName(arrivals, allowMissingColumns=True),
             FILE,

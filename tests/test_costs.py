@@ -13,7 +13,11 @@ from tests.support.tables import Capture, Change, Tables, add_file, day
 
 
 @pytest.mark.parametrize(
-    "name", ["change_line_diff", "line_blame", "restored_revisions", "version_bumps", "word_history", "line_survival"]
+    "name",
+    [
+        *("change_line_diff", "line_blame", "restored_revisions", "version_bumps", "word_history", "line_survival"),
+        "release_lead_times",
+    ],
 )
 def test_with_hot_groups_every_text_is_read_once(spark, awkward, awkward_dir, as_on_a_cluster, name):
     with recorded_steps(spark) as steps:
@@ -68,6 +72,15 @@ def test_a_small_batch_reads_little_of_a_large_store_and_reading_shuffles_little
     assert keys >= 6_000 and max(others) < 10
 
 
+def test_a_batch_for_a_hot_file_scans_the_stored_history_once(spark, tmp_path, as_on_a_cluster):
+    folder = Tables(captures=[Capture(n) for n in range(40)], changes=[Change(n) for n in range(9)]).write(tmp_path)
+    job = FileHistory(spark, str(tmp_path / "store"))
+    job.merge_captures(CAPTURES.read(spark, folder))
+    with recorded_steps(spark) as steps:
+        job.merge_changes(CHANGES.read(spark, folder))
+    assert rows_scanned(steps, "commit_no=") == 40
+
+
 def test_a_late_change_shuffles_no_other_repositorys_activity(spark, tmp_path, configure):
     configure({TABLE_BUCKETS: "8"})
 
