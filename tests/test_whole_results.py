@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from revlake import plain_sql, queries
+from revlake.plans import slices
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import Tables
@@ -40,6 +41,12 @@ def test_split_plans_survive_the_loss_of_all_shuffle_output(spark, awkward, awkw
     assert_same_rows(result, getattr(brute_force, name)(awkward))
 
 
+@pytest.mark.parametrize("name", ["change_line_diff", "folder_checksums", "history_rewrite"])
+def test_results_are_the_same_with_many_pages_of_cuts(spark, awkward, awkward_dir, as_on_a_cluster, monkeypatch, name):
+    monkeypatch.setattr(slices, "PAGE_CUTS", 3)
+    assert_same_rows(getattr(queries, name)(spark, awkward_dir), getattr(brute_force, name)(awkward))
+
+
 def test_size_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
     sizes = defaultdict(list)
     for (_, path), content in brute_force.latest_contents(Tables.read(data_dir)).items():
