@@ -24,8 +24,8 @@ def release_lead_times(captures: DataFrame, changes: DataFrame) -> DataFrame:
     null if a capture first showed the label. It is ``abandoned`` if the file is deleted first, and else ``pending``.
 
     Each text is reduced to one integer before the shuffle. The revisions of a *cycle*, which a release or a delete
-    ends, agree in the deletes and the highest label before them. So one pass names the cycles, and their ends are handed
-    out by salt. A busy file that is never released stays spread over many tasks.
+    ends, agree in the deletes and the highest label before them. So one pass names the cycles, and their ends are
+    handed out by salt. A busy file that is never released stays spread over many tasks.
     """
     highest = F.array_max(label_versions(F.col("content")))
     versions = materialize(revisions(captures, changes).withColumn("version", highest).drop("content"))
