@@ -33,9 +33,9 @@ def folder_checksums(captures: DataFrame) -> DataFrame:
     files = latest_captures(valid, checksum=F.coalesce(sha256_hex(F.col("content")), F.lit(_NO_TEXT)))
     entries = materialize(files.withColumn("level", depth(F.col("path"))))
     repos = Slices(entries, ["repo_id"], ["path"])
-    ordinary = _lines(entries.where(~repos.in_cut_group()), subtree_depth=0).repartition("repo_id")
+    ordinary = _lines(repos.in_whole_groups(entries), subtree_depth=0).repartition("repo_id")
     folders = hash_sorted_subtrees(_join_neighbours(ordinary, ["repo_id"]).sortWithinPartitions(*FILE))
-    return folders.unionByName(_hash_bottom_up(entries.where(repos.in_cut_group()))) if repos.n_cuts else folders
+    return folders.unionByName(_hash_bottom_up(repos.in_cut_groups(entries))) if repos.n_cuts else folders
 
 
 def _hash_bottom_up(entries: DataFrame) -> DataFrame:

@@ -25,11 +25,11 @@ def listing_digests(
     slices = Slices(rows, keys, order, _LINE_WEIGHT)
     in_order = F.sort_array(F.collect_list(F.struct(*order, *(line.alias(name) for name, line in lines.items()))))
     listings = {name: F.array_join(in_order[name], separator) for name in lines}
-    ordinary = rows.where(~slices.in_cut_group()).groupBy(*keys)
+    ordinary = slices.in_whole_groups(rows).groupBy(*keys)
     digests = ordinary.agg(*(sha256_hex(listing).alias(name) for name, listing in listings.items()))
     if not slices.n_cuts:
         return digests
-    sliced = slices.mark(rows.where(slices.in_cut_group())).groupBy(*keys, SLICE)
+    sliced = slices.mark(slices.in_cut_groups(rows)).groupBy(*keys, SLICE)
     pieces = sliced.agg(*(F.when(F.count(line) > 0, listings[name]).alias(name) for name, line in lines.items()))
     streamed = pieces.repartition(*keys).sortWithinPartitions(*keys, SLICE)
     return digests.union(hash_sorted_pieces(streamed, list(keys), list(lines), separator))

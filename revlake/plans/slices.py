@@ -4,7 +4,8 @@ The cuts come from a sample of the keys and the order alone. Every row then find
 large and ordinary groups share one scan and one shuffle. Where the cuts fall never changes a result.
 
 Every task gets its own copy of the constants in a plan, so a plan holds one *page* of cuts at most. If there are more,
-it holds the last cut of each page, by which a row finds its page in a table that an executor gets only once.
+it holds the last cut of each page, by which a row finds its page in a table that an executor gets only once. The
+groups that have cuts go to such a table too, once they would fill more than a page.
 """
 
 from __future__ import annotations
@@ -53,6 +54,10 @@ class Slices:
         self.has_crowded_position = any(cut.is_crowded for cut in cuts)
         """Whether some position has more rows than a slice should, which no cut can part."""
         self._cut_groups = sorted({cut.group for cut in cuts})
+        self._cut_group_table = None
+        if len(self._cut_groups) > PAGE_CUTS:
+            table = rows.sparkSession.createDataFrame(pa.table({"_cut_group": self._cut_groups}))
+            self._cut_group_table = F.broadcast(table)
 
         cuts_type = f"array<{positions.dtypes[0][1]}>"
         self._pages = None
@@ -63,8 +68,11 @@ class Slices:
             cuts = cuts[PAGE_CUTS - 1 : -1 : PAGE_CUTS]
         self._cuts_in_plan = F.from_json(F.lit(_as_json(cuts)), cuts_type)
 
-    def in_cut_group(self) -> Column:
-        return F.expr(f"{self._group} IN ({', '.join(map(str, self._cut_groups))})" if self.n_cuts else "false")
+    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
+        return self._flagged(rows).where("_is_sliced").drop("_is_sliced")
+
+    def in_whole_groups(self, rows: DataFrame) -> DataFrame:
+        return self._flagged(rows).where("NOT _is_sliced").drop("_is_sliced")
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's slice. It rises along a group, and is 0 throughout a group without cuts."""
@@ -79,19 +87,27 @@ class Slices:
             marked = marked.withColumn(IS_OVERLAP, copies).withColumn(SLICE, own_slice)
         return marked.drop("_is_cut").repartition(*self.columns)
 
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with whether their group has a cut."""
+        if self._cut_group_table is None:
+            is_listed = f"{self._group} IN ({', '.join(map(str, self._cut_groups))})" if self.n_cuts else "false"
+            return rows.withColumn("_is_sliced", F.expr(is_listed))
+        joined = rows.join(self._cut_group_table, F.expr(f"{self._group} = _cut_group"), "left")
+        return joined.withColumn("_is_sliced", F.isnotnull("_cut_group")).drop("_cut_group")
+
     def _locate(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their slice, and whether they end it."""
         if not self.n_cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        is_sliced, page, n_earlier = self.in_cut_group(), self._cuts_in_plan, F.lit(0)
+        rows, is_sliced, page, n_earlier = self._flagged(rows), F.col("_is_sliced"), self._cuts_in_plan, F.lit(0)
         if self._pages is not None:
             rows = rows.withColumn("_page_no", F.when(is_sliced, self._n_before(page)))
             rows = rows.join(self._pages, "_page_no", "left")
-            is_sliced, page, n_earlier = F.isnotnull("_page_no"), F.col("_page"), F.col("_page_no") * PAGE_CUTS
+            page, n_earlier = F.col("_page"), F.col("_page_no") * PAGE_CUTS
         return (
             rows.withColumn(SLICE, F.when(is_sliced, n_earlier + self._n_before(page)).otherwise(0))
             .withColumn("_is_cut", is_sliced & (F.get(page, F.col(SLICE) - n_earlier) == self._position))
-            .drop("_page_no", "_page")
+            .drop("_is_sliced", "_page_no", "_page")
         )
 
     def _n_before(self, cuts: Column) -> Column:

@@ -52,7 +52,7 @@ def along_timelines(
         .withColumns({name: function.within_slice(window) for name, function in summarized.items()})
     )
     if slices.n_cuts and summarized:
-        cut_groups = slices.mark(merge(rows.where(slices.in_cut_group()), [*keys, *order]))
+        cut_groups = slices.mark(merge(slices.in_cut_groups(rows), [*keys, *order]))
         carries = F.broadcast(_carries(cut_groups, keys, order, summarized))
         result = join_null_safe(result, carries, slices.columns, "left").withColumns(
             {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in summarized.items()}

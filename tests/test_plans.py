@@ -112,7 +112,16 @@ def test_only_the_hot_keys_are_cut_and_too_many_cuts_leave_none_of_them_whole(sk
     monkeypatch.setattr(slices, "MAX_CUTS", 25)
     found = slices.Slices(skewed, ["key"], ["time", "id"])
     assert found.n_cuts == 25
-    assert_same_rows(skewed.where(found.in_cut_group()).select("key").distinct(), [(0,), (1,)])
+    assert_same_rows(found.in_cut_groups(skewed).select("key").distinct(), [(0,), (1,)])
+
+
+def test_hundreds_of_cut_groups_stay_out_of_the_plan_and_every_row_goes_one_way(skewed, configure):
+    configure({HOT_GROUP_ROWS: "5"})
+    rows = skewed.withColumn("key", F.expr("IF(id < 7000, nullif(id % 700, 0), id)"))
+    found = slices.Slices(rows, ["key"], ["id"])
+    assert " IN (" not in found.mark(rows)._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(found.in_cut_groups(rows), rows.where("id < 7000"))
+    assert_same_rows(found.in_whole_groups(rows), rows.where("id >= 7000"))
 
 
 def test_the_same_rows_are_cut_at_the_same_places_every_time(skewed):
