@@ -42,7 +42,7 @@ def look_up_sized(
     A row of ``table`` is at most as large as ``row_weight`` narrow ones.
     """
     table = materialize(table)
-    if _fits_broadcast(table, row_weight):
+    if fits_broadcast(table, row_weight):
         return join_null_safe(rows, F.broadcast(table), keys)
     return look_up(rows, table, keys, spread_by)
 
@@ -53,13 +53,14 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     Against few unwanted rows nothing is shuffled. Against many, the rows that cannot be cleared where they are read.
     """
     unwanted = materialize(unwanted.distinct())
-    if _fits_broadcast(unwanted):
+    if fits_broadcast(unwanted):
         return join_null_safe(rows, F.broadcast(unwanted), unwanted.columns, "left_anti")
     suspects = KeyFilter(unwanted, unwanted.columns)
     return suspects.refused(rows).union(join_null_safe(suspects.passed(rows), unwanted, unwanted.columns, "left_anti"))
 
 
-def _fits_broadcast(table: DataFrame, row_weight: int = 1) -> bool:
+def fits_broadcast(table: DataFrame, row_weight: int = 1) -> bool:
+    """Count ``table``, whose rows are at most as large as ``row_weight`` narrow ones, and tell if it is small."""
     return table.count() * row_weight <= _BROADCAST_PER_HOT_ROW * hot_group_rows(table.sparkSession)
 
 

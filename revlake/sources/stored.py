@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from revlake.plans.joins import KeyFilter
-from revlake.session import table_buckets
+from revlake.plans.joins import KeyFilter, fits_broadcast
+from revlake.plans.salting import join_null_safe
+from revlake.session import materialize, table_buckets
 from revlake.sources.filesystem import OwnFolder, SharedPath
 
 # Once this many folders of one generation have piled up they are rewritten as one of the next. A table of
@@ -34,6 +35,8 @@ FOLDERS_PER_GENERATION = 8
 BUCKET_BYTES = 1 << 30
 # Parquet skips pages by their least and greatest values, so those of a sorted table are kept small.
 _SORTED_PAGE_ROWS = 2_048
+# A key, which may hold a path, and its newest values weigh as much as this many narrow rows.
+_UPDATE_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -236,7 +239,8 @@ class KeyedTable(StoredTable):
     An update costs only the rows that it changes; readers pick each key's newest version. The rows of one
     append must have different keys. Columns in ``write_once`` never change, and an update may leave them
     null so as not to repeat a large text. In a table of ``large_rows``, readers first find the keys that have
-    several versions, and shuffle only those.
+    several versions. If those are few, the rows are scanned once and none is shuffled. Otherwise only theirs are
+    shuffled, from a scan of their own. Where such a table has ``write_once`` columns, all others must be narrow.
     """
 
     def __init__(
@@ -264,9 +268,32 @@ class KeyedTable(StoredTable):
             return versions.drop("commit_no")
         if not self._large_rows:
             return self._newest(versions)
-        updated = KeyFilter(versions.groupBy(*self._key).count().where(F.col("count") > 1), self._key)
+        updates = materialize(self._updates(versions))
+        if fits_broadcast(updates, _UPDATE_WEIGHT):
+            return self._updated_in_place(versions, updates)
+        updated = KeyFilter(updates, self._key)
         return self._newest(updated.passed(versions)).unionByName(updated.refused(versions).drop("commit_no"))
 
+    def _updates(self, versions: DataFrame) -> DataFrame:
+        """Each key that has several versions: which of them holds its large columns, and what has changed since."""
+        holder = (F.min if self._write_once else F.max)("commit_no")
+        newest = (F.max_by(name, "commit_no").alias(f"_newest_{name}") for name in self._corrected_columns())
+        keys = versions.groupBy(*self._key).agg(F.count("*").alias("_n_versions"), holder.alias("_holder"), *newest)
+        return keys.where("_n_versions > 1")
+
+    def _updated_in_place(self, versions: DataFrame, updates: DataFrame) -> DataFrame:
+        joined, is_only = join_null_safe(versions, F.broadcast(updates), self._key, "left"), F.isnull("_holder")
+        values = {
+            name: F.when(is_only, F.col(name)).otherwise(F.col(f"_newest_{name}")) for name in self._corrected_columns()
+        }
+        holders = joined.where(is_only | (F.col("commit_no") == F.col("_holder")))
+        return holders.withColumns(values).select(*self._schema.names)
+
+    def _corrected_columns(self) -> list[str]:
+        """What an update may change without repeating the large columns."""
+        fixed = {*self._key, *self._write_once}
+        return [name for name in self._schema.names if name not in fixed] if self._write_once else []
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = (
             (F.max(name) if name in self._write_once else F.max_by(name, "commit_no")).alias(name)

@@ -6,8 +6,9 @@ import pytest
 
 from revlake import queries
 from revlake.jobs import CurrentFiles, FeedLoad, FileHistory
-from revlake.session import TABLE_BUCKETS
+from revlake.session import HOT_GROUP_ROWS, TABLE_BUCKETS
 from revlake.sources.inputs import CAPTURES, CHANGES
+from tests.support.compare import assert_same_rows
 from tests.support.costs import recorded_steps, rows_scanned
 from tests.support.tables import Capture, Change, Tables, add_file, day
 
@@ -70,6 +71,21 @@ def test_a_small_batch_reads_little_of_a_large_store_and_reading_shuffles_little
     # The one large shuffle is that of the keys, which finds the rows that have several versions.
     *others, keys = sorted(step.n_rows for step in steps if step.kind == "Exchange")
     assert keys >= 6_000 and max(others) < 10
+    assert rows_scanned(steps, "content") == job.table.versions().count()
+
+
+@pytest.mark.parametrize("job_type", [CurrentFiles, FileHistory])
+def test_a_store_reads_the_same_when_its_updates_are_too_many_to_broadcast(
+    spark, awkward_dir, tmp_path, configure, job_type
+):
+    job = job_type(spark, str(tmp_path))
+    job.merge_captures(CAPTURES.read(spark, awkward_dir))
+    job.merge_changes(CHANGES.read(spark, awkward_dir), n_batches=2)
+    in_place = job.read().collect()
+    configure({HOT_GROUP_ROWS: "1"})
+    with recorded_steps(spark) as steps:
+        assert_same_rows(job.read(), in_place)
+    assert rows_scanned(steps, "content") > job.table.versions().count()
 
 
 def test_a_batch_for_a_hot_file_scans_the_stored_history_once(spark, tmp_path, as_on_a_cluster):
