@@ -1,5 +1,6 @@
 """Reports on how each file's text moved from revision to revision."""
 
+from revlake.operators.history.change_dependencies import change_dependencies
 from revlake.operators.history.change_line_diff import change_line_diff
 from revlake.operators.history.chunk_savings import chunk_savings
 from revlake.operators.history.edited_moves import edited_moves
@@ -17,6 +18,7 @@ from revlake.operators.history.version_bumps import version_bumps
 from revlake.operators.history.word_history import word_history
 
 __all__ = [
+    "change_dependencies",
     "change_line_diff",
     "chunk_savings",
     "edited_moves",

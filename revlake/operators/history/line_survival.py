@@ -7,12 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlake.functions.text import digest, split_lines
 from revlake.functions.times import moment, whole_seconds_between
-from revlake.model import FILE, REVISION_ORDER, revisions
-from revlake.plans.slices import TEXT_WEIGHT
-from revlake.plans.timeline import along_timelines, next_row, previous_row
-from revlake.session import materialize
+from revlake.model import revisions
+from revlake.operators.history.line_lives import line_lives
 
 _DAY_SECONDS = timedelta(days=1).total_seconds()
 
@@ -24,9 +21,7 @@ def line_survival(captures: DataFrame, changes: DataFrame, end: datetime) -> Dat
     the next revision that lacks it, and is censored if it lasts until ``end``. Captured lines are of unknown age and
     do not count. ``survival`` is the estimated share of lines that outlive each age.
     """
-    observed = revisions(captures, changes).where(F.col("revised_at") < moment(end))
-    events = materialize(_arrivals_and_departures(observed))
-    lives = along_timelines(events, ["line"], REVISION_ORDER, death=next_row("revised_at")).where("is_birth")
+    lives = line_lives(revisions(captures, changes).where(F.col("revised_at") < moment(end)))
     seconds = whole_seconds_between(F.col("revised_at"), F.coalesce("death.revised_at", moment(end)))
     ages = lives.groupBy(F.floor(seconds / _DAY_SECONDS).alias("age_days")).agg(
         F.count("death").alias("n_died"), F.count_if(F.col("death").isNull()).alias("n_censored")
@@ -36,21 +31,3 @@ def line_survival(captures: DataFrame, changes: DataFrame, end: datetime) -> Dat
     survival = F.product(1 - F.col("n_died") / F.col("n_at_risk")).over(Window.orderBy("age_days"))
     risks = ages.select("age_days", n_at_risk.alias("n_at_risk"), "n_died", "n_censored")
     return risks.withColumn("survival", survival)
-
-
-def _arrivals_and_departures(history: DataFrame) -> DataFrame:
-    """A row for each line that a revision brings or takes. ``line`` is a digest of file and text."""
-    pairs = along_timelines(history, FILE, REVISION_ORDER, row_weight=TEXT_WEIGHT, replaced=previous_row("content"))
-    old, new = F.col("old"), F.col("new")
-    moves = F.create_map(F.lit(True), F.array_except(new, old), F.lit(False), F.array_except(old, new))
-    return (
-        pairs.withColumns({"old": split_lines(F.col("replaced.content")), "new": split_lines(F.col("content"))})
-        .select(*FILE, *REVISION_ORDER, F.explode(moves).alias("arrives", "texts"))
-        .withColumn("text", F.explode("texts"))
-        .where(F.col("text") != "")
-        .select(
-            digest(F.concat_ws("\n", "repo_id", "text", "path")).alias("line"),
-            *REVISION_ORDER,
-            (F.col("arrives") & F.col("is_change")).alias("is_birth"),
-        )
-    )

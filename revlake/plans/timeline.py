@@ -129,6 +129,17 @@ def row_number() -> WindowFunction:
     return running_count(F.lit(True))
 
 
+def group_size() -> WindowFunction:
+    """How many rows the whole group has."""
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    return _Summarized(
+        within_slice=lambda rows: F.count("*").over(rows.rowsBetween(*whole)),
+        summarize=lambda position: F.count("*"),
+        carry=lambda count, slices: F.sum(count).over(slices.rowsBetween(*whole)),
+        combine=lambda of_slice, of_group: F.coalesce(of_group, of_slice),
+    )
+
+
 def running_sum(name: str) -> WindowFunction:
     """The sum of a column without nulls up to and including this row."""
     return _Summarized(

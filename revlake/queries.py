@@ -161,6 +161,11 @@ def line_survival(spark: SparkSession, data_dir: str, *, end: datetime = datetim
     return history.line_survival(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir), end)
 
 
+def change_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change with the earlier changes whose lines it rewrites or removes."""
+    return history.change_dependencies(CAPTURES.read(spark, data_dir), CHANGES.read(spark, data_dir))
+
+
 def file_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes and adds on side branches that together move a text to a new path."""
     return history.file_renames(BRANCH_CHANGES.read(spark, data_dir))
@@ -226,6 +231,16 @@ def feed_completeness(spark: SparkSession, data_dir: str, *, longest_delay_days:
     return activity.feed_completeness(CHANGES.read(spark, data_dir), longest_delay_days)
 
 
+def overtaken_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that were pushed in another order than they were made, and how many of their file they passed."""
+    return activity.overtaken_changes(CHANGES.read(spark, data_dir))
+
+
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For caches of doubling size, how many changes would find their file among the last changed."""
+    return activity.cache_hit_curve(CHANGES.read(spark, data_dir))
+
+
 def rolling_active_estimate(spark: SparkSession, data_dir: str, *, window_days: int = 28) -> DataFrame:
     """Estimated numbers of repositories and files changed in a rolling window of days."""
     return activity.rolling_active_estimate(CHANGES.read(spark, data_dir), window_days)

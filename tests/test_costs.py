@@ -17,7 +17,7 @@ from tests.support.tables import Capture, Change, Tables, add_file, day
     "name",
     [
         *("change_line_diff", "line_blame", "restored_revisions", "version_bumps", "word_history", "line_survival"),
-        "release_lead_times",
+        *("release_lead_times", "change_dependencies"),
     ],
 )
 def test_with_hot_groups_every_text_is_read_once(spark, awkward, awkward_dir, as_on_a_cluster, name):

@@ -58,9 +58,11 @@ def test_texts_that_must_meet_are_shuffled_once(plan_of, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "cache_hit_curve",
         "commit_log",
         "file_hotspots",
         "history_gaps",
+        "overtaken_changes",
         "owner_activity_totals",
         "path_collisions",
         "rolling_active_estimate",
