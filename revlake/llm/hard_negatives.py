@@ -9,10 +9,14 @@ out of those lists and intersected, and what remains is verified in integers.
 On the cluster, rows are dealt by class of length into *shards* and anchors into *blocks*, both of bounded size. A task
 searches the buckets of one shard for one block, and returns only its best rows. An anchor is not sent to the classes
 that are too short for it. A hot label or a much-copied vector spreads over as many shards as it fills.
+
+Shards are searched in *waves* of growing size, and each wave starts from the scores that the earlier ones reached. So
+its ranges are narrower, and it returns only the rows that displace a leader, not the best of every shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +33,8 @@ PART_ROWS = 32_768
 PART_COMPONENTS = 1 << 21
 # To give every task some work, shards are made smaller, down to this many rows.
 LEAST_SHARD_ROWS = 256
+# The first wave has this many shards of each class, and each further one multiplies those searched by as much.
+WAVE_GROWTH = 16
 
 _NO_FLOOR, _NO_CEILING = -(1 << 63), (1 << 63) - 1
 # Class c has the lengths below 2 ** c. The scores of longer vectors than these might not fit in 64 bits.
@@ -108,21 +114,55 @@ class _Search:
             for side in (self._rows, anchors.drop("length_class"))
         )
 
+        first_wave, *later_waves = _waves(layout)
+        leaders = _leading(self._search_wave(rows, anchors, first_wave, k, among, differing), k)
+        for wave in later_waves:
+            leaders = materialize(leaders)
+            found = self._search_wave(rows, _with_raised_floors(anchors, leaders, k), wave, k, among, differing)
+            leaders = _leading(found.unionByName(leaders.drop("rank")), k)
+        return leaders
+
+    def _search_wave(
+        self, rows: DataFrame, anchors: DataFrame, wave: range, k: int, among: list[str], differing: str
+    ) -> DataFrame:
+        """Each band's ``k`` best rows in each of the shards whose numbers are in ``wave``."""
         n_blocks, n_shards = F.col("n_blocks"), F.col("shards_by_class")[F.col("length_class")]
-        shards = rows.withColumn("shard", own_part(n_shards)).withColumn("block", F.explode(every_part(n_blocks)))
+        shards = rows.withColumn("shard", own_part(n_shards)).where(F.col("shard").between(wave[0], wave[-1]))
+        shards = shards.withColumn("block", F.explode(every_part(n_blocks)))
         blocks = (
             anchors.withColumn("length_class", F.explode(F.map_keys("shards_by_class")))
             .where(F.col("length") * F.pow(2.0, "length_class") * _LENGTH_SLACK >= F.array_min("floors"))
-            .withColumn("shard", F.explode(every_part(n_shards)))
+            .where(n_shards > wave.start)
+            .withColumn("shard", F.explode(F.sequence(F.lit(wave.start), F.least(n_shards, F.lit(wave.stop)) - 1)))
             .withColumn("block", own_part(n_blocks))
         )
         tile, scale = [*among, "length_class", "shard", "block"], self._scale
         shards, blocks = (by_task(_with_own_columns(side.drop("shards_by_class")), *tile) for side in (shards, blocks))
-        found = shards.cogroup(blocks).applyInArrow(
+        return shards.cogroup(blocks).applyInArrow(
             lambda shard, block: lemp.search_shard(shard, block, scale=scale, k=k, differing=differing), lemp.FOUND
         )
-        rank = F.row_number().over(Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _waves(layout: DataFrame) -> Iterator[range]:
+    """The numbers of each wave's shards. There is one wave at least."""
+    n_shards = layout.agg(F.max(F.array_max(F.map_values("shards_by_class")))).first()[0] or 1
+    wave = range(WAVE_GROWTH)
+    while wave.start < n_shards:
+        yield wave
+        wave = range(wave.stop, wave.stop * WAVE_GROWTH)
+
+
+def _leading(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _with_raised_floors(anchors: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """A band that has ``k`` leaders needs no score below the last. An equal one may still win by its id."""
+    full_bands = leaders.where(F.col("rank") == k).groupBy(F.col("anchor_id").alias("vec_id"))
+    reached = full_bands.agg(F.map_from_entries(F.collect_list(F.struct("band", "score"))).alias("reached"))
+    floors = F.transform("floors", lambda floor, band: F.greatest(floor, F.try_element_at("reached", band)))
+    return anchors.join(reached, "vec_id", "left").withColumn("floors", floors).drop("reached")
 
 
 def _measured(rows: DataFrame, scale: float) -> DataFrame:

@@ -59,6 +59,28 @@ def test_uneven_lengths_ties_a_hot_label_and_a_hot_vector_over_many_tiles(spark,
     assert_same_rows(result, triplets_by_hand(rows, 4, **options))
 
 
+def test_a_tie_with_the_last_leader_is_still_found_in_a_later_wave(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "PART_ROWS", 25)
+    monkeypatch.setattr(hard_negatives, "WAVE_GROWTH", 3)
+    rng = np.random.default_rng(2)
+    rows = list(zip(range(600), rng.integers(-3, 4, size=(600, 3)).tolist(), rng.integers(2, size=600).tolist()))
+    result = mined(spark, rows, 7, scale=1)
+    lose_shuffle_output(spark)
+    assert_same_rows(result, triplets_by_hand(rows, 7, scale=1))
+
+
+def test_a_later_wave_returns_only_rows_that_displace_a_leader(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "PART_ROWS", 50)
+    monkeypatch.setattr(hard_negatives, "WAVE_GROWTH", 20)
+    angles = np.random.default_rng(3).uniform(0, 2 * math.pi, size=2_000)
+    rows = [(n, [3 * math.cos(angle), 3 * math.sin(angle)], n % 3) for n, angle in enumerate(angles)]
+    result, expected = mined(spark, rows, 50), list(triplets_by_hand(rows, 50))
+    with recorded_steps(spark) as steps:
+        assert_same_rows(result, expected)
+    # The leaders of the first half of the shards, and about as many from the second.
+    assert max(step.n_rows for step in steps if "band" in step.description) < 3 * len(expected)
+
+
 def test_both_ends_of_the_band_count(spark):
     rows = [(0, [1], 1), (1, [100], 1), (2, [96], 2), (3, [95], 2), (4, [50], 2), (5, [49], 2)]
     assert_same_rows(mined(spark, rows, 10, scale=1), [(0, 1, 1, 3, 100, 95), (0, 1, 2, 4, 100, 50)])
@@ -68,10 +90,11 @@ def test_anchors_are_not_sent_to_vectors_that_are_too_short(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "PART_ROWS", 100)
     rng = np.random.default_rng(1)
     rows = [(n, (rng.uniform(1, 2, size=3) / (1 if n % 20 == 0 else 50)).tolist(), n % 3) for n in range(2_000)]
-    result = mined(spark, rows, 20)
     with recorded_steps(spark) as steps:
-        assert_same_rows(result, triplets_by_hand(rows, 20))
-    visits, shards = sorted(step.n_rows for step in steps if "block" in step.description)
+        assert_same_rows(mined(spark, rows, 20), triplets_by_hand(rows, 20))
+    # Each wave of the search for negatives, which is across labels, shuffles its shards and then its anchors.
+    dealt = [step.n_rows for step in steps if "block" in step.description and "label" not in step.description]
+    shards, visits = sum(dealt[::2]), sum(dealt[1::2])
     assert shards == 2_000 and visits <= 200
 
 
