@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.revlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from revlake.plans.joins import KeyFilter, fits_broadcast
 from revlake.plans.salting import join_null_safe
-from revlake.session import materialize, table_buckets
+from revlake.session import ADAPTIVE, materialize, table_buckets
 from revlake.sources.filesystem import OwnFolder, SharedPath
 
 # Once this many folders of one generation have piled up they are rewritten as one of the next. A table of
@@ -192,7 +192,7 @@ class StoredTable:
     def _fold(self, head: _Commit, folders: Sequence[str]) -> _Commit:
         rows = self._resolve(self._scan(folders), len(folders))
         if self._layout and not self._bucket_by:
-            rows = rows.hint("rebalance", *self._layout)
+            rows = _gathered(rows, self._layout)
         return self._commit(head, rows, replacing=folders, generation=head.generations[folders[0]] + 1)
 
     def _commit(
@@ -225,7 +225,7 @@ class StoredTable:
         self._own_folders[folder] = attempt
         rows, options = rows.to(self._schema), {}
         if self._bucket_by:
-            rows = rows.withColumn("bucket", _bucket_of(self._bucket_by, n_buckets)).hint("rebalance", *self._layout)
+            rows = _gathered(rows.withColumn("bucket", _bucket_of(self._bucket_by, n_buckets)), self._layout)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._layout, *self._sort_by)
             options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
@@ -303,5 +303,15 @@ class KeyedTable(StoredTable):
         return versions.groupBy(*self._key).agg(*newest).select(*self._schema.names)
 
 
+def _gathered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Bring the rows of each folder together, or else every task would write a file into every folder.
+
+    Rebalancing also splits a large folder, but Spark ignores that hint without adaptive execution, which it turns off
+    for the batches of a stream with state.
+    """
+    is_adaptive = rows.sparkSession.conf.get(ADAPTIVE).lower() == "true"
+    return rows.hint("rebalance", *layout) if is_adaptive else rows.repartition(*layout)
+
+
 def _bucket_of(values: Iterable[Column | str], n_buckets: int) -> Column:
     return F.pmod(F.hash(*values), F.lit(n_buckets))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from revlake import queries
+from revlake.session import ADAPTIVE
 from revlake.sources.inputs import CHANGES
 from revlake.streaming import DailyTotals, QuietAlerts
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -115,3 +117,12 @@ def test_a_batch_stores_only_the_alerts_that_it_alters(spark, catch_up, tmp_path
     job = QuietAlerts(spark, str(tmp_path / "store"))
     assert job.clock() == day(61)
     assert_same_rows(job.table.read_last_commit().select("repo_id"), [(3,), (46,), (47,)])
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_batch_of_pushes_is_stored_as_one_file_to_a_folder(spark, catch_up, tmp_path, configure, adaptive):
+    configure({ADAPTIVE: adaptive})
+    pushes = [push(repo_id, day_number) for repo_id in range(1, 90) for day_number in (1, 20, 40)]
+    assert catch_up(queries.quiet_repo_alerts, pushes).count() == 2 * 89
+    files = QuietAlerts(spark, str(tmp_path / "store")).pushes.read().inputFiles()
+    assert len(files) == len({Path(file).parent for file in files}) >= 3
