@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from revlake.kernels.copies import drop_nearby_copies
-from revlake.session import default_settings
+from revlake.session import ADAPTIVE, default_settings
 from revlake.sources.stored import StoredTable
 
 # A repeat or a late change may come after any delay, so there is no watermark and state is never dropped.
@@ -50,7 +50,18 @@ class FeedFollower(ABC):
         """Bring the tables up to date. After a stop, Spark hands the last batch over again."""
 
     def _start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = self._updates(feed).writeStream.outputMode("update").foreachBatch(self._store_batch)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            # Spark turns adaptive execution off to plan a stream with state. The batch is planned by now, and
+            # storing it needs adaptive execution to spread a busy repository's folder over several tasks.
+            settings = batch.sparkSession.conf
+            of_stream = settings.get(ADAPTIVE)
+            settings.set(ADAPTIVE, feed.sparkSession.conf.get(ADAPTIVE))
+            try:
+                self._store_batch(batch, batch_id)
+            finally:
+                settings.set(ADAPTIVE, of_stream)
+
+        writer = self._updates(feed).writeStream.outputMode("update").foreachBatch(store)
         with default_settings(feed.sparkSession, _STATE_SETTINGS):
             return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
 

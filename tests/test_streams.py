@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from revlake import queries
 from revlake.session import ADAPTIVE
 from revlake.sources.inputs import CHANGES
-from revlake.streaming import DailyTotals, QuietAlerts
+from revlake.streaming import DailyTotals, QuietAlerts, WorkSessions
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import Change, add_file, day
@@ -126,3 +127,15 @@ def test_a_batch_of_pushes_is_stored_as_one_file_to_a_folder(spark, catch_up, tm
     assert catch_up(queries.quiet_repo_alerts, pushes).count() == 2 * 89
     files = QuietAlerts(spark, str(tmp_path / "store")).pushes.read().inputFiles()
     assert len(files) == len({Path(file).parent for file in files}) >= 3
+
+
+def test_a_quiet_period_of_activity_is_one_file_and_a_busy_one_is_split(spark, catch_up, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    changes = [Change(n, f"f{n}", "", day(100 if n < 40 else 1)) for n in range(4_000)]
+    assert_same_rows(
+        catch_up(queries.work_session_stream, changes),
+        [(1, day(1), day(1), 3_960, 3_960), (1, day(100), day(100), 40, 40)],
+    )
+    files = WorkSessions(spark, str(tmp_path / "store")).activity.read().inputFiles()
+    quiet, busy = sorted(Counter(Path(file).parent for file in files).values())
+    assert quiet == 1 < busy
