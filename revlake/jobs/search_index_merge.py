@@ -10,20 +10,27 @@ from pyspark.sql import functions as F
 from revlake.functions.text import ascii_lower, split_lines
 from revlake.jobs.merge import RevisionMerge
 from revlake.model import FILE, REVISION_ORDER, REVISION_SCHEMA
+from revlake.plans.joins import KeyFilter, without
 from revlake.plans.latest import latest_by
-from revlake.session import materialize
+from revlake.session import default_settings, materialize
 from revlake.sources.stored import KeyedTable, StoredTable
 
 # No more than this share of the stored postings is ever outdated.
 MOST_OUTDATED = 1 / 3
 
-_LEAST_BUCKETS = 16
+_WORD_BUCKETS = 16
 _WORD = r"[\p{L}\p{M}\p{Nd}_]+"
-_REVISION = [*FILE, "is_change", "revision_id"]
+_REVISION = ["is_change", "revision_id"]
 _FILES_SCHEMA = f"{REVISION_SCHEMA}, n_postings long, n_outdated long"
-_POSTINGS_SCHEMA = """
-    word string, repo_id long, path string, is_change boolean, revision_id long, n_hits long, first_line_no long
-"""
+_POSTINGS_SCHEMA = "word string, is_change boolean, revision_id long, n_hits long, first_line_no long, file_bucket long"
+
+_WRITE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A task sorts its postings, which take many times the room of the texts that it reads.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # Lets a task that rewrites postings merge many small files into one.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 class SearchIndex(RevisionMerge):
@@ -34,36 +41,44 @@ class SearchIndex(RevisionMerge):
     only appends, and the postings that it outdates count no more from then on. Those are tallied, and the batch that
     would take them past :data:`MOST_OUTDATED` rewrites the postings without them. Over time, that rewrites two
     postings at most for each one that was outdated.
+
+    Postings far outnumber files. So they are counted, sorted and written by the task that reads their text, and get
+    their repository and path from the second table only when they are read. They note in which of its buckets.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
-        files = KeyedTable(spark, f"{store}/indexed_files", _FILES_SCHEMA, FILE, bucket_by=FILE)
+        files = KeyedTable(spark, f"{store}/indexed_files", _FILES_SCHEMA, FILE, bucket_by=FILE, keeps_buckets=True)
         super().__init__(spark, store, files, accepts_path=F.isnotnull)
-        layout = {"bucket_by": ["word"], "sort_by": ["word"], "least_buckets": _LEAST_BUCKETS}
+        layout = {"bucket_by": ["word"], "sort_by": ["word"], "least_buckets": _WORD_BUCKETS, "in_segments": True}
         self.postings = StoredTable(spark, f"{store}/postings", _POSTINGS_SCHEMA, **layout)
+        self._spark = spark
 
     def merge_captures(self, captures: DataFrame) -> None:
-        self._post_last_batch()
-        super().merge_captures(captures)
+        with default_settings(self._spark, _WRITE_SETTINGS):
+            self._post_last_batch()
+            super().merge_captures(captures)
 
     def merge_changes(self, changes: DataFrame, n_batches: int = 1) -> None:
-        self._post_last_batch()
-        super().merge_changes(changes, n_batches)
+        with default_settings(self._spark, _WRITE_SETTINGS):
+            self._post_last_batch()
+            super().merge_changes(changes, n_batches)
 
     def read(self) -> DataFrame:
         """Each word with each file that holds it, how often, and the first line that does."""
-        return self._current_postings().select("word", *FILE, "n_hits", "first_line_no")
+        return _in_files(self.postings.read(), self.table.read())
 
     def look_up(self, word: str) -> DataFrame:
         """The rows of :meth:`read` for one word. The few pages of postings that can hold it are read once, at once."""
         hits = materialize(self.postings.read_equal(word=ascii_lower(F.lit(word))))
-        current = hits.join(self.table.read(near=hits.select(*FILE)), _REVISION, "left_semi")
-        return current.select("word", *FILE, "n_hits", "first_line_no")
+        buckets = [row.file_bucket for row in hits.select("file_bucket").distinct().collect()]
+        # Postings that an earlier version stored name no bucket.
+        return _in_files(hits, self.table.read() if None in buckets else self.table.read_buckets(buckets))
 
     def sweep(self) -> None:
         """Rewrite the postings without the outdated ones now."""
-        self._post_last_batch()
-        self.postings.replace(self._current_postings(), _swept(self._tallies()))
+        with default_settings(self._spark, _WRITE_SETTINGS):
+            self._post_last_batch()
+            self.postings.replace(self._current_postings(), _swept(self._tallies()))
 
     def _updates(self, arrivals: DataFrame) -> DataFrame:
         """Each file's last arrival if it is later than the indexed one, and the postings that it adds and outdates."""
@@ -87,7 +102,7 @@ class SearchIndex(RevisionMerge):
         progress = self.table.progress()
         if self.postings.has_noted(progress):
             return
-        batch, tallies = self.table.read_last_commit(), self._tallies()
+        batch, tallies = self.table.read_last_commit().withColumn("file_bucket", self.table.bucket()), self._tallies()
         for name, added in zip(tallies, batch.groupBy().sum(*tallies).first()):
             tallies[name] += added or 0
         if tallies["n_outdated"] > MOST_OUTDATED * tallies["n_postings"]:
@@ -96,7 +111,11 @@ class SearchIndex(RevisionMerge):
             self.postings.append(_postings(batch), progress | tallies)
 
     def _current_postings(self) -> DataFrame:
-        return self.postings.read().join(self.table.read(), _REVISION, "left_semi")
+        """A filter drops most outdated postings where they are read. The revisions that it lets through are listed."""
+        current = materialize(self.table.read().select(*_REVISION))
+        likely = KeyFilter(current, _REVISION)
+        mistaken = likely.passed(self.table.versions().select(*_REVISION)).join(current, _REVISION, "left_anti")
+        return without(likely.passed(self.postings.read()), mistaken)
 
     def _tallies(self) -> dict[str, int]:
         """How many postings are stored, and how many of those are outdated."""
@@ -112,9 +131,28 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _in_files(postings: DataFrame, files: DataFrame) -> DataFrame:
+    """The postings of the revisions that ``files`` have, each with its file."""
+    return postings.join(files, _REVISION).select("word", *FILE, "n_hits", "first_line_no")
+
+
 def _postings(revisions: DataFrame) -> DataFrame:
-    lines = revisions.select(*_REVISION, F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-    words = lines.withColumn("word", F.explode(_words(F.col("line"))))
-    return words.groupBy("word", *_REVISION).agg(
-        F.count("*").alias("n_hits"), (F.min("index") + 1).alias("first_line_no")
+    """With a text's hits in order, each run of one word is a posting, and the run starts with its first line."""
+    hits, starts = F.col("hits"), F.col("starts")
+
+    def hits_of_line(line: Column, index: Column) -> Column:
+        return F.transform(_words(line), lambda word: F.struct(word.alias("word"), (index + 1).alias("line_no")))
+
+    def if_run_starts(hit: Column, place: Column) -> Column:
+        return F.when(~hit["word"].eqNullSafe(F.get(hits, place - 1)["word"]), place)
+
+    def posting(start: Column, number: Column) -> Column:
+        first, end = F.get(hits, start), F.coalesce(F.get(starts, number + 1), F.array_size(hits))
+        word, first_line_no = first["word"].alias("word"), first["line_no"].alias("first_line_no")
+        return F.struct(word, (end - start).alias("n_hits"), first_line_no)
+
+    return (
+        revisions.withColumn("hits", F.sort_array(F.flatten(F.transform(split_lines(F.col("content")), hits_of_line))))
+        .withColumn("starts", F.array_compact(F.transform(hits, if_run_starts)))
+        .select(*_REVISION, "file_bucket", F.inline(F.transform(starts, posting)))
     )

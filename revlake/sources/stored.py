@@ -53,7 +53,11 @@ class StoredTable:
 
     With ``bucket_by``, rows lie in folders by a hash of those columns. Their number is set whenever the table is
     written whole: the greatest of what the session asks for, what the table's size calls for, and ``least_buckets``.
+    With ``keeps_buckets`` it is set only once, so that other tables can refer to the buckets.
     Each file is in order of ``sort_by``, so that a filter on those columns reads few of its pages.
+
+    A table ``in_segments`` is written without a shuffle: each task sorts the rows that it has, and adds one file to
+    each bucket. It always has ``least_buckets``, so that its files grow in number only as its rows do.
     """
 
     def __init__(
@@ -65,6 +69,8 @@ class StoredTable:
         bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         least_buckets: int = 1,
+        in_segments: bool = False,
+        keeps_buckets: bool = False,
     ) -> None:
         self._spark = spark
         self._location = SharedPath(spark, location)
@@ -74,6 +80,8 @@ class StoredTable:
         self._layout = [*partition_by, "bucket"] if bucket_by else list(partition_by)
         self._sort_by = list(sort_by)
         self._least_buckets = least_buckets
+        self._in_segments = in_segments
+        self._keeps_buckets = keeps_buckets
         self._own_folders: dict[str, OwnFolder] = {}
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
@@ -94,6 +102,15 @@ class StoredTable:
             rows = rows.where(F.col(name) == value)
         return self._resolve(rows, len(head.generations))
 
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """The rows for which :meth:`bucket` is one of ``buckets``, from those buckets alone."""
+        folders = list(self._head().generations)
+        return self._resolve(self._scan(folders, {"bucket": list(buckets)}), len(folders))
+
+    def bucket(self) -> Column:
+        """The bucket that a row with the columns ``bucket_by`` now belongs in."""
+        return _bucket_of(self._bucket_by, max(self._head().n_buckets, 1))
+
     def read_last_commit(self) -> DataFrame:
         """The rows that the latest write added."""
         return self._resolve(self._scan(list(self._head().generations)[-1:]), n_folders=1)
@@ -207,7 +224,7 @@ class StoredTable:
     ) -> _Commit:
         number = head.number + 1
         kept = {name: age for name, age in head.generations.items() if name not in replacing}
-        n_buckets = head.n_buckets if kept else self._buckets_for(replacing)
+        n_buckets = head.n_buckets if kept or (replacing and self._keeps_buckets) else self._buckets_for(replacing)
         folder = self._write(rows, number, n_buckets)
         if check:
             check(self._scan([folder]))
@@ -216,6 +233,8 @@ class StoredTable:
         return commit
 
     def _buckets_for(self, folders: Sequence[str]) -> int:
+        if self._in_segments:
+            return self._least_buckets
         n_bytes = sum((self._data / folder).n_bytes() for folder in folders) if self._bucket_by else 0
         return max(table_buckets(self._spark), n_bytes // BUCKET_BYTES, self._least_buckets)
 
@@ -225,7 +244,9 @@ class StoredTable:
         self._own_folders[folder] = attempt
         rows, options = rows.to(self._schema), {}
         if self._bucket_by:
-            rows = _gathered(rows.withColumn("bucket", _bucket_of(self._bucket_by, n_buckets)), self._layout)
+            rows = rows.withColumn("bucket", _bucket_of(self._bucket_by, n_buckets))
+            if not self._in_segments:
+                rows = _gathered(rows, self._layout)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._layout, *self._sort_by)
             options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
@@ -253,8 +274,9 @@ class KeyedTable(StoredTable):
         write_once: Sequence[str] = (),
         large_rows: bool = False,
         partition_by: Sequence[str] = (),
+        keeps_buckets: bool = False,
     ) -> None:
-        super().__init__(spark, location, schema, partition_by, bucket_by)
+        super().__init__(spark, location, schema, partition_by, bucket_by, keeps_buckets=keeps_buckets)
         self._key = list(key)
         self._write_once = set(write_once)
         self._large_rows = large_rows

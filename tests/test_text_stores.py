@@ -17,6 +17,7 @@ from revlake import queries
 from revlake.jobs import RevisionPack, SearchIndex, TextStore
 from revlake.jobs.history_prune import LeftoverWarning, MissingText
 from revlake.kernels.deltas import apply_difference, make_difference
+from revlake.plans import joins
 from revlake.session import TABLE_BUCKETS
 from revlake.sources import stored
 from revlake.sources.inputs import CAPTURES, CHANGES
@@ -79,6 +80,41 @@ def test_outdated_postings_stay_a_bounded_share_over_twenty_batches(spark, tmp_p
     assert_same_rows(index.read().select("path", "word"), [(f"f{n}", word) for n in live for word in live[n]])
 
 
+def test_merging_and_sweeping_shuffle_files_but_no_postings(spark, tmp_path, store):
+    text = " ".join(f"w{n}" for n in range(100))
+    captures = [Capture(n, f"f{n}", f"gone {text}") for n in range(20)]
+    changes = [Change(n, f"f{19 - n}", f"W7\n\n{text} w7", day(2)) for n in range(20)]
+    folder = Tables(captures=captures, changes=changes).write(tmp_path / "tables")
+    with recorded_steps(spark) as steps:
+        whole = queries.search_index_merge(spark, folder, store=store)
+    assert max(step.n_rows for step in steps if step.kind == "Exchange") <= len(captures) + len(changes)
+    assert SearchIndex(spark, store).postings.read().count() == 2_000
+    expected = [(f"w{w}", 1, f"f{n}", *((3, 1) if w == 7 else (1, 3))) for w in range(100) for n in range(20)]
+    assert_same_rows(whole, expected)
+
+
+def test_a_sweep_is_exact_when_its_filter_lets_everything_through(spark, tmp_path, store, monkeypatch, either_plan):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    captures = [Capture(n, f"f{n}", "old") for n in range(200)]
+    changes = [Change(n, f"f{n}", "new", day(2)) for n in range(150)]
+    queries.search_index_merge(spark, Tables(captures=captures, changes=changes).write(tmp_path), store=store)
+    postings = SearchIndex(spark, store).postings.read().select("word", "revision_id")
+    assert_same_rows(postings, [("new" if n < 150 else "old", n) for n in range(200)])
+
+
+def test_a_look_up_reads_one_bucket_of_files_also_after_they_are_compacted(spark, tmp_path, store, configure):
+    configure({TABLE_BUCKETS: "8"})
+    tables = Tables(captures=[Capture(n, f"f{n}", f"w{n}") for n in range(400)], changes=[Change(1, "f1", "", day(2))])
+    queries.search_index_merge(spark, tables.write(tmp_path), store=store)
+    configure({TABLE_BUCKETS: "11"})
+    index = SearchIndex(spark, store)
+    index.table.compact()
+    with recorded_steps(spark) as steps:
+        assert_same_rows(index.look_up("w7"), [("w7", 1, "f7", 1, 1)])
+    assert 0 < rows_scanned(steps, "indexed_files") < 100
+    assert_same_rows(index.look_up("w1"), [])
+
+
 def test_a_rewritten_table_gets_buckets_by_its_size_and_skips_pages_by_its_order(spark, store, monkeypatch):
     table = stored.StoredTable(spark, store, "id long", bucket_by=["id"], sort_by=["id"])
     table.append(spark.range(100_000).sort(F.hash("id")))
